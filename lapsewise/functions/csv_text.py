@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from lapsewise.functions.amounts import AMOUNT
 
 # Quantifiers are possessive throughout, so that no line can cause backtracking.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Of a field, group 1 holds the text between quotes and group 2 the text that has none.
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DIGITS = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_PLAIN_NUMBER = rf"\A{_DIGITS}\z"
+_SCIENTIFIC_NUMBER = rf"\A{_DIGITS}[eE][+-]?+\d++\z"
 _BLANK = r"\A[ \t]*+\z"
-_LINE_END = r"\r?\n"
-# Group 1 holds the leading blank lines and group 2 the line after them.
+# Group 1 holds a file's leading blank lines and group 2 the line after them.
 _OPENING = r"\A\x{FEFF}?((?:[ \t]*+\r?\n)*+)((?:[^\r\n]++|\r(?!\n))*+)"
 
 
@@ -44,21 +46,20 @@ def header_names(header: Column) -> Column:
 
 def lines_without_header(content: Column) -> Column:
     """All lines of a file, with the header emptied so that the others keep their position."""
-    return F.split(F.regexp_replace(content, _OPENING, "$1"), _LINE_END)
+    body = F.regexp_replace(content, _OPENING, "$1")
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields of a record; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    # No field holds a line feed, so that can take the place of the separating commas.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted, _unquote)
+        line.rlike(_RECORD), F.split(unquoted, "\n")
     )
 
 
-def _unquote(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-
-
 def parse_date(text: Column) -> Column:
     """A real yyyy-MM-dd date, else null."""
     return F.when(text.rlike(_DATE), text.try_cast("date"))
@@ -70,16 +71,13 @@ def parse_amount(text: Column) -> Column:
     The cents come from the exact text. The double only screens out exponents such as 1e-999999999,
     which would stall or overflow decimal arithmetic.
     """
-    magnitude = F.abs(text.try_cast("double"))
-    return (
-        F.when(~text.rlike(_NUMBER), None)
-        .when(magnitude.between(1e-3, 1e17), text.try_cast(AMOUNT))
-        .when(magnitude < 1e-3, F.lit(0).cast(AMOUNT))
-    )
+    cents, magnitude = text.try_cast(AMOUNT), F.abs(text.try_cast("double"))
+    screened = F.when(magnitude < 1e-3, F.lit(0).cast(AMOUNT)).when(magnitude < 1e17, cents)
+    return F.when(text.rlike(_PLAIN_NUMBER), cents).when(text.rlike(_SCIENTIFIC_NUMBER), screened)
 
 
 def parse_field(text: Column, sql_type: str) -> Column:
-    """A field's value in its declared type; null if the field is empty or invalid."""
+    """A field's text as a value of its declared type; null if it is no such value."""
     if sql_type == "string":
-        return F.when(text != "", text)
+        return text
     return {"date": parse_date, AMOUNT: parse_amount}[sql_type](text)

@@ -34,7 +34,8 @@ def cluster_providers(segmentation: DataFrame, clusters: int = 5, seed: int = 7)
     while len(found) < clusters and (mixed := [c for c in found if c.least != c.greatest]):
         free = min(set(range(clusters)) - {c.cluster for c in found})
         is_outer = F.col("point") == F.lit(mixed[0].greatest)
-        assigned = assigned.withColumn("cluster", F.when(is_outer, free).otherwise(F.col("cluster")))
+        cluster = F.when(is_outer, free).otherwise(F.col("cluster"))
+        assigned = assigned.withColumn("cluster", cluster)
         found = _describe(assigned)
     distances = (F.when(F.col("cluster") == c.cluster, _distance(c.mean)) for c in found)
     return assigned.select(
@@ -45,12 +46,8 @@ def cluster_providers(segmentation: DataFrame, clusters: int = 5, seed: int = 7)
 
 
 def _standardised(segmentation: DataFrame) -> DataFrame:
-    values = checkpointed(
-        segmentation.dropna(subset=MEASURES).select(
-            "provider_id",
-            *(signed_log(m).alias(m) if m in AMOUNTS else F.col(m).cast("double") for m in MEASURES),
-        )
-    )
+    numbers = (signed_log(m).alias(m) if m in AMOUNTS else F.col(m) for m in MEASURES)
+    values = checkpointed(segmentation.dropna(subset=MEASURES).select("provider_id", *numbers))
     moments = values.agg(*(F.struct(F.avg(m), F.stddev(m)) for m in MEASURES)).first()
     scores = (
         or_zero(F.try_divide(F.col(measure) - F.lit(mean), F.lit(spread).cast("double")))

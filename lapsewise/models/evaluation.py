@@ -43,3 +43,14 @@ def accuracy_report(predictions: DataFrame, training_churn_rate: float) -> DataF
         ],
         "predictor string, providers bigint, mean_squared_error double, roc_area double",
     )
+
+
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted beside observed churn, in equal bands of risk that start at ``risk_from``."""
+    band = F.least(F.floor(F.col("churn_probability") * bands), F.lit(bands - 1))
+    return predictions.groupBy((band / bands).alias("risk_from")).agg(
+        F.count("*").alias("providers"),
+        F.sum("churn_label").alias("churned"),
+        F.avg("churn_probability").alias("predicted_rate"),
+        F.avg("churn_label").alias("observed_rate"),
+    )

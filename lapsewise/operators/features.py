@@ -47,6 +47,12 @@ def order_features() -> list[Column]:
     ]
 
 
+def recent_payments(payments: DataFrame, snapshot: date) -> DataFrame:
+    """The payment features at a snapshot, for each provider with a payment in the window."""
+    recent = in_window(payments, "payment_date", snapshot, PAYMENT_WINDOW_DAYS)
+    return recent.groupBy("provider_id").agg(*payment_features())
+
+
 def _with_features(
     rows: DataFrame, payments: DataFrame, orders: DataFrame, keys: list[str], run_time: datetime
 ) -> DataFrame:
@@ -209,12 +215,11 @@ def overdue_call_list(
     star: Star, snapshot: date, size: int, window_days: int = CHURN_WINDOW_DAYS
 ) -> DataFrame:
     """The ``size`` overdue providers with the most recent revenue, numbered by priority."""
-    payments = in_window(star.payments, "payment_date", snapshot, PAYMENT_WINDOW_DAYS)
     by_value = [F.desc("total_revenue_last_90d"), F.asc("provider_id")]
     return (
         label_status(star.providers, star.orders, snapshot, window_days)
         .where(F.col("status") == "overdue")
-        .join(payments.groupBy("provider_id").agg(*payment_features()), "provider_id", "left")
+        .join(recent_payments(star.payments, snapshot), "provider_id", "left")
         .withColumn("total_revenue_last_90d", or_zero("total_revenue_last_90d"))
         .orderBy(by_value)
         .limit(size)

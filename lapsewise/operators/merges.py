@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.dates import month_of
 from lapsewise.operators.skew import KeySet, least_row
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import Entity, Staging
@@ -61,23 +62,31 @@ def first_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     return picked.select(entity.id_column, "first.*").select(entity.fact.columns)
 
 
-def corrections(staged: DataFrame, fact: DataFrame, entity: Entity) -> DataFrame:
-    """The newest version of each staged id, unless it is already the id's only fact row."""
-    staged = as_fact(staged, entity)
-    stored = KeySet(staged, entity.fact.key).narrow(fact.select(entity.fact.columns))
+def corrections(staged: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
+    """The newest version of each staged id, unless it is already the id's only fact row.
+
+    ``stored`` holds the fact rows of the staged ids, whose months are given in ``stored_months``.
+    """
     versions = (
-        staged.withColumn("is_staged", F.lit(True))
+        as_fact(staged, entity)
+        .withColumn("is_staged", F.lit(True))
         .unionByName(stored.withColumn("is_staged", F.lit(False)))
         .withColumn("age", -F.unix_micros("dw_load_timestamp"))
     )
+    stored_month = F.when(~F.col("is_staged"), month_of(entity.date_column))
     # is_staged sorts last, so a stored row beats a staged row that equals it.
-    per_id = versions.groupBy(entity.id_column).agg(
-        least_row("age", "dw_load_timestamp", *entity.value_columns, "is_staged").alias("newest"),
-        F.bool_or("is_staged").alias("any_staged"),
-        F.count_if(~F.col("is_staged")).alias("stored_rows"),
+    newest = least_row("age", "dw_load_timestamp", *entity.value_columns, "is_staged")
+    return (
+        versions.groupBy(entity.id_column)
+        .agg(
+            newest.alias("newest"),
+            F.count(stored_month).alias("stored_rows"),
+            F.collect_set(stored_month).alias("stored_months"),
+        )
+        .where(F.col("newest.is_staged") | (F.col("stored_rows") > 1))
+        .select(entity.id_column, "newest.*", "stored_months")
+        .select(*entity.fact.columns, "stored_months")
     )
-    changes = F.col("any_staged") & (F.col("newest.is_staged") | (F.col("stored_rows") > 1))
-    return per_id.where(changes).select(entity.id_column, "newest.*").select(entity.fact.columns)
 
 
 def repeated_ids(fact: DataFrame, entity: Entity) -> DataFrame:
@@ -88,6 +97,7 @@ def repeated_ids(fact: DataFrame, entity: Entity) -> DataFrame:
 
 def surplus_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """What is left of ``rows`` without ``kept``: each distinct row with its number of copies."""
-    signed = rows.withColumn("sign", F.lit(1)).unionByName(kept.withColumn("sign", F.lit(-1)))
-    counted = signed.groupBy(rows.columns).agg(F.sum("sign").alias("copies"))
+    added = rows.select(*kept.columns, F.lit(1).alias("sign"))
+    signed = added.unionByName(kept.withColumn("sign", F.lit(-1)))
+    counted = signed.groupBy(kept.columns).agg(F.sum("sign").alias("copies"))
     return counted.where(F.col("copies") > 0)

@@ -91,7 +91,7 @@ def reconcile(staged: DataFrame, fact: DataFrame, entity: Entity) -> DataFrame:
     Both tables are grouped together rather than joined, so repeats on either side cannot multiply.
     """
     key, columns = entity.id_column, [entity.id_column, *entity.value_columns]
-    stored = KeySet(staged, [key]).narrow(fact.select(columns))
+    stored = KeySet(staged, [key]).keep(fact.select(columns))
     both = staged.select(*columns, F.lit(False).alias("is_stored")).unionByName(
         stored.withColumn("is_stored", F.lit(True))
     )
@@ -118,34 +118,63 @@ def reconcile(staged: DataFrame, fact: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def loads(rows: DataFrame, table: Table, entity: Entity) -> DataFrame:
-    """One row per load time in a staging or fact table: its size, spread and lateness."""
+def arrivals(rows: DataFrame, table: Table, entity: Entity) -> DataFrame:
+    """The rows of a staging or fact table in one form: what was loaded when, and how late."""
     loaded_at = "load_timestamp" if table == entity.staging else "dw_load_timestamp"
-    by_load = rows.groupBy(F.col(loaded_at).alias("loaded_at"))
-    load_day = utc_date("loaded_at")
-    # Counting the ids apart keeps the one aggregate that is as long as the table narrow.
-    ids = by_load.agg(F.count_distinct(entity.id_column).alias("distinct_ids"))
-    spread = by_load.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(month_of(entity.date_column)).alias("months_touched"),
-        F.min(entity.date_column).alias("first_date"),
-        F.max(entity.date_column).alias("last_date"),
-    )
-    providers = by_load.agg(F.count_distinct("provider_id").alias("providers"))
-    return (
-        spread.join(ids, "loaded_at")
-        .join(providers, "loaded_at")
-        .select(
-            F.lit(table.name).alias("table_name"),
-            "loaded_at",
-            "row_count",
-            "distinct_ids",
-            "providers",
-            "months_touched",
-            days_between("last_date", load_day).alias("min_lag_days"),
-            days_between("first_date", load_day).alias("max_lag_days"),
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.col(loaded_at).alias("loaded_at"),
+        F.col(entity.id_column).alias("id"),
+        "provider_id",
+        month_of(entity.date_column).alias("month"),
+        days_between(entity.date_column, utc_date(loaded_at)).alias("lag_days"),
+    )
+
+
+def loads(arrived: DataFrame) -> DataFrame:
+    """One row per table and load time in some ``arrivals``: its size, spread and lateness."""
+    load = ["table_name", "loaded_at"]
+    # Counting the ids apart keeps the one shuffle that is as long as the table narrow.
+    ids = arrived.groupBy(load).agg(F.count_distinct("id").alias("distinct_ids"))
+    spread = (
+        arrived.groupBy(*load, "provider_id", "month")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("lag_days").alias("min_lag_days"),
+            F.max("lag_days").alias("max_lag_days"),
+        )
+        .groupBy(load)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count_distinct("provider_id").alias("providers"),
+            F.count_distinct("month").alias("months_touched"),
+            F.min("min_lag_days").alias("min_lag_days"),
+            F.max("max_lag_days").alias("max_lag_days"),
         )
     )
+    return spread.join(ids, load).select(
+        *load,
+        "row_count",
+        "distinct_ids",
+        "providers",
+        "months_touched",
+        "min_lag_days",
+        "max_lag_days",
+    )
+
+
+def completeness(arrived: DataFrame) -> DataFrame:
+    """For each table and lag in some ``arrivals``, the share of rows that came no later.
+
+    It shows how many days to wait before a snapshot's features stop changing.
+    """
+    table = Window.partitionBy("table_name")
+    so_far = F.sum("row_count").over(table.orderBy("lag_days"))
+    return (
+        arrived.groupBy("table_name", "lag_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_arrived", so_far / F.sum("row_count").over(table))
+    )
 
 
 def revenue_inflation(payments: DataFrame) -> DataFrame:

@@ -11,69 +11,79 @@ from pyspark.sql import functions as F
 from lapsewise.functions.amounts import AMOUNT, or_zero
 from lapsewise.functions.csv_text import is_blank, lines_without_header, parse_field, split_fields
 from lapsewise.functions.cycles import cycle_of
-from lapsewise.operators.uploads import per_entity, routed_files, with_entity
+from lapsewise.operators.skew import repeat_rows
+from lapsewise.operators.uploads import per_entity, with_entity
+from lapsewise.sources.schema import Field
 from lapsewise.sources.tables import ENTITIES, QUARANTINE, Entity
 
-# Lines travel in blocks of this many, so one huge file is parsed and filtered by many tasks.
+# Lines travel in blocks of this many, so that one huge file is parsed by many tasks.
 _LINES_PER_BLOCK = 1000
-_BLOCK = ["file_id", "block"]
 
 # Why a record is bad if a filled field of this type cannot be read, in order of precedence.
 _TYPE_FAULTS = {"date": "bad_date", AMOUNT: "bad_amount"}
 
+_TEXTS = [f"text_{i}" for i in range(max(len(entity.file_fields) for entity in ENTITIES))]
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record of each routed file, bound by position to its entity's declared fields.
 
-    The typed fields are in a struct named after the entity. A bad record has a ``reason`` and
-    keeps its ``line``. ``files`` needs a ``deliveries`` column, which is passed on.
+def content_lines(files: DataFrame) -> DataFrame:
+    """Each file's non-blank lines after the header, as ``line_number`` and ``line``.
+
+    The lines come from the ``content`` column. All other columns of the file are passed on.
     """
-    carried = ["file_id", "entity", "landed_at", "deliveries"]
     numbered = F.posexplode(lines_without_header(F.col("content"))).alias("position", "line")
-    lines = (
-        routed_files(files)
-        .select(*carried, numbered)
+    return (
+        files.select(*(column for column in files.columns if column != "content"), numbered)
         .where(~is_blank(F.col("line")))
-        .withColumn("block", F.expr(f"position DIV {_LINES_PER_BLOCK}"))
-        .repartition(*_BLOCK)
+        .repartition("file_id", F.expr(f"position DIV {_LINES_PER_BLOCK}"))
+        .withColumn("line_number", F.col("position").cast("bigint") + 1)
+        .drop("position")
     )
-    typed = (
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Read lines as CSV records, bound by position to the declared fields of their ``entity``.
+
+    The typed fields are in a struct named after the entity. A bad record has a ``reason`` and
+    keeps its ``line``.
+    """
+    texts = {name: F.expr(f"nullif(get(fields, {i}), '')") for i, name in enumerate(_TEXTS)}
+    values = {
+        _value_name(entity, field): parse_field(text, field.type)
+        for entity in ENTITIES
+        for field, text in _texts_of(entity).items()
+    }
+    return (
         lines.withColumn("fields", split_fields(F.col("line")))
-        .withColumns({entity.name: _typed_fields(entity) for entity in ENTITIES})
+        .withColumns(texts)
+        .withColumns(values)
         .withColumn("reason", per_entity(_fault))
-    )
-    return typed.select(
-        *carried,
-        "block",
-        (F.col("position").cast("bigint") + 1).alias("line_number"),
-        *(entity.name for entity in ENTITIES),
-        per_entity(lambda e: F.col(e.name)[e.date_column]).alias("business_date"),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        .select(*lines.columns, "reason", *map(_record, ENTITIES))
     )
 
 
-def _typed_fields(entity: Entity) -> Column:
-    fields = F.col("fields")
-    values = (
-        parse_field(fields[position], field.type).alias(field.name)
-        for position, field in enumerate(entity.file_fields)
-    )
-    fits = (F.col("entity") == entity.name) & (F.size(fields) == len(entity.file_fields))
-    return F.when(fits, F.struct(*values))
+def _texts_of(entity: Entity) -> dict[Field, Column]:
+    return {field: F.col(_TEXTS[i]) for i, field in enumerate(entity.file_fields)}
+
+
+def _value_name(entity: Entity, field: Field) -> str:
+    return f"{entity.name}_{field.name}"
+
+
+def _record(entity: Entity) -> Column:
+    values = (F.col(_value_name(entity, field)).alias(field.name) for field in entity.file_fields)
+    return F.when(F.col("entity") == entity.name, F.struct(*values)).alias(entity.name)
 
 
 def _fault(entity: Entity) -> Column:
-    record = F.col(entity.name)
-    texts = {field: F.col("fields")[i] for i, field in enumerate(entity.file_fields)}
-    missing = [text == "" for field, text in texts.items() if field.required]
-    fault = F.when(record.isNull(), "malformed").when(
-        reduce(operator.or_, missing), "missing_required"
-    )
+    texts = _texts_of(entity)
+    well_formed = F.array_size("fields").eqNullSafe(len(texts)) & F.is_valid_utf8("line")
+    missing = reduce(operator.or_, (text.isNull() for f, text in texts.items() if f.required))
+    fault = F.when(~well_formed, "malformed").when(missing, "missing_required")
     for sql_type, reason in _TYPE_FAULTS.items():
         for field, text in texts.items():
             if field.type == sql_type:
-                fault = fault.when((text != "") & record[field.name].isNull(), reason)
+                fault = fault.when(text.isNotNull() & F.isnull(_value_name(entity, field)), reason)
     return fault
 
 
@@ -82,30 +92,27 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select(QUARANTINE.columns)
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The records of the files that have no bad record."""
-    rejected_files = bad_records(records).select("file_id").distinct()
-    rejected_blocks = records.select(_BLOCK).distinct().join(rejected_files, "file_id")
-    return records.join(rejected_blocks, _BLOCK, "left_anti")
-
-
 def staging_rows(records: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's records with the columns of its staging table, and ``deliveries``."""
+    """An entity's records as rows of its staging table, once per delivery where they count any."""
     rows = records.where(F.col("entity") == entity.name).select(
-        f"{entity.name}.*", F.col("landed_at").alias("load_timestamp"), "deliveries"
+        "*", f"{entity.name}.*", F.col("landed_at").alias("load_timestamp")
     )
-    if "order_type" in rows.columns:
+    if "order_type" in entity.staging.columns:
         rows = rows.withColumn("subscription_cycle_months", cycle_of(F.col("order_type")))
-    return rows.select(*entity.staging.columns, "deliveries")
+    if "deliveries" in records.columns:
+        return repeat_rows(rows.select(*entity.staging.columns, "deliveries"), "deliveries")
+    return rows.select(entity.staging.columns)
 
 
 def audit_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per file: whether it is loaded, and the number and dates of the rows it stages."""
+    business_date = F.coalesce(*(f"{entity.name}.{entity.date_column}" for entity in ENTITIES))
+    row_count = F.sum("deliveries") if "deliveries" in records.columns else F.count("*")
     tallies = records.groupBy("file_id").agg(
         F.count("reason").alias("faults"),
-        F.sum("deliveries").alias("staged_rows"),
-        F.min("business_date").alias("first_date"),
-        F.max("business_date").alias("last_date"),
+        row_count.alias("staged_rows"),
+        F.min(business_date).alias("first_date"),
+        F.max(business_date).alias("last_date"),
     )
     clean = or_zero("faults") == 0
     status = F.when(F.col("entity").isNull(), "skipped").when(clean, "loaded").otherwise("rejected")

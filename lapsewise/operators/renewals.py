@@ -8,10 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.amounts import or_zero
+from lapsewise.functions.amounts import or_zero, total
 from lapsewise.functions.cycles import CHURN_WINDOW_DAYS, UNMAPPED_CYCLE
 from lapsewise.functions.dates import month_of
+from lapsewise.operators.features import recent_payments
+from lapsewise.operators.labels import CYCLE_END, label_status
 from lapsewise.operators.terms import due_date, order_terms, with_lapses, with_renewals
+from lapsewise.sources.tables import Star
 
 CHURNED = "churned"
 
@@ -40,6 +43,32 @@ def renewal_outcomes(
     )
 
 
+def renewal_outlook(star: Star, snapshot: date, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
+    """The running cycles by the month in which they end, with their providers' recent revenue.
+
+    ``lapse_rate`` is the share of the cycle's decided terms that lapsed, null before the first.
+    """
+    rates = (
+        with_lapses(order_terms(star.orders, snapshot), snapshot, window_days)
+        .where("decided")
+        .groupBy("cycle_months")
+        .agg((F.count_if("lapsed") / F.count("*")).alias("lapse_rate"))
+    )
+    return (
+        label_status(star.providers, star.orders, snapshot, window_days)
+        .where(F.col("status") == "in_cycle")
+        .join(recent_payments(star.payments, snapshot), "provider_id", "left")
+        .withColumnRenamed("last_cycle_months", "cycle_months")
+        .groupBy("cycle_months", month_of(CYCLE_END).alias("end_month"))
+        .agg(
+            F.count("*").alias("providers"),
+            or_zero(total("total_revenue_last_90d")).alias("total_revenue_last_90d"),
+        )
+        .join(rates, "cycle_months", "left")
+        .withColumn("expected_lapses", F.col("providers") * F.col("lapse_rate"))
+    )
+
+
 def _moves(orders: DataFrame, through: date, window_days: int) -> DataFrame:
     """Decided terms by state before and after, and the providers still ``active`` in a state."""
     to_state = F.when(F.col("lapsed"), CHURNED).otherwise(F.col("next_cycle_months").cast("string"))
@@ -87,10 +116,10 @@ def mix_projection(
 
     def next_mix(mix: Column) -> Column:
         def amount(state: Column) -> Column:
-            arriving = over_moves(lambda m: F.when(m.to_state == state, mix[m.from_state] * m.share))
+            inflow = over_moves(lambda m: F.when(m.to_state == state, mix[m.from_state] * m.share))
             # Nobody leaves 'churned', or a cycle none of whose terms is decided yet.
             has_exits = F.exists("moves", lambda m: (m.from_state == state) & m.share.isNotNull())
-            return arriving + F.when(has_exits, 0.0).otherwise(mix[state])
+            return inflow + F.when(has_exits, 0.0).otherwise(mix[state])
 
         return by_state(amount)
 

@@ -18,31 +18,31 @@ from lapsewise.operators.terms import due_date, order_terms, timeline, with_laps
 def attribute_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Each payment with the provider's latest order on or before its date.
 
-    The order is found once per provider and day, by sorting payment days in among the terms, and
-    only then joined to the payments. No task ever sorts all payments of a provider.
+    A provider's time is cut into stretches at each order, and at the start of each month in which
+    it was paid. A payment meets only the stretches of its month, 31 at the very most, and falls in
+    exactly one. So no task ever sorts or holds all payments of a provider.
     """
-    in_force = F.struct("order_id", "cycle_months", "cycle_end_date").alias("term")
-    starts = order_terms(orders).select(
-        "provider_id", F.col("order_date").alias("payment_date"), in_force
-    )
-    so_far = (
-        Window.partitionBy("provider_id")
-        .orderBy("payment_date", "is_payment_day")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-
-    def look_up(payment_days: DataFrame) -> DataFrame:
-        return (
-            payment_days.unionByName(starts, allowMissingColumns=True)
-            .withColumn("is_payment_day", F.col("term").isNull())
-            .withColumn("term", F.last("term", ignorenulls=True).over(so_far))
-            .where("is_payment_day")
-        )
-
     columns = ["payment_id", "provider_id", "payment_date", "total_amount"]
-    within = F.coalesce(F.col("payment_date") <= F.col("term.cycle_end_date"), F.lit(False))
-    joined = salted_join(payments.select(columns), ["provider_id", "payment_date"], look_up, "left")
-    return joined.select(*columns, "term.*", within.alias("within_cycle"))
+    paid = payments.select(*columns, month_of("payment_date").alias("month"))
+    term = F.struct("order_id", "cycle_months", "cycle_end_date").alias("term")
+    cuts = order_terms(orders).select("provider_id", F.col("order_date").alias("since"), term)
+    month_starts = paid.select("provider_id", F.col("month").alias("since")).distinct()
+    in_order = Window.partitionBy("provider_id").orderBy("since", F.isnull("term"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = cuts.unionByName(month_starts, allowMissingColumns=True).withColumns(
+        {
+            "month": month_of("since"),
+            "until": F.lead("since").over(in_order),
+            "term": F.last("term", ignorenulls=True).over(so_far),
+        }
+    )
+    day = F.col("payment_date")
+    within_cycle = F.coalesce(day <= F.col("term.cycle_end_date"), F.lit(False))
+    return (
+        salted_join(paid, stretches, ["provider_id", "month"], "inner")
+        .where((day >= F.col("since")) & (F.isnull("until") | (day < F.col("until"))))
+        .select(*columns, "term.*", within_cycle.alias("within_cycle"))
+    )
 
 
 def provider_movement(
@@ -102,6 +102,14 @@ def provider_movement(
     )
 
 
+def _monthly_revenue(payments: DataFrame, through: date) -> DataFrame:
+    return (
+        dated_between(payments, "payment_date", last=through)
+        .groupBy("provider_id", month_of("payment_date").alias("month"))
+        .agg(or_zero(F.sum("total_amount")).alias("revenue"))
+    )
+
+
 def cohort_retention(payments: DataFrame, orders: DataFrame, through: date) -> DataFrame:
     """Paying providers and revenue of each cohort, by month since its first order, without gaps."""
     cohorts = (
@@ -110,9 +118,7 @@ def cohort_retention(payments: DataFrame, orders: DataFrame, through: date) -> D
         .agg(month_of(F.min("order_date")).alias("cohort_month"))
     )
     paid = (
-        dated_between(payments, "payment_date", last=through)
-        .groupBy("provider_id", month_of("payment_date").alias("month"))
-        .agg(F.sum("total_amount").alias("revenue"))
+        _monthly_revenue(payments, through)
         .join(cohorts, "provider_id")
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("paying_providers"), total("revenue").alias("revenue"))
@@ -135,6 +141,48 @@ def cohort_retention(payments: DataFrame, orders: DataFrame, through: date) -> D
     )
 
 
+def revenue_bridge(payments: DataFrame, through: date) -> DataFrame:
+    """How each month's revenue comes about from that of the month before.
+
+    closing = opening + new + returned + expansion - contraction - lost, where a provider is new in
+    the month of its first payment, and lost or returned around any month without one.
+    """
+    in_order = Window.partitionBy("provider_id").orderBy("month")
+    month, revenue, before = F.col("month"), F.col("revenue"), F.col("revenue_before")
+    next_month = F.add_months(month, 1)
+    continued = F.col("paid_before") == F.add_months(month, -1)
+    ended = ~F.col("paid_next").eqNullSafe(next_month)
+    # Each step of the bridge, with the month for which a provider-month counts there.
+    steps = {
+        "opening": (next_month, revenue),
+        "new": (month, F.when(F.isnull("paid_before"), revenue)),
+        "returned": (month, F.when(~continued, revenue)),
+        "expansion": (month, F.when(continued & (revenue > before), revenue - before)),
+        "contraction": (month, F.when(continued & (revenue < before), before - revenue)),
+        "lost": (next_month, F.when(ended, revenue)),
+        "closing": (month, revenue),
+    }
+    sums = (
+        or_zero(total(F.when(F.col("bridged") == counts_in, amount))).alias(f"{step}_revenue")
+        for step, (counts_in, amount) in steps.items()
+    )
+    return (
+        _monthly_revenue(payments, through)
+        .withColumns(
+            {
+                "paid_before": F.lag(month).over(in_order),
+                "paid_next": F.lead(month).over(in_order),
+                "revenue_before": F.lag(revenue).over(in_order),
+            }
+        )
+        .withColumn("bridged", F.explode(F.array(month, next_month)))
+        .where(F.col("bridged") <= through)
+        .groupBy("bridged")
+        .agg(*sums)
+        .withColumnRenamed("bridged", "month")
+    )
+
+
 def spells(
     payments: DataFrame, orders: DataFrame, through: date, window_days: int = CHURN_WINDOW_DAYS
 ) -> DataFrame:

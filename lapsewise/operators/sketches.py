@@ -47,7 +47,7 @@ def providers_in_range(sketches: DataFrame, first_month: date, last_month: date)
 
 def providers_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated distinct providers of each cycle per month, per year and over all time."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(*(F.date_format("month", form) for form in ("yyyy-MM", "yyyy")), F.lit("all"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("cycle_months", "period")

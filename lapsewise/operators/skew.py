@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
-_SALTS = 1024
+# A key is split into shares of about this many rows.
+_ROWS_PER_SALT = 20_000
+_MOST_SALTS = 4096
+# Hot keys are spotted by counting one row in this many. That decides only where rows are joined,
+# never whether: the keys that are missed or beyond the list are joined unsalted.
+_ROWS_PER_PROBE = 500
+_MOST_HOT_KEYS = 1000
+
 _BYTES_PER_SLOT = 16
 _COPIES_PER_CHUNK = 64
 
@@ -30,21 +36,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
-def salted_join(
-    rows: DataFrame, keys: Sequence[str], look_up: Callable[[DataFrame], DataFrame], how: str
-) -> DataFrame:
-    """Join rows with something that is worked out once per key, spreading hot keys over tasks.
+def _salts_by_hash(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The number of shares to split each hot key into."""
+    shares = F.least(F.floor(F.count("*") * _ROWS_PER_PROBE / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    hot = (
+        rows.select(key_hash.alias("key_hash"))
+        .sample(1 / _ROWS_PER_PROBE, seed=0)
+        .groupBy("key_hash")
+        .agg(shares.alias("salts"))
+        .where(F.col("salts") > 1)
+    )
+    return dict(hot.orderBy(F.desc("salts")).take(_MOST_HOT_KEYS))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join with a ``lookup`` of few rows per key, with hot keys split over tasks.
 
-    ``look_up`` gets one row per distinct key. It may drop rows and add columns, but has to keep
-    the columns it is given. Its answer for a key is copied only to the salts that the key's rows
-    really have, so a rare key costs one row and no list of hot keys is needed. Fully equal rows
-    share a salt; both sides reach the join straight from a shuffle, which lets adaptive execution
-    split those.
+    Each row of a hot key gets one of that key's salts, and its lookup rows get all of them. The
+    keys of ``rows`` are read once beforehand to find the hot ones.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-    salts = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
-    answers = look_up(salts).withColumn(_SALT, F.explode(_SALT))
-    return salted.join(answers, [*keys, _SALT], how).drop(_SALT)
+    key_hash = F.xxhash64(*keys)
+    hot = _salts_by_hash(rows, key_hash)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
+    # The partition id separates fully equal rows. Unlike a random number, it is the same when a
+    # lost task is run again, so no row can be joined twice or not at all.
+    own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        rows.withColumn("_salt", own_salt)
+        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
 
 
 class KeySet:
@@ -62,40 +87,24 @@ class KeySet:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._match(rows, "left_semi")
+        return self._match(rows, self._keys, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return self._match(rows, "left_anti")
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Like ``keep`` where that takes no shuffle, and otherwise all rows."""
-        return self.keep(rows) if self.is_small else rows
+        return self._match(rows, self._keys, "left_anti")
 
     def absent_from(self, table: DataFrame) -> DataFrame:
-        """The rows of the batch whose key does not occur in ``table``."""
-        known = self.narrow(table.select(self._columns)).distinct()
+        """The rows of the batch whose key is not in ``table``, of which only the key is read."""
+        known = table.select(self._columns)
         if self.is_small:
-            absent = self._batch.join(F.broadcast(known), self._columns, "left_anti")
-        else:
-            absent = salted_join(
-                self._batch,
-                self._columns,
-                lambda keys: keys.join(known, self._columns, "left_anti"),
-                "left_semi",
-            )
-        return absent.select(self._batch.columns)
-
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+            known = self.keep(known).distinct()
+        return self._match(self._batch, known, "left_anti")
+
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self.is_small:
-            matched = rows.join(F.broadcast(self._keys), self._columns, how)
+            matched = rows.join(F.broadcast(keys), self._columns, how)
         else:
-            matched = salted_join(
-                rows,
-                self._columns,
-                lambda keys: keys.join(self._keys.distinct(), self._columns, "left_semi"),
-                how,
-            )
+            matched = salted_join(rows, keys.distinct(), self._columns, how)
         return matched.select(rows.columns)
 
 

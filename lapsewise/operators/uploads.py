@@ -96,7 +96,7 @@ def repeated_uploads(fingerprinted: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        salted_join(fingerprinted, ["digest"], lambda keys: keys.join(repeated, "digest"), "inner")
+        salted_join(fingerprinted, repeated, ["digest"], "inner")
         .where(F.col("file_id") != F.col("original_file_id"))
         .select("file_id", "object_name", "original_file_id", "copies", "size_bytes")
     )
@@ -106,35 +106,41 @@ def _is_complete() -> Column:
     return F.coalesce((F.col("bucket") != "") & (F.col("object_name") != ""), F.lit(False))
 
 
+def _deliveries(notices: DataFrame) -> DataFrame:
+    return notices.where(_is_complete()).groupBy(_ADDRESS).agg(F.count("*").alias("deliveries"))
+
+
 def announced_files(notices: DataFrame, files: DataFrame) -> DataFrame:
     """The routed files that notices name, with the number of ``deliveries`` that name each."""
-    deliveries = (
-        notices.where(_is_complete()).groupBy(_ADDRESS).agg(F.count("*").alias("deliveries"))
+    return routed_files(files).join(_deliveries(notices), _ADDRESS)
+
+
+def unannounced_files(notices: DataFrame, files: DataFrame) -> DataFrame:
+    """The routed files that no usable notice names, so that handling notices never loads them."""
+    return (
+        routed_files(files)
+        .join(_deliveries(notices), _ADDRESS, "left_anti")
+        .select("file_id", *_ADDRESS, "entity", "landed_at")
     )
-    return routed_files(files).join(deliveries, _ADDRESS)
 
 
 def notice_outcomes(notices: DataFrame, files: DataFrame, audit: DataFrame) -> DataFrame:
     """What came of each notice, given the ``audit`` of the load that took the announced files."""
     events = notices.groupBy("event_id", *_ADDRESS).agg(F.count("*").alias("deliveries"))
-    results = files.select("file_id", *_ADDRESS).join(
-        audit.select("file_id", "status", "staged_rows"), "file_id"
+    results = (
+        announced_files(notices, files)
+        .join(audit.select("file_id", "status", "staged_rows"), "file_id")
+        .select(*_ADDRESS, "status", F.expr("staged_rows DIV deliveries").alias("records"))
     )
-    named = events.groupBy(_ADDRESS).agg(F.sum("deliveries").alias("file_deliveries"))
-
-    def look_up(addresses: DataFrame) -> DataFrame:
-        return addresses.join(named, _ADDRESS).join(results, _ADDRESS)
-
     outcome = (
         F.when(~_is_complete(), "incomplete")
         .when(F.col("entity").isNull(), "unrouted")
         .otherwise(F.coalesce("status", F.lit("missing")))
     )
-    records = F.expr("staged_rows DIV file_deliveries")
-    return with_entity(salted_join(events, _ADDRESS, look_up, "left")).select(
+    return with_entity(salted_join(events, results, _ADDRESS, "left")).select(
         "event_id",
         "deliveries",
         F.when(_is_complete(), F.col("entity")).alias("entity"),
         outcome.alias("outcome"),
-        or_zero(records * F.col("deliveries")).alias("rows_appended"),
+        or_zero(F.col("records") * F.col("deliveries")).alias("rows_appended"),
     )

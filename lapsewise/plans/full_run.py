@@ -9,7 +9,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from lapsewise.functions.cycles import CHURN_WINDOW_DAYS
-from lapsewise.plans.ingest import ingest_files
+from lapsewise.operators.records import content_lines
+from lapsewise.plans.ingest import LineReader, ingest_files
 from lapsewise.plans.install import create_tables
 from lapsewise.plans.load import load_star
 from lapsewise.plans.reporting import rebuild_reports
@@ -28,6 +29,7 @@ def run_stages(
     snapshot: date | None = None,
     window_days: int = CHURN_WINDOW_DAYS,
     stages: Collection[str] = STAGES,
+    read_lines: LineReader = content_lines,
 ) -> None:
     """Run the chosen stages in their fixed order; without a ``snapshot``, none is written.
 
@@ -40,7 +42,7 @@ def run_stages(
     today = run_time.astimezone(timezone.utc).date()
     steps = {
         "create": lambda: create_tables(warehouse),
-        "ingest": lambda: ingest_files(warehouse, files),
+        "ingest": lambda: ingest_files(warehouse, files, read_lines),
         "load": lambda: load_star(warehouse, warehouse.staging(), run_time),
         "report": lambda: rebuild_reports(warehouse, warehouse.star(), today),
     }

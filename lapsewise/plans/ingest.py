@@ -2,19 +2,29 @@
 
 Each call is one numbered load that writes partitions of its own, the audit last. A load that
 stops before its audit leaves its number free, so the next one overwrites whatever it had written.
+
+Files either bring their ``content`` along, or come from the listing of a ``LandingFolder``, whose
+``record_lines`` is then given as ``read_lines``.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators import records as record_ops
-from lapsewise.operators.skew import repeat_rows
-from lapsewise.operators.uploads import announced_files, notice_outcomes
+from lapsewise.operators.records import (
+    audit_files,
+    bad_records,
+    content_lines,
+    parse_records,
+    staging_rows,
+)
+from lapsewise.operators.skew import KeySet
+from lapsewise.operators.uploads import announced_files, notice_outcomes, routed_files
 from lapsewise.session import cached, run_together
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import ENTITIES, FILE_AUDIT, NOTICE_LOG, QUARANTINE, STAGING_TABLES
@@ -22,62 +32,69 @@ from lapsewise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LineReader = Callable[[DataFrame], DataFrame]
+
 
-def ingest_files(warehouse: Warehouse, files: DataFrame) -> int:
+def ingest_files(
+    warehouse: Warehouse, files: DataFrame, read_lines: LineReader = content_lines
+) -> int:
     """Stage the landed files that no earlier load has taken, and return the load's number."""
     if warehouse.partitions(FILE_AUDIT):
-        files = files.join(warehouse.scan(FILE_AUDIT), ["file_id", "object_name"], "left_anti")
-    return _load(warehouse, files.withColumn("deliveries", F.lit(1)))
+        files = KeySet(files, FILE_AUDIT.key).absent_from(warehouse.scan(FILE_AUDIT))
+    return _load(warehouse, files, read_lines)
 
 
-def handle_notices(warehouse: Warehouse, notices: DataFrame, files: DataFrame) -> DataFrame:
+def handle_notices(
+    warehouse: Warehouse,
+    notices: DataFrame,
+    files: DataFrame,
+    read_lines: LineReader = content_lines,
+) -> DataFrame:
     """Stage the file that each upload notice names, then log and return the notices' outcomes.
 
     Every delivery of a notice loads its file again. Use ``ingest_files`` to take each file once.
     """
-    load_id = _load(warehouse, announced_files(notices, files))
-    outcomes = notice_outcomes(notices, files, rows_of_load(warehouse, FILE_AUDIT, load_id))
+    load_id = _load(warehouse, announced_files(notices, files), read_lines)
+    outcomes = notice_outcomes(notices, files, warehouse.read(FILE_AUDIT, load_id=[load_id]))
     _write(warehouse, NOTICE_LOG, outcomes, load_id)
-    return rows_of_load(warehouse, NOTICE_LOG, load_id)
+    return warehouse.read(NOTICE_LOG, load_id=[load_id])
 
 
-def quarantine_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def quarantine_files(
+    warehouse: Warehouse, files: DataFrame, read_lines: LineReader = content_lines
+) -> DataFrame:
     """Validate files without staging them, and store and return their bad records.
 
     This takes no load number for good: the next real load replaces these records with its own.
     """
     load_id = _next_load_id(warehouse)
-    records = record_ops.parse_records(files.withColumn("deliveries", F.lit(1)))
-    _write(warehouse, QUARANTINE, record_ops.bad_records(records), load_id)
-    return rows_of_load(warehouse, QUARANTINE, load_id)
-
-
-def rows_of_load(warehouse: Warehouse, table: Table, load_id: int) -> DataFrame:
-    """What one load wrote to a table of the staging namespace."""
-    return warehouse.scan(table).where(F.col("load_id") == load_id).select(table.columns)
+    # Filtering the parser's own plan would make Spark parse a line anew for every test on it.
+    verdicts = parse_records(read_lines(routed_files(files))).select(QUARANTINE.columns)
+    with warehouse.temporary(verdicts) as records:
+        _write(warehouse, QUARANTINE, bad_records(records), load_id)
+    return warehouse.read(QUARANTINE, load_id=[load_id])
 
 
 def _next_load_id(warehouse: Warehouse) -> int:
-    return 1 + max((int(p["load_id"]) for p in warehouse.partitions(FILE_AUDIT)), default=0)
+    return warehouse.last_load_id() + 1
 
 
 def _write(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: int) -> None:
     warehouse.replace(table, rows.withColumn("load_id", F.lit(load_id)), load_id=[load_id])
 
 
-def _load(warehouse: Warehouse, files: DataFrame) -> int:
+def _load(warehouse: Warehouse, files: DataFrame, read_lines: LineReader) -> int:
     warehouse.prepare(*STAGING_TABLES, QUARANTINE, FILE_AUDIT)
     load_id = _next_load_id(warehouse)
+    lines = read_lines(routed_files(files).drop("bucket", "object_name"))
     with (
-        cached(record_ops.parse_records(files)) as records,
-        cached(record_ops.audit_files(files, records)) as audit,
+        warehouse.temporary(parse_records(lines)) as records,
+        cached(audit_files(files, records)) as audit,
     ):
         tallies = audit.groupBy("status").agg(F.count("*"), F.sum("staged_rows")).collect()
-        accepted = record_ops.accepted_records(records)
-        outputs = {QUARANTINE: record_ops.bad_records(records)}
-        for entity in ENTITIES:
-            rows = record_ops.staging_rows(accepted, entity)
-            outputs[entity.staging] = repeat_rows(rows, "deliveries")
+        rejected = KeySet(audit.where(F.col("status") == "rejected"), FILE_AUDIT.key)
+        outputs = {e.staging: staging_rows(rejected.drop(records), e) for e in ENTITIES}
+        outputs[QUARANTINE] = bad_records(records)
         run_together(
             warehouse.spark,
             (partial(_write, warehouse, table, rows, load_id) for table, rows in outputs.items()),

@@ -1,4 +1,4 @@
-"""Merge staging into the dimension and the facts, and look after them.
+"""Merge staging into the dimension and the facts.
 
 A merge compares staging with what is stored, so after a stop it can simply be run again.
 """
@@ -14,18 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators import merges
-from lapsewise.operators.skew import KeySet
 from lapsewise.operators.terms import cycle_versions
-from lapsewise.plans.upsert import upsert
 from lapsewise.session import cached
 from lapsewise.sources.tables import (
     DIM_PROVIDERS,
-    FACT_ORDERS,
     ORDERS,
     PAYMENTS,
     PROVIDER_CYCLE_HISTORY,
     REFUSED_ROWS,
-    REMOVED_ORDERS,
     STAR_TABLES,
     Entity,
     Staging,
@@ -100,29 +96,6 @@ def load_star(
     return list(load_steps(warehouse, staging, run_time, first_wins))
 
 
-def apply_corrections(warehouse: Warehouse, entity: Entity, staged: DataFrame) -> None:
-    """Let the newest version of each staged id, staged or stored, be its only fact row."""
-    warehouse.prepare(entity.fact)
-    upsert(warehouse, entity.fact, merges.corrections(staged, warehouse.scan(entity.fact), entity))
-
-
-def repair_orders(warehouse: Warehouse) -> None:
-    """Keep only the first row of each order id, and set the others aside in ``removed_orders``.
-
-    Rows are set aside before they are removed, and not a second time if the repair is restarted.
-    """
-    warehouse.prepare(FACT_ORDERS, REMOVED_ORDERS)
-    orders = warehouse.read(FACT_ORDERS)
-    with cached(merges.repeated_ids(orders, ORDERS)) as ids:
-        if ids.isEmpty():
-            return
-        with cached(KeySet(ids, FACT_ORDERS.key).keep(orders)) as repeated:
-            kept = merges.first_rows(repeated, ORDERS)
-            surplus = merges.surplus_rows(repeated, kept)
-            warehouse.append(REMOVED_ORDERS, surplus.subtract(warehouse.read(REMOVED_ORDERS)))
-            upsert(warehouse, FACT_ORDERS, kept)
-
-
 def rebuild_cycle_history(warehouse: Warehouse, providers: DataFrame, orders: DataFrame) -> None:
     """Replace the type 2 provider dimension."""
     warehouse.replace(PROVIDER_CYCLE_HISTORY, cycle_versions(providers, orders))

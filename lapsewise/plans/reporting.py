@@ -12,10 +12,12 @@ from lapsewise.operators import marts
 from lapsewise.operators.semantic import Request, explore, view_named
 from lapsewise.operators.sketches import provider_sketches
 from lapsewise.operators.skew import KeySet
-from lapsewise.plans.upsert import distinct_values
+from lapsewise.plans.upsert import partition_values
 from lapsewise.session import cached, run_together
 from lapsewise.sources.tables import (
     CYCLE_PROVIDER_SKETCHES,
+    FACT_ORDERS,
+    FACT_PAYMENTS,
     PROVIDER_CYCLE_ANALYSIS,
     PROVIDER_SEGMENTATION,
     Staging,
@@ -78,15 +80,14 @@ def refresh_cycle_analysis(warehouse: Warehouse, merged: Staging) -> None:
     Only the months of those rows are restated, and only their fact partitions are read.
     """
     warehouse.prepare(PROVIDER_CYCLE_ANALYSIS)
-    _, payments, orders = warehouse.star()
     if not warehouse.partitions(PROVIDER_CYCLE_ANALYSIS):
-        rebuild_cycle_analysis(warehouse, payments, orders)
+        rebuild_cycle_analysis(warehouse, *map(warehouse.scan, (FACT_PAYMENTS, FACT_ORDERS)))
         return
     days = merged.payments.select("payment_date").union(merged.orders.select("order_date"))
-    months = distinct_values(days.select(month_of("payment_date").alias("month")), "month")
+    months = partition_values(days, month_of("payment_date"))
     restated = marts.cycle_analysis(
-        payments.where(F.col("payment_month").isin(months)),
-        orders.where(F.col("order_month").isin(months)),
+        warehouse.scan(FACT_PAYMENTS, payment_month=months),
+        warehouse.scan(FACT_ORDERS, order_month=months),
     )
     restate_cycle_months(warehouse, months, restated)
 

@@ -1,49 +1,55 @@
-"""Replace stored rows by key, rewriting only the partitions concerned."""
+"""Replace stored rows by key, rewriting only the partitions concerned.
+
+The new rows are read several times, so they should be cached or come from a table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 
 from lapsewise.operators.skew import KeySet
-from lapsewise.session import cached
 from lapsewise.sources.schema import Table
 from lapsewise.sources.warehouse import Warehouse
 
 
 def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Make ``rows`` the only stored rows of their keys. Repeating it changes nothing."""
+    """Make ``rows`` the only stored rows of their keys. Repeating it changes nothing.
+
+    A key has to decide its partition. If all keys are new, nothing stored is rewritten.
+    """
     warehouse.prepare(table)
     if not warehouse.partitions(table):
-        warehouse.replace(table, rows)
-        return
-    with cached(table.with_partitions(rows.select(table.columns))) as incoming:
-        if incoming.count() == 0:
-            return
-        stored, keys = warehouse.scan(table), KeySet(incoming, table.key)
-        within = _partitions_concerned(table, stored, incoming, keys)
-        for column, values in within.items():
-            stored = stored.where(F.col(column).isin(values))
-        if keys.keep(stored.select(*table.key)).isEmpty():
-            warehouse.append(table, incoming)
+        warehouse.append(table, rows)
+    elif not rows.isEmpty():
+        keys, within = KeySet(rows, table.key), _partitions_of(table, rows)
+        if keys.keep(warehouse.scan(table, **within).select(*table.key)).isEmpty():
+            warehouse.append(table, rows)
         else:
-            warehouse.replace(table, keys.drop(stored).unionByName(incoming), **within)
+            _rewrite(warehouse, table, rows, keys, within)
+
+
+def supersede(warehouse: Warehouse, table: Table, rows: DataFrame, held_in: Iterable) -> None:
+    """Like ``upsert``, for keys that are now stored in the partitions ``held_in`` and may move."""
+    warehouse.prepare(table)
+    ((column, targets),) = _partitions_of(table, rows).items()
+    if targets:
+        _rewrite(warehouse, table, rows, KeySet(rows, table.key), {column: [*targets, *held_in]})
 
 
-def distinct_values(rows: DataFrame, column: str) -> list:
-    """The values of a partition column; there are no more of them than partitions."""
+def partition_values(rows: DataFrame, column: Column | str) -> list:
+    """The distinct values of a partition column; there are no more of them than partitions."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _partitions_concerned(
-    table: Table, stored: DataFrame, incoming: DataFrame, keys: KeySet
-) -> dict[str, list]:
-    if not table.partitions:
-        return {}
-    (partition,) = table.partitions
-    concerned = incoming.select(partition.name)
-    if (partition.source or partition.name) not in table.key:
-        # A key can move between partitions, so those that hold it now are concerned as well.
-        holders = keys.keep(stored.select(*table.key, partition.name))
-        concerned = concerned.union(holders.select(partition.name))
-    return {partition.name: distinct_values(concerned, partition.name)}
+def _partitions_of(table: Table, rows: DataFrame) -> dict[str, list]:
+    placed = table.with_partitions(rows)
+    return {column: partition_values(placed, column) for column in table.partition_columns}
+
+
+def _rewrite(
+    warehouse: Warehouse, table: Table, rows: DataFrame, keys: KeySet, within: dict[str, list]
+) -> None:
+    others = keys.drop(warehouse.read(table, **within))
+    warehouse.replace(table, others.unionByName(rows.select(table.columns)), **within)

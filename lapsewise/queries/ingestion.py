@@ -60,6 +60,12 @@ def find_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the payment and order files whose upload notice was lost, so that nothing loads them."""
+    notices = read_extract(spark, data_dir, tables.LANDING_EVENTS)
+    return uploads.unannounced_files(notices, _landed_files(spark, data_dir))
+
+
 def landing_to_segmentation(
     spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:

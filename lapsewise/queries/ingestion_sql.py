@@ -131,6 +131,16 @@ REPEATED_UPLOADS = """
     QUALIFY file_id <> original_file_id
 """
 
+UNANNOUNCED_FILES = f"""
+    WITH {PARSED_FILES}
+    SELECT file_id, bucket, object_name, entity, landed_at
+    FROM files f
+    WHERE entity IS NOT NULL AND NOT EXISTS (
+        FROM landing_events e
+        WHERE e.bucket = f.bucket AND e.object_name = f.object_name AND e.bucket <> ''
+    )
+"""
+
 SEGMENTATION_OF_LANDED_FILES = f"""
     WITH {_LANDED_ROWS},
     pays AS (SELECT *, load_timestamp AS dw_load_timestamp FROM landed_payments),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.models import churn
 from lapsewise.models.clusters import cluster_providers
+from lapsewise.models.evaluation import calibration
 from lapsewise.operators.features import scoring_features, training_history
 from lapsewise.operators.marts import segmentation
 from lapsewise.plans import scoring
@@ -26,21 +27,28 @@ def churn_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.baseline_weights(_history(read_star(spark, data_dir)))
 
 
+def _backtest(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    warehouse, star = Warehouse.scratch(spark), read_star(spark, data_dir)
+    return scoring.backtest(
+        warehouse, star, dates.MONTHLY_SNAPSHOTS, cutoff, dates.SNAPSHOT, dates.RUN_TIME
+    )
+
+
 def churn_model_backtest(
     spark: SparkSession, data_dir: str, *, cutoff: date = dates.PAST_SNAPSHOT
 ) -> DataFrame:
     """What a model trained at ``cutoff`` would have predicted then, beside what happened."""
-    predictions = scoring.backtest(
-        Warehouse.scratch(spark),
-        read_star(spark, data_dir),
-        dates.MONTHLY_SNAPSHOTS,
-        cutoff,
-        dates.SNAPSHOT,
-        dates.RUN_TIME,
-    )
+    predictions = _backtest(spark, data_dir, cutoff)
     return predictions.select("provider_id", "churn_label", "churn_probability")
 
 
+def churn_model_calibration(
+    spark: SparkSession, data_dir: str, *, cutoff: date = dates.PAST_SNAPSHOT
+) -> DataFrame:
+    """Whether the backtest's risks can be read as rates: predicted and observed churn by band."""
+    return calibration(_backtest(spark, data_dir, cutoff))
+
+
 def churn_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the churn model, then load it to give every provider a risk."""
     warehouse, star = Warehouse.scratch(spark), read_star(spark, data_dir)

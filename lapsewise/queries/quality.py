@@ -44,7 +44,15 @@ def reconcile_staging_with_facts(spark: SparkSession, data_dir: str) -> DataFram
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, spread and lateness of each load in the staging and fact tables."""
     read = partial(read_extract, spark, data_dir)
-    return _stacked(quality.loads(read(t), t, e) for e in ENTITIES for t in (e.staging, e.fact))
+    arrived = (quality.arrivals(read(t), t, e) for e in ENTITIES for t in (e.staging, e.fact))
+    return quality.loads(_stacked(arrived))
+
+
+def fact_completeness_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of facts that is loaded within each number of days of its business date."""
+    read = partial(read_extract, spark, data_dir)
+    arrived = (quality.arrivals(read(e.fact), e.fact, e) for e in ENTITIES)
+    return quality.completeness(_stacked(arrived))
 
 
 def duplicate_revenue_inflation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,16 @@ CYCLE_COVERAGE = f"""
            count(*) AS payment_rows, coalesce(sum(total_amount), 0) AS revenue
     FROM {PAYMENTS_WITH_CYCLE} GROUP BY 1, 2
 """
+
+COMPLETENESS_BY_LAG = """
+    SELECT DISTINCT table_name, lag_days,
+           count(*) OVER (PARTITION BY table_name, lag_days) AS row_count,
+           cume_dist() OVER (PARTITION BY table_name ORDER BY lag_days) AS share_arrived
+    FROM (
+        SELECT table_name, make_timestamp(epoch_us(loaded))::DATE - day AS lag_days
+        FROM (
+            SELECT 'fact_payments', dw_load_timestamp, payment_date FROM fact_payments
+            UNION ALL SELECT 'fact_orders', dw_load_timestamp, order_date FROM fact_orders
+        ) AS facts(table_name, loaded, day)
+    )
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.operators import renewals, retention
 from lapsewise.queries.dates import FIRST_SNAPSHOT, SNAPSHOT
-from lapsewise.sources.extracts import read_extract, read_facts
-from lapsewise.sources.tables import FACT_ORDERS
+from lapsewise.sources.extracts import read_extract, read_facts, read_star
+from lapsewise.sources.tables import FACT_ORDERS, FACT_PAYMENTS
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,18 @@ def cohort_revenue_retention(
     return retention.cohort_retention(*read_facts(spark, data_dir), through)
 
 
+def monthly_revenue_bridge(
+    spark: SparkSession, data_dir: str, *, through: date = SNAPSHOT
+) -> DataFrame:
+    """Why revenue moved each month: new, returning, growing, shrinking and lost providers."""
+    return retention.revenue_bridge(read_extract(spark, data_dir, FACT_PAYMENTS), through)
+
+
+def renewal_outlook(spark: SparkSession, data_dir: str, *, snapshot: date = SNAPSHOT) -> DataFrame:
+    """The renewals that fall due in each coming month, their revenue, and the lapses to expect."""
+    return renewals.renewal_outlook(read_star(spark, data_dir), snapshot)
+
+
 def cycle_switch_matrix(
     spark: SparkSession, data_dir: str, *, through: date = SNAPSHOT
 ) -> DataFrame:

@@ -171,3 +171,45 @@ RENEWAL_CHAINS = f"""
     )
     FROM chain
 """
+
+REVENUE_BRIDGE = f"""
+    WITH paid AS (
+        SELECT provider_id, {month("payment_date")} AS month,
+               coalesce(sum(total_amount), 0) AS amount
+        FROM fact_payments WHERE payment_date <= {SNAPSHOT} GROUP BY 1, 2
+    ),
+    shifted AS (
+        SELECT provider_id, (month + INTERVAL 1 MONTH)::DATE AS month, amount AS earlier FROM paid
+    ),
+    joined AS (SELECT provider_id, min(month) AS first_month FROM paid GROUP BY 1)
+    SELECT month,
+           coalesce(sum(earlier), 0) AS opening_revenue,
+           sum(if(month = first_month, amount, 0)) AS new_revenue,
+           sum(if(month > first_month AND earlier IS NULL, amount, 0)) AS returned_revenue,
+           sum(if(amount > earlier, amount - earlier, 0)) AS expansion_revenue,
+           sum(if(amount < earlier, earlier - amount, 0)) AS contraction_revenue,
+           sum(if(amount IS NULL, earlier, 0)) AS lost_revenue,
+           coalesce(sum(amount), 0) AS closing_revenue
+    FROM paid FULL JOIN shifted USING (provider_id, month) JOIN joined USING (provider_id)
+    WHERE month <= {SNAPSHOT}
+    GROUP BY 1
+"""
+
+RENEWAL_OUTLOOK = f"""
+    WITH {FOLLOWED_TERMS}
+    SELECT *, providers * lapse_rate AS expected_lapses
+    FROM (
+        SELECT cycle AS cycle_months, {month("ends")} AS end_month,
+               count(DISTINCT t.provider_id) AS providers,
+               coalesce(sum(total_amount), 0) AS total_revenue_last_90d
+        FROM (FROM followed SEMI JOIN dim_providers USING (provider_id)) t
+        LEFT JOIN fact_payments p
+               ON p.provider_id = t.provider_id AND {SNAPSHOT} - payment_date BETWEEN 0 AND 89
+        WHERE next_date IS NULL AND ends >= {SNAPSHOT}
+        GROUP BY 1, 2
+    )
+    LEFT JOIN (
+        SELECT cycle AS cycle_months, avg(lapsed::INT) AS lapse_rate
+        FROM followed WHERE decided GROUP BY 1
+    ) USING (cycle_months)
+"""

@@ -14,6 +14,7 @@ from lapsewise.operators.quality import monthly_census
 from lapsewise.operators.skew import KeySet
 from lapsewise.plans import load
 from lapsewise.plans.install import create_tables, import_extracts, scratch_copy
+from lapsewise.plans.maintenance import apply_corrections, repair_orders
 from lapsewise.queries.dates import RUN_TIME
 from lapsewise.sources import tables
 from lapsewise.sources.extracts import read_extract, read_staging
@@ -105,14 +106,14 @@ def load_warehouse(
 def upsert_payment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment facts after the newest version of each staged payment has replaced the others."""
     warehouse = scratch_copy(spark, data_dir, PAYMENTS.fact)
-    load.apply_corrections(warehouse, PAYMENTS, read_extract(spark, data_dir, PAYMENTS.staging))
+    apply_corrections(warehouse, PAYMENTS, read_extract(spark, data_dir, PAYMENTS.staging))
     return warehouse.read(PAYMENTS.fact)
 
 
 def repair_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order facts after all but the first row of each order have been set aside."""
     warehouse = scratch_copy(spark, data_dir, ORDERS.fact)
-    load.repair_orders(warehouse)
+    repair_orders(warehouse)
     return warehouse.read(ORDERS.fact)
 
 

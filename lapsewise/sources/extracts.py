@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from lapsewise.sources.paths import StoragePath
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import (
     FACT_ORDERS,
@@ -20,15 +22,24 @@ def read_extract(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def file_stream(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader for files as they appear, however old their modification time is."""
+    # By default, a file modified a week before the newest one would never be read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_extract(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """One table's rows as a stream that also picks up files added later."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    name = f"{table.name}.parquet"
+    if not (StoragePath(spark, str(data_dir)) / name).exists():
+        raise FileNotFoundError(f"There is no {name} in {data_dir}.")
     # A file stream takes a plain path for a folder; as a glob, it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return file_stream(spark, table.ddl, files_per_batch).parquet(f"{data_dir}/{{{name}}}")
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> Staging:

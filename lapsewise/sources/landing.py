@@ -1,45 +1,106 @@
-"""Read a folder of uploaded files as rows of ``LANDING_FILES``.
-
-A file becomes one row, so it has to stay below Spark's limit of 2 GB per value. Like every Spark
-file source, this passes over empty files and over names that start with '_' or '.'.
-"""
+"""A folder or bucket into which CSV files are uploaded."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions.csv_text import is_blank
+from lapsewise.sources.extracts import file_stream
 from lapsewise.sources.paths import StoragePath
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLIT = ["file_id", "split_start"]
+
+
+def _file_id() -> Column:
+    # An object that is uploaded again is a new file.
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id")
+
+
+class LandingFolder:
+    """Lists uploaded files without opening them, and reads the lines of chosen ones.
+
+    Subfolders are included. Like every Spark file source, this passes over empty files and over
+    names that start with '_' or '.', so uploads in progress can use such a name.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = str(StoragePath(spark, str(folder))).rstrip("/")
+
+    def files(self) -> DataFrame:
+        """The files that are there, with the columns of ``LANDING_FILES`` but for the content."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return self._described(reader.load(f"{self._folder}/"))
+
+    def arriving_files(self, files_per_batch: int | None = None) -> DataFrame:
+        """Like ``files``, as a stream that takes each path once."""
+        reader = file_stream(self._spark, _BINARY_FILE_SCHEMA, files_per_batch)
+        reader = reader.format("binaryFile").option("recursiveFileLookup", True)
+        return self._described(reader.load(f"{self._folder}/"))
+
+    def record_lines(self, files: DataFrame) -> DataFrame:
+        """Each listed file's non-blank lines after the header, as ``line_number`` and ``line``.
+
+        A file may have any size, since it is read in splits. One scan counts the lines of each
+        split, which tells a second one where its numbering starts.
+        """
+        lines = self._lines_landed_between(*files.agg(*_landing_span()).first())
+        in_file = Window.partitionBy("file_id")
+        lines_before = F.sum("size").over(in_file.orderBy("split_start")) - F.col("size")
+
+        def number_of(position: str) -> Column:
+            return F.col("lines_before") + (F.col(position) - F.col("first")) + 1
+
+        splits = (
+            lines.groupBy(_SPLIT)
+            .agg(
+                F.count("*").alias("size"),
+                F.min("position").alias("first"),
+                F.min(F.when(F.col("filled"), F.col("position"))).alias("first_filled"),
+            )
+            .withColumn("lines_before", lines_before)
+            .withColumn("header_number", F.min(number_of("first_filled")).over(in_file))
+            .join(files, "file_id")
+        )
+        counted = (F.col("position") - F.col("first")).between(0, F.col("size") - 1)
+        line_number = F.when(counted, number_of("position")).otherwise(
+            F.raise_error("A landed file changed while it was read; run the load again.")
+        )
+        return (
+            lines.join(splits, _SPLIT)
+            .withColumn("line_number", line_number)
+            .where(F.col("filled") & (F.col("line_number") > F.col("header_number")))
+            .select(*files.columns, "line_number", "line")
+        )
+
+    def _described(self, objects: DataFrame) -> DataFrame:
+        return objects.select(
+            _file_id(),
+            F.lit(self._folder).alias("bucket"),
+            # Only the path below the folder decides what a file is taken for.
+            F.substr("path", F.lit(len(self._folder) + 2)).alias("object_name"),
+            F.col("modificationTime").alias("landed_at"),
+        )
+
+    def _lines_landed_between(self, first: int | None, last: int | None) -> DataFrame:
+        text = self._spark.read.text(f"{self._folder}/", lineSep="\n", recursiveFileLookup=True)
+        # Spark applies this filter to the listing, so the files of other loads stay unopened.
+        landed = F.unix_micros("_metadata.file_modification_time")
+        value = F.col("value")
+        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+        return (
+            text.where(landed.between(first, last))
+            .select(
+                _file_id(),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.monotonically_increasing_id().alias("position"),
+                line.alias("line"),
+            )
+            .withColumn("filled", ~is_blank(F.col("line")))
+        )
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder and its subfolders."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_landing_files(reader.load(folder), folder)
-
-
-def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files in a folder and its subfolders, as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default, a file modified a week before the newest one would never be read.
-    reader = reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_landing_files(reader.load(folder), folder)
-
-
-def _as_landing_files(objects: DataFrame, folder: str) -> DataFrame:
-    bucket = F.lit(str(StoragePath(objects.sparkSession, folder)).rstrip("/"))
-    return objects.select(
-        # An object that is uploaded again is a new file.
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        bucket.alias("bucket"),
-        # Only the path below the folder decides what a file is taken for.
-        F.substr("path", F.length(bucket) + 2).alias("object_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
+def _landing_span() -> list[Column]:
+    return [F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))]

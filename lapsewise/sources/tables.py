@@ -81,7 +81,7 @@ STG_PAYMENTS = Table(
     "stg_payments",
     "Every payment record of every accepted file",
     (*PAYMENT_FILE_FIELDS, _STAGED_AT),
-    partitions=(by_month("payment_date"), _BY_LOAD),
+    partitions=(_BY_LOAD, by_month("payment_date")),
 )
 
 STG_ORDERS = Table(
@@ -89,7 +89,7 @@ STG_ORDERS = Table(
     "stg_orders",
     "Every order record of every accepted file",
     (*ORDER_FILE_FIELDS, optional("subscription_cycle_months", "bigint"), _STAGED_AT),
-    partitions=(by_month("order_date"), _BY_LOAD),
+    partitions=(_BY_LOAD, by_month("order_date")),
 )
 
 FILE_AUDIT = Table(
@@ -178,7 +178,7 @@ FACT_ORDERS = Table(
 REFUSED_ROWS = Table(
     "dwh",
     "refused_rows",
-    "Staged rows with a new id that the last merge left out for lack of a required value",
+    "Distinct staged rows with a new id that merges left out for lack of a required value",
     (
         required("entity", "string"),
         optional("key_value", "string"),
@@ -447,6 +447,11 @@ class Entity:
     staging: Table
     fact: Table
 
+    @property
+    def month_column(self) -> str:
+        """The partition column that holds the month of the business date."""
+        return by_month(self.date_column).name
+
     @property
     def value_columns(self) -> list[str]:
         """What a row says about its id: every fact column but the id and the load time."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import secrets
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,11 @@ from lapsewise.session import shared_folder, unique_name
 from lapsewise.sources.drafts import Draft, PartitionValues, drafted, pending_drafts
 from lapsewise.sources.paths import StoragePath
 from lapsewise.sources.schema import Table
-from lapsewise.sources.tables import STAGING_TABLES, STAR_TABLES, Staging, Star
+from lapsewise.sources.tables import FILE_AUDIT, STAGING_TABLES, STAR_TABLES, Staging, Star
+
+# An append gathers its tasks' files in a folder with this number, and at the end moves all that it
+# finds there into the table. With the default, 0, that includes the files of a killed earlier run.
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -33,6 +39,8 @@ class Warehouse:
         self.prefix = prefix
         self._namespaces: set[str] = set()
         self._tables: set[Table] = set()
+        if spark.conf.get(_WRITE_ATTEMPT, None) is None:
+            spark.conf.set(_WRITE_ATTEMPT, secrets.randbelow(2**31))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -67,28 +75,39 @@ class Warehouse:
                 self._publish(table, draft)
                 draft.mark_published()
 
-    def scan(self, table: Table) -> DataFrame:
-        """A table with its partition columns, so that filters can skip partitions."""
+    def scan(self, table: Table, **within: Collection) -> DataFrame:
+        """A table with its partition columns, or only the partitions named by ``within``."""
         self._register(table)
         if pending_drafts(self.spark, self._drafts(table)):
             raise UnfinishedWriteError(
                 f"{self.name(table)} is being overwritten. If that job has stopped, run it again."
             )
-        return self.spark.table(self.name(table))
+        rows = self.spark.table(self.name(table))
+        for column, values in within.items():
+            rows = rows.where(F.col(column).isin(list(values)))
+        return rows
+
+    def read(self, table: Table, **within: Collection) -> DataFrame:
+        """Like ``scan``, with the declared columns in declared order."""
+        return self.scan(table, **within).select(table.columns)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's declared columns, in declared order."""
-        return self.scan(table).select(table.columns)
+    def last_load_id(self) -> int:
+        """The number of the last ingest that finished; 0 before the first."""
+        return max((int(p["load_id"]) for p in self.partitions(FILE_AUDIT)), default=0)
 
-    def staging(self) -> Staging:
-        """Scans of both staging tables."""
-        return Staging(*map(self.scan, STAGING_TABLES))
+    def staging(self, first_load_id: int = 0) -> Staging:
+        """The staged rows of the finished loads from ``first_load_id`` on.
+
+        An unfinished load is left out, since it may have written only part of a file.
+        """
+        finished = F.col("load_id").between(first_load_id, self.last_load_id())
+        return Staging(*(self.scan(table).where(finished) for table in STAGING_TABLES))
 
     def star(self) -> Star:
         """Scans of the provider dimension and both facts."""
         return Star(*map(self.scan, STAR_TABLES))
 
-    def partitions(self, table: Table, **within: Iterable) -> list[PartitionValues]:
+    def partitions(self, table: Table, **within: Collection) -> list[PartitionValues]:
         """The written partitions whose columns have one of the values in ``within``.
 
         An unpartitioned table that was written to counts as one partition without columns.
@@ -106,7 +125,7 @@ class Warehouse:
         self.prepare(table)
         self._insert(table, table.conform(rows), overwrite=False)
 
-    def replace(self, table: Table, rows: DataFrame, **within: Iterable) -> None:
+    def replace(self, table: Table, rows: DataFrame, **within: Collection) -> None:
         """Make ``rows`` the content of a table, or of the partitions named by ``within``.
 
         ``replace(table, rows, snapshot_date=[day])`` empties that day if there are no rows, and
@@ -122,6 +141,19 @@ class Warehouse:
         with drafted(table.conform(rows), outgoing, self._drafts(table)) as draft:
             self._publish(table, draft)
 
+    @contextmanager
+    def temporary(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute ``rows`` once into a table in the shared folder that lasts for a block.
+
+        Unlike a cache, it outlives any executor, and changes to the tables that it came from.
+        """
+        folder = StoragePath(self.spark, shared_folder(self.spark)) / unique_name("temporary")
+        try:
+            rows.write.parquet(str(folder))
+            yield self.spark.read.schema(rows.schema).parquet(str(folder))
+        finally:
+            folder.delete()
+
     def _drafts(self, table: Table) -> StoragePath:
         return self.root / f"drafts/{table.name}"
 

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewise.functions.dates import months_from
 from lapsewise.operators.features import PAYMENT_WINDOW_DAYS, payment_features
 from lapsewise.operators.terms import order_terms, standing_alerts
-from lapsewise.plans.upsert import distinct_values, upsert
+from lapsewise.plans.upsert import partition_values, upsert
 from lapsewise.sources.tables import CHURN_ALERTS, ORDER_TERMS, PAYMENT_FEATURES
 from lapsewise.sources.warehouse import Warehouse
-from lapsewise.streaming.runner import start_aggregate_job
+from lapsewise.streaming.runner import start_table_job
 
 
 def start_payment_features(
@@ -34,16 +34,13 @@ def start_payment_features(
         .agg(*payment_features())
     )
     write = partial(upsert, warehouse, PAYMENT_FEATURES)
-    return start_aggregate_job(warehouse, "payment_features", features, write, interval)
+    return start_table_job(warehouse, "payment_features", features, write, interval)
 
 
-def restate_alerts(warehouse: Warehouse, through: date, buckets: list[int] | None = None) -> None:
+def restate_alerts(warehouse: Warehouse, through: date, **within: list[int]) -> None:
     """Derive the standing alerts from the stored terms, for all providers or some buckets."""
-    terms, within = warehouse.scan(ORDER_TERMS), {}
-    if buckets is not None:
-        terms = terms.where(F.col("provider_bucket").isin(buckets))
-        within = {"provider_bucket": buckets}
-    warehouse.replace(CHURN_ALERTS, standing_alerts(terms, through), **within)
+    alerts = standing_alerts(warehouse.read(ORDER_TERMS, **within), through)
+    warehouse.replace(CHURN_ALERTS, alerts, **within)
 
 
 def start_churn_alerts(
@@ -60,7 +57,7 @@ def start_churn_alerts(
 
     def restate(batch: DataFrame) -> None:
         upsert(warehouse, ORDER_TERMS, batch)
-        buckets = distinct_values(ORDER_TERMS.with_partitions(batch), "provider_bucket")
-        restate_alerts(warehouse, through, buckets)
+        buckets = partition_values(ORDER_TERMS.with_partitions(batch), "provider_bucket")
+        restate_alerts(warehouse, through, provider_bucket=buckets)
 
-    return start_aggregate_job(warehouse, "churn_alerts", order_terms(orders), restate, interval)
+    return start_table_job(warehouse, "churn_alerts", order_terms(orders), restate, interval)

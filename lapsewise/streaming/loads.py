@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewise.plans.ingest import ingest_files
+from lapsewise.operators.records import content_lines
+from lapsewise.operators.skew import KeySet
+from lapsewise.plans.ingest import LineReader, ingest_files
 from lapsewise.plans.load import merge_facts
 from lapsewise.plans.upsert import upsert
 from lapsewise.sources.tables import (
@@ -19,14 +21,18 @@ from lapsewise.sources.tables import (
     Staging,
 )
 from lapsewise.sources.warehouse import Warehouse
-from lapsewise.streaming.runner import start_aggregate_job, start_job
+from lapsewise.streaming.runner import start_job, start_table_job
 
 
 def start_ingest(
-    warehouse: Warehouse, files: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    read_lines: LineReader = content_lines,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Stage and audit each arriving file once. A replayed batch skips the audited files."""
-    return start_job(warehouse, "ingest", files, partial(ingest_files, warehouse), interval)
+    ingest = partial(ingest_files, warehouse, read_lines=read_lines)
+    return start_job(warehouse, "ingest", files, ingest, interval)
 
 
 def start_fact_merge(
@@ -37,7 +43,7 @@ def start_fact_merge(
     The fact table is the only memory of ids, so no repeat is too late to be recognised.
     """
     merge = partial(merge_facts, warehouse, entity, first_wins=True)
-    return start_job(warehouse, f"merge_{entity.name}", staged, merge, interval)
+    return start_table_job(warehouse, f"merge_{entity.name}", staged, merge, interval)
 
 
 def start_provider_registration(
@@ -63,13 +69,19 @@ def start_provider_registration(
         .agg(F.min(F.struct("dw_load_timestamp", "precedence", "first_source")).alias("first"))
         .select("provider_id", "first.dw_load_timestamp", "first.first_source")
     )
+    register = partial(_register, warehouse)
+    return start_table_job(warehouse, "new_providers", first_sightings, register, interval)
 
-    def register(batch: DataFrame) -> None:
-        warehouse.prepare(DIM_PROVIDERS, PROVIDER_REGISTRATIONS)
-        registered = partial(warehouse.scan, PROVIDER_REGISTRATIONS)
-        others = warehouse.scan(DIM_PROVIDERS).join(registered(), "provider_id", "left_anti")
-        # Registering first keeps a replay from mistaking its own providers for others'.
-        upsert(warehouse, PROVIDER_REGISTRATIONS, batch.join(others, "provider_id", "left_anti"))
-        upsert(warehouse, DIM_PROVIDERS, batch.join(registered(), "provider_id", "left_semi"))
 
-    return start_aggregate_job(warehouse, "new_providers", first_sightings, register, interval)
+def _register(warehouse: Warehouse, sightings: DataFrame) -> None:
+    warehouse.prepare(DIM_PROVIDERS, PROVIDER_REGISTRATIONS)
+    sighted = KeySet(sightings, DIM_PROVIDERS.key)
+    known = sighted.keep(warehouse.read(DIM_PROVIDERS))
+    registered = sighted.keep(warehouse.read(PROVIDER_REGISTRATIONS))
+    known_otherwise = known.join(registered, "provider_id", "left_anti")
+    settled = registered.join(known, DIM_PROVIDERS.columns, "left_semi")
+    ours = sightings.join(known_otherwise, "provider_id", "left_anti")
+    with warehouse.temporary(ours.subtract(settled)) as changed:
+        # Registering first keeps a replay from mistaking its own providers for others'.
+        upsert(warehouse, PROVIDER_REGISTRATIONS, changed)
+        upsert(warehouse, DIM_PROVIDERS, changed)

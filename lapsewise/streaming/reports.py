@@ -18,14 +18,14 @@ from lapsewise.functions.cycles import cycle_end, latest_order
 from lapsewise.functions.dates import month_of
 from lapsewise.operators.marts import PROVIDER_MONTH, amount_totals, payment_dates, roll_up_by_cycle
 from lapsewise.plans.reporting import restate_cycle_months
-from lapsewise.plans.upsert import distinct_values, upsert
+from lapsewise.plans.upsert import partition_values, upsert
 from lapsewise.sources.tables import (
     PROVIDER_CURRENT_CYCLE,
     PROVIDER_MONTHS,
     PROVIDER_PAYMENT_TOTALS,
 )
 from lapsewise.sources.warehouse import Warehouse
-from lapsewise.streaming.runner import start_aggregate_job
+from lapsewise.streaming.runner import start_table_job
 
 
 def _with_first_sightings(payments: DataFrame, group: list[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def start_payment_totals(
         .agg(_distinct_payments(), *amount_totals(), *payment_dates())
     )
     write = partial(upsert, warehouse, PROVIDER_PAYMENT_TOTALS)
-    return start_aggregate_job(warehouse, "payment_totals", totals, write, interval)
+    return start_table_job(warehouse, "payment_totals", totals, write, interval)
 
 
 def start_current_cycle(
@@ -73,7 +73,7 @@ def start_current_cycle(
         cycle_end(latest).alias("expected_cycle_end_date"),
     )
     write = partial(upsert, warehouse, PROVIDER_CURRENT_CYCLE)
-    return start_aggregate_job(warehouse, "current_cycle", current, write, interval)
+    return start_table_job(warehouse, "current_cycle", current, write, interval)
 
 
 def start_cycle_analysis(
@@ -95,8 +95,8 @@ def start_cycle_analysis(
 
     def restate(batch: DataFrame) -> None:
         upsert(warehouse, PROVIDER_MONTHS, batch)
-        months = distinct_values(batch, "month")
-        detail = warehouse.scan(PROVIDER_MONTHS).where(F.col("month").isin(months))
+        months = partition_values(batch, "month")
+        detail = warehouse.read(PROVIDER_MONTHS, month=months)
         restate_cycle_months(warehouse, months, roll_up_by_cycle(detail))
 
-    return start_aggregate_job(warehouse, "cycle_analysis", provider_months, restate, interval)
+    return start_table_job(warehouse, "cycle_analysis", provider_months, restate, interval)

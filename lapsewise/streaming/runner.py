@@ -13,8 +13,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewise.session import shared_folder, unique_name
-from lapsewise.sources.paths import StoragePath
 from lapsewise.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame], object]
@@ -43,27 +41,22 @@ def start_job(
     )
 
 
-def start_aggregate_job(
-    warehouse: Warehouse, name: str, groups: DataFrame, write: BatchWriter, interval: str | None
+def start_table_job(
+    warehouse: Warehouse, name: str, rows: DataFrame, write: BatchWriter, interval: str | None
 ) -> StreamingQuery:
-    """Feed the groups of a running aggregate to ``write`` whenever a batch changes them.
+    """Feed each batch to ``write`` as a temporary table: of an aggregate, the changed groups.
 
-    The changes pass through the shared folder. That way ``write`` can read them repeatedly without
-    touching the state again, and in the warehouse's session: the stream's own has adaptive
-    execution switched off, which table writes rely on.
+    That way ``write`` can read the batch repeatedly without touching the stream's state again, and
+    in the warehouse's session: a stateful stream's own has adaptive execution switched off, which
+    table writes rely on.
     """
-    spark = warehouse.spark
-
-    def hand_over(changes: DataFrame) -> None:
-        folder = StoragePath(spark, f"{shared_folder(spark)}/{unique_name(name)}")
-        try:
-            changes.write.parquet(str(folder))
-            write(spark.read.schema(changes.schema).parquet(str(folder)))
-        finally:
-            folder.delete()
-
-    with _defaults(groups.sparkSession, STATE_SETTINGS):
-        return start_job(warehouse, name, groups, hand_over, interval)
+
+    def hand_over(batch: DataFrame) -> None:
+        with warehouse.temporary(batch) as stored:
+            write(stored)
+
+    with _defaults(rows.sparkSession, STATE_SETTINGS):
+        return start_job(warehouse, name, rows, hand_over, interval)
 
 
 @contextmanager

@@ -5,6 +5,9 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
+
+from lapsewise.session import small_frame
 
 _DUCKDB_TYPES = {
     "string": "varchar",
@@ -28,6 +31,12 @@ def assert_rows(frame, expected):
     assert rows_of(frame) == Counter(expected)
 
 
+def evaluate(spark, expression, sql_type, inputs):
+    """What a column expression makes of each input."""
+    rows = small_frame(spark, [(value,) for value in inputs], f"x {sql_type}")
+    return dict(zip(inputs, (row[0] for row in rows.select(expression(F.col("x"))).collect())))
+
+
 def run_sql(sql, data_dir):
     """The column names with their types, and the rows, of a statement over a folder of extracts."""
     with duckdb.connect() as connection:

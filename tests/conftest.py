@@ -3,9 +3,13 @@ import os
 import pytest
 
 from lapsewise import Warehouse, build_session
+from tests.odd_extracts import write_odd_extracts
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,9 +18,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -24,11 +30,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session that takes every input for too large to broadcast, in a zone far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_extracts(folder)
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapsewise.queries import (
@@ -19,6 +21,7 @@ from lapsewise.queries import (
     warehouse_sql,
 )
 from tests.comparing import assert_matches_sql
+from tests.odd_extracts import write_empty_extracts
 
 SQL_OF_QUERY = {
     warehouse.create_warehouse_tables: warehouse_sql.TABLE_CENSUS,
@@ -28,6 +31,7 @@ SQL_OF_QUERY = {
     ingestion.quarantine_bad_records: ingestion_sql.BAD_RECORDS,
     ingestion.check_file_headers: ingestion_sql.HEADER_VERDICTS,
     ingestion.find_repeated_uploads: ingestion_sql.REPEATED_UPLOADS,
+    ingestion.find_unannounced_files: ingestion_sql.UNANNOUNCED_FILES,
     ingestion.landing_to_segmentation: ingestion_sql.SEGMENTATION_OF_LANDED_FILES,
     ingestion.landing_to_training_table: ingestion_sql.TRAINING_AFTER_FULL_RUN,
     warehouse.merge_dim_providers: warehouse_sql.MERGED_PROVIDERS,
@@ -67,12 +71,15 @@ SQL_OF_QUERY = {
     quality.cycle_mapping_audit: quality_sql.CYCLE_MAPPINGS,
     quality.reconcile_staging_with_facts: quality_sql.RECONCILIATION,
     quality.load_audit: quality_sql.LOADS,
+    quality.fact_completeness_by_lag: quality_sql.COMPLETENESS_BY_LAG,
     quality.duplicate_revenue_inflation: quality_sql.REVENUE_INFLATION,
     quality.cycle_mart_coverage: quality_sql.CYCLE_COVERAGE,
     retention.payments_by_order_in_force: retention_sql.PAYMENTS_BY_ORDER,
     retention.renewal_outcomes_by_month: retention_sql.RENEWAL_OUTCOMES,
     retention.monthly_provider_movement: retention_sql.PROVIDER_MOVEMENT,
     retention.cohort_revenue_retention: retention_sql.COHORT_RETENTION,
+    retention.monthly_revenue_bridge: retention_sql.REVENUE_BRIDGE,
+    retention.renewal_outlook: retention_sql.RENEWAL_OUTLOOK,
     retention.cycle_switch_matrix: retention_sql.SWITCH_MATRIX,
     retention.cycle_mix_projection: retention_sql.MIX_PROJECTION,
     retention.subscription_spells: retention_sql.SPELLS,
@@ -87,9 +94,34 @@ SQL_OF_QUERY = {
     streams.stream_churn_alerts: streams_sql.STANDING_ALERTS,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def inputs(spark, shuffling_spark, sample_dir, odd_dir, tmp_path_factory):
+    empty_dir = str(tmp_path_factory.mktemp("empty"))
+    write_empty_extracts(empty_dir)
+    return {
+        "sample": (spark, sample_dir),
+        "odd": (shuffling_spark, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, inputs):
+    """All selected cases, started side by side, since one alone leaves most cores idle."""
+
+    def compare(query, extracts):
+        session, data_dir = inputs[extracts]
+        assert_matches_sql(query(session, data_dir), SQL_OF_QUERY[query], data_dir)
+
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["query"], case["extracts"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_the_sample_extracts(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF_QUERY[query], sample_dir)
+@pytest.mark.parametrize("extracts", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, extracts):
+    comparisons[query, extracts].result()
