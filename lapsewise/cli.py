@@ -177,7 +177,8 @@ def _follow(warehouse: Warehouse, args: Namespace) -> None:
         case "payment-features":
             job = churn.start_payment_features(warehouse, payments(), args.every)
         case "churn-alerts":
-            job = churn.start_churn_alerts(warehouse, orders(), args.run_time.date(), args.every)
+            through = None if args.every else args.run_time.date()
+            job = churn.start_churn_alerts(warehouse, orders(), through, args.every)
     job.awaitTermination()
 
 

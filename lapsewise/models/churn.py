@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -12,8 +15,15 @@ from pyspark.sql import functions as F
 from lapsewise.operators.features import WINDOW_FEATURES
 from lapsewise.session import cached, small_frame
 
+log = logging.getLogger(__name__)
+
 INPUTS = ("days_since_last_order", "last_cycle_months", *WINDOW_FEATURES)
 
+# The terms of the scoring model: the inputs, and how far the last order has outlived its cycle.
+# A linear model cannot work that out for itself, and it is the strongest sign of churn.
+_DAYS_OVERDUE = "greatest(days_since_last_order - ceil(last_cycle_months * 365.25 / 12), 0)"
+TERMS = (*INPUTS, "days_overdue")
+
 # What a model predicts if its training rows lacked one of the labels.
 UNINFORMED_PROBABILITY = 0.5
 
@@ -51,16 +61,18 @@ def baseline_weights(training: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Fit the scoring model: logistic regression on the signed logarithms of the inputs.
+    """Fit the scoring model: logistic regression on the signed logarithms of the ``TERMS``.
 
     The logarithms keep a few very large providers from deciding the weights, and the score is
-    still a sum of one term per input, which ``reasons`` takes apart.
+    still a sum over the terms, which ``reasons`` takes apart.
     """
-    logs = {f"log_{name}": f"signum({name}) * log1p(abs({name}))" for name in INPUTS}
+    logs = {f"log_{name}": f"signum({name}) * log1p(abs({name}))" for name in TERMS}
     selected = ", ".join(f"{expression} AS {name}" for name, expression in logs.items())
-    take_logs = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
+    terms = f"SELECT *, {_DAYS_OVERDUE} AS days_overdue FROM __THIS__"
+    take_logs = SQLTransformer(statement=f"SELECT *, {selected} FROM ({terms})")
     with cached(training.select("churn_label", *INPUTS)) as rows:
         if not _has_both_labels(rows):
+            log.warning("The training rows lack a label; observe them past their snapshots.")
             return PipelineModel([take_logs])
         stages = [take_logs, *_regression_stages(list(logs), _SCORING_PENALTY)]
         return Pipeline(stages=stages).fit(rows)
@@ -89,24 +101,26 @@ def predict(model: PipelineModel, features: DataFrame, *columns: str) -> DataFra
 def reasons(
     model: PipelineModel, features: DataFrame, at_risk_from: float = 0.5, most: int = 3
 ) -> DataFrame:
-    """For each provider at risk, up to ``most`` inputs that raise its score, strongest first.
+    """For each provider at risk, up to ``most`` terms that raise its score, strongest first.
 
-    ``log_odds_lift`` is the input's exact share of the gap in log-odds between the provider and
-    the average training row.
+    ``log_odds_lift`` is the term's exact share of the gap in log-odds between the provider and
+    the average training row, which has the ``typical_value``.
     """
-    regression = _regression(model)
-    lifts = [F.lit(0.0)] * len(INPUTS)
-    if regression:
+    lifts, typical = [F.lit(0.0)] * len(TERMS), np.zeros(len(TERMS))
+    if regression := _regression(model):
         standardised = vector_to_array(F.col("features"))
         weights = regression.coefficients.toArray().tolist()
         lifts = [standardised[position] * weight for position, weight in enumerate(weights)]
+        mean_logs = model.stages[-2].mean.toArray()
+        typical = np.sign(mean_logs) * np.expm1(np.abs(mean_logs))
     parts = (
         F.struct(
             lift.alias("log_odds_lift"),
             F.lit(name).alias("feature"),
             F.col(name).cast("double").alias("feature_value"),
+            F.lit(typical_value).alias("typical_value"),
         )
-        for name, lift in zip(INPUTS, lifts, strict=True)
+        for name, lift, typical_value in zip(TERMS, lifts, typical.tolist(), strict=True)
     )
     raising = F.filter(F.array(*parts), lambda part: part.log_odds_lift > 0)
     strongest = F.slice(F.sort_array(raising, asc=False), 1, most)
@@ -117,10 +131,12 @@ def reasons(
         .select(
             "provider_id",
             "snapshot_date",
+            "expected_last_cycle_end_date",
             "churn_probability",
             (F.col("position").cast("bigint") + 1).alias("reason_rank"),
             "reason.feature",
             "reason.feature_value",
+            "reason.typical_value",
             "reason.log_odds_lift",
         )
     )

@@ -32,11 +32,17 @@ def payment_dates() -> list[Column]:
     ]
 
 
+def _with_payments_count(payments: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    # Counting ids takes a shuffle as long as the table. Done apart, it carries no amounts, and
+    # Spark leaves it out for callers that do not use the count.
+    groups = payments.groupBy(keys)
+    counts = groups.agg(F.count_distinct("payment_id").alias("payments_count"))
+    return groups.agg(*aggregates).join(counts, keys, "left")
+
+
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Lifetime totals per provider. A repeated id adds to the amounts but is counted once."""
-    return payments.groupBy("provider_id").agg(
-        F.count_distinct("payment_id").alias("payments_count"), *amount_totals(), *payment_dates()
-    )
+    return _with_payments_count(payments, ["provider_id"], *amount_totals(), *payment_dates())
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -81,11 +87,9 @@ def segmentation(star: Star, today: date) -> DataFrame:
 
 def monthly_payments(payments: DataFrame) -> DataFrame:
     """Amounts, distinct payments and payment rows per provider and month."""
-    return payments.groupBy("provider_id", month_of("payment_date").alias("month")).agg(
-        *amount_totals(),
-        F.count_distinct("payment_id").alias("payments_count"),
-        F.count("*").alias("payment_rows"),
-    )
+    dated = payments.withColumn("month", month_of("payment_date"))
+    row_count = F.count("*").alias("payment_rows")
+    return _with_payments_count(dated, PROVIDER_MONTH, *amount_totals(), row_count)
 
 
 def monthly_orders(orders: DataFrame) -> DataFrame:

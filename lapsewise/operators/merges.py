@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import month_of
-from lapsewise.operators.skew import KeySet, least_row
+from lapsewise.operators.keys import KeySet
+from lapsewise.operators.skew import least_row
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import Entity, Staging
 
@@ -65,11 +66,11 @@ def first_rows(rows: DataFrame, entity: Entity) -> DataFrame:
 def corrections(staged: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     """The newest version of each staged id, unless it is already the id's only fact row.
 
-    ``stored`` holds the fact rows of the staged ids, whose months are given in ``stored_months``.
+    Both inputs have the fact table's columns. ``stored`` holds the fact rows of the staged ids,
+    whose months are given in ``stored_months``.
     """
     versions = (
-        as_fact(staged, entity)
-        .withColumn("is_staged", F.lit(True))
+        staged.withColumn("is_staged", F.lit(True))
         .unionByName(stored.withColumn("is_staged", F.lit(False)))
         .withColumn("age", -F.unix_micros("dw_load_timestamp"))
     )

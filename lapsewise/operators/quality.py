@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from lapsewise.functions.amounts import TOTAL, or_zero, total
 from lapsewise.functions.cycles import UNMAPPED_CYCLE
 from lapsewise.functions.dates import days_between, month_of, utc_date
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.marts import PROVIDER_MONTH, monthly_orders, monthly_payments
-from lapsewise.operators.skew import KeySet, least_row
+from lapsewise.operators.merges import repeated_ids
+from lapsewise.operators.skew import least_row
+from lapsewise.session import checkpointed
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import Entity
 
@@ -18,9 +21,14 @@ _STATED_MONTHS = r"(?<![0-9])([0-9]{1,3})[mM](?![A-Za-z])"
 
 
 def key_violations(fact: DataFrame, entity: Entity) -> DataFrame:
-    """The ids with several rows. One version means plain copies; more means a conflict."""
+    """The ids with several rows. One version means plain copies; more means a conflict.
+
+    The repeats are found from the ids alone, so that only their rows are compared in full.
+    """
+    repeated = KeySet(checkpointed(repeated_ids(fact, entity)), entity.fact.key)
     return (
-        fact.groupBy(entity.id_column, *entity.value_columns)
+        repeated.keep(fact)
+        .groupBy(entity.id_column, *entity.value_columns)
         .agg(
             F.count("*").alias("copies"),
             F.min("dw_load_timestamp").alias("first_loaded"),

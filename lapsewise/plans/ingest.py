@@ -13,9 +13,10 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.records import (
     audit_files,
     bad_records,
@@ -23,7 +24,6 @@ from lapsewise.operators.records import (
     parse_records,
     staging_rows,
 )
-from lapsewise.operators.skew import KeySet
 from lapsewise.operators.uploads import announced_files, notice_outcomes, routed_files
 from lapsewise.session import cached, run_together
 from lapsewise.sources.schema import Table
@@ -56,7 +56,7 @@ def handle_notices(
     """
     load_id = _load(warehouse, announced_files(notices, files), read_lines)
     outcomes = notice_outcomes(notices, files, warehouse.read(FILE_AUDIT, load_id=[load_id]))
-    _write(warehouse, NOTICE_LOG, outcomes, load_id)
+    _write(warehouse, load_id, NOTICE_LOG, outcomes)
     return warehouse.read(NOTICE_LOG, load_id=[load_id])
 
 
@@ -71,7 +71,7 @@ def quarantine_files(
     # Filtering the parser's own plan would make Spark parse a line anew for every test on it.
     verdicts = parse_records(read_lines(routed_files(files))).select(QUARANTINE.columns)
     with warehouse.temporary(verdicts) as records:
-        _write(warehouse, QUARANTINE, bad_records(records), load_id)
+        _write(warehouse, load_id, QUARANTINE, bad_records(records))
     return warehouse.read(QUARANTINE, load_id=[load_id])
 
 
@@ -79,28 +79,37 @@ def _next_load_id(warehouse: Warehouse) -> int:
     return warehouse.last_load_id() + 1
 
 
-def _write(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: int) -> None:
-    warehouse.replace(table, rows.withColumn("load_id", F.lit(load_id)), load_id=[load_id])
+def _write(
+    warehouse: Warehouse, load_id: int, table: Table, rows: DataFrame, row_count: int | None = None
+) -> None:
+    rows = rows.withColumn("load_id", F.lit(load_id))
+    warehouse.replace(table, rows, row_count, load_id=[load_id])
 
 
 def _load(warehouse: Warehouse, files: DataFrame, read_lines: LineReader) -> int:
     warehouse.prepare(*STAGING_TABLES, QUARANTINE, FILE_AUDIT)
     load_id = _next_load_id(warehouse)
+    write = partial(_write, warehouse, load_id)
     lines = read_lines(routed_files(files).drop("bucket", "object_name"))
     with (
         warehouse.temporary(parse_records(lines)) as records,
         cached(audit_files(files, records)) as audit,
     ):
-        tallies = audit.groupBy("status").agg(F.count("*"), F.sum("staged_rows")).collect()
-        rejected = KeySet(audit.where(F.col("status") == "rejected"), FILE_AUDIT.key)
-        outputs = {e.staging: staging_rows(rejected.drop(records), e) for e in ENTITIES}
-        outputs[QUARANTINE] = bad_records(records)
-        run_together(
-            warehouse.spark,
-            (partial(_write, warehouse, table, rows, load_id) for table, rows in outputs.items()),
-        )
-        _write(warehouse, FILE_AUDIT, audit, load_id)
-    for status, file_count, row_count in tallies:
-        level = logging.WARNING if status == "rejected" else logging.INFO
-        log.log(level, "Load %d: %d files %s, %d rows", load_id, file_count, status, row_count)
+        tallies = _tally(audit)
+        accepted = KeySet(audit.where(F.col("status") == "rejected"), FILE_AUDIT.key).drop(records)
+        all_good = all(tally.status != "rejected" for tally in tallies)
+        writes = [partial(write, QUARANTINE, bad_records(records), 0 if all_good else None)]
+        for entity in ENTITIES:
+            row_count = sum(tally.rows for tally in tallies if tally.entity == entity.name)
+            writes.append(partial(write, entity.staging, staging_rows(accepted, entity), row_count))
+        run_together(warehouse.spark, writes)
+        write(FILE_AUDIT, audit, sum(tally.files for tally in tallies))
+    for tally in tallies:
+        level = logging.WARNING if tally.status == "rejected" else logging.INFO
+        log.log(level, "Load %d: entity=%s status=%s files=%d rows=%d", load_id, *tally)
     return load_id
+
+
+def _tally(audit: DataFrame) -> list[Row]:
+    counts = F.count("*").alias("files"), F.sum("staged_rows").alias("rows")
+    return audit.groupBy("entity", "status").agg(*counts).collect()

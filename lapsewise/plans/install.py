@@ -31,13 +31,12 @@ def import_rows(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> No
     filled = [table.name for table in contents if warehouse.partitions(table)]
     if filled:
         raise ValueError(f"Only empty tables can be imported into, unlike {filled}.")
-    run_together(
-        warehouse.spark,
-        (
-            partial(warehouse.append, table, rows.withColumn("load_id", F.lit(_IMPORTED_LOAD)))
-            for table, rows in contents.items()
-        ),
-    )
+
+    def fill(table: Table) -> None:
+        rows = contents[table].withColumn("load_id", F.lit(_IMPORTED_LOAD))
+        warehouse.append(table, rows, rows.count())
+
+    run_together(warehouse.spark, (partial(fill, table) for table in contents))
 
 
 def import_extracts(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:

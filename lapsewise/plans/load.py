@@ -71,7 +71,9 @@ def merge_facts(
             warehouse.append(REFUSED_ROWS, refused.subtract(warehouse.read(REFUSED_ROWS)))
         if result.inserted:
             rows = merges.complete_rows(new, table)
-            warehouse.append(table, merges.first_rows(rows, entity) if first_wins else rows)
+            if first_wins:
+                rows = merges.first_rows(rows, entity)
+            warehouse.append(table, rows, result.inserted)
     log.log(logging.WARNING if result.refused else logging.INFO, "%s", result)
     return result
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators import merges
-from lapsewise.operators.skew import KeySet
+from lapsewise.operators.keys import KeySet
 from lapsewise.plans.upsert import partition_values, supersede
 from lapsewise.sources.tables import FACT_ORDERS, ORDERS, REMOVED_ORDERS, Entity
 from lapsewise.sources.warehouse import Warehouse
@@ -25,10 +25,12 @@ def apply_corrections(warehouse: Warehouse, entity: Entity, staged: DataFrame) -
     """Let the newest version of each staged id, staged or stored, be its only fact row.
 
     Of the whole table only the ids are read. Whole rows are read in the months that hold a staged
-    id, and rewritten in those where one changes; new ids are appended.
+    id, and rewritten in those where one changes; new ids are appended. Staged rows that lack a
+    required value are passed over.
     """
     table, month = entity.fact, entity.month_column
     warehouse.prepare(table)
+    staged = merges.complete_rows(merges.as_fact(staged, entity), table)
     ids = KeySet(staged, table.key)
     months = partition_values(ids.keep(warehouse.scan(table).select(*table.key, month)), month)
     stored = ids.keep(warehouse.read(table, **{month: months}))

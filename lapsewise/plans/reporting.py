@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import month_of
 from lapsewise.operators import marts
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.semantic import Request, explore, view_named
 from lapsewise.operators.sketches import provider_sketches
-from lapsewise.operators.skew import KeySet
 from lapsewise.plans.upsert import partition_values
 from lapsewise.session import cached, run_together
 from lapsewise.sources.tables import (

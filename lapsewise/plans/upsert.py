@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 
-from lapsewise.operators.skew import KeySet
+from lapsewise.operators.keys import KeySet
 from lapsewise.sources.schema import Table
 from lapsewise.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     if not warehouse.partitions(table):
         warehouse.append(table, rows)
     elif not rows.isEmpty():
-        keys, within = KeySet(rows, table.key), _partitions_of(table, rows)
+        keys, within = KeySet(rows, table.key), partitions_of(table, rows)
         if keys.keep(warehouse.scan(table, **within).select(*table.key)).isEmpty():
             warehouse.append(table, rows)
         else:
@@ -33,7 +33,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
 def supersede(warehouse: Warehouse, table: Table, rows: DataFrame, held_in: Iterable) -> None:
     """Like ``upsert``, for keys that are now stored in the partitions ``held_in`` and may move."""
     warehouse.prepare(table)
-    ((column, targets),) = _partitions_of(table, rows).items()
+    ((column, targets),) = partitions_of(table, rows).items()
     if targets:
         _rewrite(warehouse, table, rows, KeySet(rows, table.key), {column: [*targets, *held_in]})
 
@@ -43,7 +43,8 @@ def partition_values(rows: DataFrame, column: Column | str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _partitions_of(table: Table, rows: DataFrame) -> dict[str, list]:
+def partitions_of(table: Table, rows: DataFrame) -> dict[str, list]:
+    """The values of each partition column under which ``rows`` would be stored."""
     placed = table.with_partitions(rows)
     return {column: partition_values(placed, column) for column in table.partition_columns}
 

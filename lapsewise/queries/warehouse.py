@@ -10,8 +10,8 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.quality import monthly_census
-from lapsewise.operators.skew import KeySet
 from lapsewise.plans import load
 from lapsewise.plans.install import create_tables, import_extracts, scratch_copy
 from lapsewise.plans.maintenance import apply_corrections, repair_orders

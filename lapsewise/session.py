@@ -26,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load needs more than the default 100 generated classes, so every batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. Isolation would have the compiler ask for each over RPC.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

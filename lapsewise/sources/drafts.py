@@ -13,8 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.session import unique_name
-from lapsewise.sources.paths import StoragePath
+from lapsewise.sources.paths import StoragePath, WorkFolder
 
 PartitionValues = dict[str, str]
 
@@ -54,8 +53,12 @@ def drafted(
     rows: DataFrame, replaces: list[PartitionValues], parent: StoragePath
 ) -> Iterator[Draft]:
     """Write a draft for the block to publish. It stays pending if the block fails."""
-    folder = parent / unique_name("draft")
-    rows.write.parquet(str(folder / "rows"))
+    folder = WorkFolder(parent, "draft")
+    try:
+        rows.write.parquet(str(folder / "rows"))
+    except Exception:
+        folder.remove()
+        raise
     manifest = folder / "unfinished.json"
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
     manifest.write_text(json.dumps({"schema": schema, "replaces": replaces}))
@@ -63,4 +66,4 @@ def drafted(
     draft = Draft(rows.sparkSession, folder)
     yield draft
     draft.mark_published()
-    folder.delete()
+    folder.remove()

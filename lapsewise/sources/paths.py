@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from lapsewise.session import unique_name
+
 
 class StoragePath:
     """An absolute path on the file system that its scheme names."""
@@ -57,6 +59,13 @@ class StoragePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
-    def delete(self) -> None:
-        """Remove this folder with its content."""
+
+class WorkFolder(StoragePath):
+    """A folder under a fresh name of its own making: the only kind that this library removes."""
+
+    def __init__(self, parent: StoragePath, stem: str):
+        super().__init__(parent._spark, f"{parent}/{unique_name(stem)}")
+
+    def remove(self) -> None:
+        """Remove the folder with its content."""
         self._files.delete(self._path, True)

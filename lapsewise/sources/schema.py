@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,17 +76,17 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put rows into stored form: declared types, partition columns last, nulls checked."""
-        return self.with_partitions(rows).select(
+        return self.with_partitions(rows).selectExpr(
             *(self._checked(field) for field in self.file_fields),
             *(self._checked(Field(p.name, p.type, required=True)) for p in self.partitions),
         )
 
-    def _checked(self, field: Field) -> Column:
+    def _checked(self, field: Field) -> str:
         # Spark accepts NOT NULL on file tables but does not enforce it.
         value = f"CAST({field.name} AS {field.type})"
         if field.required:
             value = f"coalesce({value}, raise_error('{self.name}.{field.name} is required'))"
-        return F.expr(f"{value} AS {field.name}")
+        return f"{value} AS {field.name}"
 
 
 def required(name: str, sql_type: str, comment: str = "") -> Field:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.session import shared_folder, unique_name
 from lapsewise.sources.drafts import Draft, PartitionValues, drafted, pending_drafts
-from lapsewise.sources.paths import StoragePath
+from lapsewise.sources.paths import StoragePath, WorkFolder
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import FILE_AUDIT, STAGING_TABLES, STAR_TABLES, Staging, Star
 
@@ -20,6 +20,11 @@ from lapsewise.sources.tables import FILE_AUDIT, STAGING_TABLES, STAR_TABLES, St
 # finds there into the table. With the default, 0, that includes the files of a killed earlier run.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 
+# Up to this many rows, opening a file in each partition takes longer than filling it. Going by
+# size, Spark would leave all of that to one task.
+_FEW_ROWS = 100_000
+_TASKS_FOR_FEW_ROWS = 8
+
 
 class UnfinishedWriteError(RuntimeError):
     """A table is half overwritten, so reading it would give wrong results."""
@@ -120,12 +125,14 @@ class Warehouse:
         wanted = {column: set(map(str, values)) for column, values in within.items()}
         return [p for p in found if all(p[column] in wanted[column] for column in wanted)]
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table."""
+    def append(self, table: Table, rows: DataFrame, row_count: int | None = None) -> None:
+        """Add rows to a table. Their number, where it is known, makes a small write quicker."""
         self.prepare(table)
-        self._insert(table, table.conform(rows), overwrite=False)
+        self._insert(table, table.conform(rows), overwrite=False, row_count=row_count)
 
-    def replace(self, table: Table, rows: DataFrame, **within: Collection) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, row_count: int | None = None, **within: Collection
+    ) -> None:
         """Make ``rows`` the content of a table, or of the partitions named by ``within``.
 
         ``replace(table, rows, snapshot_date=[day])`` empties that day if there are no rows, and
@@ -136,7 +143,7 @@ class Warehouse:
         outgoing = self.partitions(table, **within)
         if not outgoing:
             # Nothing can be lost. Overwriting makes each new partition appear with one rename.
-            self._insert(table, table.conform(rows), overwrite=bool(table.partitions))
+            self._insert(table, table.conform(rows), bool(table.partitions), row_count)
             return
         with drafted(table.conform(rows), outgoing, self._drafts(table)) as draft:
             self._publish(table, draft)
@@ -147,12 +154,12 @@ class Warehouse:
 
         Unlike a cache, it outlives any executor, and changes to the tables that it came from.
         """
-        folder = StoragePath(self.spark, shared_folder(self.spark)) / unique_name("temporary")
+        folder = WorkFolder(StoragePath(self.spark, shared_folder(self.spark)), "temporary")
         try:
             rows.write.parquet(str(folder))
             yield self.spark.read.schema(rows.schema).parquet(str(folder))
         finally:
-            folder.delete()
+            folder.remove()
 
     def _drafts(self, table: Table) -> StoragePath:
         return self.root / f"drafts/{table.name}"
@@ -168,13 +175,20 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.name(table))
         self._tables.add(table)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        # Rebalancing merges small partitions and splits large ones over many tasks, whatever
-        # makes them large. The sort lets readers skip to a provider within each file.
-        laid_out = rows.hint("rebalance", *table.partition_columns).sortWithinPartitions(
-            *table.partition_columns, *table.cluster_columns
-        )
-        laid_out.write.insertInto(self.name(table), overwrite=overwrite)
+    def _insert(
+        self, table: Table, rows: DataFrame, overwrite: bool, row_count: int | None = None
+    ) -> None:
+        if row_count == 0:
+            return
+        columns = table.partition_columns
+        if columns and row_count and row_count <= _FEW_ROWS:
+            rows = rows.repartition(_TASKS_FOR_FEW_ROWS, *columns)
+        else:
+            # This merges small partitions and splits large ones, whatever makes them large.
+            rows = rows.hint("rebalance", *columns)
+        # The sort lets readers skip to a provider within each file.
+        rows = rows.sortWithinPartitions(*columns, *table.cluster_columns)
+        rows.write.insertInto(self.name(table), overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name(table))
 
     def _publish(self, table: Table, draft: Draft) -> None:

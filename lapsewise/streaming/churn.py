@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.functions.dates import months_from
 from lapsewise.operators.features import PAYMENT_WINDOW_DAYS, payment_features
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.terms import order_terms, standing_alerts
-from lapsewise.plans.upsert import partition_values, upsert
+from lapsewise.plans.upsert import partitions_of, upsert
 from lapsewise.sources.tables import CHURN_ALERTS, ORDER_TERMS, PAYMENT_FEATURES
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming.runner import start_table_job
@@ -37,27 +38,43 @@ def start_payment_features(
     return start_table_job(warehouse, "payment_features", features, write, interval)
 
 
-def restate_alerts(warehouse: Warehouse, through: date, **within: list[int]) -> None:
-    """Derive the standing alerts from the stored terms, for all providers or some buckets."""
-    alerts = standing_alerts(warehouse.read(ORDER_TERMS, **within), through)
-    warehouse.replace(CHURN_ALERTS, alerts, **within)
+class _Alerts:
+    """Keeps the stored terms and their alerts in step with orders and time."""
+
+    def __init__(self, warehouse: Warehouse, through: date | None):
+        self._warehouse = warehouse
+        self._fixed_day = through
+        self._day: date | None = None
+
+    def follow_time(self) -> None:
+        """Restate every provider's alerts if they are not known to be those of today."""
+        self._warehouse.prepare(ORDER_TERMS, CHURN_ALERTS)
+        today = self._fixed_day or datetime.now(timezone.utc).date()
+        if today != self._day and self._warehouse.partitions(ORDER_TERMS):
+            alerts = standing_alerts(self._warehouse.read(ORDER_TERMS), today)
+            self._warehouse.replace(CHURN_ALERTS, alerts)
+        self._day = today
+
+    def follow_terms(self, changed: DataFrame) -> None:
+        """Store new and changed terms, and restate the alerts of their providers."""
+        warehouse = self._warehouse
+        self.follow_time()
+        upsert(warehouse, ORDER_TERMS, changed)
+        providers, within = KeySet(changed, ["provider_id"]), partitions_of(ORDER_TERMS, changed)
+        restated = standing_alerts(providers.keep(warehouse.read(ORDER_TERMS, **within)), self._day)
+        others = providers.drop(warehouse.read(CHURN_ALERTS, **within))
+        warehouse.replace(CHURN_ALERTS, others.unionByName(restated), **within)
 
 
 def start_churn_alerts(
-    warehouse: Warehouse, orders: DataFrame, through: date, interval: str | None = None
+    warehouse: Warehouse, orders: DataFrame, through: date | None, interval: str | None = None
 ) -> StreamingQuery:
     """Keep an alert for each term that had lapsed by ``through``; late orders withdraw theirs.
 
-    Alerts also fall due by the mere passing of time. Terms are kept whatever their date, so
-    starting the job with a later ``through`` raises those alerts even if no order has arrived.
+    Without ``through``, the job goes by the current day in UTC. Alerts that fall due by the mere
+    passing of time are raised when it starts, and with the first batch of each day.
     """
-    warehouse.prepare(ORDER_TERMS, CHURN_ALERTS)
-    if warehouse.partitions(ORDER_TERMS):
-        restate_alerts(warehouse, through)
-
-    def restate(batch: DataFrame) -> None:
-        upsert(warehouse, ORDER_TERMS, batch)
-        buckets = partition_values(ORDER_TERMS.with_partitions(batch), "provider_bucket")
-        restate_alerts(warehouse, through, provider_bucket=buckets)
-
-    return start_table_job(warehouse, "churn_alerts", order_terms(orders), restate, interval)
+    alerts = _Alerts(warehouse, through)
+    alerts.follow_time()
+    terms = order_terms(orders)
+    return start_table_job(warehouse, "churn_alerts", terms, alerts.follow_terms, interval)

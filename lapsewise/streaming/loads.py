@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.records import content_lines
-from lapsewise.operators.skew import KeySet
 from lapsewise.plans.ingest import LineReader, ingest_files
 from lapsewise.plans.load import merge_facts
 from lapsewise.plans.upsert import upsert

@@ -32,9 +32,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
-    """A session that takes every input for too large to broadcast, in a zone far from UTC."""
+    """A session that finds even small inputs too large to broadcast, in a zone far from UTC."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "400b")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
     return session
 

@@ -122,13 +122,15 @@ def test_reasons_are_the_largest_rises_in_log_odds_over_the_average_row(facts, h
     at_risk = at_risk.where("churn_probability >= 0.5").orderBy("provider_id")
 
     def logs(rows):
-        values = matrix(rows, *churn.INPUTS)
+        inputs = matrix(rows, *churn.INPUTS)
+        overdue = np.maximum(inputs[:, 0] - np.ceil(inputs[:, 1] * 365.25 / 12), 0)
+        values = np.column_stack([inputs, overdue])
         return np.sign(values) * np.log1p(np.abs(values))
 
     lifts = (logs(at_risk) - logs(history).mean(axis=0)) / logs(history).std(axis=0, ddof=1)
     lifts *= model.stages[-1].coefficients.toArray()
     expected = {
-        (row.provider_id, rank, churn.INPUTS[position]): own[position]
+        (row.provider_id, rank, churn.TERMS[position]): own[position]
         for row, own in zip(at_risk.collect(), lifts)
         for rank, position in enumerate(np.argsort(-own)[:3], 1)
         if own[position] > 0

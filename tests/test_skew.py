@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.retention import attribute_payments
-from lapsewise.operators.skew import KeySet, fits_broadcast, repeat_rows, salted_join
+from lapsewise.operators.skew import repeat_rows, salted_join
 from lapsewise.session import small_frame
 from lapsewise.sources.tables import FACT_ORDERS
 from tests.building import frame, order
@@ -64,23 +65,34 @@ def test_the_payments_of_one_provider_and_day_are_attributed_by_many_tasks(sessi
     assert_rows(attributed.groupBy("order_id").count(), [("in force", ROWS - 1), ("next", 1)])
 
 
-@pytest.mark.parametrize("is_small", [True, False])
-def test_key_sets_match_alike_with_and_without_a_broadcast(spark, shuffling_spark, is_small):
-    session = spark if is_small else shuffling_spark
-    batch = small_frame(session, [(1, "a"), (2, "a"), (3, "A"), (3, "A")], "n int, key string")
-    table = small_frame(session, [(4, "a"), (4, "a"), (5, "a ")], "n int, key string")
+def with_broadcast_limit(spark, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    return session
+
+
+@pytest.mark.parametrize(
+    ("limit", "is_small", "most_shuffled"),
+    [("1MB", True, None), ("8KB", False, 1200), ("2KB", False, 5000), ("-1", False, 20_000)],
+)
+def test_key_sets_match_exactly_whatever_may_be_broadcast(spark, limit, is_small, most_shuffled):
+    session = with_broadcast_limit(spark, limit)
+    batch_rows = [(n % 2, f"key {n}") for n in range(9500, 10_500)] + [(0, "Key 1")] * 2
+    table_rows = [(n % 3, f"key {n}") for n in range(10_000)] * 2
+    batch, table = (small_frame(session, r, "n int, key string") for r in (batch_rows, table_rows))
+    shared = {key for _, key in batch_rows} & {key for _, key in table_rows}
     keys = KeySet(batch, ["key"])
     assert keys.is_small == is_small
-    assert_rows(keys.keep(table), [(4, "a"), (4, "a")])
-    assert_rows(keys.drop(table), [(5, "a ")])
-    assert_rows(keys.absent_from(table), [(3, "A"), (3, "A")])
+    assert is_small or keys.candidates(table).count() <= most_shuffled
+    assert_rows(keys.keep(table), [row for row in table_rows if row[1] in shared])
+    assert_rows(keys.drop(table), [row for row in table_rows if row[1] not in shared])
+    assert_rows(keys.absent_from(table), [row for row in batch_rows if row[1] not in shared])
 
 
 def test_broadcasts_depend_on_bytes_rather_than_rows(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
-    assert fits_broadcast(session.range(10))
-    assert not fits_broadcast(session.range(1).selectExpr("repeat('x', 2000) AS key"))
+    session = with_broadcast_limit(spark, "1KB")
+    assert KeySet(session.range(10), ["id"]).is_small
+    assert not KeySet(session.range(1).selectExpr("repeat('x', 2000) AS id"), ["id"]).is_small
 
 
 def test_rows_are_repeated_exactly_across_chunk_borders(spark):
