@@ -63,7 +63,8 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the new CSV files of a landing folder, or those that upload notices name."""
     landing = LandingFolder(warehouse.spark, args.landing)
     if args.notices:
-        notices = warehouse.spark.read.json(args.notices, tables.LANDING_EVENTS.ddl)
+        reader = warehouse.spark.read.schema(tables.LANDING_EVENTS.ddl)
+        notices = reader.json(args.notices, mode="FAILFAST")
         handle_notices(warehouse, notices, landing.files(), landing.record_lines)
     else:
         ingest_files(warehouse, landing.files(), landing.record_lines)
@@ -78,7 +79,10 @@ def _watch(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Insert the staged providers, payments and orders that are new."""
-    load.load_star(warehouse, warehouse.staging(args.from_load), args.run_time, args.first_wins)
+    if args.all:
+        load.load_star(warehouse, warehouse.staging(), args.run_time, args.first_wins)
+    else:
+        load.load_pending(warehouse, args.run_time, args.first_wins)
 
 
 def _correct(warehouse: Warehouse, args: Namespace) -> None:
@@ -187,6 +191,11 @@ def _instant(text: str) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _DAY = {"type": date.fromisoformat}
 _NAMES = {"nargs": "+", "metavar": "NAME"}
 
@@ -208,6 +217,7 @@ _ARGUMENTS = {
     "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
     "--from-load": {"type": int, "default": 0, "help": "leave out the ingests before this one"},
     "--first-wins": {"action": "store_true", "help": "insert only one row of each new id"},
+    "--all": {"action": "store_true", "help": "also merge the ingests that were merged before"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up)"},
     "--files-per-batch": {"type": int},
     "--by": {**_NAMES, "default": [], "help": "dimensions"},
@@ -222,7 +232,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     _run: ["landing", "--snapshot", "--window-days", "--stages"],
     _ingest: ["landing", "--notices"],
     _watch: ["landing", "--every", "--files-per-batch"],
-    _load: ["--first-wins", "--from-load"],
+    _load: ["--first-wins", "--all"],
     _correct: ["entity", "--from-load"],
     _repair: [],
     _compact: [],
@@ -248,6 +258,14 @@ def build_parser() -> argparse.ArgumentParser:
         default=datetime.now(timezone.utc),
         help="stamps new rows and decides what today is; UTC unless it says so (default: now)",
     )
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which takes precedence over the recommended ones",
+    )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, arguments in _COMMANDS.items():
         name, summary = command.__name__.lstrip("_"), command.__doc__
@@ -264,7 +282,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
+    spark = build_session(settings=dict(args.conf))
     try:
-        return args.command(Warehouse(build_session(), args.warehouse, args.prefix), args) or 0
+        return args.command(Warehouse(spark, args.warehouse, args.prefix), args) or 0
     except UnknownFieldError as error:
         parser.error(str(error))

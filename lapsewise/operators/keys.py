@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.operators.skew import salted_join
+from lapsewise.operators.skew import check_key_types, salted_join
 
 # What a broadcast hash table needs for each row and for each of its values, beyond their text.
 _BYTES_PER_SLOT = 16
@@ -61,6 +61,7 @@ class KeySet:
         return self._probe(rows, "left_semi") if self._filter_words else rows
 
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        check_key_types(rows, self._keys, self._columns)
         # The low 24 bits of a key's hash choose its four bits, and the others its word.
         key_hash = f"xxhash64({', '.join(self._columns)})"
         word = F.expr(f"pmod({key_hash} >> 24, {self._filter_words})")

@@ -18,6 +18,14 @@ _MOST_HOT_KEYS = 1000
 _COPIES_PER_CHUNK = 64
 
 
+def check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys of different types, whose equal values would have different hashes."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"{key} is both {left_types[key]} and {right_types[key]}; cast one.")
+
+
 def _salts_by_hash(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The number of shares to split each hot key into."""
     shares = F.least(F.floor(F.count("*") * _ROWS_PER_PROBE / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
@@ -37,6 +45,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Each row of a hot key gets one of that key's salts, and its lookup rows get all of them. The
     keys of ``rows`` are read once beforehand to find the hot ones.
     """
+    check_key_types(rows, lookup, keys)
     key_hash = F.xxhash64(*keys)
     hot = _salts_by_hash(rows, key_hash)
     if not hot:

@@ -12,7 +12,7 @@ from lapsewise.functions.cycles import CHURN_WINDOW_DAYS
 from lapsewise.operators.records import content_lines
 from lapsewise.plans.ingest import LineReader, ingest_files
 from lapsewise.plans.install import create_tables
-from lapsewise.plans.load import load_star
+from lapsewise.plans.load import load_pending
 from lapsewise.plans.reporting import rebuild_reports
 from lapsewise.plans.training import write_snapshot
 from lapsewise.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def run_stages(
     steps = {
         "create": lambda: create_tables(warehouse),
         "ingest": lambda: ingest_files(warehouse, files, read_lines),
-        "load": lambda: load_star(warehouse, warehouse.staging(), run_time),
+        "load": lambda: load_pending(warehouse, run_time),
         "report": lambda: rebuild_reports(warehouse, warehouse.star(), today),
     }
     if snapshot:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators import merges
 from lapsewise.operators.terms import cycle_versions
-from lapsewise.session import cached
+from lapsewise.session import cached, small_frame
 from lapsewise.sources.tables import (
     DIM_PROVIDERS,
+    MERGE_LOG,
     ORDERS,
     PAYMENTS,
     PROVIDER_CYCLE_HISTORY,
@@ -98,6 +99,24 @@ def load_star(
     return list(load_steps(warehouse, staging, run_time, first_wins))
 
 
+def load_pending(
+    warehouse: Warehouse, run_time: datetime, first_wins: bool = False
+) -> list[MergeResult]:
+    """Merge the ingests that came after the last finished load, and log this one.
+
+    Earlier ingests have nothing left to insert. So the result is that of merging all of staging,
+    but the work follows the new rows.
+    """
+    first, last = warehouse.last_load_id(MERGE_LOG, default=-1) + 1, warehouse.last_load_id()
+    if first > last:
+        return []
+    results = load_star(warehouse, warehouse.staging(first), run_time, first_wins)
+    entries = [(*astuple(result), run_time, last) for result in results]
+    logged = small_frame(warehouse.spark, entries, MERGE_LOG.ddl)
+    warehouse.replace(MERGE_LOG, logged, load_id=[last])
+    return results
+
+
 def rebuild_cycle_history(warehouse: Warehouse, providers: DataFrame, orders: DataFrame) -> None:
     """Replace the type 2 provider dimension."""
     warehouse.replace(PROVIDER_CYCLE_HISTORY, cycle_versions(providers, orders))

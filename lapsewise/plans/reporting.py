@@ -56,22 +56,20 @@ def rebuild_reports(warehouse: Warehouse, star: Star, today: date) -> None:
 def refresh_segmentation(warehouse: Warehouse, merged: Staging, today: date) -> None:
     """Update the stored segmentation after the rows in ``merged`` went through a load.
 
-    Only their providers are aggregated anew; all others just move on to ``today``. ``merged`` may
-    include rows that the load ignored. If the providers are too many to pick out during the scan,
-    the table is rebuilt, which is cheaper than shuffling the facts to find theirs.
+    Only their providers, and any that the table lacks, are restated; all others just move on to
+    ``today``. ``merged`` may include rows that the load ignored.
     """
     warehouse.prepare(PROVIDER_SEGMENTATION)
-    star, stored = warehouse.star(), warehouse.read(PROVIDER_SEGMENTATION)
-    unreported = star.providers.join(stored, "provider_id", "left_anti").select("provider_id")
+    (providers, *facts), stored = warehouse.star(), warehouse.read(PROVIDER_SEGMENTATION)
+    unreported = providers.join(stored, "provider_id", "left_anti").select("provider_id")
     staged = merged.payments.select("provider_id").union(merged.orders.select("provider_id"))
-    with cached(staged.union(unreported).distinct()) as providers:
-        changed = KeySet(providers, ["provider_id"])
-        if not changed.is_small:
-            rebuild_segmentation(warehouse, star, today)
-            return
-        restated = marts.segmentation(Star(*map(changed.keep, star)), today)
+    with cached(staged.union(unreported).distinct()) as changed_ids:
+        changed = KeySet(changed_ids, ["provider_id"])
+        # Screening the facts takes no shuffle. Those of other providers that slip through are
+        # dropped when their totals meet the dimension.
+        star = Star(changed.keep(providers), *map(changed.candidates, facts))
         aged = marts.with_recency(changed.drop(stored), today)
-        warehouse.replace(PROVIDER_SEGMENTATION, aged.unionByName(restated))
+        warehouse.replace(PROVIDER_SEGMENTATION, aged.unionByName(marts.segmentation(star, today)))
 
 
 def refresh_cycle_analysis(warehouse: Warehouse, merged: Staging) -> None:
@@ -92,7 +90,7 @@ def refresh_cycle_analysis(warehouse: Warehouse, merged: Staging) -> None:
     restate_cycle_months(warehouse, months, restated)
 
 
-def restate_cycle_months(warehouse: Warehouse, months: list[date], rows: DataFrame) -> None:
+def restate_cycle_months(warehouse: Warehouse, months: list[str], rows: DataFrame) -> None:
     """Make ``rows`` the cycle analysis of the given months, and keep that of the others."""
     warehouse.prepare(PROVIDER_CYCLE_ANALYSIS)
     others = warehouse.read(PROVIDER_CYCLE_ANALYSIS).where(~F.col("month").isin(months))

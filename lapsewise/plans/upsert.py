@@ -5,8 +5,6 @@ The new rows are read several times, so they should be cached or come from a tab
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 
 from lapsewise.operators.keys import KeySet
@@ -21,7 +19,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """
     warehouse.prepare(table)
     if not warehouse.partitions(table):
-        warehouse.append(table, rows)
+        warehouse.replace(table, rows)
     elif not rows.isEmpty():
         keys, within = KeySet(rows, table.key), partitions_of(table, rows)
         if keys.keep(warehouse.scan(table, **within).select(*table.key)).isEmpty():
@@ -30,7 +28,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
             _rewrite(warehouse, table, rows, keys, within)
 
 
-def supersede(warehouse: Warehouse, table: Table, rows: DataFrame, held_in: Iterable) -> None:
+def supersede(warehouse: Warehouse, table: Table, rows: DataFrame, held_in: list[str]) -> None:
     """Like ``upsert``, for keys that are now stored in the partitions ``held_in`` and may move."""
     warehouse.prepare(table)
     ((column, targets),) = partitions_of(table, rows).items()
@@ -38,19 +36,23 @@ def supersede(warehouse: Warehouse, table: Table, rows: DataFrame, held_in: Iter
         _rewrite(warehouse, table, rows, KeySet(rows, table.key), {column: [*targets, *held_in]})
 
 
-def partition_values(rows: DataFrame, column: Column | str) -> list:
-    """The distinct values of a partition column; there are no more of them than partitions."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def partition_values(rows: DataFrame, column: Column | str) -> list[str]:
+    """The distinct values of a partition column; there are no more of them than partitions.
+
+    They come as text, since PySpark cannot make a literal of a date with a mistyped year like 0202.
+    """
+    values = rows.select(column).distinct()
+    return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
 
-def partitions_of(table: Table, rows: DataFrame) -> dict[str, list]:
+def partitions_of(table: Table, rows: DataFrame) -> dict[str, list[str]]:
     """The values of each partition column under which ``rows`` would be stored."""
     placed = table.with_partitions(rows)
     return {column: partition_values(placed, column) for column in table.partition_columns}
 
 
 def _rewrite(
-    warehouse: Warehouse, table: Table, rows: DataFrame, keys: KeySet, within: dict[str, list]
+    warehouse: Warehouse, table: Table, rows: DataFrame, keys: KeySet, within: dict[str, list[str]]
 ) -> None:
     others = keys.drop(warehouse.read(table, **within))
     warehouse.replace(table, others.unionByName(rows.select(table.columns)), **within)

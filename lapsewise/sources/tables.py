@@ -175,6 +175,21 @@ FACT_ORDERS = Table(
     partitions=(by_month("order_date"),),
 )
 
+MERGE_LOG = Table(
+    "dwh",
+    "merge_log",
+    "The merges of each warehouse load that finished, under the last ingest that it covered",
+    (
+        required("table_name", "string"),
+        required("inserted", "bigint", "Rows inserted by the attempt that finished"),
+        required("refused", "bigint"),
+        required("merged_at", "timestamp"),
+        required("load_id", "bigint"),
+    ),
+    key=("table_name", "load_id"),
+    partitions=(_BY_LOAD,),
+)
+
 REFUSED_ROWS = Table(
     "dwh",
     "refused_rows",

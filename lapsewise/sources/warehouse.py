@@ -89,16 +89,16 @@ class Warehouse:
             )
         rows = self.spark.table(self.name(table))
         for column, values in within.items():
-            rows = rows.where(F.col(column).isin(list(values)))
+            rows = rows.where(F.col(column).isin([str(value) for value in values]))
         return rows
 
     def read(self, table: Table, **within: Collection) -> DataFrame:
         """Like ``scan``, with the declared columns in declared order."""
         return self.scan(table, **within).select(table.columns)
 
-    def last_load_id(self) -> int:
-        """The number of the last ingest that finished; 0 before the first."""
-        return max((int(p["load_id"]) for p in self.partitions(FILE_AUDIT)), default=0)
+    def last_load_id(self, log: Table = FILE_AUDIT, default: int = 0) -> int:
+        """The greatest ingest number in a log: in the file audit, the last ingest that finished."""
+        return max((int(p["load_id"]) for p in self.partitions(log)), default=default)
 
     def staging(self, first_load_id: int = 0) -> Staging:
         """The staged rows of the finished loads from ``first_load_id`` on.
@@ -120,9 +120,10 @@ class Warehouse:
         self._register(table)
         if not table.partitions:
             return [{}] if self.spark.table(self.name(table)).inputFiles() else []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        found = [dict(part.split("=", 1) for part in row[0].split("/")) for row in listed]
         wanted = {column: set(map(str, values)) for column, values in within.items()}
+        pinned = {column: min(values) for column, values in wanted.items() if len(values) == 1}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {_partition_clause(pinned)}")
+        found = [dict(part.split("=", 1) for part in row[0].split("/")) for row in listed.collect()]
         return [p for p in found if all(p[column] in wanted[column] for column in wanted)]
 
     def append(self, table: Table, rows: DataFrame, row_count: int | None = None) -> None:
@@ -173,6 +174,8 @@ class Warehouse:
         self.spark.sql(_create_statement(table, self.name(table), str(folder)))
         if written_before and table.partitions:
             self.spark.catalog.recoverPartitions(self.name(table))
+        elif written_before:
+            self.spark.catalog.refreshTable(self.name(table))
         self._tables.add(table)
 
     def _insert(
@@ -188,7 +191,12 @@ class Warehouse:
             rows = rows.hint("rebalance", *columns)
         # The sort lets readers skip to a provider within each file.
         rows = rows.sortWithinPartitions(*columns, *table.cluster_columns)
-        rows.write.insertInto(self.name(table), overwrite=overwrite)
+        try:
+            rows.write.insertInto(self.name(table), overwrite=overwrite)
+        except Exception:
+            # Some files may be in place without the catalog knowing, so the next use looks again.
+            self._tables.discard(table)
+            raise
         self.spark.catalog.refreshTable(self.name(table))
 
     def _publish(self, table: Table, draft: Draft) -> None:
@@ -204,11 +212,14 @@ class Warehouse:
                 self._empty(table, partition)
 
     def _empty(self, table: Table, partition: PartitionValues) -> None:
-        spec = ", ".join(f"{column} = {_quoted(value)}" for column, value in partition.items())
+        target = f"{self.name(table)} {_partition_clause(partition)}"
         nothing = ", ".join(f"CAST(NULL AS {f.type}) AS {f.name}" for f in table.file_fields)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name(table)} PARTITION ({spec}) SELECT {nothing} WHERE false"
-        )
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nothing} WHERE false")
+
+
+def _partition_clause(values: PartitionValues) -> str:
+    pairs = ", ".join(f"{column} = {_quoted(value)}" for column, value in values.items())
+    return f"PARTITION ({pairs})" if values else ""
 
 
 def _quoted(text: str) -> str:

@@ -7,8 +7,16 @@ from tests.odd_extracts import write_odd_extracts
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests run thousands of tiny jobs on a local disk, where listing jobs and the JVM's optimising
+# compiler cost more than they give.
+_QUICK_LOCAL_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,11 +27,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.ui.showConsoleProgress": "false",
+            **_QUICK_LOCAL_JOBS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -126,6 +126,10 @@ def write_odd_extracts(data_dir, seed=1):
     payments = _payments(pick, ids[:400], 500)
     orders = _orders(pick, ids[:300], 220, [0, 3, 6, 9])
     late = [{**row, "provider_id": "Late"} for row in _payments(pick, ids, 3)]
+    mistyped = ["0202-05-17", "0202-05-18", "2925-01-31"]
+    payments += [payment(on, "P2", on) for on in mistyped[::2]]
+    orders += [order("mistyped", "P2", on) for on in mistyped]
+    late += [payment(on, "P2", on, "7", loaded=_LOADS[-1]) for on in mistyped]
     files = _files()
     contents = {
         tables.LANDING_FILES: files,

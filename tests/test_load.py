@@ -5,8 +5,9 @@ from functools import partial
 import pytest
 
 from lapsewise.plans.full_run import run_stages
+from lapsewise.plans.ingest import ingest_files
 from lapsewise.plans.install import import_rows
-from lapsewise.plans.load import MergeResult, load_star, merge_facts
+from lapsewise.plans.load import MergeResult, load_pending, load_star, merge_facts
 from lapsewise.plans.maintenance import apply_corrections, compact, repair_orders
 from lapsewise.sources import tables
 from lapsewise.sources.tables import FACT_ORDERS, FACT_PAYMENTS, ORDERS, PAYMENTS, STG_PAYMENTS
@@ -15,6 +16,7 @@ from tests.building import (
     as_tuples,
     at,
     day,
+    folder_of,
     frame,
     landed,
     money,
@@ -143,6 +145,25 @@ def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(spark, wareho
     assert_rows(warehouse.read(tables.TRAINING_DATA).select(*shown), [("A", 1, 2)])
 
 
+def test_a_load_reads_only_the_ingests_that_came_after_the_last_one(spark, warehouse):
+    def ingest(number, *records):
+        file = landed(number, f"orders {number}.csv", "header", *records)
+        ingest_files(warehouse, frame(spark, tables.LANDING_FILES, [file]))
+
+    ingest(1, "A,O1,2025-01-01,")
+    load_pending(warehouse, RUN_TIME)
+    assert load_pending(warehouse, RUN_TIME) == []
+    (merged_file,) = stored_files(warehouse, ORDERS.staging)
+    (folder_of(warehouse, ORDERS.staging) / merged_file).write_text("corrupted for the test")
+    ingest(2, "A,O1,2025-01-02,", "A,O2,2025-01-03,")
+    load_pending(warehouse, RUN_TIME)
+
+    orders = warehouse.read(FACT_ORDERS).select("order_id", "order_date")
+    assert_rows(orders, [("O1", day("2025-01-01")), ("O2", day("2025-01-03"))])
+    logged = warehouse.read(tables.MERGE_LOG).where("inserted > 0").select("load_id", "table_name")
+    assert_rows(logged, [(1, "dim_providers"), (1, "fact_orders"), (2, "fact_orders")])
+
+
 def test_unknown_stages_are_refused(warehouse):
     with pytest.raises(ValueError, match="Unknown stages"):
         run_stages(warehouse, None, RUN_TIME, stages=["lode"])

@@ -46,6 +46,11 @@ def test_a_salted_join_equals_a_plain_one(session, how):
     )
 
 
+def test_keys_of_different_types_are_refused(session):
+    with pytest.raises(TypeError, match="key is both bigint and int"):
+        salted_join(half_copies(session), small_frame(session, [(0,)], "key int"), ["key"], "left")
+
+
 def test_even_fully_equal_rows_are_spread_over_tasks(session):
     rows, lookup = half_copies(session), session.range(3).selectExpr("id AS key")
     assert largest_share(rows.join(lookup, "key", "left")) > 0.5

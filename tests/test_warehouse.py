@@ -104,6 +104,14 @@ def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(spark, filled)
     assert_rows(filled.read(FACT_ORDERS), as_tuples(FACT_ORDERS, JANUARY + FEBRUARY * 2))
 
 
+def test_files_that_a_failed_append_did_put_in_place_are_seen_afterwards(spark, filled):
+    folder = folder_of(filled, FACT_ORDERS)
+    with pytest.raises(Exception, match="order_id is required"):
+        filled.append(FACT_ORDERS, frame(spark, FACT_ORDERS, [order(None, "A", "2025-03-01")]))
+    shutil.copytree(folder / "order_month=2025-02-01", folder / "order_month=2025-03-01")
+    assert filled.read(FACT_ORDERS).count() == len(JANUARY + FEBRUARY * 2)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
