@@ -9,10 +9,13 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from lapsewise.functions.cycles import CHURN_WINDOW_DAYS
 from lapsewise.functions.dates import month_ends
-from lapsewise.operators.semantic import VIEWS, Filter, Request, UnknownFieldError
+from lapsewise.operators.semantic import VIEWS, Filter, Request, UnknownFieldError, drill, formatted
 from lapsewise.plans import checks, install, load, maintenance, reporting, scoring, training
+from lapsewise.plans.analyses import ANALYSES
 from lapsewise.plans.full_run import STAGES, run_stages
 from lapsewise.plans.ingest import handle_notices, ingest_files
 from lapsewise.session import build_session
@@ -25,6 +28,7 @@ from lapsewise.streaming import churn, loads, reports
 Command = Callable[[Warehouse, Namespace], int | None]
 
 _ENTITIES = {entity.name: entity for entity in tables.ENTITIES}
+_EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _STREAMS = (
     "merge-payments",
     "merge-orders",
@@ -102,6 +106,12 @@ def _compact(warehouse: Warehouse, _: Namespace) -> None:
         maintenance.compact(warehouse, entity)
 
 
+def _history(warehouse: Warehouse, _: Namespace) -> None:
+    """Rebuild the type 2 dimension of the cycles that each provider has been on."""
+    providers, _, orders = warehouse.star()
+    load.rebuild_cycle_history(warehouse, providers, orders)
+
+
 def _check(warehouse: Warehouse, _: Namespace) -> int:
     """Count the data quality findings; the exit status is 1 if there are any."""
     counts = checks.count_findings(warehouse.star())
@@ -129,10 +139,26 @@ def _explore(warehouse: Warehouse, args: Namespace) -> None:
     answer = reporting.answer(warehouse, Request(args.view, args.by, args.measures, filters))
     if args.by:
         answer = answer.orderBy(args.by)
+    _present(formatted(VIEWS[args.view], answer) if args.formatted else answer, args)
+
+
+def _drill(warehouse: Warehouse, args: Namespace) -> None:
+    """Show or export the detail rows behind one cell of an explore result."""
+    view, cell = VIEWS[args.view], {name: value or None for name, value in args.cell}
+    _present(drill(view, warehouse.read(view.table), cell), args)
+
+
+def _analyze(warehouse: Warehouse, args: Namespace) -> None:
+    """Show or export a retention analysis, as of the day before the run."""
+    as_of = scoring.scoring_snapshot(args.run_time.date())
+    _present(ANALYSES[args.analysis](warehouse.star(), as_of), args)
+
+
+def _present(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        answer.write.csv(args.output, header=True)
+        rows.write.csv(args.output, header=True, **_EXACT_CSV)
     else:
-        answer.show(args.rows, truncate=False)
+        rows.show(args.rows, truncate=False)
 
 
 def _snapshot(warehouse: Warehouse, args: Namespace) -> None:
@@ -146,6 +172,8 @@ def _snapshot(warehouse: Warehouse, args: Namespace) -> None:
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Write a training snapshot for every month end in a range."""
     snapshots, horizon = month_ends(args.first, args.last), args.observed_through or args.last
+    if not snapshots:
+        raise argparse.ArgumentError(None, f"No month ends from {args.first} to {args.last}.")
     star = warehouse.star()
     training.backfill(warehouse, star, snapshots, args.run_time, horizon, args.window_days)
 
@@ -155,6 +183,14 @@ def _train(warehouse: Warehouse, args: Namespace) -> None:
     scoring.train_model(warehouse, warehouse.read(tables.TRAINING_DATA), args.version)
 
 
+def _backtest(warehouse: Warehouse, args: Namespace) -> None:
+    """Train on the month ends from a first day to a last one, and test on that last day."""
+    snapshots = month_ends(args.first, args.last)
+    horizon = args.observed_through or scoring.scoring_snapshot(args.run_time.date())
+    scoring.backtest(warehouse, warehouse.star(), snapshots, args.last, horizon, args.run_time)
+    warehouse.read(tables.BACKTEST_REPORTS, snapshot_date=[args.last]).show(truncate=False)
+
+
 def _score(warehouse: Warehouse, args: Namespace) -> None:
     """Give every provider a churn risk for the day before the run, with a saved model."""
     star = warehouse.star()
@@ -191,7 +227,7 @@ def _instant(text: str) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
 
@@ -205,6 +241,8 @@ _ARGUMENTS = {
     "job": {"choices": _STREAMS},
     "entity": {"choices": _ENTITIES},
     "view": {"choices": VIEWS},
+    "cell": {"nargs": "*", "type": _pair, "help": "DIMENSION=VALUE, with no value for null"},
+    "analysis": {"choices": ANALYSES},
     "version": {"help": "the name under which the model is saved"},
     "date": _DAY,
     "first": _DAY,
@@ -223,6 +261,7 @@ _ARGUMENTS = {
     "--by": {**_NAMES, "default": [], "help": "dimensions"},
     "--measures": {**_NAMES, "default": ["kpis"], "help": "measures and measure sets"},
     "--where": {"nargs": 3, "action": "append", "default": [], "metavar": ("FIELD", "OP", "VALUE")},
+    "--formatted": {"action": "store_true", "help": "show dollars and percentages"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "--output": {"help": "write all rows as CSV to this new folder instead"},
 }
@@ -236,12 +275,16 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     _correct: ["entity", "--from-load"],
     _repair: [],
     _compact: [],
+    _history: [],
     _check: [],
     _report: ["--from-load"],
-    _explore: ["view", "--by", "--measures", "--where", "--rows", "--output"],
+    _explore: ["view", "--by", "--measures", "--where", "--formatted", "--rows", "--output"],
+    _drill: ["view", "cell", "--rows", "--output"],
+    _analyze: ["analysis", "--rows", "--output"],
     _snapshot: ["date", "--observed-through", "--window-days"],
     _backfill: ["first", "last", "--observed-through", "--window-days"],
     _train: ["version"],
+    _backtest: ["first", "last", "--observed-through"],
     _score: ["version"],
     _follow: ["job", "feed", "--every", "--files-per-batch"],
 }
@@ -260,7 +303,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument(
         "--conf",
-        type=_setting,
+        type=_pair,
         action="append",
         default=[],
         metavar="KEY=VALUE",
@@ -282,8 +325,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
-    spark = build_session(settings=dict(args.conf))
+    spark = build_session(settings={"spark.sql.warehouse.dir": args.warehouse, **dict(args.conf)})
     try:
         return args.command(Warehouse(spark, args.warehouse, args.prefix), args) or 0
-    except UnknownFieldError as error:
+    except (UnknownFieldError, argparse.ArgumentError) as error:
         parser.error(str(error))

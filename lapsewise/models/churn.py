@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.features import WINDOW_FEATURES
-from lapsewise.session import cached, small_frame
+from lapsewise.session import checkpointed, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,11 @@ _BASELINE_PENALTY = 0.01
 _SCORING_PENALTY = 0.001
 
 
+def _examples(training: DataFrame) -> DataFrame:
+    # Fitting passes over the rows many times; a lost executor should not mean deriving them anew.
+    return checkpointed(training.select("churn_label", *(F.col(c).cast("double") for c in INPUTS)))
+
+
 def _has_both_labels(training: DataFrame) -> bool:
     return training.agg(F.min("churn_label") != F.max("churn_label")).first()[0] is True
 
@@ -50,13 +55,12 @@ def baseline_weights(training: DataFrame) -> DataFrame:
     A weight is the change in the log-odds of churn per standard deviation of its input. There are
     no rows unless both labels occur.
     """
-    weights = []
-    with cached(training.select("churn_label", *INPUTS)) as rows:
-        if _has_both_labels(rows):
-            stages = _regression_stages(list(INPUTS), _BASELINE_PENALTY)
-            regression = Pipeline(stages=stages).fit(rows).stages[-1]
-            weights = [*zip(INPUTS, regression.coefficients.toArray().tolist(), strict=True)]
-            weights.append(("intercept", regression.intercept))
+    rows, weights = _examples(training), []
+    if _has_both_labels(rows):
+        stages = _regression_stages(list(INPUTS), _BASELINE_PENALTY)
+        regression = Pipeline(stages=stages).fit(rows).stages[-1]
+        weights += zip(INPUTS, regression.coefficients.toArray().tolist(), strict=True)
+        weights.append(("intercept", regression.intercept))
     return small_frame(training.sparkSession, weights, "term string, weight double")
 
 
@@ -70,12 +74,11 @@ def fit(training: DataFrame) -> PipelineModel:
     selected = ", ".join(f"{expression} AS {name}" for name, expression in logs.items())
     terms = f"SELECT *, {_DAYS_OVERDUE} AS days_overdue FROM __THIS__"
     take_logs = SQLTransformer(statement=f"SELECT *, {selected} FROM ({terms})")
-    with cached(training.select("churn_label", *INPUTS)) as rows:
-        if not _has_both_labels(rows):
-            log.warning("The training rows lack a label; observe them past their snapshots.")
-            return PipelineModel([take_logs])
-        stages = [take_logs, *_regression_stages(list(logs), _SCORING_PENALTY)]
-        return Pipeline(stages=stages).fit(rows)
+    rows = _examples(training)
+    if not _has_both_labels(rows):
+        log.warning("The training rows lack a label; observe them past their snapshots.")
+        return PipelineModel([take_logs])
+    return Pipeline(stages=[take_logs, *_regression_stages(list(logs), _SCORING_PENALTY)]).fit(rows)
 
 
 def _regression(model: PipelineModel) -> LogisticRegressionModel | None:

@@ -20,6 +20,8 @@ from lapsewise.sources.tables import TRAINING_DATA, Star
 PAYMENT_WINDOW_DAYS = 90
 ORDER_WINDOW_DAYS = 180
 
+CALL_LIST_SIZE = 50
+
 WINDOW_FEATURES = (
     "total_revenue_last_90d",
     "avg_profit_last_90d",
@@ -212,7 +214,7 @@ def restated_features(star: Star, snapshot: date, known_before: datetime) -> Dat
 
 
 def overdue_call_list(
-    star: Star, snapshot: date, size: int, window_days: int = CHURN_WINDOW_DAYS
+    star: Star, snapshot: date, size: int = CALL_LIST_SIZE, window_days: int = CHURN_WINDOW_DAYS
 ) -> DataFrame:
     """The ``size`` overdue providers with the most recent revenue, numbered by priority."""
     by_value = [F.desc("total_revenue_last_90d"), F.asc("provider_id")]

@@ -226,6 +226,12 @@ def label(view: View, measure: str) -> Column:
     return view.measures[measure].display(F.col(measure))
 
 
+def formatted(view: View, answer: DataFrame) -> DataFrame:
+    """An ``explore`` result with every measure in the format that dashboards show."""
+    measures = (name for name in answer.columns if name in view.measures)
+    return answer.withColumns({name: label(view, name) for name in measures})
+
+
 def as_cells(view: View, answer: DataFrame) -> DataFrame:
     """An ``explore`` result with one row per value, so that any answers fit in one table."""
     dimensions = [name for name in answer.columns if name in view.dimensions]

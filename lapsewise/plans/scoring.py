@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.models import churn
 from lapsewise.models.evaluation import accuracy_report
 from lapsewise.operators.features import scoring_features, training_history, training_slice
-from lapsewise.session import cached, checkpointed
+from lapsewise.session import checkpointed
 from lapsewise.sources.tables import BACKTEST_REPORTS, CHURN_SCORES, Star
 from lapsewise.sources.warehouse import Warehouse
 
@@ -60,9 +60,8 @@ def backtest(
     """
     earlier = [snapshot for snapshot in snapshots if snapshot < cutoff]
     history = training_history(star, earlier, run_time, observed_through=cutoff)
-    with cached(history.select("churn_label", *churn.INPUTS)) as training:
-        churn_rate = training.agg(F.avg("churn_label")).first()[0]
-        model = churn.fit(training)
+    churn_rate = history.agg(F.avg("churn_label")).first()[0]
+    model = churn.fit(history)
     held_out = training_slice(star, cutoff, run_time, observed_through)
     predictions = checkpointed(
         churn.predict(model, held_out, "provider_id", "churn_label", "days_since_last_order")

@@ -145,7 +145,11 @@ def churn_feature_restatement(
 
 
 def overdue_revenue_at_risk(
-    spark: SparkSession, data_dir: str, *, snapshot: date = dates.SNAPSHOT, size: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    snapshot: date = dates.SNAPSHOT,
+    size: int = features.CALL_LIST_SIZE,
 ) -> DataFrame:
     """The call list: the most valuable providers that are overdue but have not churned yet."""
     return features.overdue_call_list(read_star(spark, data_dir), snapshot, size)

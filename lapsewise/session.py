@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits oversized partitions in joins and table writes.
     "spark.sql.adaptive.enabled": "true",
+    # Spark removes a checkpoint once no DataFrame needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike INT96, this type has Parquet statistics, so filters on load times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column operation makes plans slow to build.
@@ -80,9 +82,6 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
-    if rows.storageLevel.useMemory:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

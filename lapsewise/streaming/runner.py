@@ -57,7 +57,11 @@ def start_table_job(
         with warehouse.temporary(batch) as stored:
             write(stored)
 
-    with _defaults(rows.sparkSession, STATE_SETTINGS):
+    settings, context = dict(STATE_SETTINGS), warehouse.spark.sparkContext
+    if context.master.startswith("local["):
+        # State partitions are never merged, and Spark's default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _defaults(rows.sparkSession, settings):
         return start_job(warehouse, name, rows, hand_over, interval)
 
 

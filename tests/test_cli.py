@@ -27,9 +27,15 @@ def test_from_landed_files_to_answers_and_scores(command, warehouse, tmp_path, c
     assert command("check") == 0
 
     question = "--by provider_id --measures profit_margin --where current_cycle_months in 6,9"
-    command("explore", "provider_segmentation", *question.split())
+    command("explore", "provider_segmentation", *question.split(), "--formatted")
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|A|0.400000000|" in shown and "|B|" not in shown
+    assert "|A|40.0%|" in shown and "|B|" not in shown
+    command("drill", "provider_segmentation", "days_since_last_payment=")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|B|3|NULL|" in shown and "|A|" not in shown
+    command("analyze", "status", "--output", tmp_path / "status")
+    status = warehouse.spark.read.csv(str(tmp_path / "status"), header=True)
+    assert_rows(status.select("provider_id", "status"), [("A", "in_cycle"), ("B", "churned")])
 
     command("backfill", "2025-01-01", "2025-02-28", "--observed-through", "2025-09-30")
     command("train", "first")
