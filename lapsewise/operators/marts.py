@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from lapsewise.functions.amounts import or_zero, ratio, total
 from lapsewise.functions.cycles import UNMAPPED_CYCLE, latest_order
 from lapsewise.functions.dates import days_between, month_of
-from lapsewise.sources.tables import PROVIDER_CYCLE_ANALYSIS, PROVIDER_SEGMENTATION, Star
+from lapsewise.sources.tables import (
+    ORDERS,
+    PAYMENTS,
+    PROVIDER_CYCLE_ANALYSIS,
+    PROVIDER_SEGMENTATION,
+    Entity,
+    Star,
+)
 
 PROVIDER_MONTH = ["provider_id", "month"]
 
@@ -32,24 +39,29 @@ def payment_dates() -> list[Column]:
     ]
 
 
-def _with_payments_count(payments: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    # Counting ids takes a shuffle as long as the table. Done apart, it carries no amounts, and
-    # Spark leaves it out for callers that do not use the count.
-    groups = payments.groupBy(keys)
-    counts = groups.agg(F.count_distinct("payment_id").alias("payments_count"))
+def _summarise(rows: DataFrame, entity: Entity, keys: list[str], *aggregates: Column) -> DataFrame:
+    """The aggregates of each group, and its distinct ids as payments_count or orders_count.
+
+    Counting ids takes a shuffle as long as the table. Done apart, it carries nothing else, and
+    Spark leaves it out for callers that do not use the count.
+    """
+    groups = rows.groupBy(keys)
+    counts = groups.agg(F.count_distinct(entity.id_column).alias(f"{entity.name}_count"))
     return groups.agg(*aggregates).join(counts, keys, "left")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Lifetime totals per provider. A repeated id adds to the amounts but is counted once."""
-    return _with_payments_count(payments, ["provider_id"], *amount_totals(), *payment_dates())
+    return _summarise(payments, PAYMENTS, ["provider_id"], *amount_totals(), *payment_dates())
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Per provider: its number of orders, the cycles it has used, and the one it is on."""
     latest = latest_order()
-    return orders.groupBy("provider_id").agg(
-        F.count_distinct("order_id").alias("orders_count"),
+    return _summarise(
+        orders,
+        ORDERS,
+        ["provider_id"],
         F.sort_array(F.collect_set("subscription_cycle_months")).alias("distinct_cycle_types"),
         F.min("order_date").alias("first_order_date"),
         latest["order_date"].alias("last_order_date"),
@@ -89,14 +101,16 @@ def monthly_payments(payments: DataFrame) -> DataFrame:
     """Amounts, distinct payments and payment rows per provider and month."""
     dated = payments.withColumn("month", month_of("payment_date"))
     row_count = F.count("*").alias("payment_rows")
-    return _with_payments_count(dated, PROVIDER_MONTH, *amount_totals(), row_count)
+    return _summarise(dated, PAYMENTS, PROVIDER_MONTH, *amount_totals(), row_count)
 
 
 def monthly_orders(orders: DataFrame) -> DataFrame:
     """Distinct orders per provider and month, and the cycle of the month's latest order."""
     cycle = F.col("subscription_cycle_months")
-    return orders.groupBy("provider_id", month_of("order_date").alias("month")).agg(
-        F.count_distinct("order_id").alias("orders_count"),
+    return _summarise(
+        orders.withColumn("month", month_of("order_date")),
+        ORDERS,
+        PROVIDER_MONTH,
         latest_order()["subscription_cycle_months"].alias("cycle_months"),
         (F.min(cycle) != F.max(cycle)).alias("has_several_cycles"),
     )

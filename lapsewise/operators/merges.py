@@ -20,25 +20,20 @@ def as_fact(staged: DataFrame, entity: Entity) -> DataFrame:
     return renamed.select(entity.fact.columns)
 
 
-def missing_columns(table: Table) -> Column:
-    """The names of the table's required columns in which a row is null."""
-    names = (F.when(F.col(column).isNull(), column) for column in table.required_columns)
-    return F.array_compact(F.array(*names))
-
-
-def complete_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows that have every value the table requires."""
-    return rows.dropna(subset=table.required_columns)
+def is_complete(table: Table) -> Column:
+    """Whether a row has every value that the table requires."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.required_columns))
 
 
 def refused_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     """A report of the rows that lack a value which the entity's fact table requires."""
-    return rows.select(
+    missing = (F.when(F.isnull(column), column) for column in entity.fact.required_columns)
+    return rows.where(~is_complete(entity.fact)).select(
         F.lit(entity.name).alias("entity"),
         F.col(entity.id_column).alias("key_value"),
-        missing_columns(entity.fact).alias("missing_columns"),
+        F.array_compact(F.array(*missing)).alias("missing_columns"),
         F.to_json(F.struct(*entity.fact.columns), {"timeZone": "UTC"}).alias("staged_row"),
-    ).where(F.size("missing_columns") > 0)
+    )
 
 
 def new_providers(staging: Staging, providers: DataFrame, run_time: datetime) -> DataFrame:

@@ -63,7 +63,7 @@ def merge_facts(
     table = entity.fact
     warehouse.prepare(table, REFUSED_ROWS)
     with cached(merges.new_rows(staged, warehouse.scan(table), entity)) as new:
-        complete = F.size(merges.missing_columns(table)) == 0
+        complete = merges.is_complete(table)
         tally = F.count_distinct if first_wins else F.count
         counts = new.agg(tally(F.when(complete, F.col(entity.id_column))), F.count_if(~complete))
         result = MergeResult(table.name, *counts.first())
@@ -71,7 +71,7 @@ def merge_facts(
             refused = merges.refused_rows(new, entity)
             warehouse.append(REFUSED_ROWS, refused.subtract(warehouse.read(REFUSED_ROWS)))
         if result.inserted:
-            rows = merges.complete_rows(new, table)
+            rows = new.where(complete)
             if first_wins:
                 rows = merges.first_rows(rows, entity)
             warehouse.append(table, rows, result.inserted)

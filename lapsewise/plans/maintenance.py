@@ -30,7 +30,7 @@ def apply_corrections(warehouse: Warehouse, entity: Entity, staged: DataFrame) -
     """
     table, month = entity.fact, entity.month_column
     warehouse.prepare(table)
-    staged = merges.complete_rows(merges.as_fact(staged, entity), table)
+    staged = merges.as_fact(staged, entity).where(merges.is_complete(table))
     ids = KeySet(staged, table.key)
     months = partition_values(ids.keep(warehouse.scan(table).select(*table.key, month)), month)
     stored = ids.keep(warehouse.read(table, **{month: months}))

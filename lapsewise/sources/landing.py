@@ -12,10 +12,9 @@ from lapsewise.sources.paths import StoragePath
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SPLIT = ["file_id", "split_start"]
 
-
-def _file_id() -> Column:
-    # An object that is uploaded again is a new file.
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id")
+# An object that is uploaded again is a new file.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
+_MOST_NAMED_FILES = 10_000
 
 
 class LandingFolder:
@@ -46,7 +45,7 @@ class LandingFolder:
         A file may have any size, since it is read in splits. One scan counts the lines of each
         split, which tells a second one where its numbering starts.
         """
-        lines = self._lines_landed_between(*files.agg(*_landing_span()).first())
+        lines = self._lines(_listing_filter(files))
         in_file = Window.partitionBy("file_id")
         lines_before = F.sum("size").over(in_file.orderBy("split_start")) - F.col("size")
 
@@ -77,23 +76,21 @@ class LandingFolder:
 
     def _described(self, objects: DataFrame) -> DataFrame:
         return objects.select(
-            _file_id(),
+            F.expr(_FILE_ID).alias("file_id"),
             F.lit(self._folder).alias("bucket"),
             # Only the path below the folder decides what a file is taken for.
             F.substr("path", F.lit(len(self._folder) + 2)).alias("object_name"),
             F.col("modificationTime").alias("landed_at"),
         )
 
-    def _lines_landed_between(self, first: int | None, last: int | None) -> DataFrame:
+    def _lines(self, is_wanted: Column) -> DataFrame:
         text = self._spark.read.text(f"{self._folder}/", lineSep="\n", recursiveFileLookup=True)
-        # Spark applies this filter to the listing, so the files of other loads stay unopened.
-        landed = F.unix_micros("_metadata.file_modification_time")
         value = F.col("value")
         line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
         return (
-            text.where(landed.between(first, last))
+            text.where(is_wanted)
             .select(
-                _file_id(),
+                F.expr(_FILE_ID).alias("file_id"),
                 F.col("_metadata.file_block_start").alias("split_start"),
                 F.monotonically_increasing_id().alias("position"),
                 line.alias("line"),
@@ -102,5 +99,13 @@ class LandingFolder:
         )
 
 
-def _landing_span() -> list[Column]:
-    return [F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))]
+def _listing_filter(files: DataFrame) -> Column:
+    """A test on file metadata, which Spark applies to the listing so that other files stay shut.
+
+    It names the files if they are few, and otherwise takes all that landed in the same span.
+    """
+    ids = [f"{row[0]}L" for row in files.select("file_id").take(_MOST_NAMED_FILES + 1)]
+    if len(ids) <= _MOST_NAMED_FILES:
+        return F.expr(f"{_FILE_ID} IN ({', '.join(ids) or 'NULL'})")
+    span = files.agg(F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))).first()
+    return F.unix_micros("_metadata.file_modification_time").between(*span)

@@ -5,6 +5,8 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from lapsewise.plans.ingest import handle_notices, ingest_files
 from lapsewise.session import shared_folder
 from lapsewise.sources.landing import LandingFolder
@@ -93,7 +95,9 @@ def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path):
     )
 
 
-def test_files_of_earlier_loads_are_not_opened_again(spark, tmp_path):
+@pytest.mark.parametrize("most_named", [0, 1], ids=["by time", "by id"])
+def test_files_of_earlier_loads_are_not_opened_again(spark, tmp_path, monkeypatch, most_named):
+    monkeypatch.setattr("lapsewise.sources.landing._MOST_NAMED_FILES", most_named)
     (tmp_path / "new.csv").write_text("header\nrecord")
     (tmp_path / "old.csv.gz").write_text("opening this would fail, as it is not compressed")
     os.utime(tmp_path / "old.csv.gz", (0, 1e9))
@@ -108,7 +112,7 @@ def test_a_real_folder_is_ingested_whatever_its_files_are_called(spark, warehous
     (folder / "Orders" / "a b+[1]%20.csv").write_text(GOOD["content"])
     (folder / "payments.csv.gz").write_bytes(gzip.compress(PAID["content"].encode()))
     (folder / "orders latin.csv").write_bytes(b"header\n\xe9,O9,2025-01-01,")
-    (folder / "notes.txt").write_text("nothing to load")
+    (folder / "notes.gz").write_text("opening this would fail, as it is not compressed")
     landing = LandingFolder(spark, folder)
     for _ in range(2):
         ingest_files(warehouse, landing.files(), landing.record_lines)
@@ -118,7 +122,7 @@ def test_a_real_folder_is_ingested_whatever_its_files_are_called(spark, warehous
             ("Orders/a b+[1]%20.csv", "loaded", 2),
             ("payments.csv.gz", "loaded", 1),
             ("orders latin.csv", "rejected", 0),
-            ("notes.txt", "skipped", 0),
+            ("notes.gz", "skipped", 0),
         ],
     )
     assert [rows.count() for rows in warehouse.staging()] == [1, 2]
