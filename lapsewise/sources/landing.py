@@ -16,6 +16,9 @@ _SPLIT = ["file_id", "split_start"]
 _FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
 _MOST_NAMED_FILES = 10_000
 
+# Unless this is set, split sizes follow the number of executors, which may change between scans.
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 class LandingFolder:
     """Lists uploaded files without opening them, and reads the lines of chosen ones.
@@ -27,6 +30,8 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = str(StoragePath(spark, str(folder))).rstrip("/")
+        if spark.conf.get(_LEAST_SPLITS, None) is None:
+            spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
 
     def files(self) -> DataFrame:
         """The files that are there, with the columns of ``LANDING_FILES`` but for the content."""
@@ -46,33 +51,7 @@ class LandingFolder:
         split, which tells a second one where its numbering starts.
         """
         lines = self._lines(_listing_filter(files))
-        in_file = Window.partitionBy("file_id")
-        lines_before = F.sum("size").over(in_file.orderBy("split_start")) - F.col("size")
-
-        def number_of(position: str) -> Column:
-            return F.col("lines_before") + (F.col(position) - F.col("first")) + 1
-
-        splits = (
-            lines.groupBy(_SPLIT)
-            .agg(
-                F.count("*").alias("size"),
-                F.min("position").alias("first"),
-                F.min(F.when(F.col("filled"), F.col("position"))).alias("first_filled"),
-            )
-            .withColumn("lines_before", lines_before)
-            .withColumn("header_number", F.min(number_of("first_filled")).over(in_file))
-            .join(files, "file_id")
-        )
-        counted = (F.col("position") - F.col("first")).between(0, F.col("size") - 1)
-        line_number = F.when(counted, number_of("position")).otherwise(
-            F.raise_error("A landed file changed while it was read; run the load again.")
-        )
-        return (
-            lines.join(splits, _SPLIT)
-            .withColumn("line_number", line_number)
-            .where(F.col("filled") & (F.col("line_number") > F.col("header_number")))
-            .select(*files.columns, "line_number", "line")
-        )
+        return _numbered_records(lines, _count_splits(lines), files)
 
     def _described(self, objects: DataFrame) -> DataFrame:
         return objects.select(
@@ -109,3 +88,37 @@ def _listing_filter(files: DataFrame) -> Column:
         return F.expr(f"{_FILE_ID} IN ({', '.join(ids) or 'NULL'})")
     span = files.agg(F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))).first()
     return F.unix_micros("_metadata.file_modification_time").between(*span)
+
+
+def _line_number(position: str) -> Column:
+    return F.col("lines_before") + (F.col(position) - F.col("first")) + 1
+
+
+def _count_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its first position, its size, the lines before it, and its file's header line."""
+    in_file = Window.partitionBy("file_id")
+    lines_before = F.sum("size").over(in_file.orderBy("split_start")) - F.col("size")
+    return (
+        lines.groupBy(_SPLIT)
+        .agg(
+            F.count("*").alias("size"),
+            F.min("position").alias("first"),
+            F.min(F.when(F.col("filled"), F.col("position"))).alias("first_filled"),
+        )
+        .withColumn("lines_before", lines_before)
+        .withColumn("header_number", F.min(_line_number("first_filled")).over(in_file))
+    )
+
+
+def _numbered_records(lines: DataFrame, splits: DataFrame, files: DataFrame) -> DataFrame:
+    """Number the records of ``files``. A line that was not counted is an error, never dropped."""
+    splits = splits.join(files.withColumn("chosen", F.lit(True)), "file_id", "left")
+    number = _line_number("position")
+    counted = (F.col("position") - F.col("first")).between(0, F.col("size") - 1)
+    is_record = F.col("chosen") & F.col("filled") & (number > F.col("header_number"))
+    changed = F.raise_error("A landed file changed while it was read; run the load again.")
+    return (
+        lines.join(splits, _SPLIT, "left")
+        .where(F.when(counted, is_record).otherwise(changed))
+        .select(*files.columns, number.alias("line_number"), "line")
+    )

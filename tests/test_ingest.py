@@ -9,6 +9,7 @@ import pytest
 
 from lapsewise.plans.ingest import handle_notices, ingest_files
 from lapsewise.session import shared_folder
+from lapsewise.sources import landing as landing_module
 from lapsewise.sources.landing import LandingFolder
 from lapsewise.sources.tables import (
     FILE_AUDIT,
@@ -95,6 +96,19 @@ def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path):
     )
 
 
+def test_lines_that_only_the_second_scan_finds_fail_the_load(spark, tmp_path, monkeypatch):
+    count_splits = landing_module._count_splits
+    monkeypatch.setattr(
+        landing_module, "_count_splits", lambda lines: count_splits(lines.where("split_start = 0"))
+    )
+    (tmp_path / "a.csv").write_text("a line\n" * 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    landing = LandingFolder(session, tmp_path)
+    with pytest.raises(Exception, match="changed while it was read"):
+        landing.record_lines(landing.files()).collect()
+
+
 @pytest.mark.parametrize("most_named", [0, 1], ids=["by time", "by id"])
 def test_files_of_earlier_loads_are_not_opened_again(spark, tmp_path, monkeypatch, most_named):
     monkeypatch.setattr("lapsewise.sources.landing._MOST_NAMED_FILES", most_named)
