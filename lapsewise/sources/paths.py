@@ -22,6 +22,11 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     @property
     def parent(self) -> StoragePath:
         """The folder that holds this path."""
@@ -31,12 +36,15 @@ class StoragePath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def children_holding(self, name: str) -> list[StoragePath]:
-        """The files called ``name`` in this folder's direct subfolders."""
+    def children(self) -> list[StoragePath]:
+        """What lies directly in this folder; nothing if there is no such folder."""
         if not self.exists():
             return []
-        children = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return [path for child in children if (path := self / f"{child}/{name}").exists()]
+        return [self / status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def children_holding(self, name: str) -> list[StoragePath]:
+        """The files called ``name`` in this folder's direct subfolders."""
+        return [path for child in self.children() if (path := child / name).exists()]
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -69,3 +77,9 @@ class WorkFolder(StoragePath):
     def remove(self) -> None:
         """Remove the folder with its content."""
         self._files.delete(self._path, True)
+
+    def create_until_exit(self) -> WorkFolder:
+        """Make the folder, and have it removed with its content when the application ends."""
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+        return self
