@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.skew import check_key_types, salted_join
+from lapsewise.session import byte_setting
 
 # What a broadcast hash table needs for each row and for each of its values, beyond their text.
 _BYTES_PER_SLOT = 16
@@ -32,7 +32,7 @@ class KeySet:
         self._batch = batch
         self._columns = list(columns)
         self._keys = batch.select(self._columns)
-        limit = _broadcast_limit(batch.sparkSession)
+        limit = byte_setting(batch.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
         count, size = self._keys.agg(F.count("*"), F.sum(_broadcast_bytes(self._columns))).first()
         self.is_small = (size or 0) <= limit
         words = min(count // _KEYS_PER_WORD + 1, limit // _BYTES_PER_WORD)
@@ -56,6 +56,10 @@ class KeySet:
         known = self.keep(stored).distinct() if self.is_small else self.candidates(stored)
         return self._match(self._batch, known, "left_anti")
 
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, and as few others as can be had without a shuffle."""
+        return self.keep(rows) if self.is_small else self.candidates(rows)
+
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that go into the join: those that pass the Bloom filter, or all without one."""
         return self._probe(rows, "left_semi") if self._filter_words else rows
@@ -78,12 +82,6 @@ class KeySet:
         return matched.select(rows.columns)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def _broadcast_bytes(columns: Sequence[str]) -> Column:
     text = F.concat_ws("", *(F.col(column).cast("string") for column in columns))
     return F.octet_length(text) + _BYTES_PER_SLOT * (len(columns) + 1)

@@ -85,6 +85,47 @@ def corrections(staged: DataFrame, stored: DataFrame, entity: Entity) -> DataFra
     )
 
 
+def differing_ids(wanted: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
+    """The ids whose stored rows are not the wanted ones, with the ``stored_months`` of the former."""
+    both = wanted.withColumn("is_stored", F.lit(False)).unionByName(
+        stored.withColumn("is_stored", F.lit(True))
+    )
+    stored_month = F.when(F.col("stored") > 0, month_of(entity.date_column))
+    return (
+        both.groupBy(entity.fact.columns)
+        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("wanted"))
+        .groupBy(entity.id_column)
+        .agg(
+            F.bool_or(F.col("stored") != F.col("wanted")).alias("differs"),
+            F.sum("wanted").alias("wanted_rows"),
+            F.collect_set(stored_month).alias("stored_months"),
+        )
+        .where("differs")
+    )
+
+
+def settled_ids(
+    staged: DataFrame, fact: DataFrame, providers: DataFrame, entity: Entity, cutoff: datetime
+) -> DataFrame:
+    """The ids whose staged rows are all older than ``cutoff``, stored, and of known providers."""
+    key, columns = entity.id_column, [entity.id_column, *entity.value_columns]
+    is_old = F.col("load_timestamp") < cutoff
+    known = providers.select("provider_id", F.lit(True).alias("is_known"))
+    judged = staged.join(known, "provider_id", "left").select(
+        *columns, (is_old & F.col("is_known").isNotNull()).alias("may_move")
+    )
+    stored = KeySet(staged.where(is_old), [key]).keep(fact.select(columns))
+    return (
+        judged.unionByName(stored, allowMissingColumns=True)
+        .groupBy(columns)
+        .agg(F.bool_and("may_move").alias("may_move"), F.bool_or(F.isnull("may_move")).alias("stored"))
+        .groupBy(key)
+        .agg(F.bool_and(F.col("may_move") & F.col("stored")).alias("is_settled"))
+        .where("is_settled")
+        .select(key)
+    )
+
+
 def repeated_ids(fact: DataFrame, entity: Entity) -> DataFrame:
     """The ids that have more than one row."""
     counts = fact.groupBy(entity.id_column).count()

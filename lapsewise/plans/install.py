@@ -28,7 +28,7 @@ def create_tables(warehouse: Warehouse) -> None:
 def import_rows(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
     """Fill empty tables with existing rows, unchanged. Refuses tables that were written before."""
     warehouse.prepare(*contents)
-    filled = [table.name for table in contents if warehouse.partitions(table)]
+    filled = [table.name for table in contents if warehouse.is_written(table)]
     if filled:
         raise ValueError(f"Only empty tables can be imported into, unlike {filled}.")
 

@@ -1,6 +1,7 @@
 """Merge staging into the dimension and the facts.
 
-A merge compares staging with what is stored, so after a stop it can simply be run again.
+A merge compares staging with what is stored, and adds all of its rows or none. So after a stop it
+can simply be run again.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators import merges
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.terms import cycle_versions
+from lapsewise.plans.upsert import partition_values, supersede
 from lapsewise.session import cached, small_frame
+from lapsewise.sources.paths import StoragePath
 from lapsewise.sources.tables import (
     DIM_PROVIDERS,
+    KNOWN_IDS,
     MERGE_LOG,
     ORDERS,
     PAYMENTS,
@@ -68,8 +73,7 @@ def merge_facts(
         counts = new.agg(tally(F.when(complete, F.col(entity.id_column))), F.count_if(~complete))
         result = MergeResult(table.name, *counts.first())
         if result.refused:
-            refused = merges.refused_rows(new, entity)
-            warehouse.append(REFUSED_ROWS, refused.subtract(warehouse.read(REFUSED_ROWS)))
+            report_refused(warehouse, entity, new)
         if result.inserted:
             rows = new.where(complete)
             if first_wins:
@@ -79,6 +83,49 @@ def merge_facts(
     return result
 
 
+def report_refused(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
+    """Add the rows that lack a required value to ``refused_rows``, unless they are there."""
+    warehouse.prepare(REFUSED_ROWS)
+    refused = merges.refused_rows(rows, entity)
+    warehouse.append(REFUSED_ROWS, refused.subtract(warehouse.read(REFUSED_ROWS)))
+
+
+def note_known_ids(warehouse: Warehouse, entity: Entity, job: str) -> StoragePath:
+    """The folder of the ids that the fact table held when this was first called for ``job``."""
+    warehouse.prepare(entity.fact, KNOWN_IDS)
+    partition = {"job": job, "entity": entity.name}
+    folder = warehouse.folder(KNOWN_IDS, **partition)
+    if not folder.exists():
+        labels = (F.lit(value).alias(column) for column, value in partition.items())
+        ids = warehouse.scan(entity.fact).select(F.col(entity.id_column).alias("id"), *labels)
+        warehouse.append(KNOWN_IDS, ids)
+        warehouse.add_partitions(KNOWN_IDS, partition)
+    return folder
+
+
+def settle_rows(
+    warehouse: Warehouse, entity: Entity, rows: DataFrame, months: list[str]
+) -> MergeResult:
+    """Make ``rows`` the only fact rows of their ids, which can be stored in ``months`` only.
+
+    No other month is read. Rows of absent ids are appended, and a month is rewritten only if it
+    holds an id with other rows than these.
+    """
+    table = entity.fact
+    warehouse.prepare(table)
+    with warehouse.temporary(rows.select(table.columns)) as wanted:
+        stored = warehouse.read(table, **{entity.month_column: months})
+        unsettled = merges.differing_ids(wanted, KeySet(wanted, table.key).keep(stored), entity)
+        with warehouse.temporary(unsettled) as ids:
+            is_absent = F.size("stored_months") == 0
+            if held_in := partition_values(ids, F.explode("stored_months")):
+                outdated = KeySet(ids.where(~is_absent), table.key)
+                supersede(warehouse, table, outdated.keep(wanted), held_in)
+            inserted = ids.where(is_absent).agg(F.sum("wanted_rows")).first()[0] or 0
+            warehouse.append(table, KeySet(ids.where(is_absent), table.key).keep(wanted), inserted)
+    return MergeResult(table.name, inserted)
+
+
 def load_steps(
     warehouse: Warehouse, staging: Staging, run_time: datetime, first_wins: bool = False
 ) -> Iterator[MergeResult]:
@@ -107,16 +154,31 @@ def load_pending(
     Earlier ingests have nothing left to insert. So the result is that of merging all of staging,
     but the work follows the new rows.
     """
-    first, last = warehouse.last_load_id(MERGE_LOG, default=-1) + 1, warehouse.last_load_id()
-    if first > last:
+    pending = pending_ingests(warehouse)
+    if not pending:
         return []
-    results = load_star(warehouse, warehouse.staging(first), run_time, first_wins)
-    entries = [(*astuple(result), run_time, last) for result in results]
-    logged = small_frame(warehouse.spark, entries, MERGE_LOG.ddl)
-    warehouse.replace(MERGE_LOG, logged, load_id=[last])
+    results = load_star(warehouse, warehouse.staging(pending[0]), run_time, first_wins)
+    log_merges(warehouse, results, run_time, pending[-1])
     return results
 
 
+def pending_ingests(warehouse: Warehouse) -> range:
+    """The numbers of the finished ingests that no logged load has covered."""
+    last = covered = warehouse.last_load_id()
+    while covered >= 0 and not warehouse.folder(MERGE_LOG, load_id=covered).exists():
+        covered -= 1
+    return range(covered + 1, last + 1)
+
+
+def log_merges(
+    warehouse: Warehouse, results: list[MergeResult], run_time: datetime, load_id: int
+) -> None:
+    """Record that the ingests up to ``load_id`` are merged."""
+    entries = [(*astuple(result), run_time, load_id) for result in results]
+    logged = small_frame(warehouse.spark, entries, MERGE_LOG.ddl)
+    warehouse.replace(MERGE_LOG, logged, load_id=[load_id])
+
+
 def rebuild_cycle_history(warehouse: Warehouse, providers: DataFrame, orders: DataFrame) -> None:
     """Replace the type 2 provider dimension."""
     warehouse.replace(PROVIDER_CYCLE_HISTORY, cycle_versions(providers, orders))

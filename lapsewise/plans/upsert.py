@@ -18,7 +18,7 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     A key has to decide its partition. If all keys are new, nothing stored is rewritten.
     """
     warehouse.prepare(table)
-    if not warehouse.partitions(table):
+    if not warehouse.is_written(table):
         warehouse.replace(table, rows)
     elif not rows.isEmpty():
         keys, within = KeySet(rows, table.key), partitions_of(table, rows)

@@ -1,14 +1,14 @@
-"""Drafts: finished copies of the rows that are about to overwrite part of a table.
+"""Drafts: finished copies of the rows that are about to enter a table.
 
-Overwriting Parquet is not atomic. A stop between removing a partition and putting its successor
-in place would lose rows that exist nowhere else. So the new rows are first written aside and
-marked pending; whoever finds a pending draft can finish the overwrite from it.
+Neither appending to Parquet nor overwriting it is atomic. A stop halfway would leave some of the
+new rows, or lose old ones that exist nowhere else. So the new rows are first written aside and
+marked pending; whoever finds a pending draft can finish the write from it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +21,33 @@ _PENDING = "pending.json"
 
 
 class Draft:
-    """Rows written aside, and the list of partitions that they replace."""
+    """Rows written aside, to be added to a table or to replace some of its partitions."""
 
     def __init__(self, spark: SparkSession, folder: StoragePath):
         self._spark = spark
         self._folder = folder
         self._manifest = json.loads((folder / _PENDING).read_text())
 
+    @property
+    def files(self) -> StoragePath:
+        """The folder with the new rows."""
+        return self._folder / "rows"
+
     @property
     def rows(self) -> DataFrame:
         """The new rows."""
-        return self._spark.read.schema(self._manifest["schema"]).parquet(str(self._folder / "rows"))
+        return self._spark.read.schema(self._manifest["schema"]).parquet(str(self.files))
 
     @property
     def replaces(self) -> list[PartitionValues]:
         """The partitions whose old rows must go, even where the draft has none for them."""
         return self._manifest["replaces"]
 
+    @property
+    def most_files(self) -> int | None:
+        """The most files that a replaced partition may get, if that is limited."""
+        return self._manifest.get("most_files")
+
     def mark_published(self) -> None:
         """Record that the table holds the draft's rows."""
         (self._folder / _PENDING).rename(self._folder / "published.json")
@@ -50,18 +60,23 @@ def pending_drafts(spark: SparkSession, parent: StoragePath) -> list[Draft]:
 
 @contextmanager
 def drafted(
-    rows: DataFrame, replaces: list[PartitionValues], parent: StoragePath
+    rows: DataFrame,
+    parent: StoragePath,
+    replaces: Sequence[PartitionValues] = (),
+    partition_by: Sequence[str] = (),
+    most_files: int | None = None,
 ) -> Iterator[Draft]:
     """Write a draft for the block to publish. It stays pending if the block fails."""
     folder = WorkFolder(parent, "draft")
     try:
-        rows.write.parquet(str(folder / "rows"))
+        rows.write.parquet(str(folder / "rows"), partitionBy=list(partition_by) or None)
     except Exception:
         folder.remove()
         raise
     manifest = folder / "unfinished.json"
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
-    manifest.write_text(json.dumps({"schema": schema, "replaces": replaces}))
+    facts = {"schema": schema, "replaces": replaces, "most_files": most_files}
+    manifest.write_text(json.dumps(facts))
     manifest.rename(folder / _PENDING)
     draft = Draft(rows.sparkSession, folder)
     yield draft

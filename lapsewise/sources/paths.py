@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from lapsewise.session import unique_name
@@ -11,7 +13,6 @@ class StoragePath:
     """An absolute path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
@@ -20,7 +21,7 @@ class StoragePath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}")
+        return self._beside(self._path.suffix(f"/{name}"))
 
     @property
     def name(self) -> str:
@@ -30,22 +31,27 @@ class StoragePath:
     @property
     def parent(self) -> StoragePath:
         """The folder that holds this path."""
-        return StoragePath(self._spark, self._path.getParent().toString())
+        return self._beside(self._path.getParent())
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def children(self) -> list[StoragePath]:
-        """What lies directly in this folder; nothing if there is no such folder."""
-        if not self.exists():
-            return []
-        return [self / status.getPath().getName() for status in self._files.listStatus(self._path)]
+    def children(self) -> Iterator[StoragePath]:
+        """What lies directly in this folder, fetched as it is asked for; nothing without one."""
+        if self.exists():
+            listing = self._files.listStatusIterator(self._path)
+            while listing.hasNext():
+                yield self._beside(listing.next().getPath())
 
     def children_holding(self, name: str) -> list[StoragePath]:
         """The files called ``name`` in this folder's direct subfolders."""
         return [path for child in self.children() if (path := child / name).exists()]
 
+    def data_names(self) -> Iterator[str]:
+        """The names in this folder that Spark takes for data files or partitions."""
+        return (name for child in self.children() if (name := child.name)[0] not in "_.")
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)
@@ -63,16 +69,21 @@ class StoragePath:
             stream.close()
 
     def rename(self, target: StoragePath) -> None:
-        """Give this file another name."""
+        """Give this file or folder another name."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
+    def _beside(self, path) -> StoragePath:
+        other = object.__new__(StoragePath)
+        other._files, other._path = self._files, path
+        return other
+
 
 class WorkFolder(StoragePath):
     """A folder under a fresh name of its own making: the only kind that this library removes."""
 
     def __init__(self, parent: StoragePath, stem: str):
-        super().__init__(parent._spark, f"{parent}/{unique_name(stem)}")
+        self._files, self._path = parent._files, (parent / unique_name(stem))._path
 
     def remove(self) -> None:
         """Remove the folder with its content."""

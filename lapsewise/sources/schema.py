@@ -28,9 +28,21 @@ class Partition:
     expression: str | None = None
 
 
+BY_SEGMENT = Partition("segment", "int")
+
+_JOURNAL_FIELDS = (
+    Field("batch_id", "bigint", True, "The batch that recorded this version of the row"),
+    Field("withdrawn", "boolean", True, "Whether the key has no row as of that batch"),
+)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A declared table. Its ``key`` states the grain and is not enforced."""
+    """A declared table. Its ``key`` states the grain and is not enforced.
+
+    One that is partitioned ``BY_SEGMENT`` is a journal: it stores versions of its rows, and the one
+    from the latest batch counts unless it is withdrawn.
+    """
 
     namespace: str
     name: str
@@ -54,10 +66,15 @@ class Table:
         """The partition column names, outermost first."""
         return [partition.name for partition in self.partitions]
 
+    @property
+    def stored_fields(self) -> tuple[Field, ...]:
+        """The declared fields, and in a journal those that tell its versions apart."""
+        return self.fields + (_JOURNAL_FIELDS if BY_SEGMENT in self.partitions else ())
+
     @property
     def file_fields(self) -> list[Field]:
         """The fields stored inside the data files rather than in folder names."""
-        return [field for field in self.fields if field.name not in self.partition_columns]
+        return [field for field in self.stored_fields if field.name not in self.partition_columns]
 
     @property
     def cluster_columns(self) -> list[str]:
@@ -81,6 +98,18 @@ class Table:
             *(self._checked(Field(p.name, p.type, required=True)) for p in self.partitions),
         )
 
+    def latest(self, versions: DataFrame) -> DataFrame:
+        """Of a journal's stored rows, the one from the latest batch for each key."""
+        row = F.struct(*(field.name for field in self.stored_fields if field.name not in self.key))
+        picked = versions.groupBy(*self.key).agg(F.max_by(row, "batch_id").alias("row"))
+        return picked.select(*self.key, "row.*")
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that count, with the declared columns in declared order."""
+        if BY_SEGMENT in self.partitions:
+            stored = self.latest(stored).where(~F.col("withdrawn"))
+        return stored.select(self.columns)
+
     def _checked(self, field: Field) -> str:
         # Spark accepts NOT NULL on file tables but does not enforce it.
         value = f"CAST({field.name} AS {field.type})"
@@ -103,9 +132,3 @@ def by_month(date_column: str) -> Partition:
     """Partition by a date's month: ``payment_date`` gives ``payment_month``."""
     name = date_column.removesuffix("_date") + "_month"
     return Partition(name, "date", date_column, f"trunc({date_column}, 'month')")
-
-
-def by_provider_bucket(buckets: int) -> Partition:
-    """Partition by a hash of the provider, so that an upsert rewrites only the buckets it hits."""
-    expression = f"CAST(pmod(xxhash64(provider_id), {buckets}) AS int)"
-    return Partition("provider_bucket", "int", "provider_id", expression)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from lapsewise.functions.amounts import AMOUNT, RATIO, TOTAL
 from lapsewise.sources.schema import (
+    BY_SEGMENT,
     Field,
     Partition,
     Table,
     by_month,
-    by_provider_bucket,
     optional,
     required,
 )
@@ -31,7 +31,6 @@ _SNAPSHOT = required("snapshot_date", "date", "No feature sees rows dated after
 # Each ingest writes partitions of its own, so repeating it replaces rows and never doubles them.
 _BY_LOAD = Partition("load_id", "bigint")
 _BY_SNAPSHOT = Partition("snapshot_date", "date")
-_BY_PROVIDER = by_provider_bucket(16)
 
 # The fields of the two kinds of landed file, in file order.
 PAYMENT_FILE_FIELDS = (
@@ -98,6 +97,7 @@ FILE_AUDIT = Table(
     "What became of each file; a load is finished once it is listed here",
     (
         required("file_id", "bigint"),
+        required("bucket", "string"),
         required("object_name", "string"),
         optional("entity", "string"),
         required("status", "string", "loaded, rejected or skipped"),
@@ -105,6 +105,7 @@ FILE_AUDIT = Table(
         optional("first_date", "date"),
         optional("last_date", "date"),
         _STAGED_AT,
+        optional("revenue", TOTAL, "Of the staged payments"),
     ),
     key=("file_id",),
     partitions=(_BY_LOAD,),
@@ -118,7 +119,7 @@ QUARANTINE = Table(
         required("file_id", "bigint"),
         required("line_number", "bigint"),
         required("entity", "string"),
-        required("reason", "string", "malformed, missing_required, bad_date or bad_amount"),
+        required("reason", "string", "unreadable, malformed, missing_required, bad_date, bad_amount"),
         required("line", "string"),
     ),
     key=("file_id", "line_number"),
@@ -128,13 +129,19 @@ QUARANTINE = Table(
 NOTICE_LOG = Table(
     "staging",
     "notice_log",
-    "The outcome of each upload notice",
+    "The outcome of each upload notice, for the deliveries that one load handled",
     (
         required("event_id", "bigint"),
+        optional("bucket", "string"),
+        optional("object_name", "string"),
         required("deliveries", "bigint"),
         optional("entity", "string"),
         required("outcome", "string", "incomplete, unrouted, missing, rejected or loaded"),
         required("rows_appended", "bigint"),
+        optional("first_date", "date"),
+        optional("last_date", "date"),
+        optional("revenue_appended", TOTAL),
+        optional("batch_id", "bigint", "The batch of the notice stream, if it came from there"),
     ),
     key=("event_id",),
     partitions=(_BY_LOAD,),
@@ -190,10 +197,19 @@ MERGE_LOG = Table(
     partitions=(_BY_LOAD,),
 )
 
+KNOWN_IDS = Table(
+    "dwh",
+    "known_ids",
+    "The ids that a fact table held when a merging stream first started",
+    (required("id", "string"),),
+    key=("id",),
+    partitions=(Partition("job", "string"), Partition("entity", "string")),
+)
+
 REFUSED_ROWS = Table(
     "dwh",
     "refused_rows",
-    "Distinct staged rows with a new id that merges left out for lack of a required value",
+    "Distinct staged rows that merges and corrections left out for lack of a required value",
     (
         required("entity", "string"),
         optional("key_value", "string"),
@@ -291,7 +307,7 @@ PROVIDER_MONTHS = Table(
         optional("cycle_months", "bigint"),
     ),
     key=("provider_id", "month"),
-    partitions=(Partition("month", "date"),),
+    partitions=(BY_SEGMENT, Partition("month", "date")),
 )
 
 PROVIDER_PAYMENT_TOTALS = Table(
@@ -308,7 +324,7 @@ PROVIDER_PAYMENT_TOTALS = Table(
         required("last_payment_date", "date"),
     ),
     key=("provider_id",),
-    partitions=(_BY_PROVIDER,),
+    partitions=(BY_SEGMENT,),
 )
 
 PROVIDER_CURRENT_CYCLE = Table(
@@ -323,7 +339,7 @@ PROVIDER_CURRENT_CYCLE = Table(
         required("expected_cycle_end_date", "date"),
     ),
     key=("provider_id",),
-    partitions=(_BY_PROVIDER,),
+    partitions=(BY_SEGMENT,),
 )
 
 CYCLE_PROVIDER_SKETCHES = Table(
@@ -336,6 +352,18 @@ CYCLE_PROVIDER_SKETCHES = Table(
 
 # Churn.
 
+_FEATURES = (
+    optional("last_order_date", "date", "Date of the latest order up to the snapshot"),
+    optional("days_since_last_order", "bigint", "Age of that order at the snapshot"),
+    optional("last_cycle_months", "bigint", "Cycle of that order"),
+    optional("expected_last_cycle_end_date", "date", "The churn window opens after this day"),
+    optional("total_revenue_last_90d", TOTAL, "Revenue of the 90 days up to the snapshot"),
+    optional("avg_profit_last_90d", RATIO, "Mean profit per payment in those days"),
+    optional("num_payments_last_90d", "bigint", "Payment rows in those days"),
+    optional("total_orders_last_180d", "bigint", "Orders of the 180 days up to the snapshot"),
+    optional("distinct_order_types_last_180d", "bigint", "Different types among those orders"),
+)
+
 TRAINING_DATA = Table(
     "ai_churn",
     "ai_churn_training_data",
@@ -344,15 +372,7 @@ TRAINING_DATA = Table(
         _PROVIDER,
         _SNAPSHOT,
         required("churn_label", "bigint", "0 if an order fell in the churn window, else 1"),
-        optional("last_order_date", "date", "Date of the latest order up to the snapshot"),
-        optional("days_since_last_order", "bigint", "Age of that order at the snapshot"),
-        optional("last_cycle_months", "bigint", "Cycle of that order"),
-        optional("expected_last_cycle_end_date", "date", "The churn window opens after this day"),
-        optional("total_revenue_last_90d", TOTAL, "Revenue of the 90 days up to the snapshot"),
-        optional("avg_profit_last_90d", RATIO, "Mean profit per payment in those days"),
-        optional("num_payments_last_90d", "bigint", "Payment rows in those days"),
-        optional("total_orders_last_180d", "bigint", "Orders of the 180 days up to the snapshot"),
-        optional("distinct_order_types_last_180d", "bigint", "Different types among those orders"),
+        *_FEATURES,
         required("feature_generation_timestamp", "timestamp", "Run time of the writing job"),
     ),
     key=("provider_id", "snapshot_date"),
@@ -371,6 +391,27 @@ PAYMENT_FEATURES = Table(
         required("num_payments_last_90d", "bigint"),
     ),
     key=("provider_id", "snapshot_date"),
+    partitions=(BY_SEGMENT, _BY_SNAPSHOT),
+)
+
+WINDOW_HISTORY = Table(
+    "ai_churn",
+    "window_history",
+    "Churn labels with the features of several trailing windows",
+    (
+        _PROVIDER,
+        _SNAPSHOT,
+        required("window_days", "bigint", "Length of the window that ends on the snapshot day"),
+        required("churn_label", "bigint"),
+        required("total_revenue", TOTAL),
+        required("total_profit", TOTAL),
+        required("avg_profit", RATIO),
+        optional("profit_margin", RATIO, "Null without revenue"),
+        required("num_payments", "bigint"),
+        required("total_orders", "bigint"),
+        required("distinct_order_types", "bigint"),
+    ),
+    key=("provider_id", "snapshot_date", "window_days"),
     partitions=(_BY_SNAPSHOT,),
 )
 
@@ -385,7 +426,7 @@ ORDER_TERMS = Table(
         required("cycle_end_date", "date"),
     ),
     key=("provider_id", "order_date"),
-    partitions=(_BY_PROVIDER,),
+    partitions=(BY_SEGMENT,),
 )
 
 CHURN_ALERTS = Table(
@@ -400,17 +441,17 @@ CHURN_ALERTS = Table(
         optional("returned_on", "date"),
     ),
     key=("provider_id", "last_order_date"),
-    partitions=(_BY_PROVIDER,),
+    partitions=(BY_SEGMENT,),
 )
 
 CHURN_SCORES = Table(
     "ai_churn",
     "churn_scores",
-    "The churn risk of every provider",
+    "The churn risk of every provider, with the features that it was given for",
     (
         _PROVIDER,
         _SNAPSHOT,
-        optional("expected_last_cycle_end_date", "date"),
+        *_FEATURES,
         optional("churn_probability", "double", "Null for providers that never ordered"),
     ),
     key=("provider_id", "snapshot_date"),
@@ -462,6 +503,12 @@ class Entity:
     staging: Table
     fact: Table
 
+    @property
+    def archive(self) -> Table:
+        """The table to which staged rows move once the facts have long held them."""
+        comment = "Staged rows that the facts hold, under the load that brought them"
+        return replace(self.staging, name=f"archived_{self.name}", comment=comment)
+
     @property
     def month_column(self) -> str:
         """The partition column that holds the month of the business date."""

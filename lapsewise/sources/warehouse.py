@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-import secrets
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
@@ -16,18 +16,14 @@ from lapsewise.sources.paths import StoragePath, WorkFolder
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import FILE_AUDIT, STAGING_TABLES, STAR_TABLES, Staging, Star
 
-# An append gathers its tasks' files in a folder with this number, and at the end moves all that it
-# finds there into the table. With the default, 0, that includes the files of a killed earlier run.
-_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
-
 # Up to this many rows, opening a file in each partition takes longer than filling it. Going by
 # size, Spark would leave all of that to one task.
-_FEW_ROWS = 100_000
+_FEW_ROWS = 500_000
 _TASKS_FOR_FEW_ROWS = 8
 
 
 class UnfinishedWriteError(RuntimeError):
-    """A table is half overwritten, so reading it would give wrong results."""
+    """A table is half written, so reading it would give wrong results."""
 
 
 class Warehouse:
@@ -44,14 +40,11 @@ class Warehouse:
         self.prefix = prefix
         self._namespaces: set[str] = set()
         self._tables: set[Table] = set()
-        if spark.conf.get(_WRITE_ATTEMPT, None) is None:
-            spark.conf.set(_WRITE_ATTEMPT, secrets.randbelow(2**31))
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    @staticmethod
+    def scratch(spark: SparkSession) -> ScratchWarehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        name = unique_name("scratch")
-        return cls(spark, f"{shared_folder(spark)}/{name}", prefix=f"{name}_")
+        return ScratchWarehouse(spark)
 
     def name(self, table: Table) -> str:
         """The table's name in SQL."""
@@ -61,6 +54,11 @@ class Warehouse:
         """A path below the root."""
         return "/".join([str(self.root), *parts])
 
+    def folder(self, table: Table, **partition: object) -> StoragePath:
+        """The folder of a table, or of one of its partitions."""
+        levels = (f"{column}={value}" for column, value in partition.items())
+        return self.root / "/".join([table.namespace, table.name, *levels])
+
     def create_namespace(self, namespace: str) -> None:
         """Create a namespace if it is absent."""
         if namespace in self._namespaces:
@@ -73,7 +71,7 @@ class Warehouse:
         self._namespaces.add(namespace)
 
     def prepare(self, *tables: Table) -> None:
-        """Get tables ready for writing: create absent ones, and finish interrupted overwrites."""
+        """Get tables ready for writing: create absent ones, and finish interrupted writes."""
         for table in tables:
             self._register(table)
             for draft in pending_drafts(self.spark, self._drafts(table)):
@@ -85,7 +83,7 @@ class Warehouse:
         self._register(table)
         if pending_drafts(self.spark, self._drafts(table)):
             raise UnfinishedWriteError(
-                f"{self.name(table)} is being overwritten. If that job has stopped, run it again."
+                f"{self.name(table)} is being written. If that job has stopped, run it again."
             )
         rows = self.spark.table(self.name(table))
         for column, values in within.items():
@@ -93,20 +91,37 @@ class Warehouse:
         return rows
 
     def read(self, table: Table, **within: Collection) -> DataFrame:
-        """Like ``scan``, with the declared columns in declared order."""
-        return self.scan(table, **within).select(table.columns)
+        """Like ``scan``, with the declared columns in declared order and a journal resolved."""
+        return table.current(self.scan(table, **within))
 
-    def last_load_id(self, log: Table = FILE_AUDIT, default: int = 0) -> int:
-        """The greatest ingest number in a log: in the file audit, the last ingest that finished."""
-        return max((int(p["load_id"]) for p in self.partitions(log)), default=default)
+    def is_written(self, table: Table) -> bool:
+        """Whether a table has a data file or a partition."""
+        return any(self.folder(table).data_names())
 
-    def staging(self, first_load_id: int = 0) -> Staging:
-        """The staged rows of the finished loads from ``first_load_id`` on.
+    def last_load_id(self) -> int:
+        """The number of the last ingest that finished, or 0.
+
+        The numbers have no gaps, so a few probes find it however many there are.
+        """
+
+        def is_finished(load_id: int) -> bool:
+            return self.folder(FILE_AUDIT, load_id=load_id).exists()
+
+        bound = 1
+        while is_finished(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda load_id: not is_finished(load_id))
+
+    def finished(self, table: Table, first_load_id: int = 0) -> DataFrame:
+        """What the finished ingests from ``first_load_id`` on wrote to a table.
 
-        An unfinished load is left out, since it may have written only part of a file.
+        An unfinished one is left out, since it may have written only part of a file.
         """
-        finished = F.col("load_id").between(first_load_id, self.last_load_id())
-        return Staging(*(self.scan(table).where(finished) for table in STAGING_TABLES))
+        return self.scan(table).where(F.col("load_id").between(first_load_id, self.last_load_id()))
+
+    def staging(self, first_load_id: int = 0) -> Staging:
+        """The staged rows of the finished ingests from ``first_load_id`` on."""
+        return Staging(*(self.finished(table, first_load_id) for table in STAGING_TABLES))
 
     def star(self) -> Star:
         """Scans of the provider dimension and both facts."""
@@ -119,35 +134,53 @@ class Warehouse:
         """
         self._register(table)
         if not table.partitions:
-            return [{}] if self.spark.table(self.name(table)).inputFiles() else []
+            return [{}] if self.is_written(table) else []
         wanted = {column: set(map(str, values)) for column, values in within.items()}
         pinned = {column: min(values) for column, values in wanted.items() if len(values) == 1}
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {_partition_clause(pinned)}")
-        found = [dict(part.split("=", 1) for part in row[0].split("/")) for row in listed.collect()]
+        found = [_partition_values(row[0]) for row in listed.collect()]
         return [p for p in found if all(p[column] in wanted[column] for column in wanted)]
 
+    def add_partitions(self, table: Table, *partitions: PartitionValues) -> None:
+        """Make these partitions exist, also if they hold no rows."""
+        self._register(table)
+        if clauses := " ".join(map(_partition_clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {clauses}")
+
     def append(self, table: Table, rows: DataFrame, row_count: int | None = None) -> None:
-        """Add rows to a table. Their number, where it is known, makes a small write quicker."""
+        """Add all of the rows to a table or none. Their number makes a small write quicker.
+
+        They are written aside, and then their files are moved in. After a stop during the moves,
+        ``prepare`` moves the rest.
+        """
         self.prepare(table)
-        self._insert(table, table.conform(rows), overwrite=False, row_count=row_count)
+        if row_count != 0:
+            self._insert(table, _arranged(table, table.conform(rows), row_count), overwrite=False)
 
     def replace(
-        self, table: Table, rows: DataFrame, row_count: int | None = None, **within: Collection
+        self,
+        table: Table,
+        rows: DataFrame,
+        row_count: int | None = None,
+        most_files: int | None = None,
+        **within: Collection,
     ) -> None:
         """Make ``rows`` the content of a table, or of the partitions named by ``within``.
 
         ``replace(table, rows, snapshot_date=[day])`` empties that day if there are no rows, and
         leaves the other days alone. The rows may be computed from the table itself. A stop at any
         point leaves either the old rows or a draft from which ``prepare`` restores the new ones.
+        No partition gets more than ``most_files`` files.
         """
         self.prepare(table)
-        outgoing = self.partitions(table, **within)
-        if not outgoing:
+        rows, outgoing = table.conform(rows), self.partitions(table, **within)
+        if outgoing:
+            with drafted(rows, self._drafts(table), outgoing, most_files=most_files) as draft:
+                self._publish(table, draft)
+        elif row_count != 0:
             # Nothing can be lost. Overwriting makes each new partition appear with one rename.
-            self._insert(table, table.conform(rows), bool(table.partitions), row_count)
-            return
-        with drafted(table.conform(rows), outgoing, self._drafts(table)) as draft:
-            self._publish(table, draft)
+            arranged = _arranged(table, rows, row_count, most_files)
+            self._insert(table, arranged, overwrite=bool(table.partitions))
 
     @contextmanager
     def temporary(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -169,7 +202,7 @@ class Warehouse:
         if table in self._tables:
             return
         self.create_namespace(table.namespace)
-        folder = self.root / f"{table.namespace}/{table.name}"
+        folder = self.folder(table)
         written_before = folder.exists()
         self.spark.sql(_create_statement(table, self.name(table), str(folder)))
         if written_before and table.partitions:
@@ -178,30 +211,35 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
         self._tables.add(table)
 
-    def _insert(
-        self, table: Table, rows: DataFrame, overwrite: bool, row_count: int | None = None
-    ) -> None:
-        if row_count == 0:
-            return
-        columns = table.partition_columns
-        if columns and row_count and row_count <= _FEW_ROWS:
-            rows = rows.repartition(_TASKS_FOR_FEW_ROWS, *columns)
-        else:
-            # This merges small partitions and splits large ones, whatever makes them large.
-            rows = rows.hint("rebalance", *columns)
-        # The sort lets readers skip to a provider within each file.
-        rows = rows.sortWithinPartitions(*columns, *table.cluster_columns)
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         try:
-            rows.write.insertInto(self.name(table), overwrite=overwrite)
+            if overwrite:
+                rows.write.insertInto(self.name(table), overwrite=True)
+                self.spark.catalog.refreshTable(self.name(table))
+            else:
+                with drafted(rows, self._drafts(table), (), table.partition_columns) as draft:
+                    self._move_in(table, draft)
         except Exception:
             # Some files may be in place without the catalog knowing, so the next use looks again.
             self._tables.discard(table)
             raise
+
+    def _move_in(self, table: Table, draft: Draft) -> None:
+        source, target, levels = draft.files, self.folder(table), [""]
+        for _ in table.partitions:
+            levels = [f"{up}{name}/" for up in levels for name in (source / up).data_names()]
+        self.add_partitions(table, *map(_partition_values, levels))
+        for level in levels:
+            for name in list((source / level).data_names()):
+                (source / f"{level}{name}").rename(target / f"{level}{name}")
         self.spark.catalog.refreshTable(self.name(table))
 
     def _publish(self, table: Table, draft: Draft) -> None:
+        if not draft.replaces:
+            self._move_in(table, draft)
+            return
         rows = draft.rows
-        self._insert(table, rows, overwrite=True)
+        self._insert(table, _arranged(table, rows, most_files=draft.most_files), overwrite=True)
         if not table.partitions:
             return
         values = rows.select(table.partition_columns).distinct()
@@ -217,6 +255,52 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nothing} WHERE false")
 
 
+class ScratchWarehouse(Warehouse):
+    """A warehouse whose files last until ``drop``, the end of its ``with`` block, or the exit."""
+
+    def __init__(self, spark: SparkSession):
+        shared = StoragePath(spark, shared_folder(spark))
+        self._folder = WorkFolder(shared, "scratch").create_until_exit()
+        super().__init__(spark, str(self._folder), prefix=f"{self._folder.name}_")
+
+    def __enter__(self) -> ScratchWarehouse:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop()
+
+    def drop(self) -> None:
+        """Remove the namespaces and all files. DataFrames that read them stop working."""
+        for namespace in self._namespaces:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.prefix}{namespace} CASCADE")
+        self._namespaces.clear()
+        self._tables.clear()
+        self._folder.remove()
+
+
+def _arranged(
+    table: Table, rows: DataFrame, row_count: int | None = None, most_files: int | None = None
+) -> DataFrame:
+    """Deal rows out so that the files of a partition hold sorted, separate ranges of providers."""
+    columns, order = table.partition_columns, [*table.partition_columns, *table.cluster_columns]
+    # The last two let the rows of one large provider, even equal ones, span several tasks.
+    ranges = [*order, F.xxhash64(*rows.columns), F.spark_partition_id()]
+    if most_files:
+        whole = most_files == 1 and columns
+        rows = rows.repartition(*columns) if whole else rows.repartitionByRange(most_files, *ranges)
+    elif columns and row_count and row_count <= _FEW_ROWS:
+        rows = rows.repartition(_TASKS_FOR_FEW_ROWS, *columns)
+    elif columns and "provider_id" in order:
+        rows = rows.repartitionByRange(*ranges)
+    else:
+        rows = rows.hint("rebalance", *columns)
+    return rows.sortWithinPartitions(*order)
+
+
+def _partition_values(path: str) -> PartitionValues:
+    return dict(level.split("=", 1) for level in path.split("/") if level)
+
+
 def _partition_clause(values: PartitionValues) -> str:
     pairs = ", ".join(f"{column} = {_quoted(value)}" for column, value in values.items())
     return f"PARTITION ({pairs})" if values else ""
@@ -231,7 +315,7 @@ def _create_statement(table: Table, name: str, location: str) -> str:
         f"{field.name} {field.type}"
         + (" NOT NULL" if field.required else "")
         + (f" COMMENT {_quoted(field.comment)}" if field.comment else "")
-        for field in table.fields
+        for field in table.stored_fields
     ]
     columns += [f"{p.name} {p.type}" for p in table.partitions if p.name not in table.columns]
     layout = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partitions else ""

@@ -47,6 +47,8 @@ def shuffling_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

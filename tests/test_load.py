@@ -10,7 +10,9 @@ from lapsewise.plans.install import import_rows
 from lapsewise.plans.load import MergeResult, load_pending, load_star, merge_facts
 from lapsewise.plans.maintenance import apply_corrections, compact, repair_orders
 from lapsewise.sources import tables
+from lapsewise.sources.paths import StoragePath
 from lapsewise.sources.tables import FACT_ORDERS, FACT_PAYMENTS, ORDERS, PAYMENTS, STG_PAYMENTS
+from lapsewise.sources.warehouse import UnfinishedWriteError
 from tests.building import (
     RUN_TIME,
     as_tuples,
@@ -62,6 +64,25 @@ def test_a_load_inserts_new_ids_with_their_repeats_and_changes_nothing_else(spar
     assert_rows(refused, [("orders", "O2", ("subscription_cycle_months",))])
 
 
+def test_a_merge_that_stops_between_two_files_is_finished_by_the_next(spark, warehouse, monkeypatch):
+    rows = [payment("P", "A", "2025-01-01", "10"), payment("P", "A", "2025-02-01", "99")]
+    staged, rename = frame(spark, STG_PAYMENTS, rows), StoragePath.rename
+
+    def rename_one_file(path, target):
+        if stored_files(warehouse, FACT_PAYMENTS):
+            raise RuntimeError("stopped by the test")
+        rename(path, target)
+
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped by the test"):
+        stopping.setattr(StoragePath, "rename", rename_one_file)
+        merge_facts(warehouse, PAYMENTS, staged)
+    assert len(stored_files(warehouse, FACT_PAYMENTS)) == 1
+    with pytest.raises(UnfinishedWriteError):
+        warehouse.read(FACT_PAYMENTS)
+    merge_facts(warehouse, PAYMENTS, staged)
+    assert_rows(warehouse.read(FACT_PAYMENTS), as_tuples(FACT_PAYMENTS, rows))
+
+
 def test_first_wins_takes_the_earliest_load_and_then_the_least_values(spark, warehouse):
     winner = payment("P", "B", "2025-01-01", "7")
     losers = [

@@ -8,9 +8,18 @@ import pytest
 
 from lapsewise import Warehouse
 from lapsewise.operators.dated import dated_between
+from lapsewise.plans.ingest import ingest_files
 from lapsewise.plans.install import create_tables, import_rows
 from lapsewise.session import shared_folder, unique_name
-from lapsewise.sources.tables import DIM_PROVIDERS, FACT_ORDERS, NAMESPACES, TRAINING_DATA
+from lapsewise.sources.landing import LandingFolder
+from lapsewise.sources.paths import StoragePath
+from lapsewise.sources.tables import (
+    DIM_PROVIDERS,
+    FACT_ORDERS,
+    FILE_AUDIT,
+    NAMESPACES,
+    TRAINING_DATA,
+)
 from lapsewise.sources.warehouse import UnfinishedWriteError
 from tests.building import (
     as_tuples,
@@ -116,3 +125,44 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_files_of_a_month_hold_separate_ranges_of_providers(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    orders = session.range(20_000).selectExpr(
+        "string(id) AS order_id",
+        "if(id % 10 < 3, '500', string(hash(id) % 1000)) AS provider_id",
+        "DATE '2025-01-01' AS order_date",
+        "'plan' AS order_type",
+        "3 AS subscription_cycle_months",
+        "TIMESTAMP '2025-01-01' AS dw_load_timestamp",
+    )
+    warehouse = Warehouse.scratch(session)
+    warehouse.append(FACT_ORDERS, orders)
+    files = folder_of(warehouse, FACT_ORDERS).rglob("*.parquet")
+    held = [pq.ParquetFile(file).read()["provider_id"].to_pylist() for file in files]
+    held.sort(key=lambda ids: (ids[0], ids[-1]))
+    assert sum(held, []) == sorted(row.provider_id for row in orders.collect())
+    assert len(held) == 8 and sum("500" in ids for ids in held) >= 3
+
+
+def test_the_last_load_is_found_without_listing_the_others(warehouse, monkeypatch):
+    assert warehouse.last_load_id() == 0
+    monkeypatch.setattr(StoragePath, "children", None)
+    for load_id in range(1, 10):
+        (folder_of(warehouse, FILE_AUDIT) / f"load_id={load_id}").mkdir(parents=True)
+        assert warehouse.last_load_id() == load_id
+
+
+def test_a_scratch_warehouse_leaves_no_files_namespaces_or_settings(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    (tmp_path / "orders.csv").write_text("header\nA,O1,2025-01-01,")
+    with Warehouse.scratch(session) as warehouse:
+        landing = LandingFolder(session, tmp_path)
+        ingest_files(warehouse, landing.files(), landing.record_lines)
+        assert session.catalog.databaseExists(f"{warehouse.prefix}staging")
+    assert not session.catalog.databaseExists(f"{warehouse.prefix}staging")
+    assert not warehouse.root.exists()
+    assert session.conf.getAll == settings
