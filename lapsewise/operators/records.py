@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.amounts import AMOUNT, or_zero
+from lapsewise.functions.amounts import AMOUNT, or_zero, total
 from lapsewise.functions.csv_text import is_blank, lines_without_header, parse_field, split_fields
 from lapsewise.functions.cycles import cycle_of
 from lapsewise.operators.skew import repeat_rows
 from lapsewise.operators.uploads import per_entity, with_entity
+from lapsewise.sources.objects import UNREADABLE_LINE
 from lapsewise.sources.schema import Field
 from lapsewise.sources.tables import ENTITIES, QUARANTINE, Entity
 
@@ -52,11 +53,12 @@ def parse_records(lines: DataFrame) -> DataFrame:
         for entity in ENTITIES
         for field, text in _texts_of(entity).items()
     }
+    unreadable = F.when(F.col("line_number") == UNREADABLE_LINE, "unreadable")
     return (
         lines.withColumn("fields", split_fields(F.col("line")))
         .withColumns(texts)
         .withColumns(values)
-        .withColumn("reason", per_entity(_fault))
+        .withColumn("reason", unreadable.otherwise(per_entity(_fault)))
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .select(*lines.columns, "reason", *map(_record, ENTITIES))
     )
@@ -105,12 +107,13 @@ def staging_rows(records: DataFrame, entity: Entity) -> DataFrame:
 
 
 def audit_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per file: whether it is loaded, and the number and dates of the rows it stages."""
+    """One row per file: whether it is loaded, and the number, dates and revenue of its rows."""
     business_date = F.coalesce(*(f"{entity.name}.{entity.date_column}" for entity in ENTITIES))
-    row_count = F.sum("deliveries") if "deliveries" in records.columns else F.count("*")
+    copies = F.col("deliveries") if "deliveries" in records.columns else F.lit(1)
     tallies = records.groupBy("file_id").agg(
         F.count("reason").alias("faults"),
-        row_count.alias("staged_rows"),
+        F.sum(copies).alias("staged_rows"),
+        total(F.col("payments.total_amount") * copies).alias("revenue"),
         F.min(business_date).alias("first_date"),
         F.max(business_date).alias("last_date"),
     )
@@ -121,6 +124,7 @@ def audit_files(files: DataFrame, records: DataFrame) -> DataFrame:
         .join(tallies, "file_id", "left")
         .select(
             "file_id",
+            "bucket",
             "object_name",
             "entity",
             status.alias("status"),
@@ -128,5 +132,6 @@ def audit_files(files: DataFrame, records: DataFrame) -> DataFrame:
             F.when(clean, F.col("first_date")).alias("first_date"),
             F.when(clean, F.col("last_date")).alias("last_date"),
             F.col("landed_at").alias("load_timestamp"),
+            F.when(clean, F.col("revenue")).alias("revenue"),
         )
     )

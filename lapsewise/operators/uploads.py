@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.amounts import or_zero
+from lapsewise.functions.amounts import TOTAL, or_zero, total
 from lapsewise.functions.csv_text import header_line, header_names
 from lapsewise.operators.skew import salted_join
 from lapsewise.sources.tables import ENTITIES, Entity
@@ -129,8 +129,16 @@ def notice_outcomes(notices: DataFrame, files: DataFrame, audit: DataFrame) -> D
     events = notices.groupBy("event_id", *_ADDRESS).agg(F.count("*").alias("deliveries"))
     results = (
         announced_files(notices, files)
-        .join(audit.select("file_id", "status", "staged_rows"), "file_id")
-        .select(*_ADDRESS, "status", F.expr("staged_rows DIV deliveries").alias("records"))
+        .select("file_id", *_ADDRESS, "deliveries")
+        .join(audit.drop(*_ADDRESS), "file_id")
+        .select(
+            *_ADDRESS,
+            "status",
+            "first_date",
+            "last_date",
+            F.expr("staged_rows DIV deliveries").alias("records"),
+            F.expr("CAST(revenue / deliveries AS decimal(28,2))").alias("revenue"),
+        )
     )
     outcome = (
         F.when(~_is_complete(), "incomplete")
@@ -139,8 +147,25 @@ def notice_outcomes(notices: DataFrame, files: DataFrame, audit: DataFrame) -> D
     )
     return with_entity(salted_join(events, results, _ADDRESS, "left")).select(
         "event_id",
+        *_ADDRESS,
         "deliveries",
         F.when(_is_complete(), F.col("entity")).alias("entity"),
         outcome.alias("outcome"),
         or_zero(F.col("records") * F.col("deliveries")).alias("rows_appended"),
+        "first_date",
+        "last_date",
+        (F.col("revenue") * F.col("deliveries")).cast(TOTAL).alias("revenue_appended"),
+    )
+
+
+def notice_totals(log: DataFrame) -> DataFrame:
+    """One row per notice over all its logged deliveries, with the outcome of the latest."""
+    return log.groupBy("event_id", *_ADDRESS).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.max("entity").alias("entity"),
+        F.max_by("outcome", "load_id").alias("outcome"),
+        F.sum("rows_appended").alias("rows_appended"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        total("revenue_appended").alias("revenue_appended"),
     )

@@ -25,7 +25,7 @@ from lapsewise.operators.records import (
     staging_rows,
 )
 from lapsewise.operators.uploads import announced_files, notice_outcomes, routed_files
-from lapsewise.session import cached, run_together
+from lapsewise.session import cached, run_together, small_frame
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import ENTITIES, FILE_AUDIT, NOTICE_LOG, QUARANTINE, STAGING_TABLES
 from lapsewise.sources.warehouse import Warehouse
@@ -38,10 +38,14 @@ LineReader = Callable[[DataFrame], DataFrame]
 def ingest_files(
     warehouse: Warehouse, files: DataFrame, read_lines: LineReader = content_lines
 ) -> int:
-    """Stage the landed files that no earlier load has taken, and return the load's number."""
-    if warehouse.partitions(FILE_AUDIT):
-        files = KeySet(files, FILE_AUDIT.key).absent_from(warehouse.scan(FILE_AUDIT))
-    return _load(warehouse, files, read_lines)
+    """Stage the landed files that no earlier load has taken, and return the last load's number."""
+    if not warehouse.last_load_id():
+        return _load(warehouse, files, read_lines)
+    unseen = KeySet(files.select("file_id"), FILE_AUDIT.key).absent_from(warehouse.scan(FILE_AUDIT))
+    with warehouse.temporary(unseen) as new:
+        if new.isEmpty():
+            return warehouse.last_load_id()
+        return _load(warehouse, KeySet(new, FILE_AUDIT.key).keep(files), read_lines)
 
 
 def handle_notices(
@@ -49,15 +53,20 @@ def handle_notices(
     notices: DataFrame,
     files: DataFrame,
     read_lines: LineReader = content_lines,
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """Stage the file that each upload notice names, then log and return the notices' outcomes.
+    """Stage the file that each upload notice names, and return the notices' logged outcomes.
 
-    Every delivery of a notice loads its file again. Use ``ingest_files`` to take each file once.
+    The log is part of the load, so it always agrees with staging. Every delivery of a notice loads
+    its file again. Use ``ingest_files`` to take each file once.
     """
-    load_id = _load(warehouse, announced_files(notices, files), read_lines)
-    outcomes = notice_outcomes(notices, files, warehouse.read(FILE_AUDIT, load_id=[load_id]))
-    _write(warehouse, load_id, NOTICE_LOG, outcomes)
-    return warehouse.read(NOTICE_LOG, load_id=[load_id])
+
+    def outcomes(audit: DataFrame) -> DataFrame:
+        return notice_outcomes(notices, files, audit).withColumn("batch_id", F.lit(batch_id))
+
+    load_id = _load(warehouse, announced_files(notices, files), read_lines, outcomes)
+    logged = warehouse.read(NOTICE_LOG, load_id=[load_id])
+    return logged.select("event_id", "deliveries", "entity", "outcome", "rows_appended")
 
 
 def quarantine_files(
@@ -86,7 +95,12 @@ def _write(
     warehouse.replace(table, rows, row_count, load_id=[load_id])
 
 
-def _load(warehouse: Warehouse, files: DataFrame, read_lines: LineReader) -> int:
+def _load(
+    warehouse: Warehouse,
+    files: DataFrame,
+    read_lines: LineReader,
+    outcomes_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
     warehouse.prepare(*STAGING_TABLES, QUARANTINE, FILE_AUDIT)
     load_id = _next_load_id(warehouse)
     write = partial(_write, warehouse, load_id)
@@ -102,8 +116,15 @@ def _load(warehouse: Warehouse, files: DataFrame, read_lines: LineReader) -> int
         for entity in ENTITIES:
             row_count = sum(tally.rows for tally in tallies if tally.entity == entity.name)
             writes.append(partial(write, entity.staging, staging_rows(accepted, entity), row_count))
+        if outcomes_of:
+            writes.append(lambda: write(NOTICE_LOG, outcomes_of(audit)))
+        elif warehouse.folder(NOTICE_LOG, load_id=load_id).exists():
+            writes.append(partial(write, NOTICE_LOG, small_frame(warehouse.spark, [], NOTICE_LOG.ddl)))
         run_together(warehouse.spark, writes)
-        write(FILE_AUDIT, audit, sum(tally.files for tally in tallies))
+        if tallies:
+            write(FILE_AUDIT, audit, sum(tally.files for tally in tallies))
+        else:
+            warehouse.add_partitions(FILE_AUDIT, {"load_id": str(load_id)})
     for tally in tallies:
         level = logging.WARNING if tally.status == "rejected" else logging.INFO
         log.log(level, "Load %d: entity=%s status=%s files=%d rows=%d", load_id, *tally)

@@ -2,123 +2,128 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.csv_text import is_blank
-from lapsewise.sources.extracts import file_stream
+from lapsewise.session import byte_setting, checkpointed, small_frame
+from lapsewise.sources import objects
 from lapsewise.sources.paths import StoragePath
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLIT = ["file_id", "split_start"]
-
-# An object that is uploaded again is a new file.
-_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
-_MOST_NAMED_FILES = 10_000
-
-# Unless this is set, split sizes follow the number of executors, which may change between scans.
-_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+# A part of a path that is empty or leads elsewhere, and so is part of no object's name.
+_STRAY_PART = r"(\A|/)\.{0,2}(/|\z)"
 
 
 class LandingFolder:
-    """Lists uploaded files without opening them, and reads the lines of chosen ones.
+    """Finds uploaded files without opening them, and reads the lines of exactly the chosen ones.
 
-    Subfolders are included. Like every Spark file source, this passes over empty files and over
-    names that start with '_' or '.', so uploads in progress can use such a name.
+    Every object counts, in any subfolder, under any name and of any size. An object that is
+    uploaded again is a new file with a new ``file_id``. Where uploads are visible while they are
+    written, ``settle_seconds`` leaves those that changed so recently for a later listing. If the
+    folder ``holds_buckets``, the first level of each path is the bucket and not part of the name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settle_seconds: float = 0,
+        holds_buckets: bool = False,
+    ):
         self._spark = spark
-        self._folder = str(StoragePath(spark, str(folder))).rstrip("/")
-        if spark.conf.get(_LEAST_SPLITS, None) is None:
-            spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+        self._folder = StoragePath(spark, str(folder))
+        self._uri = str(self._folder).rstrip("/")
+        self._settle_seconds = settle_seconds
+        self._holds_buckets = holds_buckets
 
     def files(self) -> DataFrame:
-        """The files that are there, with the columns of ``LANDING_FILES`` but for the content."""
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._described(reader.load(f"{self._folder}/"))
-
-    def arriving_files(self, files_per_batch: int | None = None) -> DataFrame:
-        """Like ``files``, as a stream that takes each path once."""
-        reader = file_stream(self._spark, _BINARY_FILE_SCHEMA, files_per_batch)
-        reader = reader.format("binaryFile").option("recursiveFileLookup", True)
-        return self._described(reader.load(f"{self._folder}/"))
+        """The files that are there now, like ``LANDING_FILES`` with a ``source`` for the content."""
+        if not self._folder.exists():
+            raise FileNotFoundError(f"There is no landing folder {self._uri}.")
+        top = small_frame(self._spark, [(self._uri, "", self._uri, None, None)], objects.ENTRY)
+        entries = top.mapInArrow(partial(objects.expand_folders, recursive=False), objects.ENTRY)
+        # The folders of the first two levels are dealt out to tasks.
+        for recursive in (False, True):
+            expand = partial(objects.expand_folders, recursive=recursive)
+            entries = _spread(entries, "location").mapInArrow(expand, objects.ENTRY)
+        levels = F.split("object_name", "/", 3 if self._holds_buckets else 2)
+        bucket = F.when(F.size(levels) == 3, levels[1]).otherwise(self._uri)
+        address = {"bucket": bucket, "object_name": F.element_at(levels, -1)}
+        files = _described(entries.withColumns(address))
+        if self._settle_seconds:
+            age = F.unix_micros(F.current_timestamp()) - F.unix_micros("landed_at")
+            files = files.where(age >= self._settle_seconds * 1e6)
+        return checkpointed(files)
+
+    def files_at(self, addresses: DataFrame) -> DataFrame:
+        """Like ``files``, for those of the (``bucket``, ``object_name``) at which there is one.
+
+        Nothing is listed. A bucket is a URI, or the name of a folder directly in this one.
+        """
+        bucket = F.col("bucket")
+        is_name = ~bucket.contains("/") & ~bucket.rlike(_STRAY_PART)
+        folder = F.when(is_name, F.concat(F.lit(f"{self._uri}/"), bucket))
+        folder = folder.when(bucket.rlike(r"\A\w+:/"), bucket)
+        entries = (
+            addresses.where(folder.isNotNull() & ~F.col("object_name").rlike(_STRAY_PART))
+            .select("bucket", "object_name")
+            .distinct()
+            .withColumn("location", F.concat(folder, F.lit("/"), "object_name"))
+            .withColumns(dict.fromkeys(("size", "modified_ns"), F.lit(None).cast("long")))
+        )
+        found = _spread(entries, "location").mapInArrow(objects.look_up, objects.ENTRY)
+        return checkpointed(_described(found))
 
     def record_lines(self, files: DataFrame) -> DataFrame:
-        """Each listed file's non-blank lines after the header, as ``line_number`` and ``line``.
+        """Each file's non-blank lines after the header, as ``line_number`` and ``line``.
 
-        A file may have any size, since it is read in splits. One scan counts the lines of each
-        split, which tells a second one where its numbering starts.
+        A file may have any size, since it is read in splits: a first pass counts their lines, which
+        tells each where its numbering starts. A file that cannot be read to its end, or has changed
+        since it was found, gets a line with the number ``UNREADABLE_LINE`` that says why.
         """
-        lines = self._lines(_listing_filter(files))
-        return _numbered_records(lines, _count_splits(lines), files)
-
-    def _described(self, objects: DataFrame) -> DataFrame:
-        return objects.select(
-            F.expr(_FILE_ID).alias("file_id"),
-            F.lit(self._folder).alias("bucket"),
-            # Only the path below the folder decides what a file is taken for.
-            F.substr("path", F.lit(len(self._folder) + 2)).alias("object_name"),
-            F.col("modificationTime").alias("landed_at"),
-        )
-
-    def _lines(self, is_wanted: Column) -> DataFrame:
-        text = self._spark.read.text(f"{self._folder}/", lineSep="\n", recursiveFileLookup=True)
-        value = F.col("value")
-        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-        return (
-            text.where(is_wanted)
-            .select(
-                F.expr(_FILE_ID).alias("file_id"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("position"),
-                line.alias("line"),
-            )
-            .withColumn("filled", ~is_blank(F.col("line")))
+        passed_on = files.drop("source").columns
+        counted = F.lit(None).cast("struct<lines: long, filled: long, error: string>")
+        splits = _spread(_splits(files), "file_id", "split.start").withColumn("counted", counted)
+        in_file = Window.partitionBy("file_id").orderBy("split.start")
+        earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+        plans = splits.mapInArrow(objects.count_lines, splits.schema).withColumns(
+            {
+                "lines_before": F.zeroifnull(F.sum("counted.lines").over(earlier)),
+                "filled_before": F.zeroifnull(F.sum("counted.filled").over(earlier)),
+                "error": F.col("counted.error"),
+            }
         )
+        schema = files.selectExpr(*passed_on, "0L AS line_number", "X'' AS line").schema
+        read = partial(objects.read_records, passed_on=passed_on)
+        lines = _spread(plans, "file_id", "split.start").mapInArrow(read, schema)
+        return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def _listing_filter(files: DataFrame) -> Column:
-    """A test on file metadata, which Spark applies to the listing so that other files stay shut.
-
-    It names the files if they are few, and otherwise takes all that landed in the same span.
-    """
-    ids = [f"{row[0]}L" for row in files.select("file_id").take(_MOST_NAMED_FILES + 1)]
-    if len(ids) <= _MOST_NAMED_FILES:
-        return F.expr(f"{_FILE_ID} IN ({', '.join(ids) or 'NULL'})")
-    span = files.agg(F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at"))).first()
-    return F.unix_micros("_metadata.file_modification_time").between(*span)
-
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores. Each stands for far more work than its size suggests."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
-def _line_number(position: str) -> Column:
-    return F.col("lines_before") + (F.col(position) - F.col("first")) + 1
 
-
-def _count_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its first position, its size, the lines before it, and its file's header line."""
-    in_file = Window.partitionBy("file_id")
-    lines_before = F.sum("size").over(in_file.orderBy("split_start")) - F.col("size")
-    return (
-        lines.groupBy(_SPLIT)
-        .agg(
-            F.count("*").alias("size"),
-            F.min("position").alias("first"),
-            F.min(F.when(F.col("filled"), F.col("position"))).alias("first_filled"),
-        )
-        .withColumn("lines_before", lines_before)
-        .withColumn("header_number", F.min(_line_number("first_filled")).over(in_file))
+def _described(entries: DataFrame) -> DataFrame:
+    return entries.select(
+        F.xxhash64("bucket", "object_name", "size", "modified_ns").alias("file_id"),
+        "bucket",
+        "object_name",
+        F.timestamp_micros(F.expr("modified_ns DIV 1000")).alias("landed_at"),
+        F.struct("location", "size", "modified_ns").alias("source"),
     )
 
 
-def _numbered_records(lines: DataFrame, splits: DataFrame, files: DataFrame) -> DataFrame:
-    """Number the records of ``files``. A line that was not counted is an error, never dropped."""
-    splits = splits.join(files.withColumn("chosen", F.lit(True)), "file_id", "left")
-    number = _line_number("position")
-    counted = (F.col("position") - F.col("first")).between(0, F.col("size") - 1)
-    is_record = F.col("chosen") & F.col("filled") & (number > F.col("header_number"))
-    changed = F.raise_error("A landed file changed while it was read; run the load again.")
+def _splits(files: DataFrame) -> DataFrame:
+    """A row for each ``split`` of each file. A compressed file is a single one."""
+    step = byte_setting(files.sparkSession, "spark.sql.files.maxPartitionBytes")
+    is_compressed = F.col("source.location").rlike(objects.COMPRESSED_NAME)
+    last_byte = F.when(is_compressed, 0).otherwise(F.col("source.size") - 1)
+    stop = F.when(F.col("start") + step <= last_byte, F.col("start") + step)
     return (
-        lines.join(splits, _SPLIT, "left")
-        .where(F.when(counted, is_record).otherwise(changed))
-        .select(*files.columns, number.alias("line_number"), "line")
+        files.where(F.col("source.size") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(step))))
+        .withColumn("split", F.struct("source.*", "start", stop.alias("stop")))
+        .drop("source", "start")
     )

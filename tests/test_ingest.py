@@ -5,16 +5,18 @@ import os
 from collections import Counter
 from pathlib import Path
 
-import pytest
+from pyspark.sql import functions as F
 
+from lapsewise import Warehouse
 from lapsewise.plans.ingest import handle_notices, ingest_files
 from lapsewise.session import shared_folder
-from lapsewise.sources import landing as landing_module
+from lapsewise.sources.extracts import read_extract
 from lapsewise.sources.landing import LandingFolder
 from lapsewise.sources.tables import (
     FILE_AUDIT,
     LANDING_EVENTS,
     LANDING_FILES,
+    NOTICE_LOG,
     QUARANTINE,
     STG_ORDERS,
     STG_PAYMENTS,
@@ -96,28 +98,72 @@ def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path):
     )
 
 
-def test_lines_that_only_the_second_scan_finds_fail_the_load(spark, tmp_path, monkeypatch):
-    count_splits = landing_module._count_splits
-    monkeypatch.setattr(
-        landing_module, "_count_splits", lambda lines: count_splits(lines.where("split_start = 0"))
+def test_a_file_that_changes_after_its_listing_is_rejected_and_then_taken_anew(
+    spark, warehouse, tmp_path
+):
+    (tmp_path / "orders.csv").write_text(GOOD["content"])
+    landing = LandingFolder(spark, tmp_path)
+    listed = landing.files()
+    (tmp_path / "orders.csv").write_text("header\nA,O7,2025-01-31,")
+    ingest_files(warehouse, listed, landing.record_lines)
+    ingest_files(warehouse, landing.files(), landing.record_lines)
+    assert_rows(warehouse.read(STG_ORDERS).select("order_id"), [("O7",)])
+    assert_rows(
+        warehouse.read(QUARANTINE).select("reason", "line"),
+        [("unreadable", "The file changed after it was listed.")],
     )
-    (tmp_path / "a.csv").write_text("a line\n" * 100)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
-    landing = LandingFolder(session, tmp_path)
-    with pytest.raises(Exception, match="changed while it was read"):
-        landing.record_lines(landing.files()).collect()
 
 
-@pytest.mark.parametrize("most_named", [0, 1], ids=["by time", "by id"])
-def test_files_of_earlier_loads_are_not_opened_again(spark, tmp_path, monkeypatch, most_named):
-    monkeypatch.setattr("lapsewise.sources.landing._MOST_NAMED_FILES", most_named)
-    (tmp_path / "new.csv").write_text("header\nrecord")
+def test_only_the_chosen_files_are_opened_however_many_they_are(spark, tmp_path):
+    for number in range(10_001):
+        (tmp_path / f"{number}.csv").write_text("header\nrecord")
     (tmp_path / "old.csv.gz").write_text("opening this would fail, as it is not compressed")
-    os.utime(tmp_path / "old.csv.gz", (0, 1e9))
     landing = LandingFolder(spark, tmp_path)
-    lines = landing.record_lines(landing.files().where("object_name = 'new.csv'"))
-    assert_rows(lines.select("line"), [("record",)])
+    lines = landing.record_lines(landing.files().where("object_name LIKE '%.csv'"))
+    assert_rows(lines.groupBy("line").count(), [("record", 10_001)])
+
+
+def test_files_that_may_still_be_written_are_left_for_later(spark, tmp_path):
+    (tmp_path / "fresh.csv").touch()
+    (tmp_path / "settled.csv").touch()
+    os.utime(tmp_path / "settled.csv", (0, 1e9))
+    files = LandingFolder(spark, tmp_path, settle_seconds=3600).files()
+    assert_rows(files.select("object_name"), [("settled.csv",)])
+
+
+def test_the_notice_log_is_committed_with_its_load(spark, warehouse):
+    files = frame(spark, LANDING_FILES, [GOOD, PAID])
+
+    def handle(*notices):
+        handle_notices(warehouse, frame(spark, LANDING_EVENTS, notices), files)
+
+    handle(notice(1, "notes.csv"))
+    for table in (NOTICE_LOG, FILE_AUDIT):
+        with stopped_before_writing(table):
+            handle(notice(2, "orders.csv"))
+    ingest_files(warehouse, frame(spark, LANDING_FILES, [PAID]))
+    handle(notice(2, "orders.csv"))
+    logged = warehouse.finished(NOTICE_LOG).select("load_id", "event_id", "rows_appended")
+    assert_rows(logged, [(1, 1, 0), (3, 2, 2)])
+    assert warehouse.staging().orders.count() == 2
+
+
+def test_real_files_give_the_same_rows_and_statuses_as_their_table(spark, sample_dir, tmp_path):
+    table = read_extract(spark, sample_dir, LANDING_FILES)
+    for file in table.withColumn("micros", F.unix_micros("landed_at")).collect():
+        path = tmp_path / file.bucket / file.object_name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file.content.encode())
+        os.utime(path, ns=(0, file.micros * 1000))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    landing = LandingFolder(session, tmp_path, holds_buckets=True)
+    from_table, from_folder = Warehouse.scratch(spark), Warehouse.scratch(session)
+    ingest_files(from_table, table)
+    ingest_files(from_folder, landing.files(), landing.record_lines)
+    for stored in (STG_PAYMENTS, STG_ORDERS, FILE_AUDIT, QUARANTINE):
+        expected = rows_of(from_table.read(stored).drop("file_id"))
+        assert expected and rows_of(from_folder.read(stored).drop("file_id")) == expected
 
 
 def test_a_real_folder_is_ingested_whatever_its_files_are_called(spark, warehouse, tmp_path):
