@@ -13,10 +13,10 @@ from lapsewise.functions.dates import months_from
 from lapsewise.operators.features import PAYMENT_WINDOW_DAYS, payment_features
 from lapsewise.operators.keys import KeySet
 from lapsewise.operators.terms import order_terms, standing_alerts
-from lapsewise.plans.upsert import partitions_of, upsert
+from lapsewise.plans.journal import changes, record
 from lapsewise.sources.tables import CHURN_ALERTS, ORDER_TERMS, PAYMENT_FEATURES
 from lapsewise.sources.warehouse import Warehouse
-from lapsewise.streaming.runner import start_table_job
+from lapsewise.streaming.runner import clock, start_table_job
 
 
 def start_payment_features(
@@ -34,47 +34,32 @@ def start_payment_features(
         .groupBy("provider_id", "snapshot_date")
         .agg(*payment_features())
     )
-    write = partial(upsert, warehouse, PAYMENT_FEATURES)
+    write = partial(record, warehouse, PAYMENT_FEATURES)
     return start_table_job(warehouse, "payment_features", features, write, interval)
 
 
-class _Alerts:
-    """Keeps the stored terms and their alerts in step with orders and time."""
-
-    def __init__(self, warehouse: Warehouse, through: date | None):
-        self._warehouse = warehouse
-        self._fixed_day = through
-        self._day: date | None = None
-
-    def follow_time(self) -> None:
-        """Restate every provider's alerts if they are not known to be those of today."""
-        self._warehouse.prepare(ORDER_TERMS, CHURN_ALERTS)
-        today = self._fixed_day or datetime.now(timezone.utc).date()
-        if today != self._day and self._warehouse.partitions(ORDER_TERMS):
-            alerts = standing_alerts(self._warehouse.read(ORDER_TERMS), today)
-            self._warehouse.replace(CHURN_ALERTS, alerts)
-        self._day = today
-
-    def follow_terms(self, changed: DataFrame) -> None:
-        """Store new and changed terms, and restate the alerts of their providers."""
-        warehouse = self._warehouse
-        self.follow_time()
-        upsert(warehouse, ORDER_TERMS, changed)
-        providers, within = KeySet(changed, ["provider_id"]), partitions_of(ORDER_TERMS, changed)
-        restated = standing_alerts(providers.keep(warehouse.read(ORDER_TERMS, **within)), self._day)
-        others = providers.drop(warehouse.read(CHURN_ALERTS, **within))
-        warehouse.replace(CHURN_ALERTS, others.unionByName(restated), **within)
-
-
 def start_churn_alerts(
     warehouse: Warehouse, orders: DataFrame, through: date | None, interval: str | None = None
 ) -> StreamingQuery:
     """Keep an alert for each term that had lapsed by ``through``; late orders withdraw theirs.
 
-    Without ``through``, the job goes by the current day in UTC. Alerts that fall due by the mere
-    passing of time are raised when it starts, and with the first batch of each day.
+    Without ``through``, the job goes by the current day in UTC. A batch restates the providers whose
+    terms it changed. The first of a run or of a day restates all, and comes even if no order does.
     """
-    alerts = _Alerts(warehouse, through)
-    alerts.follow_time()
-    terms = order_terms(orders)
-    return start_table_job(warehouse, "churn_alerts", terms, alerts.follow_terms, interval)
+    restated_on = None
+
+    def restate(changed: DataFrame, batch_id: int) -> None:
+        nonlocal restated_on
+        today = through or datetime.now(timezone.utc).date()
+        warehouse.prepare(CHURN_ALERTS)
+        record(warehouse, ORDER_TERMS, changed, batch_id)
+        terms, alerts = warehouse.scan(ORDER_TERMS), warehouse.scan(CHURN_ALERTS)
+        if today == restated_on:
+            terms, alerts = map(KeySet(changed, ["provider_id"]).keep, (terms, alerts))
+        standing = standing_alerts(ORDER_TERMS.current(terms), today)
+        with warehouse.temporary(changes(CHURN_ALERTS, alerts, standing, batch_id)) as news:
+            record(warehouse, CHURN_ALERTS, news, batch_id)
+        restated_on = today
+
+    ticking = orders.unionByName(clock(orders.sparkSession), allowMissingColumns=True)
+    return start_table_job(warehouse, "churn_alerts", order_terms(ticking), restate, interval)

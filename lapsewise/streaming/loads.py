@@ -8,42 +8,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewise.functions.dates import month_of
+from lapsewise.operators import merges
 from lapsewise.operators.keys import KeySet
-from lapsewise.operators.records import content_lines
-from lapsewise.plans.ingest import LineReader, ingest_files
-from lapsewise.plans.load import merge_facts
-from lapsewise.plans.upsert import upsert
+from lapsewise.operators.skew import least_row
+from lapsewise.plans.ingest import handle_notices, ingest_files
+from lapsewise.plans.load import note_known_ids, report_refused, settle_rows
+from lapsewise.plans.upsert import partition_values, upsert
+from lapsewise.sources.extracts import file_stream
+from lapsewise.sources.landing import LandingFolder
 from lapsewise.sources.tables import (
     DIM_PROVIDERS,
     ENTITIES,
+    KNOWN_IDS,
+    NOTICE_LOG,
     PROVIDER_REGISTRATIONS,
     Entity,
     Staging,
 )
 from lapsewise.sources.warehouse import Warehouse
-from lapsewise.streaming.runner import start_job, start_table_job
+from lapsewise.streaming.runner import clock, start_job, start_table_job
 
 
 def start_ingest(
-    warehouse: Warehouse,
-    files: DataFrame,
-    read_lines: LineReader = content_lines,
-    interval: str | None = None,
+    warehouse: Warehouse, files: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Stage and audit each arriving file once. A replayed batch skips the audited files."""
-    ingest = partial(ingest_files, warehouse, read_lines=read_lines)
+    """Stage and audit each file that arrives with its content. A replay skips the audited ones."""
+
+    def ingest(batch: DataFrame, _: int) -> None:
+        ingest_files(warehouse, batch)
+
     return start_job(warehouse, "ingest", files, ingest, interval)
 
 
+def start_watch(
+    warehouse: Warehouse, landing: LandingFolder, interval: str | None = None
+) -> StreamingQuery:
+    """Stage and audit every upload to a folder once, also one that overwrites an earlier file.
+
+    Each batch lists the folder once. The audit is the only memory of what has been taken.
+    """
+
+    def ingest(*_: object) -> None:
+        ingest_files(warehouse, landing.files(), landing.record_lines)
+
+    return start_job(warehouse, "watch", clock(warehouse.spark), ingest, interval)
+
+
+def start_notice_handling(
+    warehouse: Warehouse, notices: DataFrame, landing: LandingFolder, interval: str | None = None
+) -> StreamingQuery:
+    """Open the object that each notice announces, stage it, and log the outcome.
+
+    Every delivery is handled exactly once: a batch is one load, which logs the batch's number.
+    """
+    warehouse.prepare(NOTICE_LOG)
+    streamed = warehouse.finished(NOTICE_LOG).where(F.col("batch_id").isNotNull())
+    last_handled = streamed.agg(F.max_by("batch_id", "load_id")).first()[0]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id != last_handled:
+            handle_notices(warehouse, batch, landing.files_at(batch), landing.record_lines, batch_id)
+
+    return start_table_job(warehouse, "notices", notices, handle, interval)
+
+
 def start_fact_merge(
     warehouse: Warehouse, entity: Entity, staged: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Insert the first staged row of each new id. Loads have to arrive in the order of their time.
+    """Insert the first staged row of each new id, however the rows are batched or ordered.
 
-    The fact table is the only memory of ids, so no repeat is too late to be recognised.
+    The stream's state holds every id: those of the fact table from the job's first start, and for
+    the others their first row so far. A batch therefore reads only the months of its own ids. If
+    an earlier row of an id arrives late, it takes the place of the one that this job inserted.
     """
-    merge = partial(merge_facts, warehouse, entity, first_wins=True)
-    return start_table_job(warehouse, f"merge_{entity.name}", staged, merge, interval)
+    key, columns = entity.id_column, entity.fact.columns
+    seed = str(note_known_ids(warehouse, entity, "merge"))
+    known = file_stream(staged.sparkSession, KNOWN_IDS.ddl).parquet(seed).select(F.col("id").alias(key))
+    rows, complete = merges.as_fact(staged, entity), merges.is_complete(entity.fact)
+    firsts = (
+        rows.where(complete)
+        .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.max("is_known").alias("is_known"),
+            least_row("dw_load_timestamp", *entity.value_columns).alias("first"),
+            F.collect_set(month_of(entity.date_column)).alias("months"),
+        )
+        .where(F.isnull("is_known"))
+        .select(key, "first.*", "months")
+        .select(*columns, "months")
+    )
+
+    def merge(batch: DataFrame, _: int) -> None:
+        if not batch.where(~complete).isEmpty():
+            report_refused(warehouse, entity, batch)
+        # A row that is both first and among the arrivals has become first with this batch.
+        both = batch.groupBy(columns).agg(
+            F.max("months").alias("months"), F.bool_or(F.isnull("months")).alias("has_arrived")
+        )
+        new = both.where("has_arrived AND months IS NOT NULL")
+        settle_rows(warehouse, entity, new, partition_values(new, F.explode("months")))
+
+    firsts_and_arrivals = firsts.unionByName(rows, allowMissingColumns=True)
+    return start_table_job(warehouse, f"merge_{entity.name}", firsts_and_arrivals, merge, interval)
 
 
 def start_provider_registration(
@@ -73,7 +141,7 @@ def start_provider_registration(
     return start_table_job(warehouse, "new_providers", first_sightings, register, interval)
 
 
-def _register(warehouse: Warehouse, sightings: DataFrame) -> None:
+def _register(warehouse: Warehouse, sightings: DataFrame, _: int) -> None:
     warehouse.prepare(DIM_PROVIDERS, PROVIDER_REGISTRATIONS)
     sighted = KeySet(sightings, DIM_PROVIDERS.key)
     known = sighted.keep(warehouse.read(DIM_PROVIDERS))

@@ -1,15 +1,13 @@
 """Reporting tables that follow the fact streams.
 
-Each job keeps a running aggregate and upserts the rows that a batch changed. They carry whole
+Each job keeps a running aggregate and records the rows that a batch changed. They carry whole
 values rather than increments, so neither arrival order nor a replayed batch affects the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewise.functions.cycles import cycle_end, latest_order
 from lapsewise.functions.dates import month_of
 from lapsewise.operators.marts import PROVIDER_MONTH, amount_totals, payment_dates, roll_up_by_cycle
+from lapsewise.plans.journal import record
 from lapsewise.plans.reporting import restate_cycle_months
-from lapsewise.plans.upsert import partition_values, upsert
+from lapsewise.plans.upsert import partition_values
 from lapsewise.sources.tables import (
     PROVIDER_CURRENT_CYCLE,
     PROVIDER_MONTHS,
@@ -33,14 +32,9 @@ def _with_first_sightings(payments: DataFrame, group: list[str]) -> DataFrame:
 
     Streams cannot count distinct values, but they can count these markers.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    ids = payments.select(*group, "payment_id")
-    # dropDuplicates shuffles every row, so a flood of copies is thinned out before it.
-    firsts = ids.mapInArrow(thinned, ids.schema).dropDuplicates()
+    ids = payments.select(*group, "payment_id", F.spark_partition_id().alias("split"))
+    # A stream's dropDuplicates shuffles every row, so a flood of copies is thinned by split first.
+    firsts = ids.dropDuplicates().drop("split").dropDuplicates()
     return payments.unionByName(firsts.withColumn("is_first", F.lit(True)), True)
 
 
@@ -57,7 +51,7 @@ def start_payment_totals(
         .groupBy("provider_id")
         .agg(_distinct_payments(), *amount_totals(), *payment_dates())
     )
-    write = partial(upsert, warehouse, PROVIDER_PAYMENT_TOTALS)
+    write = partial(record, warehouse, PROVIDER_PAYMENT_TOTALS)
     return start_table_job(warehouse, "payment_totals", totals, write, interval)
 
 
@@ -72,7 +66,7 @@ def start_current_cycle(
         latest["subscription_cycle_months"].alias("current_cycle_months"),
         cycle_end(latest).alias("expected_cycle_end_date"),
     )
-    write = partial(upsert, warehouse, PROVIDER_CURRENT_CYCLE)
+    write = partial(record, warehouse, PROVIDER_CURRENT_CYCLE)
     return start_table_job(warehouse, "current_cycle", current, write, interval)
 
 
@@ -93,8 +87,8 @@ def start_cycle_analysis(
         .agg(*amount_totals(), _distinct_payments(), cycle.alias("cycle_months"))
     )
 
-    def restate(batch: DataFrame) -> None:
-        upsert(warehouse, PROVIDER_MONTHS, batch)
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        record(warehouse, PROVIDER_MONTHS, batch, batch_id)
         months = partition_values(batch, "month")
         detail = warehouse.read(PROVIDER_MONTHS, month=months)
         restate_cycle_months(warehouse, months, roll_up_by_cycle(detail))

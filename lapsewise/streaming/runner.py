@@ -2,20 +2,21 @@
 
 With an ``interval`` such as '1 minute' a job keeps running; without, it works off what has arrived
 and ends. Either way it resumes where the last job of that name left off. The batch that a stop
-interrupts is replayed, so writing a batch twice has to be harmless.
+interrupts is replayed under the same number, so writing a batch twice has to be harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewise.session import session_defaults
 from lapsewise.sources.warehouse import Warehouse
 
-BatchWriter = Callable[[DataFrame], object]
+# Takes a batch's rows and its number.
+BatchWriter = Callable[[DataFrame, int], object]
 
 # No row is ever too late, so there are no watermarks and state only grows. It belongs on disk,
 # and each batch should upload its changes rather than whole files.
@@ -29,6 +30,12 @@ STATE_SETTINGS = {
 }
 
 
+def clock(spark: SparkSession) -> DataFrame:
+    """A stream without columns or rows that has a batch at every trigger."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return ticks.load().where("value < 0").select()
+
+
 def start_job(
     warehouse: Warehouse, name: str, rows: DataFrame, write: BatchWriter, interval: str | None
 ) -> StreamingQuery:
@@ -37,7 +44,7 @@ def start_job(
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.location("checkpoints", name))
-        .foreachBatch(lambda batch, _: write(batch))
+        .foreachBatch(write)
         .trigger(**trigger)
         .start()
     )
@@ -53,26 +60,14 @@ def start_table_job(
     table writes rely on.
     """
 
-    def hand_over(batch: DataFrame) -> None:
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
         with warehouse.temporary(batch) as stored:
-            write(stored)
+            write(stored, batch_id)
 
     settings, context = dict(STATE_SETTINGS), warehouse.spark.sparkContext
     if context.master.startswith("local["):
         # State partitions are never merged, and Spark's default of 200 swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with _defaults(rows.sparkSession, settings):
+    # A stream keeps the settings that it started with.
+    with session_defaults(rows.sparkSession, settings):
         return start_job(warehouse, name, rows, hand_over, interval)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps those it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -2,20 +2,40 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from lapsewise import Warehouse
-from lapsewise.plans.install import import_extracts
+from lapsewise.operators.uploads import notice_totals
+from lapsewise.plans import journal
+from lapsewise.plans.install import import_extracts, import_rows
 from lapsewise.queries import reporting_sql, streams_sql
 from lapsewise.queries.warehouse import inserted_rows
+from lapsewise.session import small_frame
 from lapsewise.sources import tables
 from lapsewise.sources.extracts import read_extract, stream_extract
 from lapsewise.sources.landing import LandingFolder
 from lapsewise.sources.tables import DIM_PROVIDERS, FACT_ORDERS, FACT_PAYMENTS, ORDERS, Staging
-from lapsewise.streaming import churn, loads, reports
-from tests.building import add_extract_file, day, order, payment, stopped_before_writing
+from lapsewise.streaming import churn, flow, loads, reports
+from tests.building import (
+    RUN_TIME,
+    add_extract_file,
+    as_tuples,
+    at,
+    day,
+    folder_of,
+    frame,
+    landed,
+    notice,
+    order,
+    payment,
+    star,
+    stopped_before_writing,
+    stored_files,
+)
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 THROUGH = day("2025-09-30")
@@ -101,6 +121,116 @@ def test_each_new_order_is_inserted_once(replay, warehouse, odd_dir):
     assert_matches_sql(inserted, streams_sql.FIRST_NEW_ORDERS, odd_dir)
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_the_first_row_wins_however_its_load_is_split_or_ordered(warehouse, tmp_path, files_per_batch):
+    known = order("known", "A", "2024-01-01")
+    import_rows(warehouse, {FACT_ORDERS: frame(warehouse.spark, FACT_ORDERS, [known])})
+    winners = [order("split", "A", "2025-01-01"), order("late", "A", "2025-03-01", 6, "2025-09-01")]
+    files = [
+        [order("split", "B", "2025-01-01"), order("late", "A", "2025-02-01")],
+        [winners[0], order("known", "B", "2025-01-01", loaded="2020-01-01")],
+        [winners[1], order("split", "A", "2025-01-01", None, "2020-01-01")],
+    ]
+    for number, rows in enumerate(files):
+        add_extract_file(tmp_path, ORDERS.staging, rows)
+        os.utime(tmp_path / f"stg_orders.parquet/part-{number}.parquet", (0, 1e9 + number))
+    staged = stream_extract(warehouse.spark, tmp_path, ORDERS.staging, files_per_batch)
+    loads.start_fact_merge(warehouse, ORDERS, staged).awaitTermination()
+    assert_rows(warehouse.read(FACT_ORDERS), as_tuples(FACT_ORDERS, [known, *winners]))
+
+
+def test_a_merging_batch_opens_no_month_but_its_own(warehouse, tmp_path):
+    known = order("known", "A", "2024-01-01")
+    import_rows(warehouse, {FACT_ORDERS: frame(warehouse.spark, FACT_ORDERS, [known])})
+    (old_file,) = stored_files(warehouse, FACT_ORDERS)
+    for names in (["first"], ["first", "known", "second"]):
+        add_extract_file(tmp_path, ORDERS.staging, [order(name, "A", "2025-01-01") for name in names])
+        staged = stream_extract(warehouse.spark, tmp_path, ORDERS.staging)
+        loads.start_fact_merge(warehouse, ORDERS, staged).awaitTermination()
+        (folder_of(warehouse, FACT_ORDERS) / old_file).write_text("corrupted for the test")
+    inserted = warehouse.read(FACT_ORDERS, order_month=["2025-01-01"])
+    assert_rows(inserted.select("order_id"), [("first",), ("second",)])
+
+
+def test_a_batch_writes_the_rows_of_its_own_providers_only(warehouse, tmp_path):
+    table, earlier_files = tables.PROVIDER_CURRENT_CYCLE, set()
+    for on, providers in (("2025-01-01", 1000), ("2025-02-01", 100)):
+        earlier_files = stored_files(warehouse, table)
+        add_extract_file(tmp_path, FACT_ORDERS, [order(on, str(n), on) for n in range(providers)])
+        orders = stream_extract(warehouse.spark, tmp_path, FACT_ORDERS)
+        reports.start_current_cycle(warehouse, orders).awaitTermination()
+    assert earlier_files and earlier_files < stored_files(warehouse, table)
+    assert_rows(warehouse.scan(table).groupBy("batch_id").count(), [(0, 1000), (1, 100)])
+    latest = warehouse.read(table).groupBy("last_order_id").count()
+    assert_rows(latest, [("2025-01-01", 900), ("2025-02-01", 100)])
+
+
+def test_a_journal_keeps_the_latest_rows_through_merges_and_replays(warehouse, monkeypatch):
+    monkeypatch.setattr(journal, "SEGMENTS_PER_RING", 2)
+    table, on = tables.ORDER_TERMS, day("2025-01-01")
+    batches = [["A", "B", "C"], ["B"], ["-C"], [], ["B"], ["D"], [], ["-D"], ["E"]]
+    for number, names in enumerate(batches):
+        rows = [(name[-1], on, number, on, name[0] == "-") for name in names]
+        batch = small_frame(warehouse.spark, rows, f"{table.ddl}, withdrawn boolean")
+        for _ in range(1 + (number == 3)):
+            journal.record(warehouse, table, batch, number)
+    current = warehouse.read(table).select("provider_id", "cycle_months")
+    assert_rows(current, [("A", 0), ("B", 4), ("E", 8)])
+    assert len(warehouse.partitions(table)) == 7
+
+
+def test_a_replayed_batch_of_notices_is_not_handled_twice(warehouse, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads/payments.csv").write_text("header\nP1,A,2025-03-01,1,2,3,1,2")
+
+    def catch_up():
+        notices = stream_extract(warehouse.spark, tmp_path, tables.LANDING_EVENTS)
+        landing = LandingFolder(warehouse.spark, tmp_path)
+        loads.start_notice_handling(warehouse, notices, landing).awaitTermination()
+
+    delivered = [notice(1, "payments.csv"), notice(2, "../uploads/payments.csv")]
+    for _ in range(2):
+        add_extract_file(tmp_path, tables.LANDING_EVENTS, delivered)
+        catch_up()
+    # Without its commit, the last batch looks as if the job had stopped just after handling it.
+    for commit in Path(urlparse(warehouse.location("checkpoints/notices/commits")).path).glob("*1*"):
+        commit.unlink()
+    catch_up()
+    logged = notice_totals(warehouse.finished(tables.NOTICE_LOG))
+    assert_rows(
+        logged.select("event_id", "deliveries", "outcome", "rows_appended", "revenue_appended"),
+        [(1, 2, "loaded", 2, 6), (2, 2, "missing", 0, None)],
+    )
+    assert warehouse.staging().payments.count() == 2
+
+
+def test_the_flow_keeps_the_earliest_load_of_an_id_whenever_its_files_come(warehouse, tmp_path):
+    given = star(warehouse.spark, ["A"], [payment("known", "A", "2025-01-01", "1")])
+    import_rows(warehouse, dict(zip(tables.STAR_TABLES, given)))
+    later = ["header", "P,B,2025-02-01,,,900,,", "known,C,2025-01-01,,,900,,"]
+    earlier = ["header", "P,A,2025-01-05,,,20,,"]
+    waves = [
+        [landed(1, "payments 1", *later, landed_at="2025-12-21"), landed(2, "orders", "header", "?")],
+        [landed(3, "payments 3", *earlier), landed(4, "orders 4", "header", "A,O,2025-01-31,6m")],
+        [landed(5, "payments 5", *earlier)],
+    ]
+
+    def catch_up():
+        files = stream_extract(warehouse.spark, tmp_path, tables.LANDING_FILES)
+        flow.start_flow(warehouse, files, RUN_TIME).awaitTermination()
+
+    for number, wave in enumerate(waves):
+        add_extract_file(tmp_path, tables.LANDING_FILES, wave)
+        if number == 1:
+            with stopped_before_writing(FACT_ORDERS):
+                catch_up()
+        catch_up()
+    segmentation = warehouse.read(tables.PROVIDER_SEGMENTATION).select("provider_id", "revenue_total")
+    assert_rows(segmentation, [("A", 41), ("B", None), ("C", None)])
+    analysis = warehouse.read(tables.PROVIDER_CYCLE_ANALYSIS)
+    assert_rows(analysis.select("cycle_months", "cycle_revenue_total"), [(6, 41)])
+
+
 def test_new_providers_get_their_earliest_time_even_if_it_comes_last(replay, warehouse, odd_dir):
     import_extracts(warehouse, odd_dir, DIM_PROVIDERS)
     dimension = replay(
@@ -139,12 +269,21 @@ def test_alerts_fall_due_with_time_and_late_orders_withdraw_them(warehouse, tmp_
     assert_rows(alerts_through("2025-06-30"), [])
 
 
+def test_alerts_fall_due_at_midnight_although_the_feed_is_quiet(warehouse, tmp_path, monkeypatch):
+    days = iter(["2025-06-29", "2025-06-29", "2025-06-30"])
+    monkeypatch.setattr(churn, "datetime", SimpleNamespace(now=lambda _: at(next(days))))
+    add_extract_file(tmp_path, FACT_ORDERS, [order("O1", "A", "2025-01-01")])
+    orders = stream_extract(warehouse.spark, tmp_path, FACT_ORDERS)
+    with pytest.raises(Exception, match="StopIteration"):
+        churn.start_churn_alerts(warehouse, orders, None, "1 second").awaitTermination(300)
+    assert_rows(warehouse.scan(tables.CHURN_ALERTS).select("provider_id", "batch_id"), [("A", 2)])
+
+
 def test_a_watched_folder_stages_each_file_once(warehouse, tmp_path):
     landing = LandingFolder(warehouse.spark, tmp_path)
 
     def catch_up():
-        files = landing.arriving_files()
-        loads.start_ingest(warehouse, files, landing.record_lines).awaitTermination()
+        loads.start_watch(warehouse, landing).awaitTermination()
 
     # The files are made up, and the second one is cut off on purpose.
     (tmp_path / "orders 1.csv").write_text("header\nA,O1,2025-01-01,plan_3m\n")
