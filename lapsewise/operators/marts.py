@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.amounts import or_zero, ratio, total
 from lapsewise.functions.cycles import UNMAPPED_CYCLE, latest_order
 from lapsewise.functions.dates import days_between, month_of
+from lapsewise.operators.keys import KeySet
 from lapsewise.sources.tables import (
     ORDERS,
     PAYMENTS,
@@ -97,6 +98,17 @@ def segmentation(star: Star, today: date) -> DataFrame:
     return with_recency(profiles, today).select(PROVIDER_SEGMENTATION.columns)
 
 
+def restated_segmentation(
+    star: Star, stored: DataFrame, changed_ids: DataFrame, today: date
+) -> DataFrame:
+    """The ``stored`` segmentation with the changed providers computed anew, all as of ``today``."""
+    changed = KeySet(changed_ids, ["provider_id"])
+    # Screening the facts takes no shuffle. Those of other providers that slip through are dropped
+    # when their totals meet the dimension.
+    own = Star(changed.keep(star.providers), *map(changed.screen, (star.payments, star.orders)))
+    return with_recency(changed.drop(stored), today).unionByName(segmentation(own, today))
+
+
 def monthly_payments(payments: DataFrame) -> DataFrame:
     """Amounts, distinct payments and payment rows per provider and month."""
     dated = payments.withColumn("month", month_of("payment_date"))

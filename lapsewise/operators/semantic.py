@@ -23,7 +23,7 @@ _COMPARISONS: dict[str, Callable[[Column, Any], Column]] = {
     "<=": operator.le,
     ">": operator.gt,
     ">=": operator.ge,
-    "in": lambda field, values: field.isin(list(values)),
+    "in": lambda field, values: field.isin(list(values)) | field.isNull() & F.lit(None in values),
 }
 
 
@@ -41,7 +41,7 @@ class Measure:
 
 @dataclass(frozen=True)
 class Filter:
-    """A condition on a dimension or measure. '=' and '!=' treat None like any other value."""
+    """A condition on a dimension or measure. '=', '!=' and 'in' treat None like any value."""
 
     field: str
     comparison: str
@@ -233,19 +233,23 @@ def formatted(view: View, answer: DataFrame) -> DataFrame:
 
 
 def as_cells(view: View, answer: DataFrame) -> DataFrame:
-    """An ``explore`` result with one row per value, so that any answers fit in one table."""
-    dimensions = [name for name in answer.columns if name in view.dimensions]
-    cells = (
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.col(name).cast("decimal(38,9)").alias("value"),
-            label(view, name).alias("label"),
+    """An ``explore`` result with one row per value, so that any answers fit in one table.
+
+    An answer without measures gives one row per group, with nulls for measure, value and label.
+    """
+
+    def cell(name: str | None, value: Column, shown: Column) -> Column:
+        return F.struct(
+            F.lit(name).cast("string").alias("measure"),
+            value.cast("decimal(38,9)").alias("value"),
+            shown.cast("string").alias("label"),
         )
-        for name in answer.columns
-        if name in view.measures
-    )
+
+    dimensions = [name for name in answer.columns if name in view.dimensions]
+    measures = [name for name in answer.columns if name in view.measures]
+    cells = [cell(name, F.col(name), label(view, name)) for name in measures]
     return answer.select(
         F.lit(view.table.name).alias("view_name"),
         F.to_json(F.struct(*dimensions), {"ignoreNullFields": "false"}).alias("dimensions"),
-        F.inline(F.array(*cells)),
+        F.inline(F.array(*cells or [cell(None, F.lit(None), F.lit(None))])),
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import month_of
 from lapsewise.operators import marts
-from lapsewise.operators.keys import KeySet
 from lapsewise.operators.semantic import Request, explore, view_named
 from lapsewise.operators.sketches import provider_sketches
 from lapsewise.plans.upsert import partition_values
@@ -60,16 +59,12 @@ def refresh_segmentation(warehouse: Warehouse, merged: Staging, today: date) ->
     ``today``. ``merged`` may include rows that the load ignored.
     """
     warehouse.prepare(PROVIDER_SEGMENTATION)
-    (providers, *facts), stored = warehouse.star(), warehouse.read(PROVIDER_SEGMENTATION)
-    unreported = providers.join(stored, "provider_id", "left_anti").select("provider_id")
+    star, stored = warehouse.star(), warehouse.read(PROVIDER_SEGMENTATION)
+    unreported = star.providers.join(stored, "provider_id", "left_anti").select("provider_id")
     staged = merged.payments.select("provider_id").union(merged.orders.select("provider_id"))
     with cached(staged.union(unreported).distinct()) as changed_ids:
-        changed = KeySet(changed_ids, ["provider_id"])
-        # Screening the facts takes no shuffle. Those of other providers that slip through are
-        # dropped when their totals meet the dimension.
-        star = Star(changed.keep(providers), *map(changed.candidates, facts))
-        aged = marts.with_recency(changed.drop(stored), today)
-        warehouse.replace(PROVIDER_SEGMENTATION, aged.unionByName(marts.segmentation(star, today)))
+        restated = marts.restated_segmentation(star, stored, changed_ids, today)
+        warehouse.replace(PROVIDER_SEGMENTATION, restated)
 
 
 def refresh_cycle_analysis(warehouse: Warehouse, merged: Staging) -> None:
@@ -78,7 +73,7 @@ def refresh_cycle_analysis(warehouse: Warehouse, merged: Staging) -> None:
     Only the months of those rows are restated, and only their fact partitions are read.
     """
     warehouse.prepare(PROVIDER_CYCLE_ANALYSIS)
-    if not warehouse.partitions(PROVIDER_CYCLE_ANALYSIS):
+    if not warehouse.is_written(PROVIDER_CYCLE_ANALYSIS):
         rebuild_cycle_analysis(warehouse, *map(warehouse.scan, (FACT_PAYMENTS, FACT_ORDERS)))
         return
     days = merged.payments.select("payment_date").union(merged.orders.select("order_date"))

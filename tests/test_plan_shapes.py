@@ -9,8 +9,10 @@ from lapsewise.operators.features import scoring_features, training_history
 from lapsewise.operators.merges import new_rows
 from lapsewise.plans.analyses import ANALYSES
 from lapsewise.queries import dates
+from lapsewise.session import checkpointed, small_frame
 from lapsewise.sources.extracts import read_staging, read_star
 from lapsewise.sources.tables import PAYMENTS
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -63,3 +65,18 @@ def test_a_merge_reads_only_the_ids_of_the_fact_table(spark, shuffling_spark, sa
         plan = plan_of(new_rows(staged.payments, stored.payments, PAYMENTS))
         (scan,) = scans(plan, "fact_payments")
         assert "ReadSchema: struct<payment_id:string>" in scan
+
+
+def test_a_refresh_screens_the_facts_before_it_aggregates_them(spark, sample_dir, plan_of):
+    star = read_star(spark, sample_dir)
+    rebuilt = checkpointed(marts.segmentation(star, dates.TODAY))
+    changed = small_frame(spark, rebuilt.dropna().select("provider_id").take(1), "provider_id string")
+    refreshed = marts.restated_segmentation(star, rebuilt, changed, dates.TODAY)
+    plan = plan_of(refreshed)
+    tree = plan.split("\n\n")[0].splitlines()
+    fact_scans = scans(plan, "fact_payments") + scans(plan, "fact_orders")
+    assert fact_scans
+    for scan in fact_scans:
+        (place,) = (n for n, line in enumerate(tree) if line.endswith(scan.split()[0]))
+        assert "BroadcastHashJoin LeftSemi" in "".join(tree[place - 2 : place])
+    assert rows_of(refreshed) == rows_of(rebuilt)

@@ -8,6 +8,7 @@ from lapsewise.operators.semantic import (
     SEGMENTATION,
     VIEWS,
     Filter,
+    Request,
     UnknownFieldError,
     drill,
     explore,
@@ -40,6 +41,8 @@ def test_recency_bands_round_down(rows):
     ("condition", "expected"),
     [
         (Filter("provider_id", "in", ["A", "C"]), [(3, 1), (None, 1)]),
+        (Filter("current_cycle_months", "in", [None, 3]), [(3, 2), (None, 1)]),
+        (Filter("current_cycle_months", "in", [3]), [(3, 2)]),
         (Filter("current_cycle_months", "=", None), [(None, 1)]),
         (Filter("days_since_last_order", "!=", 89), [(3, 1), (None, 1)]),
         (Filter("revenue_total", ">", 95), [(3, 2)]),
@@ -92,3 +95,12 @@ def test_the_overview_agrees_with_both_reporting_tables(spark, sample_dir):
         sample_dir,
     )
     assert values_of("providers") == {row[:1]: row[1] for row in paying}
+
+
+def test_a_request_without_measures_lists_its_groups(spark, sample_dir):
+    cycles = Filter("current_cycle_months", "in", [None, 3])
+    request = Request("provider_segmentation", ["current_cycle_months"], [], [cycles])
+    assert_rows(
+        explore_any_measures(spark, sample_dir, requests=[request]).drop("view_name"),
+        [(f'{{"current_cycle_months":{cycle}}}', None, None, None) for cycle in ("null", 3)],
+    )
