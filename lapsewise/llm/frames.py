@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lapsewise.session import session_settings, shared_folder
+from lapsewise.session import session_defaults, shared_folder
 from lapsewise.sources.paths import StoragePath, WorkFolder
 
 BROADCAST_BYTES = 32 << 20
@@ -29,7 +29,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which outlives executors."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    with session_settings(spark, RELEASE_SHUFFLE_FILES):
+    with session_defaults(spark, RELEASE_SHUFFLE_FILES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

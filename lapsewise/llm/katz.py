@@ -41,6 +41,10 @@ from lapsewise.llm.text import encoded_texts, or_empty
 _END = b""
 _START = xxhash.xxh3_64_intdigest(b" ") >> 1
 
+# An n-gram is stored as the hashes of itself without its first word, without its last word, and
+# without both, as far as it has those. A unigram is its own suffix.
+_KEYS = ("suffix", "history", "shorter_history")
+
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -181,16 +185,14 @@ def _with_reserve(total, freed):
 
 
 def _count(texts: DataFrame, length: int, parts: int, part_bytes: int) -> PackedTable:
-    names = ("suffix", "history", "shorter_history")[: min(length, 3)]
-    keys = ("history", "suffix") if length > 1 else ("suffix",)
+    keys = _KEYS[:length]
 
     def count(batches):
         for _, lengths, tokens in _tokenized(batches, part_bytes):
-            ngrams = _ngrams(tokens, lengths, length)
-            entries = {name: ngrams[name] for name in names} | {"count": np.ones_like(tokens)}
+            entries = _ngrams(tokens, lengths, length) | {"count": np.ones_like(tokens)}
             yield scatter(entries, keys, parts)
 
-    schema = ", ".join(["part long", *(f"{name} array<long>" for name in (*names, "count"))])
+    schema = ", ".join(["part long", *(f"{name} array<long>" for name in (*keys, "count"))])
     return gather(texts.mapInArrow(count, schema), keys, parts)
 
 
@@ -257,19 +259,15 @@ def _tokenized(
         yield block()
 
 
-def _ngrams(tokens: np.ndarray, lengths: np.ndarray, length: int) -> Entries:
-    """Hashes of the n-gram that ends at each token.
-
-    ``history`` lacks its last word, ``suffix`` its first, and ``shorter_history`` both. A unigram
-    is its own suffix.
-    """
-    suffix, history, shorter_history = tokens, None, None
+def _ngrams(tokens: np.ndarray, lengths: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """The ``_KEYS`` of the n-gram that ends at each token."""
+    keys = [tokens]
     for _ in range(length - 1):
-        if history is not None:
-            suffix = combine(history, suffix)
-        shorter_history, history = history, np.roll(suffix, 1)
+        suffix = combine(*keys)
+        history = np.roll(suffix, 1)
         history[np.cumsum(lengths) - lengths] = _START
-    return {"suffix": suffix, "history": history, "shorter_history": shorter_history}
+        keys = [suffix, history, *keys[1:2]]
+    return dict(zip(_KEYS, keys, strict=False))
 
 
 def _encoded_blocks(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:

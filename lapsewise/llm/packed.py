@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.frames import RELEASE_SHUFFLE_FILES, scratch_path
-from lapsewise.session import session_settings, unique_name
+from lapsewise.session import session_defaults, unique_name
 
 Entries = Mapping[str, np.ndarray]
 Rows = pa.Table | pa.RecordBatch
@@ -137,7 +137,7 @@ def bucketed(rows: DataFrame) -> DataFrame:
     """Store packed rows in the shared folder so that grouping them by ``part`` needs no shuffle."""
     spark, name = rows.sparkSession, unique_name("packed")
     writer = rows.write.bucketBy(_buckets(rows), "part").format("parquet")
-    with session_settings(spark, RELEASE_SHUFFLE_FILES):
+    with session_defaults(spark, RELEASE_SHUFFLE_FILES):
         writer.options(path=scratch_path(spark), **_LONG_ROWS).saveAsTable(name)
     table = spark.table(name)
     # The DataFrame keeps the files and their layout, so the catalog need not remember them.
@@ -173,7 +173,7 @@ def _replies(askers: DataFrame, lookup: Lookup) -> DataFrame:
     meetings = lookup.table.rows.select("part", *keys, *names).groupBy("part").cogroup(requests)
     replies = meetings.applyInArrow(answer, "part long, values array<double>, sender long")
     spark, path = askers.sparkSession, scratch_path(askers.sparkSession)
-    with session_settings(spark, RELEASE_SHUFFLE_FILES):
+    with session_defaults(spark, RELEASE_SHUFFLE_FILES):
         replies.write.options(**_LONG_ROWS).parquet(path)
     return spark.read.schema(replies.schema).parquet(path)
 
