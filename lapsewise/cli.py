@@ -11,25 +11,37 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lapsewise.functions.cycles import CHURN_WINDOW_DAYS
+from lapsewise.functions.cycles import CHURN_WINDOW_DAYS, cycle_of, stated_cycle
 from lapsewise.functions.dates import month_ends
 from lapsewise.operators.semantic import VIEWS, Filter, Request, UnknownFieldError, drill, formatted
-from lapsewise.plans import checks, install, load, maintenance, reporting, scoring, training
+from lapsewise.plans import (
+    checks,
+    install,
+    load,
+    maintenance,
+    reporting,
+    restatement,
+    scoring,
+    training,
+)
 from lapsewise.plans.analyses import ANALYSES
-from lapsewise.plans.full_run import STAGES, run_stages
+from lapsewise.plans.full_run import STAGES, run_scoring, run_stages
 from lapsewise.plans.ingest import handle_notices, ingest_files
 from lapsewise.session import build_session
 from lapsewise.sources import tables
-from lapsewise.sources.extracts import stream_extract
+from lapsewise.sources.extracts import file_stream, stream_extract
 from lapsewise.sources.landing import LandingFolder
 from lapsewise.sources.warehouse import Warehouse
-from lapsewise.streaming import churn, loads, reports
+from lapsewise.streaming import churn, flow, loads, reports
 
 Command = Callable[[Warehouse, Namespace], int | None]
 
 _ENTITIES = {entity.name: entity for entity in tables.ENTITIES}
 _EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MAPPINGS = {"marks": cycle_of, "stated": stated_cycle}
 _STREAMS = (
+    "ingest",
+    "flow",
     "merge-payments",
     "merge-orders",
     "new-providers",
@@ -51,7 +63,7 @@ def _create(warehouse: Warehouse, args: Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run every stage, from landed files to the reports and a training snapshot."""
-    landing = LandingFolder(warehouse.spark, args.landing)
+    landing = LandingFolder(warehouse.spark, args.landing, args.settle)
     run_stages(
         warehouse,
         landing.files(),
@@ -63,22 +75,32 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
     )
 
 
+def _daily(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage and merge the new files, and score the day before the run with a saved model."""
+    landing = LandingFolder(warehouse.spark, args.landing, args.settle)
+    run_scoring(warehouse, landing.files(), args.version, args.run_time.date(), landing.record_lines)
+
+
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the new CSV files of a landing folder, or those that upload notices name."""
-    landing = LandingFolder(warehouse.spark, args.landing)
+    landing = LandingFolder(warehouse.spark, args.landing, args.settle)
     if args.notices:
         reader = warehouse.spark.read.schema(tables.LANDING_EVENTS.ddl)
         notices = reader.json(args.notices, mode="FAILFAST")
-        handle_notices(warehouse, notices, landing.files(), landing.record_lines)
+        handle_notices(warehouse, notices, landing.files_at(notices), landing.record_lines)
     else:
         ingest_files(warehouse, landing.files(), landing.record_lines)
 
 
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
-    """Stage the CSV files of a landing folder as they arrive."""
-    landing = LandingFolder(warehouse.spark, args.landing)
-    files = landing.arriving_files(args.files_per_batch)
-    loads.start_ingest(warehouse, files, landing.record_lines, args.every).awaitTermination()
+    """Stage every upload to a landing folder, or those that a folder of notices keeps announcing."""
+    landing = LandingFolder(warehouse.spark, args.landing, args.settle)
+    if args.notices:
+        reader = file_stream(warehouse.spark, tables.LANDING_EVENTS.ddl, args.files_per_batch)
+        notices = reader.json(args.notices, mode="FAILFAST")
+        loads.start_notice_handling(warehouse, notices, landing, args.every).awaitTermination()
+    else:
+        loads.start_watch(warehouse, landing, args.every).awaitTermination()
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
@@ -106,6 +128,23 @@ def _compact(warehouse: Warehouse, _: Namespace) -> None:
         maintenance.compact(warehouse, entity)
 
 
+def _archive(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the rows that were staged before a time, and that the facts hold, to the archive."""
+    for entity in tables.ENTITIES:
+        maintenance.archive_staging(warehouse, warehouse.star(), entity, args.until)
+
+
+def _rollback(warehouse: Warehouse, args: Namespace) -> None:
+    """Take the loads of a range of time out of staging, facts and reports, and merge again."""
+    restatement.roll_back(warehouse, args.since, args.until, args.run_time)
+
+
+def _remap(warehouse: Warehouse, args: Namespace) -> None:
+    """Derive the cycles of all stored orders anew, and restate the reports and a snapshot."""
+    snapshots = [args.snapshot] if args.snapshot else []
+    restatement.remap_cycles(warehouse, _MAPPINGS[args.mapping], args.run_time, snapshots)
+
+
 def _history(warehouse: Warehouse, _: Namespace) -> None:
     """Rebuild the type 2 dimension of the cycles that each provider has been on."""
     providers, _, orders = warehouse.star()
@@ -176,6 +215,8 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
         raise argparse.ArgumentError(None, f"No month ends from {args.first} to {args.last}.")
     star = warehouse.star()
     training.backfill(warehouse, star, snapshots, args.run_time, horizon, args.window_days)
+    if args.feature_windows:
+        training.backfill_windows(warehouse, star, snapshots, horizon, args.feature_windows)
 
 
 def _train(warehouse: Warehouse, args: Namespace) -> None:
@@ -197,6 +238,13 @@ def _score(warehouse: Warehouse, args: Namespace) -> None:
     scoring.score_providers(warehouse, star, args.version, args.run_time.date(), args.run_time)
 
 
+def _reasons(warehouse: Warehouse, args: Namespace) -> None:
+    """Show or export why providers are at risk, starting with those that can still be kept."""
+    reasons = scoring.explain_scores(warehouse, args.version, args.run_time.date())
+    order = ["can_be_kept", "churn_probability", "provider_id", "reason_rank"]
+    _present(reasons.orderBy(order, ascending=[False, False, True, True]), args)
+
+
 def _follow(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table current from a feed: Parquet extracts to which files are only ever added."""
     feed = partial(stream_extract, warehouse.spark, args.feed, files_per_batch=args.files_per_batch)
@@ -205,6 +253,11 @@ def _follow(warehouse: Warehouse, args: Namespace) -> None:
         case "merge-payments" | "merge-orders":
             entity = _ENTITIES[args.job.removeprefix("merge-")]
             job = loads.start_fact_merge(warehouse, entity, feed(entity.staging), args.every)
+        case "ingest":
+            job = loads.start_ingest(warehouse, feed(tables.LANDING_FILES), args.every)
+        case "flow":
+            run_time = None if args.every else args.run_time
+            job = flow.start_flow(warehouse, feed(tables.LANDING_FILES), run_time, args.every)
         case "new-providers":
             staging = tables.Staging(*map(feed, tables.STAGING_TABLES))
             job = loads.start_provider_registration(warehouse, staging, args.every)
@@ -244,11 +297,16 @@ _ARGUMENTS = {
     "cell": {"nargs": "*", "type": _pair, "help": "DIMENSION=VALUE, with no value for null"},
     "analysis": {"choices": ANALYSES},
     "version": {"help": "the name under which the model is saved"},
+    "mapping": {"choices": _MAPPINGS, "help": "the marks 3m, 6m and 9m, or any stated months"},
+    "since": {"type": _instant, "help": "the first load time; UTC unless it says so"},
+    "until": {"type": _instant, "help": "the first load time that is left alone"},
     "date": _DAY,
     "first": _DAY,
     "last": _DAY,
     "--extracts": {"help": "a folder with the staging and star tables as <table>.parquet"},
-    "--notices": {"help": "JSON lines with event_id, bucket (the folder's URI) and object_name"},
+    "--notices": {"help": "JSON lines with event_id, bucket (URI or subfolder) and object_name"},
+    "--settle": {"type": float, "default": 0, "help": "leave files younger than these seconds"},
+    "--feature-windows": {"nargs": "+", "type": int, "help": "also write features of these days"},
     "--snapshot": {**_DAY, "help": "the training snapshot to write (default: none)"},
     "--observed-through": {**_DAY, "help": "the last day that labels may see"},
     "--window-days": {"type": int, "default": CHURN_WINDOW_DAYS, "help": "the churn window"},
@@ -268,13 +326,17 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[Command, Sequence[str]] = {
     _create: ["--extracts"],
-    _run: ["landing", "--snapshot", "--window-days", "--stages"],
-    _ingest: ["landing", "--notices"],
-    _watch: ["landing", "--every", "--files-per-batch"],
+    _run: ["landing", "--settle", "--snapshot", "--window-days", "--stages"],
+    _daily: ["landing", "version", "--settle"],
+    _ingest: ["landing", "--settle", "--notices"],
+    _watch: ["landing", "--settle", "--notices", "--every", "--files-per-batch"],
     _load: ["--first-wins", "--all"],
     _correct: ["entity", "--from-load"],
     _repair: [],
     _compact: [],
+    _archive: ["until"],
+    _rollback: ["since", "until"],
+    _remap: ["mapping", "--snapshot"],
     _history: [],
     _check: [],
     _report: ["--from-load"],
@@ -282,10 +344,11 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     _drill: ["view", "cell", "--rows", "--output"],
     _analyze: ["analysis", "--rows", "--output"],
     _snapshot: ["date", "--observed-through", "--window-days"],
-    _backfill: ["first", "last", "--observed-through", "--window-days"],
+    _backfill: ["first", "last", "--observed-through", "--window-days", "--feature-windows"],
     _train: ["version"],
     _backtest: ["first", "last", "--observed-through"],
     _score: ["version"],
+    _reasons: ["version", "--rows", "--output"],
     _follow: ["job", "feed", "--every", "--files-per-batch"],
 }
 

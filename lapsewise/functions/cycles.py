@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 CYCLE_MARKS = {"3m": 3, "6m": 6, "9m": 9}
 UNMAPPED_CYCLE = 0
 
+# A number of up to three digits with 'm' as its whole unit: 'plan_13m', but not 'vial_3ml'.
+_STATED_MONTHS = r"(?<![0-9])([0-9]{1,3})[mM](?![A-Za-z])"
+
 # Days after the end of a cycle within which a new order still counts as a renewal.
 CHURN_WINDOW_DAYS = 90
 
@@ -22,6 +25,16 @@ def cycle_of(order_type: Column) -> Column:
     return F.coalesce(*matches, F.lit(UNMAPPED_CYCLE)).cast("bigint")
 
 
+def stated_months(order_type: Column) -> Column:
+    """The number of months that an order type states, in either case; null if it states none."""
+    return F.regexp_extract(order_type, _STATED_MONTHS, 1).try_cast("bigint")
+
+
+def stated_cycle(order_type: Column) -> Column:
+    """A stricter mapping than ``cycle_of``: the stated months, whatever their number."""
+    return F.coalesce(stated_months(order_type), F.lit(UNMAPPED_CYCLE))
+
+
 def latest_order(where: Column | None = None) -> Column:
     """Aggregate: a group's latest order, as a struct of the ``ORDER_PRECEDENCE`` columns.
 

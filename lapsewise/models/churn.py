@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.features import WINDOW_FEATURES
+from lapsewise.operators.labels import status_on
 from lapsewise.session import checkpointed, small_frame
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,8 @@ _BASELINE_PENALTY = 0.01
 _SCORING_PENALTY = 0.001
 
 
-def _examples(training: DataFrame) -> DataFrame:
-    # Fitting passes over the rows many times; a lost executor should not mean deriving them anew.
+def examples(training: DataFrame) -> DataFrame:
+    """Labels and inputs, stored once. Fitting passes over them many times."""
     return checkpointed(training.select("churn_label", *(F.col(c).cast("double") for c in INPUTS)))
 
 
@@ -55,7 +56,7 @@ def baseline_weights(training: DataFrame) -> DataFrame:
     A weight is the change in the log-odds of churn per standard deviation of its input. There are
     no rows unless both labels occur.
     """
-    rows, weights = _examples(training), []
+    rows, weights = examples(training), []
     if _has_both_labels(rows):
         stages = _regression_stages(list(INPUTS), _BASELINE_PENALTY)
         regression = Pipeline(stages=stages).fit(rows).stages[-1]
@@ -65,6 +66,11 @@ def baseline_weights(training: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
+    """Fit the scoring model on rows of the training table."""
+    return fit_examples(examples(training))
+
+
+def fit_examples(rows: DataFrame) -> PipelineModel:
     """Fit the scoring model: logistic regression on the signed logarithms of the ``TERMS``.
 
     The logarithms keep a few very large providers from deciding the weights, and the score is
@@ -74,7 +80,6 @@ def fit(training: DataFrame) -> PipelineModel:
     selected = ", ".join(f"{expression} AS {name}" for name, expression in logs.items())
     terms = f"SELECT *, {_DAYS_OVERDUE} AS days_overdue FROM __THIS__"
     take_logs = SQLTransformer(statement=f"SELECT *, {selected} FROM ({terms})")
-    rows = _examples(training)
     if not _has_both_labels(rows):
         log.warning("The training rows lack a label; observe them past their snapshots.")
         return PipelineModel([take_logs])
@@ -107,7 +112,8 @@ def reasons(
     """For each provider at risk, up to ``most`` terms that raise its score, strongest first.
 
     ``log_odds_lift`` is the term's exact share of the gap in log-odds between the provider and
-    the average training row, which has the ``typical_value``.
+    the average training row, which has the ``typical_value``. A provider ``can_be_kept`` unless its
+    ``status`` says that it has already churned.
     """
     lifts, typical = [F.lit(0.0)] * len(TERMS), np.zeros(len(TERMS))
     if regression := _regression(model):
@@ -130,11 +136,14 @@ def reasons(
     return (
         _applied(model, features)
         .where(F.col("churn_probability") >= at_risk_from)
+        .withColumn("status", status_on(F.col("snapshot_date")))
         .select("*", F.posexplode(strongest).alias("position", "reason"))
         .select(
             "provider_id",
             "snapshot_date",
             "expected_last_cycle_end_date",
+            "status",
+            (F.col("status") != "churned").alias("can_be_kept"),
             "churn_probability",
             (F.col("position").cast("bigint") + 1).alias("reason_rank"),
             "reason.feature",

@@ -14,7 +14,7 @@ from lapsewise.functions.dates import days_between, window_start
 from lapsewise.operators.dated import dated_between, in_window, in_windows
 from lapsewise.operators.labels import CYCLE_END, history_labels, label_status, snapshot_labels
 from lapsewise.operators.terms import last_orders
-from lapsewise.sources.tables import TRAINING_DATA, Star
+from lapsewise.sources.tables import TRAINING_DATA, WINDOW_HISTORY, Star
 
 # Lengths of the trailing windows in days, the snapshot day included.
 PAYMENT_WINDOW_DAYS = 90
@@ -121,14 +121,47 @@ def training_history(
 
 
 def window_features(star: Star, snapshot: date, windows: Sequence[int]) -> DataFrame:
-    """Payment and order features of every known provider, one row per trailing window.
+    """Payment and order features of every known provider, one row per trailing window."""
+    providers, payments, orders = (
+        rows.withColumn("snapshot_date", F.lit(snapshot))
+        for rows in (
+            star.providers.select("provider_id"),
+            in_window(star.payments, "payment_date", snapshot, max(windows)),
+            in_window(star.orders, "order_date", snapshot, max(windows)),
+        )
+    )
+    return _per_window(providers, payments, orders, ["provider_id"], windows).drop("snapshot_date")
+
+
+def window_history(
+    star: Star, snapshots: Sequence[date], observed_through: date, windows: Sequence[int]
+) -> DataFrame:
+    """The ``window_features`` of each labelled provider at each snapshot, with its label."""
+    if not snapshots:
+        raise ValueError("Name at least one snapshot.")
+    keys = ["provider_id", "snapshot_date"]
+    return _per_window(
+        history_labels(star, snapshots, observed_through).select(*keys, "churn_label"),
+        in_windows(star.payments, "payment_date", snapshots, max(windows)),
+        in_windows(star.orders, "order_date", snapshots, max(windows)),
+        keys,
+        windows,
+    ).select(WINDOW_HISTORY.columns)
+
+
+def _per_window(
+    rows: DataFrame, payments: DataFrame, orders: DataFrame, keys: list[str], windows: Sequence[int]
+) -> DataFrame:
+    """Each row once per window, with features from the facts in the longest window of its keys.
 
     All windows are aggregated side by side, so a fact row is neither copied nor read again.
     """
     windows = sorted(set(windows))
+    if windows[0] < 1:
+        raise ValueError(f"A window needs at least one day, not {windows[0]}.")
 
     def within(days: int, date_column: str, value: str) -> Column:
-        return F.when(F.col(date_column) >= window_start(snapshot, days), F.col(value))
+        return F.when(F.datediff("snapshot_date", date_column) < days, F.col(value))
 
     def paid(days: int) -> Column:
         profit = within(days, "payment_date", "profit_amount")
@@ -140,22 +173,17 @@ def window_features(star: Star, snapshot: date, windows: Sequence[int]) -> DataF
         )
 
     def ordered(days: int) -> Column:
-        rows = F.col(f"rows_{days}")
+        count = F.col(f"rows_{days}")
         return F.struct(
-            F.sum(rows).alias("total_orders"),
-            F.count(F.when(rows > 0, F.col("order_type"))).alias("distinct_order_types"),
+            F.sum(count).alias("total_orders"),
+            F.count(F.when(count > 0, F.col("order_type"))).alias("distinct_order_types"),
         )
 
-    payments = (
-        in_window(star.payments, "payment_date", snapshot, windows[-1])
-        .groupBy("provider_id")
-        .agg(F.array(*map(paid, windows)).alias("paid"))
-    )
+    payments = payments.groupBy(keys).agg(F.array(*map(paid, windows)).alias("paid"))
     orders = (
-        in_window(star.orders, "order_date", snapshot, windows[-1])
-        .groupBy("provider_id", "order_type")
+        orders.groupBy(*keys, "order_type")
         .agg(*(F.count(within(d, "order_date", "order_date")).alias(f"rows_{d}") for d in windows))
-        .groupBy("provider_id")
+        .groupBy(keys)
         .agg(F.array(*map(ordered, windows)).alias("ordered"))
     )
 
@@ -164,12 +192,11 @@ def window_features(star: Star, snapshot: date, windows: Sequence[int]) -> DataF
 
     revenue, profit = feature("paid", "total_revenue"), feature("paid", "total_profit")
     return (
-        star.providers.select("provider_id")
-        .join(payments, "provider_id", "left")
-        .join(orders, "provider_id", "left")
+        rows.join(payments, keys, "left")
+        .join(orders, keys, "left")
         .select("*", F.posexplode(F.lit(windows)).alias("position", "window_days"))
         .select(
-            "provider_id",
+            *rows.columns,
             F.col("window_days").cast("bigint"),
             revenue,
             profit,

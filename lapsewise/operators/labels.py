@@ -98,21 +98,27 @@ def history_labels(
     )
 
 
+def status_on(
+    day: Column | date, window_days: int = CHURN_WINDOW_DAYS, end: str = CYCLE_END
+) -> Column:
+    """Where a provider stands by the ``end`` of its cycle: no_order, in_cycle, overdue, churned."""
+    return (
+        F.when(F.col(end).isNull(), "no_order")
+        .when(F.date_add(end, window_days) <= day, "churned")
+        .when(F.col(end) < day, "overdue")
+        .otherwise("in_cycle")
+    )
+
+
 def label_status(
     providers: DataFrame, orders: DataFrame, snapshot: date, window_days: int = CHURN_WINDOW_DAYS
 ) -> DataFrame:
-    """Where each known provider stands at a snapshot: no_order, in_cycle, overdue or churned."""
-    status = (
-        F.when(F.col(CYCLE_END).isNull(), "no_order")
-        .when(F.col("label_due_date") <= snapshot, "churned")
-        .when(F.col(CYCLE_END) < snapshot, "overdue")
-        .otherwise("in_cycle")
-    )
+    """Each known provider's last order at a snapshot, and where it stands then."""
     return (
         providers.select("provider_id")
         .join(last_orders(orders, snapshot), "provider_id", "left")
         .withColumn("label_due_date", F.date_add(CYCLE_END, window_days))
-        .withColumn("status", status)
+        .withColumn("status", status_on(snapshot, window_days))
         .withColumn("churn_label", _label(F.when(F.col("status") == "churned", True)))
     )
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.amounts import TOTAL, or_zero, total
-from lapsewise.functions.cycles import UNMAPPED_CYCLE
+from lapsewise.functions.cycles import UNMAPPED_CYCLE, stated_months
 from lapsewise.functions.dates import days_between, month_of, utc_date
 from lapsewise.operators.keys import KeySet
 from lapsewise.operators.marts import PROVIDER_MONTH, monthly_orders, monthly_payments
@@ -16,8 +16,11 @@ from lapsewise.session import checkpointed
 from lapsewise.sources.schema import Table
 from lapsewise.sources.tables import Entity
 
-# A number of up to three digits with 'm' as its whole unit: 'plan_13m', but not 'vial_3ml'.
-_STATED_MONTHS = r"(?<![0-9])([0-9]{1,3})[mM](?![A-Za-z])"
+
+def revenue_of(entity: Entity) -> Column:
+    """What a fact row brings in: a payment's total, and null for an order."""
+    has_amounts = "total_amount" in entity.fact.columns
+    return F.col("total_amount") if has_amounts else F.lit(None).cast(TOTAL)
 
 
 def key_violations(fact: DataFrame, entity: Entity) -> DataFrame:
@@ -48,14 +51,13 @@ def key_violations(fact: DataFrame, entity: Entity) -> DataFrame:
 
 def orphans(fact: DataFrame, providers: DataFrame, entity: Entity) -> DataFrame:
     """The providers with facts but no dimension row, which reports and training leave out."""
-    revenue = "total_amount" if "total_amount" in fact.columns else F.lit(None).cast(TOTAL)
     return (
         fact.groupBy("provider_id")
         .agg(
             F.count("*").alias("row_count"),
             F.min(entity.date_column).alias("first_date"),
             F.max(entity.date_column).alias("last_date"),
-            total(revenue).alias("revenue"),
+            total(revenue_of(entity)).alias("revenue"),
         )
         .join(providers, "provider_id", "left_anti")
         .select(F.lit(entity.fact.name).alias("table_name"), "*")
@@ -79,7 +81,6 @@ def unbalanced_payments(payments: DataFrame) -> DataFrame:
 def cycle_mappings(orders: DataFrame) -> DataFrame:
     """Each order type with its stored cycle, judged against the months that its text states."""
     cycle = F.col("subscription_cycle_months")
-    stated = F.regexp_extract("order_type", _STATED_MONTHS, 1).try_cast("bigint")
     verdict = (
         F.when(cycle == UNMAPPED_CYCLE, "unmapped")
         .when(cycle == F.col("stated_months"), "agrees")
@@ -88,7 +89,7 @@ def cycle_mappings(orders: DataFrame) -> DataFrame:
     return (
         orders.groupBy("order_type", cycle)
         .agg(F.count("*").alias("row_count"), F.count_distinct("provider_id").alias("providers"))
-        .withColumn("stated_months", stated)
+        .withColumn("stated_months", stated_months(F.col("order_type")))
         .withColumn("verdict", verdict)
     )
 

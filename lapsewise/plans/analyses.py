@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lapsewise.operators import features, labels, renewals, retention
+from lapsewise.operators import aliases, features, labels, renewals, retention
 from lapsewise.sources.tables import Star
 
 ANALYSES: dict[str, Callable[[Star, date], DataFrame]] = {
     "status": lambda star, day: labels.label_status(star.providers, star.orders, day),
+    "aliases": aliases.provider_aliases,
     "call-list": features.overdue_call_list,
     "renewal-outlook": renewals.renewal_outlook,
     "renewal-outcomes": lambda star, day: renewals.renewal_outcomes(star.orders, day),

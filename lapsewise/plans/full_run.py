@@ -1,10 +1,10 @@
-"""The regular run, from landed files to the reporting tables and a training snapshot."""
+"""The regular runs, from landed files to the reports and a training snapshot, or to scores."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ from lapsewise.plans.ingest import LineReader, ingest_files
 from lapsewise.plans.install import create_tables
 from lapsewise.plans.load import load_pending
 from lapsewise.plans.reporting import rebuild_reports
+from lapsewise.plans.scoring import score_providers
 from lapsewise.plans.training import write_snapshot
 from lapsewise.sources.warehouse import Warehouse
 
@@ -54,3 +55,16 @@ def run_stages(
         if name in stages:
             step()
             log.info("Finished stage %s", name)
+
+
+def run_scoring(
+    warehouse: Warehouse,
+    files: DataFrame,
+    version: str,
+    run_date: date,
+    read_lines: LineReader = content_lines,
+) -> None:
+    """Stage and merge the new files, then score the day before ``run_date`` with a saved model."""
+    run_time = datetime.combine(run_date, time(), timezone.utc)
+    run_stages(warehouse, files, run_time, stages=("create", "ingest", "load"), read_lines=read_lines)
+    score_providers(warehouse, warehouse.star(), version, run_date, run_time)

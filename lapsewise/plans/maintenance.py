@@ -1,4 +1,4 @@
-"""Jobs that rewrite stored facts: corrections, repairs and compaction.
+"""Jobs that rewrite stored rows: corrections, repairs, compaction and archiving.
 
 Each rewrites only the months concerned, and can be run again after a stop at any point.
 """
@@ -6,19 +6,25 @@ Each rewrites only the months concerned, and can be run again after a stop at an
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators import merges
 from lapsewise.operators.keys import KeySet
-from lapsewise.plans.upsert import partition_values, supersede
-from lapsewise.sources.tables import FACT_ORDERS, ORDERS, REMOVED_ORDERS, Entity
+from lapsewise.plans.load import report_refused
+from lapsewise.plans.upsert import partition_values, partitions_of, supersede
+from lapsewise.session import small_frame
+from lapsewise.sources.tables import FACT_ORDERS, ORDERS, REMOVED_ORDERS, Entity, Star
 from lapsewise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SMALL_FILE_BYTES = 4 * 1024**2
+SMALL_FILE_BYTES = 32 * 1024**2
+
+# Compaction aims at files of this many times the size that counts as small.
+_TARGET_FILE_FACTOR = 4
 
 
 def apply_corrections(warehouse: Warehouse, entity: Entity, staged: DataFrame) -> None:
@@ -26,10 +32,11 @@ def apply_corrections(warehouse: Warehouse, entity: Entity, staged: DataFrame) -
 
     Of the whole table only the ids are read. Whole rows are read in the months that hold a staged
     id, and rewritten in those where one changes; new ids are appended. Staged rows that lack a
-    required value are passed over.
+    required value go to ``refused_rows`` and change nothing.
     """
     table, month = entity.fact, entity.month_column
     warehouse.prepare(table)
+    report_refused(warehouse, entity, merges.as_fact(staged, entity))
     staged = merges.as_fact(staged, entity).where(merges.is_complete(table))
     ids = KeySet(staged, table.key)
     months = partition_values(ids.keep(warehouse.scan(table).select(*table.key, month)), month)
@@ -62,18 +69,58 @@ def repair_orders(warehouse: Warehouse) -> None:
     log.info("Repaired %s in %d months", FACT_ORDERS.name, len(held_in))
 
 
-def compact(warehouse: Warehouse, entity: Entity, tolerated_files: int = 8) -> None:
-    """Rewrite the months in which merges have left more than ``tolerated_files`` small files."""
-    table, month = entity.fact, entity.month_column
-    warehouse.prepare(table)
-    crowded = (
-        warehouse.scan(table)
-        .where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
-        .groupBy(month)
-        .agg(F.count_distinct("_metadata.file_name").alias("files"))
-        .where(F.col("files") > tolerated_files)
-    )
-    within = {month: partition_values(crowded, month)}
-    if within[month]:
-        warehouse.replace(table, warehouse.read(table, **within), **within)
-    log.info("Compacted %s in %d months", table.name, len(within[month]))
+def monthly_files(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The number of ``files`` and their ``bytes`` in each ``month`` of a fact table. None is opened."""
+    warehouse.prepare(entity.fact)
+    if not warehouse.is_written(entity.fact):
+        return small_frame(warehouse.spark, [], "month string, files bigint, bytes bigint")
+    reader = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    month = F.regexp_extract("path", r"=([^/=]+)/[^/]+$", 1).alias("month")
+    files = reader.load(str(warehouse.folder(entity.fact))).groupBy(month)
+    return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def compact(
+    warehouse: Warehouse,
+    entity: Entity,
+    tolerated_files: int = 1,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+) -> None:
+    """Rewrite the months with more than ``tolerated_files`` files that are small on average.
+
+    Rows can shrink when their files are merged, so the sizes are looked at again until no such
+    month is left. Every pass leaves a month at most a quarter of its files, or one.
+    """
+    table, target = entity.fact, _TARGET_FILE_FACTOR * small_file_bytes
+    is_fragmented = f"files > {max(tolerated_files, 1)} AND bytes < files * {small_file_bytes}"
+    while months := monthly_files(warehouse, entity).where(is_fragmented).collect():
+        small = [row.month for row in months if row.bytes < 2 * target]
+        large = [([row.month], row.bytes // target) for row in months if row.bytes >= 2 * target]
+        for chosen, files in [(small, 1), *large]:
+            within = {entity.month_column: chosen}
+            if chosen:
+                warehouse.replace(table, warehouse.read(table, **within), most_files=files, **within)
+        log.info("Compacted %s in %d months", table.name, len(months))
+
+
+def archive_staging(warehouse: Warehouse, star: Star, entity: Entity, cutoff: datetime) -> None:
+    """Move the staged rows from before ``cutoff`` that the star holds to the entity's archive.
+
+    An id's rows move together or stay together, so a merge inserts the same with or without them.
+    They are archived before they are removed, and not a second time if the job is restarted.
+    """
+    table, key = entity.staging, entity.id_column
+    warehouse.prepare(table, entity.archive)
+    staged = warehouse.finished(table)
+    fact, providers = getattr(star, entity.name), star.providers
+    with (
+        warehouse.temporary(merges.settled_ids(staged, fact, providers, entity, cutoff)) as ids,
+        warehouse.temporary(KeySet(ids, [key]).keep(staged)) as rows,
+    ):
+        within = partitions_of(table, rows)
+        if all(within.values()):
+            moving = KeySet(rows, [key, "load_id"])
+            archived = warehouse.scan(entity.archive, **within)
+            warehouse.append(entity.archive, moving.absent_from(archived))
+            warehouse.replace(table, moving.drop(warehouse.scan(table, **within)), **within)
+            log.info("Archived %d rows of %s", rows.count(), table.name)

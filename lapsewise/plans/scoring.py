@@ -45,6 +45,15 @@ def score_providers(
     warehouse.replace(CHURN_SCORES, scores, snapshot_date=[snapshot])
 
 
+def explain_scores(
+    warehouse: Warehouse, version: str, run_date: date, at_risk_from: float = 0.5, most: int = 3
+) -> DataFrame:
+    """The reasons for a run's stored scores, from the saved model and the features stored with them."""
+    scored = warehouse.read(CHURN_SCORES, snapshot_date=[scoring_snapshot(run_date)])
+    features = scored.where(F.col("churn_probability") >= at_risk_from).drop("churn_probability")
+    return churn.reasons(load_model(warehouse, version), features, at_risk_from, most)
+
+
 def backtest(
     warehouse: Warehouse,
     star: Star,
@@ -59,9 +68,9 @@ def backtest(
     cutoff. Returns the predictions with their true labels, and stores the accuracy report.
     """
     earlier = [snapshot for snapshot in snapshots if snapshot < cutoff]
-    history = training_history(star, earlier, run_time, observed_through=cutoff)
+    history = churn.examples(training_history(star, earlier, run_time, observed_through=cutoff))
     churn_rate = history.agg(F.avg("churn_label")).first()[0]
-    model = churn.fit(history)
+    model = churn.fit_examples(history)
     held_out = training_slice(star, cutoff, run_time, observed_through)
     predictions = checkpointed(
         churn.predict(model, held_out, "provider_id", "churn_label", "days_since_last_order")

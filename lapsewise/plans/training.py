@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from lapsewise.functions.cycles import CHURN_WINDOW_DAYS
-from lapsewise.operators.features import training_history, training_slice
-from lapsewise.sources.tables import TRAINING_DATA, Star
+from lapsewise.operators.features import training_history, training_slice, window_history
+from lapsewise.sources.tables import TRAINING_DATA, WINDOW_HISTORY, Star
 from lapsewise.sources.warehouse import Warehouse
 
 
@@ -38,3 +38,15 @@ def backfill(
     """Write many snapshots in one job, replacing those of them that exist."""
     rows = training_history(star, snapshots, run_time, observed_through, window_days)
     warehouse.replace(TRAINING_DATA, rows, snapshot_date=snapshots)
+
+
+def backfill_windows(
+    warehouse: Warehouse,
+    star: Star,
+    snapshots: Sequence[date],
+    observed_through: date,
+    windows: Sequence[int],
+) -> None:
+    """Write the features of several trailing windows for many snapshots, replacing those that exist."""
+    rows = window_history(star, snapshots, observed_through, windows)
+    warehouse.replace(WINDOW_HISTORY, rows, snapshot_date=snapshots)

@@ -9,15 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.functions.cycles import CHURN_WINDOW_DAYS
 from lapsewise.operators import features, labels
+from lapsewise.operators.aliases import provider_aliases
 from lapsewise.plans.install import scratch_copy
 from lapsewise.plans.load import load_star
 from lapsewise.plans.scoring import scoring_snapshot
-from lapsewise.plans.training import backfill, write_snapshot
+from lapsewise.plans.training import backfill, backfill_windows, write_snapshot
 from lapsewise.queries import dates
 from lapsewise.sources.extracts import read_extract, read_staging, read_star
-from lapsewise.sources.tables import DIM_PROVIDERS, FACT_ORDERS, STAR_TABLES, TRAINING_DATA
+from lapsewise.sources.tables import (
+    DIM_PROVIDERS,
+    FACT_ORDERS,
+    STAR_TABLES,
+    TRAINING_DATA,
+    WINDOW_HISTORY,
+)
 from lapsewise.sources.warehouse import Warehouse
 
+FEATURE_WINDOWS = (30, 60, 90, 180)
+
 
 def _providers_and_orders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_extract(spark, data_dir, table) for table in (DIM_PROVIDERS, FACT_ORDERS)]
@@ -99,12 +108,33 @@ def churn_window_features(
     data_dir: str,
     *,
     snapshot: date = dates.SNAPSHOT,
-    windows: Sequence[int] = (30, 60, 90, 180),
+    windows: Sequence[int] = FEATURE_WINDOWS,
 ) -> DataFrame:
     """Every provider's payment and order features, with margins, over several trailing windows."""
     return features.window_features(read_star(spark, data_dir), snapshot, windows)
 
 
+def churn_window_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    snapshots: Sequence[date] = dates.MONTHLY_SNAPSHOTS,
+    observed_through: date = dates.SNAPSHOT,
+    windows: Sequence[int] = FEATURE_WINDOWS,
+) -> DataFrame:
+    """Backfill the labels of many snapshots with the features of several trailing windows."""
+    warehouse = Warehouse.scratch(spark)
+    backfill_windows(warehouse, read_star(spark, data_dir), snapshots, observed_through, windows)
+    return warehouse.read(WINDOW_HISTORY)
+
+
+def provider_id_aliases(
+    spark: SparkSession, data_dir: str, *, snapshot: date = dates.SNAPSHOT
+) -> DataFrame:
+    """The ids that differ only in case or outer spaces, and whether that fakes a churn."""
+    return provider_aliases(read_star(spark, data_dir), snapshot)
+
+
 def churn_label_status(
     spark: SparkSession, data_dir: str, *, snapshot: date = dates.SNAPSHOT
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from lapsewise.queries.shared_sql import (
     last_terms,
     merged_star,
     quotient,
+    status,
     terms,
 )
 
@@ -61,6 +62,11 @@ def slice_of(star: str, snapshot: str = SNAPSHOT, run_time: str = RUN_TIME) -> s
     return _training_rows(star, f"(SELECT {snapshot} AS day)", snapshot, run_time)
 
 
+def features_of(star: str, snapshot: str) -> str:
+    """Every provider's features at one snapshot."""
+    return f"WITH {star} {_features(f'(SELECT {snapshot} AS day)', RUN_TIME)}"
+
+
 TRAINING_SLICE = slice_of(GIVEN_STAR)
 OBSERVED_SLICE = _training_rows(GIVEN_STAR, f"(SELECT {PAST_SNAPSHOT} AS day)", SNAPSHOT)
 TRAINING_HISTORY = _training_rows(GIVEN_STAR, MONTH_ENDS, SNAPSHOT)
@@ -70,40 +76,80 @@ TRAINING_AFTER_RERUN = f"""
     UNION ALL FROM ({slice_of(merged_star())})
 """
 
-SCORING_FEATURES = f"WITH {GIVEN_STAR} {_features(f'(SELECT {SNAPSHOT} AS day)', RUN_TIME)}"
+SCORING_FEATURES = features_of(GIVEN_STAR, SNAPSHOT)
+
 
-WINDOW_FEATURES = f"""
-    SELECT g.provider_id, g.window_days,
-           coalesce(p.revenue, 0) AS total_revenue, coalesce(p.profit, 0) AS total_profit,
+def _window_features(grid: str, day: str) -> str:
+    """The rows of ``grid``, each with the features of its ``window_days`` up to ``day``."""
+    return f"""
+    SELECT g.*, coalesce(p.revenue, 0) AS total_revenue, coalesce(p.profit, 0) AS total_profit,
            coalesce(p.mean, 0) AS avg_profit,
            {quotient("coalesce(p.profit, 0)", "p.revenue")} AS profit_margin,
            p.n AS num_payments, o.n AS total_orders, o.types AS distinct_order_types
-    FROM (
-        SELECT provider_id, unnest([30, 60, 90, 180])::BIGINT AS window_days FROM dim_providers
-    ) g,
+    FROM ({grid}) g,
     LATERAL (
         SELECT sum(total_amount) AS revenue, sum(profit_amount) AS profit, {MEAN_PROFIT} AS mean,
                count(*) AS n
         FROM fact_payments
-        WHERE provider_id = g.provider_id
-          AND {SNAPSHOT} - payment_date BETWEEN 0 AND g.window_days - 1
+        WHERE provider_id = g.provider_id AND {day} - payment_date BETWEEN 0 AND g.window_days - 1
     ) p,
     LATERAL (
         SELECT count(*) AS n, count(DISTINCT order_type) AS types
         FROM fact_orders
-        WHERE provider_id = g.provider_id
-          AND {SNAPSHOT} - order_date BETWEEN 0 AND g.window_days - 1
-    ) o
+        WHERE provider_id = g.provider_id AND {day} - order_date BETWEEN 0 AND g.window_days - 1
+    ) o"""
+
+
+_WINDOWS = "unnest([30, 60, 90, 180])::BIGINT AS window_days"
+
+WINDOW_FEATURES = _window_features(f"SELECT provider_id, {_WINDOWS} FROM dim_providers", SNAPSHOT)
+
+WINDOW_HISTORY = _window_features(
+    f"SELECT provider_id, snapshot_date, {_WINDOWS}, churn_label FROM ({TRAINING_HISTORY})",
+    "g.snapshot_date",
+)
+
+_INPUTS = "COLUMNS('^days_since|^last_cycle|_last_[0-9]+d$')::DECIMAL(38,9)"
+
+FEATURE_DRIFT = f"""
+    WITH observed AS (
+        UNPIVOT (
+            SELECT true AS trains, {_INPUTS} FROM ({TRAINING_HISTORY})
+            UNION ALL
+            SELECT false, {_INPUTS} FROM ({SCORING_FEATURES}) WHERE last_order_date IS NOT NULL
+        ) ON COLUMNS(* EXCLUDE trains) INTO NAME feature VALUE x
+    ),
+    edged AS (
+        SELECT feature, list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)])
+                        AS edges
+        FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM observed WHERE trains GROUP BY 1)
+    ),
+    binned AS (
+        SELECT feature, bin, count(*) FILTER (trains) AS t, count(*) FILTER (NOT trains) AS s,
+               sum(x) FILTER (trains) AS t_sum, sum(x) FILTER (NOT trains) AS s_sum
+        FROM (SELECT feature, unnest(range(len(edges) + 1)) AS bin FROM edged)
+        LEFT JOIN (
+            SELECT *, len([edge FOR edge IN edges IF edge < x]) AS bin
+            FROM observed JOIN edged USING (feature)
+        ) USING (feature, bin)
+        GROUP BY 1, 2
+    )
+    SELECT feature, sum(t)::BIGINT AS training_rows, sum(s)::BIGINT AS scoring_rows,
+           sum(t_sum) / sum(t) AS training_mean, sum(s_sum) / sum(s) AS scoring_mean,
+           count(*) AS bins, sum((s_share - t_share) * ln(s_share / t_share)) AS stability_index
+    FROM (
+        SELECT *, (t + 0.5) / sum(t + 0.5) OVER one AS t_share,
+               (s + 0.5) / sum(s + 0.5) OVER one AS s_share
+        FROM binned WINDOW one AS (PARTITION BY feature)
+    )
+    GROUP BY 1 HAVING sum(s) > 0
 """
 
 LABEL_STATUS = f"""
     SELECT provider_id, order_id AS last_order_id, order_date AS last_order_date,
            cycle AS last_cycle_months, ends AS expected_last_cycle_end_date,
            ends + 90 AS label_due_date,
-           CASE WHEN {SNAPSHOT} - ends <= 0 THEN 'in_cycle'
-                WHEN {SNAPSHOT} - ends < 90 THEN 'overdue'
-                WHEN {SNAPSHOT} - ends >= 90 THEN 'churned'
-                ELSE 'no_order' END AS status,
+           {status("ends")} AS status,
            if(status = 'churned', 1, NULL)::BIGINT AS churn_label
     FROM dim_providers LEFT JOIN {last_terms(SNAPSHOT)} USING (provider_id)
 """
@@ -174,3 +220,29 @@ OVERDUE_CALL_LIST = f"""
     WHERE days_overdue BETWEEN 1 AND 89
     QUALIFY priority <= 50
 """
+
+PROVIDER_ALIASES = f"""
+    WITH ids AS (
+        SELECT provider_id, lower(trim(provider_id, ' ')) AS folded,
+               (SELECT count(*) FROM fact_payments WHERE provider_id = i.provider_id) AS payment_rows,
+               (SELECT count(*) FROM fact_orders WHERE provider_id = i.provider_id) AS order_rows,
+               (SELECT coalesce(sum(total_amount), 0) FROM fact_payments
+                WHERE provider_id = i.provider_id) AS revenue
+        FROM (
+            SELECT provider_id FROM dim_providers
+            UNION SELECT provider_id FROM fact_payments UNION SELECT provider_id FROM fact_orders
+        ) i
+    ),
+    pooled AS (SELECT * REPLACE (lower(trim(provider_id, ' ')) AS provider_id) FROM fact_orders)
+    SELECT ids.provider_id,
+           first(ids.provider_id) OVER (
+               PARTITION BY folded ORDER BY payment_rows + order_rows DESC, ids.provider_id
+           ) AS main_id,
+           payment_rows, order_rows, revenue,
+           {status("own.ends")} = 'churned' AS churned_alone,
+           {status("shared.ends")} = 'churned' AS churned_together
+    FROM ids
+    LEFT JOIN {last_terms(SNAPSHOT)} own ON own.provider_id = ids.provider_id
+    LEFT JOIN {last_terms(SNAPSHOT, "pooled")} shared ON shared.provider_id = folded
+    QUALIFY count(*) OVER (PARTITION BY folded) > 1
+"""

@@ -1,8 +1,8 @@
 """DuckDB SQL for the results of ``ingestion``."""
 
-from lapsewise.queries.churn_sql import slice_of
+from lapsewise.queries.churn_sql import features_of, slice_of
 from lapsewise.queries.reporting_sql import SEGMENTS
-from lapsewise.queries.shared_sql import PAYMENT_VALUES, merged_star
+from lapsewise.queries.shared_sql import PAYMENT_VALUES, TODAY, merged_star
 
 # The relations: files with their entity, their non-blank lines, and the records among those.
 PARSED_FILES = r"""
@@ -54,7 +54,7 @@ PARSED_FILES = r"""
     )
 """
 
-_LANDED_ROWS = f"""
+LANDED_ROWS = f"""
     {PARSED_FILES},
     landed_payments AS (
         SELECT f[1] AS payment_id, f[2] AS provider_id, try_cast(f[3] AS DATE) AS payment_date,
@@ -73,9 +73,9 @@ _LANDED_ROWS = f"""
     )
 """
 
-STAGED_PAYMENTS = f"WITH {_LANDED_ROWS} FROM landed_payments"
+STAGED_PAYMENTS = f"WITH {LANDED_ROWS} FROM landed_payments"
 
-STAGED_ORDERS = f"WITH {_LANDED_ROWS} FROM landed_orders"
+STAGED_ORDERS = f"WITH {LANDED_ROWS} FROM landed_orders"
 
 BAD_RECORDS = f"""
     WITH {PARSED_FILES}
@@ -142,18 +142,20 @@ UNANNOUNCED_FILES = f"""
 """
 
 SEGMENTATION_OF_LANDED_FILES = f"""
-    WITH {_LANDED_ROWS},
+    WITH {LANDED_ROWS},
     pays AS (SELECT *, load_timestamp AS dw_load_timestamp FROM landed_payments),
     ords AS (SELECT *, load_timestamp AS dw_load_timestamp FROM landed_orders),
     providers AS (SELECT provider_id FROM pays UNION SELECT provider_id FROM ords)
     {SEGMENTS}
 """
 
-TRAINING_AFTER_FULL_RUN = slice_of(
-    f"""
-    {_LANDED_ROWS},
+_STAR_AFTER_INGEST = f"""
+    {LANDED_ROWS},
     all_payments AS (FROM stg_payments UNION ALL FROM landed_payments),
     all_orders AS (FROM stg_orders UNION ALL FROM landed_orders),
     {merged_star("all_payments", "all_orders")}
-    """
-)
+"""
+
+TRAINING_AFTER_FULL_RUN = slice_of(_STAR_AFTER_INGEST)
+
+FEATURES_AFTER_DAILY_RUN = features_of(_STAR_AFTER_INGEST, f"{TODAY} - 1")

@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.models import churn
 from lapsewise.models.clusters import cluster_providers
+from lapsewise.models.drift import feature_drift
 from lapsewise.models.evaluation import calibration
 from lapsewise.operators.features import scoring_features, training_history
+from lapsewise.operators.labels import CYCLE_END
 from lapsewise.operators.marts import segmentation
 from lapsewise.plans import scoring
+from lapsewise.plans.full_run import run_scoring
+from lapsewise.plans.install import scratch_copy
 from lapsewise.queries import dates
-from lapsewise.sources.extracts import read_star
-from lapsewise.sources.tables import CHURN_SCORES, Star
+from lapsewise.sources.extracts import read_extract, read_star
+from lapsewise.sources.tables import CHURN_SCORES, LANDING_FILES, STAGING_TABLES, STAR_TABLES, Star
 from lapsewise.sources.warehouse import Warehouse
 
+_VERSION = dates.SNAPSHOT.isoformat()
+
 
 def _history(star: Star) -> DataFrame:
     return training_history(star, dates.MONTHLY_SNAPSHOTS, dates.RUN_TIME, dates.SNAPSHOT)
@@ -49,22 +55,44 @@ def churn_model_calibration(
     return calibration(_backtest(spark, data_dir, cutoff))
 
 
+def _scored(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, star = Warehouse.scratch(spark), read_star(spark, data_dir)
+    scoring.train_model(warehouse, _history(star), _VERSION)
+    scoring.score_providers(warehouse, star, _VERSION, dates.SCORING_DATE, dates.RUN_TIME)
+    return warehouse
+
+
 def churn_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the churn model, then load it to give every provider a risk."""
-    warehouse, star = Warehouse.scratch(spark), read_star(spark, data_dir)
-    version = dates.SNAPSHOT.isoformat()
-    scoring.train_model(warehouse, _history(star), version)
-    scoring.score_providers(warehouse, star, version, dates.SCORING_DATE, dates.RUN_TIME)
-    return warehouse.read(CHURN_SCORES)
+    scores = _scored(spark, data_dir).read(CHURN_SCORES)
+    return scores.select(*CHURN_SCORES.key, CYCLE_END, "churn_probability")
 
 
 def churn_score_reasons(
     spark: SparkSession, data_dir: str, *, at_risk_from: float = 0.5, most: int = 3
 ) -> DataFrame:
-    """For each provider at risk, the features that raise its churn score most."""
+    """For each provider at risk, what raises its saved score most, and whether it can be kept."""
+    warehouse = _scored(spark, data_dir)
+    return scoring.explain_scores(warehouse, _VERSION, dates.SCORING_DATE, at_risk_from, most)
+
+
+def landing_to_churn_scores(
+    spark: SparkSession, data_dir: str, *, run_date: date = dates.TODAY
+) -> DataFrame:
+    """Save a model of the given star; then ingest, merge and score as the daily run does."""
+    warehouse = scratch_copy(spark, data_dir, *STAR_TABLES, *STAGING_TABLES)
+    scoring.train_model(warehouse, _history(read_star(spark, data_dir)), _VERSION)
+    run_scoring(warehouse, read_extract(spark, data_dir, LANDING_FILES), _VERSION, run_date)
+    return warehouse.read(CHURN_SCORES)
+
+
+def churn_feature_drift(
+    spark: SparkSession, data_dir: str, *, snapshot: date = dates.SNAPSHOT
+) -> DataFrame:
+    """How far each model input at a snapshot lies from its distribution in training."""
     star = read_star(spark, data_dir)
-    features = scoring_features(star, dates.SNAPSHOT, dates.RUN_TIME)
-    return churn.reasons(churn.fit(_history(star)), features, at_risk_from, most)
+    scored = scoring_features(star, snapshot, dates.RUN_TIME).where("last_order_date IS NOT NULL")
+    return feature_drift(_history(star), scored, churn.INPUTS)
 
 
 def provider_clusters(

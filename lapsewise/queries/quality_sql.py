@@ -1,7 +1,13 @@
 """DuckDB SQL for the results of ``quality``."""
 
 from lapsewise.queries.reporting_sql import PAYMENTS_WITH_CYCLE
-from lapsewise.queries.shared_sql import GIVEN_STAR, ORDER_VALUES, PAYMENT_VALUES, month
+from lapsewise.queries.shared_sql import (
+    GIVEN_STAR,
+    ORDER_VALUES,
+    PAYMENT_VALUES,
+    STATED_MONTHS,
+    month,
+)
 
 
 def _rows_of(layer: str, loaded_at: str) -> str:
@@ -41,11 +47,9 @@ UNBALANCED_PAYMENTS = """
     FROM fact_payments WHERE total_gap <> 0 OR profit_gap <> 0
 """
 
-CYCLE_MAPPINGS = """
+CYCLE_MAPPINGS = f"""
     SELECT order_type, subscription_cycle_months, count(*) AS row_count,
-           count(DISTINCT provider_id) AS providers,
-           try_cast(regexp_extract(order_type, '(?:^|[^0-9])([0-9]{1,3})[mM](?:$|[^A-Za-z])', 1)
-                    AS BIGINT) AS stated_months,
+           count(DISTINCT provider_id) AS providers, {STATED_MONTHS} AS stated_months,
            CASE subscription_cycle_months WHEN 0 THEN 'unmapped' WHEN stated_months THEN 'agrees'
                 ELSE 'suspect' END AS verdict
     FROM fact_orders GROUP BY 1, 2

@@ -20,6 +20,10 @@ PAYMENT_VALUES = (
 )
 ORDER_VALUES = "provider_id, order_date, order_type, subscription_cycle_months"
 
+STATED_MONTHS = """try_cast(
+    regexp_extract(order_type, '(?:^|[^0-9])([0-9]{1,3})[mM](?:$|[^A-Za-z])', 1) AS BIGINT
+)"""
+
 MONTH_ENDS = """(
     SELECT last_day(DATE '2022-01-01' + to_months(n::INT)) AS day FROM range(45) AS months(n)
 )"""
@@ -32,25 +36,31 @@ GIVEN_STAR = """
 """
 
 
-def merged_star(staged_payments: str = "stg_payments", staged_orders: str = "stg_orders") -> str:
+def merged_star(
+    staged_payments: str = "stg_payments",
+    staged_orders: str = "stg_orders",
+    providers_from: tuple[str, str] | None = None,
+    facts: str = "fact",
+) -> str:
     """The star after an insert-only load of the given staging relations."""
+    paying, ordering = providers_from or (staged_payments, staged_orders)
     return f"""
     providers AS (
         SELECT provider_id FROM dim_providers
-        UNION SELECT provider_id FROM {staged_payments}
-        UNION SELECT provider_id FROM {staged_orders}
+        UNION SELECT provider_id FROM {paying}
+        UNION SELECT provider_id FROM {ordering}
     ),
     pays AS (
-        FROM fact_payments
+        FROM {facts}_payments
         UNION ALL
         SELECT payment_id, {PAYMENT_VALUES}, load_timestamp
-        FROM {staged_payments} ANTI JOIN fact_payments USING (payment_id)
+        FROM {staged_payments} ANTI JOIN {facts}_payments USING (payment_id)
     ),
     ords AS (
-        FROM fact_orders
+        FROM {facts}_orders
         UNION ALL
         SELECT order_id, {ORDER_VALUES}, load_timestamp
-        FROM {staged_orders} ANTI JOIN fact_orders USING (order_id)
+        FROM {staged_orders} ANTI JOIN {facts}_orders USING (order_id)
         WHERE subscription_cycle_months IS NOT NULL
     )"""
 
@@ -60,6 +70,14 @@ def month(day: str) -> str:
     return f"date_trunc('month', {day})::DATE"
 
 
+def status(ends: str) -> str:
+    """Where a provider whose last cycle ends on this day stands at the snapshot."""
+    return f"""CASE WHEN {SNAPSHOT} - {ends} <= 0 THEN 'in_cycle'
+                WHEN {SNAPSHOT} - {ends} < 90 THEN 'overdue'
+                WHEN {SNAPSHOT} - {ends} >= 90 THEN 'churned'
+                ELSE 'no_order' END"""
+
+
 def quotient(numerator: str, denominator: str) -> str:
     """A quotient to nine places, halves away from zero, worked out on whole cents."""
     n, d = f"(({numerator}) * 100)::HUGEINT", f"nullif((({denominator}) * 100)::HUGEINT, 0)"

@@ -110,6 +110,13 @@ def upsert_payment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PAYMENTS.fact)
 
 
+def upsert_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order facts after each staged order's newest version with a cycle has replaced the rest."""
+    warehouse = scratch_copy(spark, data_dir, ORDERS.fact)
+    apply_corrections(warehouse, ORDERS, read_extract(spark, data_dir, ORDERS.staging))
+    return warehouse.read(ORDERS.fact)
+
+
 def repair_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order facts after all but the first row of each order have been set aside."""
     warehouse = scratch_copy(spark, data_dir, ORDERS.fact)

@@ -71,6 +71,20 @@ CORRECTED_PAYMENTS = f"""
     )
 """
 
+CORRECTED_ORDERS = f"""
+    WITH usable AS (
+        SELECT order_id, {ORDER_VALUES}, load_timestamp
+        FROM stg_orders WHERE subscription_cycle_months IS NOT NULL
+    )
+    FROM fact_orders ANTI JOIN usable USING (order_id)
+    UNION ALL (
+        SELECT DISTINCT ON (order_id) *
+        FROM (FROM fact_orders UNION ALL FROM usable)
+        WHERE order_id IN (SELECT order_id FROM usable)
+        ORDER BY dw_load_timestamp DESC, {ORDER_VALUES}
+    )
+"""
+
 REPAIRED_ORDERS = f"""
     SELECT DISTINCT ON (order_id) * FROM fact_orders ORDER BY dw_load_timestamp, {ORDER_VALUES}
 """

@@ -1,5 +1,6 @@
 """A few days in the life of a warehouse, from the command line. The landed files are made up."""
 
+import gzip
 import json
 
 import pytest
@@ -44,6 +45,16 @@ def test_from_landed_files_to_answers_and_scores(command, warehouse, tmp_path, c
     assert scores["B"].snapshot_date == day("2025-09-30")
     assert scores["B"].churn_probability > 0.5
 
+    (tmp_path / "orders 2.csv").write_text(f"{ORDER_HEADER}\nC,O4,2025-09-01,PLAN_12M")
+    command("daily", tmp_path, "first")
+    assert warehouse.read(tables.CHURN_SCORES).count() == 3
+    assert command("reasons", "first") == 0
+    command("remap", "stated")
+    command("archive", "2100-01-01")
+    assert warehouse.read(tables.STG_ORDERS).isEmpty()
+    command("rollback", "2000-01-01", "2100-01-01")
+    assert warehouse.read(tables.FACT_ORDERS).isEmpty()
+
 
 def test_a_repeated_notice_is_found_out_and_repaired(command, warehouse, tmp_path, capsys):
     (tmp_path / "orders.csv").write_text(f"{ORDER_HEADER}\nA,O1,2025-01-15,plan_3m")
@@ -64,6 +75,40 @@ def test_a_repeated_notice_is_found_out_and_repaired(command, warehouse, tmp_pat
     assert_rows(current, [(6,)])
 
 
+@pytest.mark.parametrize("announced", [False, True], ids=["listed", "announced"])
+@pytest.mark.parametrize("subcommand", ["ingest", "watch"])
+def test_no_upload_is_lost_or_stops_another(command, warehouse, tmp_path, subcommand, announced):
+    landing, notices = tmp_path / "landing", tmp_path / "notices"
+    notices.mkdir()
+
+    def orders(order_id, on="2025-01-15"):
+        return f"{ORDER_HEADER}\nA,{order_id},{on},plan_3m\n".encode()
+
+    def upload(wave, files):
+        for name, content in files.items():
+            (landing / name).parent.mkdir(parents=True, exist_ok=True)
+            (landing / name).write_bytes(content)
+        bucket, announcing = f"file://{landing}", notices / f"{wave}.json"
+        events = ({"event_id": n, "bucket": bucket, "object_name": f} for n, f in enumerate(files))
+        announcing.write_text("\n".join(map(json.dumps, events)))
+        source = notices if subcommand == "watch" else announcing
+        command(subcommand, landing, *["--notices", source] * announced)
+
+    hidden = {"_orders.csv": orders("O1"), ".a/_b/c/d/.orders": orders("O2"), "orders none": b""}
+    # One archive is cut off on purpose, after many good records.
+    cut_off = gzip.compress(orders("O3") + b"A,O3,2025-01-15,\n" * 300_000)[:-20]
+    upload(1, {**hidden, "orders.csv.gz": cut_off, "orders.csv": orders("O4", "2025-02-30")})
+    upload(2, {"orders.csv": orders("O4")})
+    assert_rows(
+        warehouse.scan(tables.FILE_AUDIT).select("load_id", "object_name", "status", "staged_rows"),
+        [(1, name, "loaded", int(bool(content))) for name, content in hidden.items()]
+        + [(1, "orders.csv.gz", "rejected", 0), (1, "orders.csv", "rejected", 0)]
+        + [(2, "orders.csv", "loaded", 1)],
+    )
+    assert_rows(warehouse.read(tables.STG_ORDERS).select("order_id"), [("O1",), ("O2",), ("O4",)])
+    assert_rows(warehouse.read(tables.QUARANTINE).select("reason"), [("unreadable",), ("bad_date",)])
+
+
 def test_following_a_feed(command, warehouse, tmp_path):
     add_extract_file(tmp_path, tables.FACT_ORDERS, [order("O1", "A", "2025-01-01")])
     command("follow", "churn-alerts", tmp_path)

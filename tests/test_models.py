@@ -1,5 +1,7 @@
 """The models, against exact solutions and held-out labels."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -11,11 +13,12 @@ from lapsewise.operators.features import scoring_features, training_history, tra
 from lapsewise.operators.marts import segmentation
 from lapsewise.plans import scoring
 from lapsewise.queries import dates, models
+from lapsewise.queries.ingestion_sql import FEATURES_AFTER_DAILY_RUN
 from lapsewise.session import small_frame
 from lapsewise.sources.extracts import read_star
 from lapsewise.sources.tables import BACKTEST_REPORTS, CHURN_SCORES, PROVIDER_SEGMENTATION, Star
 from tests.building import RUN_TIME, frame, money, order, star
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,21 @@ def history(facts):
     return training_history(facts, dates.MONTHLY_SNAPSHOTS, RUN_TIME, dates.SNAPSHOT)
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    """The rows of the ready-made model queries, which are started side by side."""
+    queries = (
+        models.landing_to_churn_scores,
+        models.churn_model_backtest,
+        models.churn_model_calibration,
+        models.churn_model_score,
+        models.churn_score_reasons,
+    )
+    with ThreadPoolExecutor() as pool:
+        started = {q: pool.submit(lambda q=q: q(spark, sample_dir).collect()) for q in queries}
+        yield lambda query: started[query].result()
+
+
 def matrix(rows, *columns):
     return rows.select(*columns).toArrow().to_pandas().to_numpy(float)
 
@@ -105,8 +123,39 @@ def test_a_backtest_knows_nothing_dated_after_its_cutoff(spark, odd_dir):
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
-def test_saved_scores_single_out_the_providers_that_have_churned(spark, sample_dir, facts):
-    scores = models.churn_model_score(spark, sample_dir).collect()
+def test_the_registered_backtest_and_its_calibration_agree(results):
+    predictions, bands = results(models.churn_model_backtest), results(models.churn_model_calibration)
+    labels, risks = np.array([row[1:] for row in predictions]).T
+    assert roc_area(risks, labels) > 0.8
+    assert [sum(band[column] for band in bands) for column in (1, 2)] == [len(labels), labels.sum()]
+    assert sum(band[1] * band[3] for band in bands) == pytest.approx(risks.sum(), rel=1e-4)
+
+
+def test_reasons_explain_the_saved_scores_and_tell_who_can_still_be_kept(results):
+    scores = {row.provider_id: row.churn_probability for row in results(models.churn_model_score)}
+    reasons = results(models.churn_score_reasons)
+    assert {row.can_be_kept for row in reasons} == {True, False}
+    for row in reasons:
+        days_overdue = (row.snapshot_date - row.expected_last_cycle_end_date).days
+        assert (row.status == "churned") == (days_overdue >= 90) != row.can_be_kept
+        assert 0.5 <= row.churn_probability == pytest.approx(scores[row.provider_id], abs=1e-4)
+
+
+def test_the_daily_run_scores_the_merged_warehouse(results, sample_dir):
+    scores = results(models.landing_to_churn_scores)
+    _, features = run_sql(FEATURES_AFTER_DAILY_RUN, sample_dir)
+    assert sorted(row[:-1] for row in scores) == sorted(row[:-1] for row in features)
+    risks = {True: [], False: []}
+    for row in scores:
+        assert (row.churn_probability is None) == (row.last_order_date is None)
+        if row.last_order_date:
+            days_overdue = (row.snapshot_date - row.expected_last_cycle_end_date).days
+            risks[days_overdue >= 90].append(row.churn_probability)
+    assert np.mean(risks[True]) - np.mean(risks[False]) >= 0.3
+
+
+def test_saved_scores_single_out_the_providers_that_have_churned(results, facts):
+    scores = results(models.churn_model_score)
     assert len(scores) == facts.providers.count()
     risks = {True: [], False: []}
     for _, snapshot, cycle_end, risk in scores:

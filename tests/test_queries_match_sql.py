@@ -9,6 +9,9 @@ from lapsewise.queries import (
     churn_sql,
     ingestion,
     ingestion_sql,
+    maintenance,
+    maintenance_sql,
+    models,
     quality,
     quality_sql,
     reporting,
@@ -40,6 +43,10 @@ SQL_OF_QUERY = {
     warehouse.load_warehouse: warehouse_sql.LOAD_REPORT,
     warehouse.merge_payments_first_wins: warehouse_sql.FIRST_NEW_PAYMENTS,
     warehouse.upsert_payment_corrections: warehouse_sql.CORRECTED_PAYMENTS,
+    warehouse.upsert_order_corrections: warehouse_sql.CORRECTED_ORDERS,
+    maintenance.archive_merged_staging: maintenance_sql.PLACES_AFTER_ARCHIVING,
+    maintenance.rollback_bad_loads: maintenance_sql.ROLLBACK_REPORT,
+    maintenance.remap_order_cycles: maintenance_sql.REMAPPED_PROVIDERS,
     warehouse.repair_repeated_orders: warehouse_sql.REPAIRED_ORDERS,
     warehouse.provider_cycle_history: warehouse_sql.CYCLE_HISTORY,
     reporting.refresh_segmentation_after_load: reporting_sql.SEGMENTATION_AFTER_LOAD,
@@ -60,6 +67,9 @@ SQL_OF_QUERY = {
     churn.churn_snapshot_rerun: churn_sql.TRAINING_AFTER_RERUN,
     churn.churn_scoring_features: churn_sql.SCORING_FEATURES,
     churn.churn_window_features: churn_sql.WINDOW_FEATURES,
+    churn.churn_window_history: churn_sql.WINDOW_HISTORY,
+    churn.provider_id_aliases: churn_sql.PROVIDER_ALIASES,
+    models.churn_feature_drift: churn_sql.FEATURE_DRIFT,
     churn.churn_label_status: churn_sql.LABEL_STATUS,
     churn.churn_label_orders_and_payments: churn_sql.LABELS_BY_DEFINITION,
     churn.churn_window_sweep: churn_sql.WINDOW_SWEEP,
