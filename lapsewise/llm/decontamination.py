@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from lapsewise.llm.frames import Passengers, lookup_table, stored
 from lapsewise.llm.text import let, lower_ascii, words_of
 
-# A word is a run of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. The separators are listed one
+# by one, which Java tests with a single lookup, while it tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 FINDINGS = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
 
