@@ -78,7 +78,8 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Stage and merge the new files, and score the day before the run with a saved model."""
     landing = LandingFolder(warehouse.spark, args.landing, args.settle)
-    run_scoring(warehouse, landing.files(), args.version, args.run_time.date(), landing.record_lines)
+    run_date = args.run_time.date()
+    run_scoring(warehouse, landing.files(), args.version, run_date, landing.record_lines)
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
@@ -93,7 +94,7 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
-    """Stage every upload to a landing folder, or those that a folder of notices keeps announcing."""
+    """Stage every upload to a landing folder, or those that a folder of notices announces."""
     landing = LandingFolder(warehouse.spark, args.landing, args.settle)
     if args.notices:
         reader = file_stream(warehouse.spark, tables.LANDING_EVENTS.ddl, args.files_per_batch)

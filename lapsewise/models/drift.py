@@ -46,7 +46,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[st
         .groupBy("feature")
         .agg(
             *(F.sum(side).alias(f"{side}_rows") for side in _SIDES),
-            *(F.try_divide(F.sum(f"{side}_sum"), F.sum(side)).alias(f"{side}_mean") for side in _SIDES),
+            *(F.expr(f"try_divide(sum({side}_sum), sum({side})) {side}_mean") for side in _SIDES),
             F.count("*").alias("bins"),
             F.sum("term").alias("stability_index"),
         )

@@ -32,7 +32,9 @@ def provider_aliases(star: Star, snapshot: date, window_days: int = CHURN_WINDOW
         .unionByName(ordered, allowMissingColumns=True)
         .groupBy("provider_id")
         .agg(
-            *(or_zero(F.max(name)).alias(name) for name in ("payment_rows", "order_rows", "revenue")),
+            or_zero(F.max("payment_rows")).alias("payment_rows"),
+            or_zero(F.max("order_rows")).alias("order_rows"),
+            or_zero(F.max("revenue")).alias("revenue"),
             F.max("own_order").alias("own_order"),
         )
         .withColumn("folded", F.lower(F.trim("provider_id")))

@@ -86,14 +86,14 @@ def corrections(staged: DataFrame, stored: DataFrame, entity: Entity) -> DataFra
 
 
 def differing_ids(wanted: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
-    """The ids whose stored rows are not the wanted ones, with the ``stored_months`` of the former."""
+    """The ids whose stored rows are not the wanted ones, with their ``stored_months``."""
     both = wanted.withColumn("is_stored", F.lit(False)).unionByName(
         stored.withColumn("is_stored", F.lit(True))
     )
     stored_month = F.when(F.col("stored") > 0, month_of(entity.date_column))
     return (
         both.groupBy(entity.fact.columns)
-        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("wanted"))
+        .agg(F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS wanted"))
         .groupBy(entity.id_column)
         .agg(
             F.bool_or(F.col("stored") != F.col("wanted")).alias("differs"),
@@ -118,7 +118,7 @@ def settled_ids(
     return (
         judged.unionByName(stored, allowMissingColumns=True)
         .groupBy(columns)
-        .agg(F.bool_and("may_move").alias("may_move"), F.bool_or(F.isnull("may_move")).alias("stored"))
+        .agg(F.expr("bool_and(may_move) AS may_move"), F.expr("any(may_move IS NULL) AS stored"))
         .groupBy(key)
         .agg(F.bool_and(F.col("may_move") & F.col("stored")).alias("is_settled"))
         .where("is_settled")

@@ -66,5 +66,6 @@ def run_scoring(
 ) -> None:
     """Stage and merge the new files, then score the day before ``run_date`` with a saved model."""
     run_time = datetime.combine(run_date, time(), timezone.utc)
-    run_stages(warehouse, files, run_time, stages=("create", "ingest", "load"), read_lines=read_lines)
+    stages = ("create", "ingest", "load")
+    run_stages(warehouse, files, run_time, stages=stages, read_lines=read_lines)
     score_providers(warehouse, warehouse.star(), version, run_date, run_time)

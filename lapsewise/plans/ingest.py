@@ -119,7 +119,9 @@ def _load(
         if outcomes_of:
             writes.append(lambda: write(NOTICE_LOG, outcomes_of(audit)))
         elif warehouse.folder(NOTICE_LOG, load_id=load_id).exists():
-            writes.append(partial(write, NOTICE_LOG, small_frame(warehouse.spark, [], NOTICE_LOG.ddl)))
+            # A stopped load had this number, and what it logged did not happen.
+            nothing = small_frame(warehouse.spark, [], NOTICE_LOG.ddl)
+            writes.append(partial(write, NOTICE_LOG, nothing))
         run_together(warehouse.spark, writes)
         if tallies:
             write(FILE_AUDIT, audit, sum(tally.files for tally in tallies))

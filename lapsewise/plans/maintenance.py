@@ -70,7 +70,7 @@ def repair_orders(warehouse: Warehouse) -> None:
 
 
 def monthly_files(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The number of ``files`` and their ``bytes`` in each ``month`` of a fact table. None is opened."""
+    """The number of ``files`` and their ``bytes`` in each ``month`` of a fact table."""
     warehouse.prepare(entity.fact)
     if not warehouse.is_written(entity.fact):
         return small_frame(warehouse.spark, [], "month string, files bigint, bytes bigint")
@@ -99,7 +99,8 @@ def compact(
         for chosen, files in [(small, 1), *large]:
             within = {entity.month_column: chosen}
             if chosen:
-                warehouse.replace(table, warehouse.read(table, **within), most_files=files, **within)
+                rows = warehouse.read(table, **within)
+                warehouse.replace(table, rows, most_files=files, **within)
         log.info("Compacted %s in %d months", table.name, len(months))
 
 

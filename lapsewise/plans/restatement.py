@@ -56,11 +56,11 @@ def remap_cycles(
     snapshots are then replaced.
     """
     warehouse.prepare(FACT_ORDERS)
-    cycle = cycle_of(F.col("order_type"))
-    changing = warehouse.scan(FACT_ORDERS).where(~cycle.eqNullSafe(F.col("subscription_cycle_months")))
+    column, cycle = "subscription_cycle_months", cycle_of(F.col("order_type"))
+    changing = warehouse.scan(FACT_ORDERS).where(~cycle.eqNullSafe(F.col(column)))
     within = partitions_of(FACT_ORDERS, changing)
     if all(within.values()):
-        orders = warehouse.read(FACT_ORDERS, **within).withColumn("subscription_cycle_months", cycle)
+        orders = warehouse.read(FACT_ORDERS, **within).withColumn(column, cycle)
         warehouse.replace(FACT_ORDERS, orders, **within)
     rebuild_reports(warehouse, warehouse.star(), run_time.astimezone(timezone.utc).date())
     for snapshot in snapshots:

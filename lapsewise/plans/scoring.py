@@ -48,7 +48,7 @@ def score_providers(
 def explain_scores(
     warehouse: Warehouse, version: str, run_date: date, at_risk_from: float = 0.5, most: int = 3
 ) -> DataFrame:
-    """The reasons for a run's stored scores, from the saved model and the features stored with them."""
+    """The reasons for a run's stored scores, from the saved model and the stored features."""
     scored = warehouse.read(CHURN_SCORES, snapshot_date=[scoring_snapshot(run_date)])
     features = scored.where(F.col("churn_probability") >= at_risk_from).drop("churn_probability")
     return churn.reasons(load_model(warehouse, version), features, at_risk_from, most)

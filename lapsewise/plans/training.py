@@ -47,6 +47,6 @@ def backfill_windows(
     observed_through: date,
     windows: Sequence[int],
 ) -> None:
-    """Write the features of several trailing windows for many snapshots, replacing those that exist."""
+    """Write the features of several windows for many snapshots, replacing those that exist."""
     rows = window_history(star, snapshots, observed_through, windows)
     warehouse.replace(WINDOW_HISTORY, rows, snapshot_date=snapshots)

@@ -224,7 +224,8 @@ OVERDUE_CALL_LIST = f"""
 PROVIDER_ALIASES = f"""
     WITH ids AS (
         SELECT provider_id, lower(trim(provider_id, ' ')) AS folded,
-               (SELECT count(*) FROM fact_payments WHERE provider_id = i.provider_id) AS payment_rows,
+               (SELECT count(*) FROM fact_payments
+                WHERE provider_id = i.provider_id) AS payment_rows,
                (SELECT count(*) FROM fact_orders WHERE provider_id = i.provider_id) AS order_rows,
                (SELECT coalesce(sum(total_amount), 0) FROM fact_payments
                 WHERE provider_id = i.provider_id) AS revenue

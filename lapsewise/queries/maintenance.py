@@ -65,9 +65,8 @@ def rollback_bad_loads(
     warehouse = scratch_copy(spark, data_dir, *STAR_TABLES, *STAGING_TABLES)
     roll_back(warehouse, since, until, run_time)
     is_bad = loaded_within("dw_load_timestamp", since, until)
-    return DataFrame.union(
-        *(_rollback_report(warehouse, e, read_extract(spark, data_dir, e.fact), is_bad) for e in ENTITIES)
-    )
+    given = {entity: read_extract(spark, data_dir, entity.fact) for entity in ENTITIES}
+    return DataFrame.union(*(_rollback_report(warehouse, e, given[e], is_bad) for e in given))
 
 
 def _rollback_report(
@@ -82,7 +81,7 @@ def _rollback_report(
         .union(after.withColumn("kind", F.lit("after")))
         .union(resent.withColumn("kind", F.lit("resent")))
     )
-    removed, stayed, remaining = (F.count_if(kind == name) for name in ("removed", "stayed", "after"))
+    removed, stayed, remaining = (F.count_if(kind == k) for k in ("removed", "stayed", "after"))
     report = rows.groupBy(month_of(entity.date_column).alias("month")).agg(
         (removed + stayed).alias("rows_before"),
         removed.alias("rows_removed"),
@@ -102,7 +101,7 @@ def remap_order_cycles(
     snapshot: date = SNAPSHOT,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Apply a new cycle mapping to orders, reports and a snapshot; list the providers it changes."""
+    """Apply a new cycle mapping to orders, reports and a snapshot, and list whom it changes."""
     warehouse = scratch_copy(spark, data_dir, *STAR_TABLES)
     remap_cycles(warehouse, cycle_of, run_time, [snapshot])
     providers, _, given = read_star(spark, data_dir)
@@ -125,6 +124,7 @@ def remap_order_cycles(
             "provider_id",
             "orders_changed",
             *(f"{name}_{when}" for name in ("cycle", "cycle_end") for when in times),
-            *(status_on(snapshot, end=f"cycle_end_{when}").alias(f"status_{when}") for when in times),
+            status_on(snapshot, end="cycle_end_before").alias("status_before"),
+            status_on(snapshot, end="cycle_end_after").alias("status_after"),
         )
     )

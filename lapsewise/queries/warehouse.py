@@ -111,7 +111,7 @@ def upsert_payment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order facts after each staged order's newest version with a cycle has replaced the rest."""
+    """The order facts after each staged order's newest version with a cycle has taken over."""
     warehouse = scratch_copy(spark, data_dir, ORDERS.fact)
     apply_corrections(warehouse, ORDERS, read_extract(spark, data_dir, ORDERS.staging))
     return warehouse.read(ORDERS.fact)

@@ -87,13 +87,14 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A size setting such as '10MB' as a number of bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, until the last block that wants them ends."""
+    """Apply the settings that the session leaves open, for as long as any block wants them."""
     with _defaults_lock:
         ours = [n for n in settings if _default_users[spark, n] or spark.conf.get(n, None) is None]
         for name in ours:

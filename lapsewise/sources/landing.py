@@ -38,7 +38,7 @@ class LandingFolder:
         self._holds_buckets = holds_buckets
 
     def files(self) -> DataFrame:
-        """The files that are there now, like ``LANDING_FILES`` with a ``source`` for the content."""
+        """The files that are there now, like ``LANDING_FILES`` with a ``source`` for content."""
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no landing folder {self._uri}.")
         top = small_frame(self._spark, [(self._uri, "", self._uri, None, None)], objects.ENTRY)

@@ -128,7 +128,7 @@ def _lines(split: dict) -> Iterator[tuple[pa.Array, np.ndarray]]:
 
 
 def _chunks(split: dict) -> Iterator[bytes]:
-    """Whole lines from a split's ``start`` to its ``stop``, or to the end of the file without one."""
+    """Whole lines from a split's ``start`` to its ``stop``, or without one to the end."""
     store, path = locate(split["location"])
     position, stop = split["start"], split["stop"] or sys.maxsize
     with (store.open_input_file if position else store.open_input_stream)(path) as raw:

@@ -119,7 +119,7 @@ QUARANTINE = Table(
         required("file_id", "bigint"),
         required("line_number", "bigint"),
         required("entity", "string"),
-        required("reason", "string", "unreadable, malformed, missing_required, bad_date, bad_amount"),
+        required("reason", "string", "Such as unreadable, malformed, missing_required or bad_date"),
         required("line", "string"),
     ),
     key=("file_id", "line_number"),

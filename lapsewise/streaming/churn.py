@@ -43,8 +43,8 @@ def start_churn_alerts(
 ) -> StreamingQuery:
     """Keep an alert for each term that had lapsed by ``through``; late orders withdraw theirs.
 
-    Without ``through``, the job goes by the current day in UTC. A batch restates the providers whose
-    terms it changed. The first of a run or of a day restates all, and comes even if no order does.
+    Without ``through``, the job goes by the current day in UTC. A batch restates the providers
+    whose terms it changed. The first of a run or day restates all, and comes even if no order does.
     """
     restated_on = None
 

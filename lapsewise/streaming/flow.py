@@ -17,7 +17,7 @@ from lapsewise.plans import load, reporting
 from lapsewise.plans.ingest import ingest_files
 from lapsewise.plans.upsert import partition_values
 from lapsewise.session import run_together
-from lapsewise.sources.tables import ENTITIES, KNOWN_IDS, STAR_TABLES, Entity
+from lapsewise.sources.tables import ENTITIES, KNOWN_IDS, STAR_TABLES, Entity, Staging
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming.runner import start_job
 
@@ -69,12 +69,12 @@ def _merge_and_report(warehouse: Warehouse, ingests: range, run_time: datetime)
 def _merge_earliest_loads(
     warehouse: Warehouse, entity: Entity, versions: DataFrame, first_new_ingest: int
 ) -> load.MergeResult:
-    """Settle the new ids whose earliest load has gained rows, given all their staged ``versions``."""
+    """Settle the new ids whose earliest load has gained rows, from all their staged versions."""
     key, load_key = entity.id_column, [entity.id_column, "load_timestamp"]
-    known = warehouse.scan(KNOWN_IDS, job=[_JOB], entity=[entity.name])
-    earliest = F.min(F.struct("load_timestamp", (F.col("load_id") < first_new_ingest).alias("is_old")))
+    known = warehouse.read(KNOWN_IDS, job=[_JOB], entity=[entity.name]).toDF(key)
+    earliest = F.expr(f"min(struct(load_timestamp, load_id < {first_new_ingest} AS is_old))")
     loads = versions.groupBy(key).agg(earliest.alias("earliest")).select(key, "earliest.*")
-    unknown = KeySet(loads.where("NOT is_old"), [key]).absent_from(known.withColumnRenamed("id", key))
+    unknown = KeySet(loads.where("NOT is_old"), [key]).absent_from(known)
     with warehouse.temporary(unknown) as gained:
         wanted = merges.as_fact(KeySet(gained, load_key).keep(versions), entity)
         months = partition_values(versions, month_of(entity.date_column))

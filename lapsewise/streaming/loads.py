@@ -68,7 +68,8 @@ def start_notice_handling(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id != last_handled:
-            handle_notices(warehouse, batch, landing.files_at(batch), landing.record_lines, batch_id)
+            files = landing.files_at(batch)
+            handle_notices(warehouse, batch, files, landing.record_lines, batch_id)
 
     return start_table_job(warehouse, "notices", notices, handle, interval)
 
@@ -84,7 +85,7 @@ def start_fact_merge(
     """
     key, columns = entity.id_column, entity.fact.columns
     seed = str(note_known_ids(warehouse, entity, "merge"))
-    known = file_stream(staged.sparkSession, KNOWN_IDS.ddl).parquet(seed).select(F.col("id").alias(key))
+    known = file_stream(staged.sparkSession, KNOWN_IDS.ddl).parquet(seed).select("id").toDF(key)
     rows, complete = merges.as_fact(staged, entity), merges.is_complete(entity.fact)
     firsts = (
         rows.where(complete)

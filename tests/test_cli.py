@@ -51,7 +51,7 @@ def test_from_landed_files_to_answers_and_scores(command, warehouse, tmp_path, c
     assert command("reasons", "first") == 0
     command("remap", "stated")
     command("archive", "2100-01-01")
-    assert warehouse.read(tables.STG_ORDERS).isEmpty()
+    assert_rows(warehouse.read(tables.STG_ORDERS).select("order_id"), [("O4",)])
     command("rollback", "2000-01-01", "2100-01-01")
     assert warehouse.read(tables.FACT_ORDERS).isEmpty()
 
@@ -106,7 +106,8 @@ def test_no_upload_is_lost_or_stops_another(command, warehouse, tmp_path, subcom
         + [(2, "orders.csv", "loaded", 1)],
     )
     assert_rows(warehouse.read(tables.STG_ORDERS).select("order_id"), [("O1",), ("O2",), ("O4",)])
-    assert_rows(warehouse.read(tables.QUARANTINE).select("reason"), [("unreadable",), ("bad_date",)])
+    reasons = warehouse.read(tables.QUARANTINE).select("reason")
+    assert_rows(reasons, [("unreadable",), ("bad_date",)])
 
 
 def test_following_a_feed(command, warehouse, tmp_path):

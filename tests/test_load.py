@@ -64,7 +64,7 @@ def test_a_load_inserts_new_ids_with_their_repeats_and_changes_nothing_else(spar
     assert_rows(refused, [("orders", "O2", ("subscription_cycle_months",))])
 
 
-def test_a_merge_that_stops_between_two_files_is_finished_by_the_next(spark, warehouse, monkeypatch):
+def test_a_merge_that_stops_between_two_files_is_finished_later(spark, warehouse, monkeypatch):
     rows = [payment("P", "A", "2025-01-01", "10"), payment("P", "A", "2025-02-01", "99")]
     staged, rename = frame(spark, STG_PAYMENTS, rows), StoragePath.rename
 
@@ -73,7 +73,7 @@ def test_a_merge_that_stops_between_two_files_is_finished_by_the_next(spark, war
             raise RuntimeError("stopped by the test")
         rename(path, target)
 
-    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped by the test"):
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped by"):
         stopping.setattr(StoragePath, "rename", rename_one_file)
         merge_facts(warehouse, PAYMENTS, staged)
     assert len(stored_files(warehouse, FACT_PAYMENTS)) == 1

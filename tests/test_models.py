@@ -124,7 +124,7 @@ def test_a_backtest_knows_nothing_dated_after_its_cutoff(spark, odd_dir):
 
 
 def test_the_registered_backtest_and_its_calibration_agree(results):
-    predictions, bands = results(models.churn_model_backtest), results(models.churn_model_calibration)
+    predictions, bands = map(results, (models.churn_model_backtest, models.churn_model_calibration))
     labels, risks = np.array([row[1:] for row in predictions]).T
     assert roc_area(risks, labels) > 0.8
     assert [sum(band[column] for band in bands) for column in (1, 2)] == [len(labels), labels.sum()]

@@ -70,7 +70,7 @@ def test_a_merge_reads_only_the_ids_of_the_fact_table(spark, shuffling_spark, sa
 def test_a_refresh_screens_the_facts_before_it_aggregates_them(spark, sample_dir, plan_of):
     star = read_star(spark, sample_dir)
     rebuilt = checkpointed(marts.segmentation(star, dates.TODAY))
-    changed = small_frame(spark, rebuilt.dropna().select("provider_id").take(1), "provider_id string")
+    changed = small_frame(spark, [rebuilt.dropna().first()[:1]], "provider_id string")
     refreshed = marts.restated_segmentation(star, rebuilt, changed, dates.TODAY)
     plan = plan_of(refreshed)
     tree = plan.split("\n\n")[0].splitlines()

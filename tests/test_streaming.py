@@ -122,7 +122,7 @@ def test_each_new_order_is_inserted_once(replay, warehouse, odd_dir):
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 2, None])
-def test_the_first_row_wins_however_its_load_is_split_or_ordered(warehouse, tmp_path, files_per_batch):
+def test_the_first_row_wins_however_loads_are_batched(warehouse, tmp_path, files_per_batch):
     known = order("known", "A", "2024-01-01")
     import_rows(warehouse, {FACT_ORDERS: frame(warehouse.spark, FACT_ORDERS, [known])})
     winners = [order("split", "A", "2025-01-01"), order("late", "A", "2025-03-01", 6, "2025-09-01")]
@@ -144,7 +144,7 @@ def test_a_merging_batch_opens_no_month_but_its_own(warehouse, tmp_path):
     import_rows(warehouse, {FACT_ORDERS: frame(warehouse.spark, FACT_ORDERS, [known])})
     (old_file,) = stored_files(warehouse, FACT_ORDERS)
     for names in (["first"], ["first", "known", "second"]):
-        add_extract_file(tmp_path, ORDERS.staging, [order(name, "A", "2025-01-01") for name in names])
+        add_extract_file(tmp_path, ORDERS.staging, [order(n, "A", "2025-01-01") for n in names])
         staged = stream_extract(warehouse.spark, tmp_path, ORDERS.staging)
         loads.start_fact_merge(warehouse, ORDERS, staged).awaitTermination()
         (folder_of(warehouse, FACT_ORDERS) / old_file).write_text("corrupted for the test")
@@ -193,7 +193,8 @@ def test_a_replayed_batch_of_notices_is_not_handled_twice(warehouse, tmp_path):
         add_extract_file(tmp_path, tables.LANDING_EVENTS, delivered)
         catch_up()
     # Without its commit, the last batch looks as if the job had stopped just after handling it.
-    for commit in Path(urlparse(warehouse.location("checkpoints/notices/commits")).path).glob("*1*"):
+    commits = Path(urlparse(warehouse.location("checkpoints/notices/commits")).path)
+    for commit in commits.glob("*1*"):
         commit.unlink()
     catch_up()
     logged = notice_totals(warehouse.finished(tables.NOTICE_LOG))
@@ -210,7 +211,7 @@ def test_the_flow_keeps_the_earliest_load_of_an_id_whenever_its_files_come(wareh
     later = ["header", "P,B,2025-02-01,,,900,,", "known,C,2025-01-01,,,900,,"]
     earlier = ["header", "P,A,2025-01-05,,,20,,"]
     waves = [
-        [landed(1, "payments 1", *later, landed_at="2025-12-21"), landed(2, "orders", "header", "?")],
+        [landed(1, "payments 1", *later, landed_at="2025-12-21"), landed(2, "orders", "?", "?")],
         [landed(3, "payments 3", *earlier), landed(4, "orders 4", "header", "A,O,2025-01-31,6m")],
         [landed(5, "payments 5", *earlier)],
     ]
@@ -225,8 +226,8 @@ def test_the_flow_keeps_the_earliest_load_of_an_id_whenever_its_files_come(wareh
             with stopped_before_writing(FACT_ORDERS):
                 catch_up()
         catch_up()
-    segmentation = warehouse.read(tables.PROVIDER_SEGMENTATION).select("provider_id", "revenue_total")
-    assert_rows(segmentation, [("A", 41), ("B", None), ("C", None)])
+    revenues = warehouse.read(tables.PROVIDER_SEGMENTATION).select("provider_id", "revenue_total")
+    assert_rows(revenues, [("A", 41), ("B", None), ("C", None)])
     analysis = warehouse.read(tables.PROVIDER_CYCLE_ANALYSIS)
     assert_rows(analysis.select("cycle_months", "cycle_revenue_total"), [(6, 41)])
 

@@ -8,7 +8,17 @@ from lapsewise.models.drift import feature_drift
 from lapsewise.queries import churn, ingestion, quality, reporting, retention
 from lapsewise.session import small_frame
 from lapsewise.sources import tables
-from tests.building import add_extract_file, at, day, landed, money, notice, order, payment, provider
+from tests.building import (
+    add_extract_file,
+    at,
+    day,
+    landed,
+    money,
+    notice,
+    order,
+    payment,
+    provider,
+)
 from tests.comparing import assert_rows
 
 JAN, FEB, MAR, APR = (day(f"2025-0{month}-01") for month in range(1, 5))
@@ -41,9 +51,8 @@ def test_a_window_holds_its_first_and_last_day(run):
     payments = [payment("1", "A", "2025-09-01", "3", profit="1")] * 2
     payments += [payment("2", "A", "2025-08-31", "-6"), payment("3", "A", "2025-10-01", "50")]
     orders = [order("1", "A", "2025-09-30", order_type=None), order("2", "A", "2025-08-31")]
-    result = run(churn.churn_window_features, "AB", payments=payments, orders=orders, windows=[30, 31])
     assert_rows(
-        result,
+        run(churn.churn_window_features, "AB", payments=payments, orders=orders, windows=[30, 31]),
         [
             ("A", 30, 6, 2, 1, money("0.333333333"), 2, 1, 0),
             ("A", 31, 0, 2, 1, None, 3, 2, 1),
@@ -56,7 +65,8 @@ def test_a_window_holds_its_first_and_last_day(run):
 def test_the_window_history_sees_nothing_after_each_snapshot(run):
     orders = [order("1", "A", "2025-01-15"), order("2", "A", "2025-07-14")]
     orders += [order("3", "B", "2025-02-28"), order("4", "C", "2025-01-15", 9)]
-    payments = [payment("1", "A", "2025-01-30", "8", profit="2"), payment("2", "A", "2025-02-01", "2")]
+    payments = [payment("1", "A", "2025-01-30", "8", profit="2")]
+    payments += [payment("2", "A", "2025-02-01", "2")]
     january, february = snapshots = [day("2025-01-31"), day("2025-02-28")]
     given = {"payments": payments, "orders": orders, "snapshots": snapshots, "windows": [29, 30]}
     assert_rows(
@@ -98,8 +108,8 @@ def test_a_longer_churn_window_finds_more_renewals_but_decides_fewer_labels(run)
 
 def test_rows_loaded_from_midnight_on_restate_a_snapshot(run):
     in_time, late = "2025-09-30 23:59:59.999999", "2025-10-01"
-    payments = [payment("1", "A", "2025-07-03", "5", in_time), payment("2", "A", "2025-07-03", None)]
-    payments += [payment("3", "C", "2025-07-02", loaded=late)]
+    payments = [payment("1", "A", "2025-07-03", "5", in_time)]
+    payments += [payment("2", "A", "2025-07-03", None, late), payment("3", "C", "2025-07-02")]
     orders = [order("1", "B", "2025-04-03", loaded=late)]
     assert_rows(
         run(churn.churn_feature_restatement, "ABC", payments=payments, orders=orders),
@@ -143,7 +153,8 @@ def test_drift_merges_equal_deciles_and_counts_empty_bins(spark):
         shares = ([(n + 0.5) / (sum(ns) + len(ns) / 2) for n in ns] for ns in (trained, scored))
         return sum((s - t) * math.log(s / t) for t, s in zip(*shares))
 
-    assert {row[0]: row[1:] for row in feature_drift(training, scoring, ["x", "flat"]).collect()} == {
+    drift = feature_drift(training, scoring, ["x", "flat"]).collect()
+    assert {row[0]: row[1:] for row in drift} == {
         "x": pytest.approx((10, 3, 2.4, 7 / 3, 3, index([6, 3, 1], [1, 2, 0]))),
         "flat": pytest.approx((10, 3, 1, 1, 2, index([10, 0], [3, 0]))),
     }
@@ -161,7 +172,8 @@ TERMS = [
 
 
 def test_each_term_has_one_outcome(run):
-    assert_rows(run(retention.renewal_outcomes_by_month, orders=TERMS), [(3, APR, 4, 1, 1, 1, 1, 0.75)])
+    outcomes = run(retention.renewal_outcomes_by_month, orders=TERMS)
+    assert_rows(outcomes, [(3, APR, 4, 1, 1, 1, 1, 0.75)])
 
 
 def test_an_early_renewal_is_a_switch_and_a_late_one_is_churn(run):
@@ -328,10 +340,13 @@ def test_every_staged_row_is_merged_pending_or_ignored(run):
 def test_loads_are_told_apart_to_the_microsecond_and_lag_by_utc_days(run):
     before, after = "2025-01-31 23:59:59.999999", "2025-02-01"
     orders = [order("1", "A", "2025-01-30", loaded=before)] * 2
-    orders += [order("2", "a", "2025-02-02", loaded=before), order("1", "A", "2025-01-30", 3, after)]
+    orders += [order("2", "a", "2025-02-02", 3, before), order("1", "A", "2025-01-30", 3, after)]
     assert_rows(
         run(quality.load_audit, orders=orders),
-        [("fact_orders", at(before), 3, 2, 2, 2, -2, 1), ("fact_orders", at(after), 1, 1, 1, 1, 2, 2)],
+        [
+            ("fact_orders", at(before), 3, 2, 2, 2, -2, 1),
+            ("fact_orders", at(after), 1, 1, 1, 1, 2, 2),
+        ],
     )
     assert_rows(
         run(quality.fact_completeness_by_lag, orders=orders),
