@@ -106,14 +106,19 @@ def fit(
 
 
 def score(
-    model: KatzModel, docs: DataFrame, additive: float = 0.1, part_bytes: int = 8 << 20
+    model: KatzModel,
+    docs: DataFrame,
+    additive: float = 0.1,
+    part_bytes: int = 8 << 20,
+    waves: int = 2,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
     ``score`` is the model's. ``unigram_score`` is a baseline that adds ``additive`` to every unigram
-    count. A null or empty text is scored as the end marker alone. Each row is scored by its own
-    whole text, also if its id is null or repeated. Other columns are ignored, and an empty table
-    gives no rows.
+    count. N-grams are looked up in ``waves``: more of them need less disk and more time.
+
+    A null or empty text is scored as the end marker alone. Each row is scored by its own whole text,
+    also if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     texts = Passengers(docs, "doc_id", "text").rows.select(F.col("doc_id").cast("long"), "text")
     blocks = texts.mapInArrow(
@@ -127,7 +132,7 @@ def score(
             histories = partial(_block_keys, length=length, keys=("history",))
             lookups.append(Lookup(level.contexts, ("total", "backoff"), histories))
         ngrams = partial(_block_keys, length=length, keys=level.ngrams.keys)
-        lookups.append(Lookup(level.ngrams, ("count",), ngrams))
+        lookups.append(Lookup(level.ngrams, ("count",), ngrams, waves if length > 1 else 1))
     discounts = [level.discounts for level in model.levels]
     total, unknown = model.unigram_total, model.unknown_probability
     smoothed_total = model.tokens + additive * (model.vocabulary + 1)

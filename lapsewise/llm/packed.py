@@ -9,6 +9,7 @@ shuffled again: the keys to look up come to them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -50,11 +51,20 @@ class PackedTable:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Asks ``table`` for the ``values`` of the keys that ``keys_of`` finds in a packed row."""
+    """Asks ``table`` for the ``values`` of the keys that ``keys_of`` finds in a packed row.
+
+    The partitions are asked in ``waves``, and only one wave's keys are on disk at a time.
+    """
 
     table: PackedTable
     values: tuple[str, ...]
     keys_of: Callable[[Rows], np.ndarray]
+    waves: int = 1
+
+    def part_ranges(self) -> list[range]:
+        """The partitions that each wave asks."""
+        step = math.ceil(self.table.parts / self.waves)
+        return [range(first, first + step) for first in range(0, self.table.parts, step)]
 
 
 def flat(rows: Rows, name: str) -> np.ndarray:
@@ -115,8 +125,9 @@ def with_lookups(
     An answer has one value per key asked, in the same order, and 0 where the table lacks the key.
     """
     replies = [
-        _replies(askers, lookup).withColumn("lookup", F.lit(number))
+        _replies(askers, lookup, wave).withColumn("lookup", F.lit(number))
         for number, lookup in enumerate(lookups)
+        for wave in lookup.part_ranges()
     ]
     questions = [(lookup.values, lookup.keys_of) for lookup in lookups]
 
@@ -150,14 +161,15 @@ def _buckets(rows: DataFrame) -> int:
     return min(int(rows.sparkSession.conf.get(limit)) for limit in limits)
 
 
-def _replies(askers: DataFrame, lookup: Lookup) -> DataFrame:
+def _replies(askers: DataFrame, lookup: Lookup, wave: range) -> DataFrame:
     """What each partition (``sender``) answers to each asker (``part``), in the order of the keys."""
     keys_of, names = lookup.keys_of, lookup.values
     keys, parts = lookup.table.keys, lookup.table.parts
 
     def ask(batches):
         for asker in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            wanted, _ = np.unique(keys_of(asker), return_counts=True)
+            part = _part_of(wanted := keys_of(asker), parts)
+            wanted, _ = np.unique(wanted[(wave.start <= part) & (part < wave.stop)], return_counts=True)
             rows = pack(*np.unique(_part_of(wanted, parts), return_counts=True), {"key": wanted})
             yield rows.append_column("asker", pa.repeat(asker["part"][0], len(rows)))
 
@@ -170,7 +182,8 @@ def _replies(askers: DataFrame, lookup: Lookup) -> DataFrame:
         return pa.table(rows).append_column("sender", asked["part"])
 
     requests = askers.mapInArrow(ask, "part long, key array<long>, asker long").groupBy("part")
-    meetings = lookup.table.rows.select("part", *keys, *names).groupBy("part").cogroup(requests)
+    partitions = lookup.table.rows.where(F.col("part").between(wave[0], wave[-1]))
+    meetings = partitions.select("part", *keys, *names).groupBy("part").cogroup(requests)
     replies = meetings.applyInArrow(answer, "part long, values array<double>, sender long")
     spark, path = askers.sparkSession, scratch_path(askers.sparkSession)
     with session_defaults(spark, RELEASE_SHUFFLE_FILES):
