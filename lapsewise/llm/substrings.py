@@ -99,16 +99,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
 
     windows = texts.join(seeds, "row_hash").mapInArrow(
         partial(_windows, anchoring=anchoring),
-        "hash long, check int, row_hash long, doc_id long, at int, settled boolean",
+        "hash long, check int, row_hash long, doc_id long, at int, recurs boolean, settled boolean",
     )
     late = _where_among_equals(
         windows, ["hash", "check"], lambda equals: F.col("doc_id") > F.min("doc_id").over(equals)
     )
-    cuts = late.groupBy("row_hash").agg(F.collect_set(F.struct("doc_id", "at")).alias("cuts"))
+    cuts = late.groupBy("row_hash").agg(F.expr("collect_set(struct(doc_id, at, recurs)) AS cuts"))
 
-    own_starts = F.filter("cuts", lambda cut: cut.doc_id == F.col("doc_id")).getField("at")
+    own = F.filter("cuts", lambda cut: cut.doc_id == F.col("doc_id"))
+    recurring = F.filter(own, lambda cut: cut.recurs)
     cut = batch_udf(partial(_cut, window_words=window_words), _REMOVAL_TYPE)
-    removal = cut(F.col("text").cast("binary"), own_starts)
+    removal = cut(F.col("text").cast("binary"), own.getField("at"), recurring.getField("at"))
     result = rows.join(cuts, "row_hash", "left").withColumn("removal", removal)
     return passengers.restore(result.select("*", "removal.*"), *REMOVAL)
 
@@ -144,7 +145,10 @@ def _anchors(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterato
 
 
 def _windows(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
-    """The hash of every window around a shared anchor, settled if its batch has it earlier."""
+    """The hash of every window around a shared anchor, settled if its batch has it earlier.
+
+    Of a window that ``recurs`` in the batch's earliest text, only the first place is sent on.
+    """
     for batch in _slices(batches):
         digests, places = [], []
         for text, anchors in zip(encoded_texts(batch["text"]), batch["anchors"], strict=True):
@@ -159,7 +163,9 @@ def _windows(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterato
         by_id = np.argsort(doc_id, kind="stable")
         distinct, firsts = np.unique(hashes[by_id], return_index=True)
         earliest = by_id[firsts][np.searchsorted(distinct, hashes)]
-        settled = (checks == checks[earliest]) & (doc_id > doc_id[earliest])
+        follows = (checks == checks[earliest]) & (earliest != np.arange(len(hashes)))
+        settled = follows & (doc_id > doc_id[earliest])
+        echoes = follows & ~settled & (row_hash == row_hash[earliest])
         yield pa.record_batch(
             {
                 "hash": np.where(settled, row_hash, hashes),
@@ -167,9 +173,10 @@ def _windows(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterato
                 "row_hash": row_hash,
                 "doc_id": doc_id,
                 "at": np.concatenate(places).astype(np.int32),
+                "recurs": np.bincount(earliest[echoes], minlength=len(hashes)) > 0,
                 "settled": settled,
             }
-        )
+        ).filter(pa.array(~echoes))
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -201,8 +208,20 @@ def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:size] > 0
 
 
-def _cut(text: bytes | None, starts: list[int] | None, window_words: int) -> tuple:
+def _places_of(words: list[bytes], starts: list[int], length: int) -> list[int]:
+    """Every start of a window that equals one of those at ``starts``."""
+    everywhere = np.arange(len(words) - length + 1)
+    digests = list(map(xxhash.xxh3_128_digest, _runs(words, everywhere, length)))
+    wanted = {digests[start] for start in starts}
+    return [start for start, digest in enumerate(digests) if digest in wanted]
+
+
+def _cut(
+    text: bytes | None, starts: list[int] | None, recurring: list[int] | None, window_words: int
+) -> tuple:
     words = (text or b"").split()
+    if recurring:
+        starts = starts + _places_of(words, recurring, window_words)
     spans, kept, done = [], [], 0
     for start in sorted(starts or ()):
         if not spans or start > done:

@@ -61,6 +61,7 @@ def test_copies_edits_and_odd_rows_match_the_comparison_of_all_windows(any_spark
     rows += [(200 + n, " ".join([*words[: 37 * n], "edit", *words[37 * n + 1 :]])) for n in range(9)]
     rows += [(300, prose(3, 49)), (301, prose(3, 49)), (302, f"{prose(4, 60)} " * 2)]
     rows += [(303, "la " * 300), (304, "la " * 50), (305, shared.upper()), (None, shared)]
+    rows += [(310, "la " * 70), *((330 - n, f"x{n} " + "ping pong " * (40 + n)) for n in range(16))]
     rows += [(9005, prose(92, 70)), (9006, prose(91, 60)), *[(400, shared)] * 9, *odd_rows()]
     assert_exact(any_spark, rows, 50)
 
