@@ -42,8 +42,8 @@ def rotate_perspectives(
     the assistant's words with their closing marker.
 
     A longer conversation is cut into a ``segment`` for every ``max_turns`` turn numbers, and a
-    segment that equal numbers overfill into several a ``part``. Every message is in one of them, and
-    each is rendered for those who speak in it, so no conversation has to fit into a task.
+    segment that equal numbers overfill is cut again by ``part``. Every message is in one piece, and
+    each piece is rendered for those who speak in it, so no conversation has to fit into a task.
 
     Messages follow each other by turn (null first), speaker and text. A repeated row counts once. A
     null text is empty, a null speaker is ``unknown``, and rows without a ``conv_id`` are one

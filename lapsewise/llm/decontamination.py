@@ -31,8 +31,8 @@ class Containment:
     """What counts as an occurrence. The defaults ask for ten consecutive words, verbatim.
 
     The passages of an item are its runs of ``passage_words`` words, or the whole item if it is
-    shorter. ``threshold`` is the share of a passage's shingles that must occur, and ``slack`` is how
-    many words each may lie from its place.
+    shorter. ``threshold`` is the share of a passage's shingles that must occur, and ``slack`` is
+    how many words each may lie from its place.
     """
 
     passage_words: int = 10
@@ -60,9 +60,9 @@ def with_contamination(
     (A to Z) and ASCII punctuation are ignored.
 
     A null or empty text has no words, in a document or an item. An item without an id hits words
-    but is not listed, and a repeated item is listed once. Every row is judged by its own whole text,
-    also if its id is null or repeated. An empty benchmark hits nothing, and no documents give no
-    rows. Columns named in ``FINDINGS`` are replaced.
+    but is not listed, and a repeated item is listed once. Every row is judged by its own whole
+    text, also if its id is null or repeated. An empty benchmark hits nothing, and no documents give
+    no rows. Columns named in ``FINDINGS`` are replaced.
     """
     passengers = Passengers(docs, "doc_id", "text")
     hits = _hits(passengers.rows, benchmark, rule)
@@ -76,7 +76,8 @@ def with_contamination(
         "item_ids": F.coalesce("item_ids", F.array()),
         "contaminated": F.col("n_hit").isNotNull(),
     }
-    return passengers.restore(counted.join(hits, "document", "left").withColumns(findings), *FINDINGS)
+    judged = counted.join(hits, "document", "left").withColumns(findings)
+    return passengers.restore(judged, *FINDINGS)
 
 
 def drop_contaminated(
@@ -178,7 +179,7 @@ def _document_shingles(docs: DataFrame, widths: Sequence[int], reach: int) -> Da
 
 
 def _prefixes(passages: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Each passage's rarest shingles, as many as it needs. Those absent from the corpus drop out."""
+    """Each passage's rarest shingles, as many as it needs, without those that no document has."""
     shingles = passages.selectExpr("*", "explode(sequence(0, shingles - 1)) AS place").withColumn(
         "token", F.expr("xxhash64(slice(wanted, place + 1, width))")
     )

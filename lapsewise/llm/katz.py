@@ -114,10 +114,10 @@ def score(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
-    ``score`` is the model's. ``unigram_score`` is a baseline that adds ``additive`` to every unigram
-    count. N-grams are looked up in ``waves``: more of them need less disk and more time.
+    ``score`` is the model's. ``unigram_score`` is a baseline that adds ``additive`` to every
+    unigram count. N-grams are looked up in ``waves``: more of them need less disk and more time.
 
-    A null or empty text is scored as the end marker alone. Each row is scored by its own whole text,
+    A null or empty text is scored as the end marker alone. Each row is scored by its whole text,
     also if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     texts = Passengers(docs, "doc_id", "text").rows.select(F.col("doc_id").cast("long"), "text")
@@ -254,7 +254,7 @@ def _tokenized(
         given = batch["doc_id"] if "doc_id" in batch.schema.names else pa.nulls(len(batch))
         for doc_id, text in zip(given.to_pylist(), encoded_texts(batch["text"]), strict=True):
             tokens = [*text.lower().split(), _END]
-            hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)))
+            hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64))
             ids.append(doc_id)
             used += len(text) + 16
             if used >= part_bytes:

@@ -162,14 +162,15 @@ def _buckets(rows: DataFrame) -> int:
 
 
 def _replies(askers: DataFrame, lookup: Lookup, wave: range) -> DataFrame:
-    """What each partition (``sender``) answers to each asker (``part``), in the order of the keys."""
+    """What each partition (``sender``) answers to each asker (``part``), in key order."""
     keys_of, names = lookup.keys_of, lookup.values
     keys, parts = lookup.table.keys, lookup.table.parts
 
     def ask(batches):
         for asker in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             part = _part_of(wanted := keys_of(asker), parts)
-            wanted, _ = np.unique(wanted[(wave.start <= part) & (part < wave.stop)], return_counts=True)
+            is_due = (wave.start <= part) & (part < wave.stop)
+            wanted, _ = np.unique(wanted[is_due], return_counts=True)
             rows = pack(*np.unique(_part_of(wanted, parts), return_counts=True), {"key": wanted})
             yield rows.append_column("asker", pa.repeat(asker["part"][0], len(rows)))
 

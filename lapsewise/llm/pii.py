@@ -57,7 +57,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3)
     rows = passengers.rows.withColumn("entities", batch_udf(_entities, "array<string>")("text"))
     holders = stored(rows.where("size(entities) > 0").withColumn("digest", F.unhex(F.md5("text"))))
     risky = _disclosing_terms(holders, passengers.rows.select("text"), max_disclosure, min_support)
-    risky = lookup_table(risky, 16 + 16 * F.size("terms") + F.octet_length(F.concat_ws("", "terms")))
+    risky = lookup_table(risky, 16 + 6 * F.octet_length(F.to_json("terms")))
     rewrite = batch_udf(_rewritten, f"spans {SPANS_TYPE}, sanitised_text string")
     changed = holders.join(risky, "digest", "left").withColumn("result", rewrite("text", "terms"))
     unchanged = {"spans": F.array().cast(SPANS_TYPE), "sanitised_text": or_empty("text")}
@@ -75,7 +75,7 @@ def find_entities(text: str) -> list[Span]:
     if _DIGIT.search(text):
         numbers = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
         for kind, pattern, is_valid in numbers:
-            spans += [(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+            spans += [(kind, *one.span()) for one in pattern.finditer(text) if is_valid(one[0])]
     return in_order(spans, KINDS)
 
 

@@ -85,7 +85,8 @@ def with_verdicts(
     empty table gives no rows. Columns named in ``VERDICT`` are replaced.
     """
     passengers = Passengers(statistics, "lang", "source", *STATISTICS)
-    failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    too_short = f"n_words < {max(min_words, 1)}"
+    failed = f"{too_short} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     coordinates = {
         f"x{axis}": F.expr(f"if(base_failed, NULL, rint({value} / {spread} * {_GRID}) / {_GRID})")
         for axis, (value, spread) in enumerate(_COORDINATES)
@@ -115,7 +116,8 @@ def with_verdicts(
 def drop_low_quality(docs: DataFrame, **rules) -> DataFrame:
     """The rows that :func:`with_verdicts` keeps, with all their columns unchanged."""
     passengers = Passengers(docs, "text", "lang", "source")
-    return passengers.restore(with_verdicts(with_statistics(passengers.rows), **rules).where("kept"))
+    judged = with_verdicts(with_statistics(passengers.rows), **rules)
+    return passengers.restore(judged.where("kept"))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -140,7 +142,7 @@ def _starts_of_twins(ordered: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    """The words in windows with these ascending starts. The first one, with no gap, counts whole."""
+    """The words in windows with these ascending starts. The first has no gap and counts whole."""
     added = F.transform(
         starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
     )

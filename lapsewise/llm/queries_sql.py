@@ -5,11 +5,15 @@ REPEATED_PASSAGES = r"""
         SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ),
-    placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+    placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+    ),
     windows AS (
         SELECT doc_id, place, md5(string_agg(word, ' ') OVER fifty) AS passage
         FROM placed
-        WINDOW fifty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+        WINDOW fifty AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+        )
         QUALIFY count(*) OVER fifty = 50
     ),
     removed AS (
@@ -39,7 +43,9 @@ BENCHMARK_CONTAMINATION = f"""
     ),
     ahead AS (
         SELECT doc_id, place, list(word) OVER ten AS words
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+        FROM (
+            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+        )
         WINDOW ten AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
     ),
     hits AS (

@@ -23,7 +23,7 @@ ENCODINGS = {
 def infer_encoding(token: str) -> str | None:
     """The narrowest encoding that has all characters of the token."""
     used = set(token)
-    return next((name for name, classes in ENCODINGS.items() if used <= set("".join(classes))), None)
+    return next((name for name in ENCODINGS if used <= set("".join(ENCODINGS[name]))), None)
 
 
 def randomness(token: str, encoding: str) -> float:

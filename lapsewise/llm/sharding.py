@@ -143,7 +143,7 @@ def rebalance(
     while (gap := max(loads) - min(loads)) > tolerance * mean:
         heavy, light = loads.index(max(loads)), loads.index(min(loads))
         wanted = min(loads[heavy] - mean, mean - loads[light])
-        useful = [(abs(sizes[slot] - wanted), slot) for slot in held[heavy] if 0 < sizes[slot] < gap]
+        useful = [(abs(sizes[one] - wanted), one) for one in held[heavy] if 0 < sizes[one] < gap]
         if not useful:
             break
         _, slot = min(useful)

@@ -71,7 +71,8 @@ def drop_near_duplicates(
         F.col("doc_id").isNull().alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
     rows = passengers.rows.withColumn("document", document)
-    members = stored(rows.select("document", _fingerprint("text", shingle_words).alias("fingerprint")))
+    fingerprint = _fingerprint("text", shingle_words).alias("fingerprint")
+    members = stored(rows.select("document", fingerprint))
     groups = _with_roots(members, max_distance).groupBy("root")
     firsts = groups.agg(F.min("document").alias("document")).drop("root")
     copy = F.row_number().over(Window.partitionBy("document").orderBy("doc_id"))

@@ -12,14 +12,14 @@ a passage in a third of all documents brings its task only one row per batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewise.llm.frames import Passengers, batch_udf, stored
@@ -75,12 +75,12 @@ class Anchoring:
 def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame:
     """Remove every word in a window that a document with a smaller ``doc_id`` also has.
 
-    A window is ``window_words`` consecutive words, compared unchanged by a 96-bit hash and always on
-    the input. Each row gets ``n_words``, ``n_removed``, ``removed_spans`` (word positions from 0,
-    end exclusive) and ``kept_text``, the remaining words joined by single spaces.
+    A window is ``window_words`` consecutive words, compared unchanged by a 96-bit hash and always
+    on the input. Each row gets ``n_words``, ``n_removed``, ``removed_spans`` (word positions from
+    0, end exclusive) and ``kept_text``, the remaining words joined by single spaces.
 
-    A null or blank text has no words and keeps the empty text. Repeats within one document stay, and
-    so do those between rows of equal id, as neither is earlier. A row without an id is neither
+    A null or blank text has no words and keeps the empty text. Repeats within one document stay,
+    and so do those between rows of equal id, as neither is earlier. A row without an id is neither
     earlier nor later than any other. An empty table gives no rows. Columns named in ``REMOVAL`` are
     replaced.
     """
@@ -114,9 +114,11 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     return passengers.restore(result.select("*", "removal.*"), *REMOVAL)
 
 
-def _where_among_equals(hashed: DataFrame, keys: list[str], condition) -> DataFrame:
+def _where_among_equals(
+    hashed: DataFrame, keys: list[str], condition: Callable[[WindowSpec], Column]
+) -> DataFrame:
     """The rows that their batch has settled, or that meet a condition among all of their hash."""
-    chosen: Column = F.col("settled") | condition(Window.partitionBy(*keys))
+    chosen = F.col("settled") | condition(Window.partitionBy(*keys))
     return hashed.withColumn("chosen", chosen).where("chosen")
 
 
@@ -132,7 +134,7 @@ def _anchors(batches: Iterable[pa.RecordBatch], anchoring: Anchoring) -> Iterato
         hashes = np.frombuffer(b"".join(digests), np.int64)
         row_hash = np.repeat(batch["row_hash"].to_numpy(), [len(at) for at in places])
         at = np.concatenate(places).astype(np.int32)
-        _, firsts, group, copies = np.unique(hashes, True, True, True)
+        _, firsts, group, copies = np.unique_all(hashes)
         speaks = firsts[group] == np.arange(len(hashes))
         yield pa.record_batch(
             {
@@ -198,7 +200,8 @@ def _runs(words: list[bytes], starts: np.ndarray, length: int) -> Iterator[bytes
     """The ``length`` words from each start, each followed by a space."""
     spaced = b" ".join(words) + b" "
     edges = np.concatenate([[0], np.flatnonzero(np.frombuffer(spaced, np.uint8) == 32) + 1])
-    return map(spaced.__getitem__, map(slice, edges[starts].tolist(), edges[starts + length].tolist()))
+    stretches = map(slice, edges[starts].tolist(), edges[starts + length].tolist())
+    return map(spaced.__getitem__, stretches)
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:

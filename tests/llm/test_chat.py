@@ -17,7 +17,8 @@ def learnt(example):
 def test_each_participant_is_the_assistant_once(spark):
     rows = [(1, 3, "Ann", "Bye"), (1, 0, "system", "Be brief."), (1, 1, "Ann", "Hi \U0001f600")]
     rows += [(1, 2, "Bo Li", "Hello"), (1, 4, "Cy", "")]
-    found = {e.perspective: e for e in rotate_perspectives(small_frame(spark, rows, TURNS)).collect()}
+    examples = rotate_perspectives(small_frame(spark, rows, TURNS)).collect()
+    found = {example.perspective: example for example in examples}
     assert found["Bo Li"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>user name=Ann\nHi \U0001f600<|im_end|>\n"

@@ -99,6 +99,7 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_only_the_contaminated_rows_are_dropped(spark):
     benchmark = small_frame(spark, ITEMS, "item_id long, text string")
-    clean = [row[:2] for row in ROWS if not next(iter(by_sliding([row], ITEMS, 10, list.__eq__)))[-1]]
+    verdicts = [by_sliding([row], ITEMS, 10, list.__eq__).popitem()[0] for row in ROWS]
+    clean = [row[:2] for row, (*_, contaminated) in zip(ROWS, verdicts) if not contaminated]
     kept = drop_contaminated(documents(spark, ROWS), benchmark)
     assert tally(kept, "doc_id", "text") == Counter(clean)

@@ -62,7 +62,7 @@ def test_a_small_source_is_read_again_and_an_unweighted_one_is_left_out(spark):
     assert {key for key in chosen if key[0] != "b"} == {("a", 0)}
 
 
-def test_a_source_too_light_for_the_resolution_neither_vanishes_nor_ends_the_mix(spark, monkeypatch):
+def test_a_source_below_the_resolution_neither_vanishes_nor_ends_the_mix(spark, monkeypatch):
     monkeypatch.setattr("lapsewise.llm.mixing.RESOLUTION", 16)
     records = measure(documents(spark, [*ROWS, (1000, "x", "en", "rare")]))
     chosen = tally(mix(records, {"a": 1000, "rare": 1}, 50).where("start = 0"), "source")
@@ -70,11 +70,11 @@ def test_a_source_too_light_for_the_resolution_neither_vanishes_nor_ends_the_mix
 
 
 def test_by_default_only_large_sources_are_thinned(spark):
-    assert tempered_weights({"hot": 160, "b": 20, "c": 10, "d": 9, None: 1}) == {
-        "hot": 80, "b": 20, "c": 10, "d": 9, None: 1,
-    }
+    small = {"b": 20, "c": 10, "d": 9, None: 1}
+    assert tempered_weights({"hot": 160, **small}) == {"hot": 80, **small}
     rows = ROWS + odd_rows()
-    chosen = tally(mix(measure(documents(spark, rows)), block_size=256).where("start = 0"), "source")
+    mixed = mix(measure(documents(spark, rows)), block_size=256)
+    chosen = tally(mixed.where("start = 0"), "source")
     given_rows = Counter(row[3:] for row in rows)
     assert chosen.pop(("web",)) <= given_rows.pop(("web",))
     assert chosen == given_rows

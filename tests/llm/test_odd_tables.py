@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lapsewise.llm import decontamination, katz, mixing, pii, quality, secret_scan, sharding, simhash
+from lapsewise.llm import (
+    decontamination,
+    katz,
+    mixing,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+)
 from lapsewise.llm.queries import read_table
 from lapsewise.llm.records import measure
 from lapsewise.llm.substrings import remove_repeated_passages

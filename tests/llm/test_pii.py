@@ -52,7 +52,8 @@ def test_long_runs_take_one_pass():
 
 def test_disclosing_terms_are_generalised_or_removed_and_clean_texts_stay(any_spark):
     clean = [(n, f"the spring, nurse of {prose(n, 9)}") for n in range(60)] + odd_rows()
-    about = [(100 + n, f"The Qux{n} nurse of Springfield, Zyx Vole: A@example.org") for n in range(3)]
+    nurse = "nurse of Springfield, Zyx Vole: A@example.org"
+    about = [(100 + n, f"The Qux{n} {nurse}") for n in range(3)]
     once = (200, "Hapax of b@example.org")
     result = sanitise(documents(any_spark, [*clean, *about, once])).collect()
     changed = {row.doc_id: row for row in result if row.spans}

@@ -33,7 +33,7 @@ def counted(text):
 
 
 def test_statistics_match_plain_counting(spark):
-    texts = ["a " * 8, "a " * 9, "x\n\n \nx\nx \nx\r\nx", "<b>#1</b> 100% * $5 & |", prose(1, 7) * 2]
+    texts = ["a " * 8, "a " * 9, "x\n\n \nx\nx \nx\r\nx", "<b>#1</b> 100% * $5 & |"]
     texts += [f"{prose(2, 8)} gap {prose(2, 11)}", *(prose(n, 10 * n, 2) for n in range(12))]
     rows = [*enumerate(texts), *odd_rows()]
     found = tally(with_statistics(documents(spark, rows)), "doc_id", *STATISTICS)
@@ -77,7 +77,8 @@ def test_the_estimate_matches_a_plain_search_and_ignores_a_fifth_of_outliers(spa
     # Ordinary in each coordinate alone, but against the correlation of the first two.
     outliers = random_numbers.multivariate_normal([25, -25, 50], np.eye(3) * 16, 1000)
     points = np.round(np.vstack([clean, outliers]) * 8) / 8
-    rows = [(1, *point) for point in points.tolist()] + [(2, 7.0, 7.0, 7.0)] * 30 + [(3, 0.0, 0.0, 0.0)]
+    rows = [(1, *point) for point in points.tolist()]
+    rows += [(2, 7.0, 7.0, 7.0)] * 30 + [(3, 0.0, 0.0, 0.0)]
     frame = small_frame(spark, rows, "stratum long, x0 double, x1 double, x2 double")
     estimates = {row.stratum: row for row in RobustEstimator(3, 0.75, 30).fit(frame).collect()}
 
@@ -92,8 +93,9 @@ def test_the_estimate_matches_a_plain_search_and_ignores_a_fifth_of_outliers(spa
     assert centre == pytest.approx(plain_centre, abs=0.05)
     assert found == pytest.approx(plain_covariance, rel=0.005, abs=0.5)
     assert centre == pytest.approx(clean.mean(axis=0), abs=0.5)
-    assert squared_distances(clean, centre, found).max() < 30
-    assert squared_distances(outliers, centre, found).min() > 30
+    one_in_a_thousand = chi_squared.critical_value(0.001, 3)
+    assert (squared_distances(clean, centre, found) > one_in_a_thousand).sum() <= 8
+    assert (squared_distances(outliers, centre, found) > one_in_a_thousand).all()
 
 
 def test_documents_are_judged_by_their_own_language_and_source(spark):

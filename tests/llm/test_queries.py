@@ -35,7 +35,7 @@ RUNS = (
 @pytest.fixture(scope="module")
 def result(spark, sample_dir):
     with ThreadPoolExecutor(6) as pool:
-        started = {run: pool.submit(lambda run=run: run(spark, sample_dir).collect()) for run in RUNS}
+        started = {r: pool.submit(lambda r=r: r(spark, sample_dir).collect()) for r in RUNS}
         yield lambda run: started[run].result()
 
 
@@ -62,12 +62,12 @@ def test_query_matches_its_sql(spark, sample_dir, query):
     ],
     ids=["personal data", "secrets"],
 )
-def test_span_reports_keep_every_pattern_match_and_spare_clean_texts(result, texts, query, find, kinds):
+def test_span_reports_keep_every_match_and_spare_clean_texts(result, texts, query, find, kinds):
     assert sorted(row.doc_id for row in result(query)) == sorted(texts)
     for row in result(query):
         spans = find(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in kinds] == [[s[0] for s in spans].count(k) for k in kinds]
+        assert Counter({kind: row[f"n_{kind}"] for kind in kinds}) == Counter(s[0] for s in spans)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(listed)
 
@@ -97,7 +97,7 @@ def test_near_duplicates_match_the_comparison_of_all_pairs(result, texts):
 
 def test_quality_verdicts_agree_with_the_labels_that_they_never_saw(result, texts, table):
     verdicts = {row.doc_id: row for row in result(queries.quality_verdicts)}
-    assert {n: row[1:6] for n, row in verdicts.items()} == {n: counted(t)[:5] for n, t in texts.items()}
+    assert [verdicts[n][1:6] for n in texts] == [counted(text)[:5] for text in texts.values()]
     outcomes = Counter((row["quality"], verdicts[row["doc_id"]].kept) for row in table("labels"))
     assert outcomes[1, True] > 10 * outcomes[1, False]
     assert outcomes[0, False] > 3 * outcomes[0, True]

@@ -46,7 +46,7 @@ def test_decoding_corrects_up_to_three_errors():
         assert (golay.decode(codewords ^ error) == np.arange(4096)).all()
 
 
-@pytest.mark.parametrize("bits", [0, 2**64 - 1, *(random.Random(n).getrandbits(64) for n in range(6))])
+@pytest.mark.parametrize("bits", [0, 2**64 - 1, *map(random.Random(0).getrandbits, [64] * 6)])
 def test_every_fingerprint_within_three_bits_shares_a_key(bits):
     flips = [sum(1 << bit for bit in some) for n in range(4) for some in combinations(range(64), n)]
     own_keys, _ = golay.fingerprint_keys(np.array([signed(bits)]))

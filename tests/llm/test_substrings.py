@@ -30,7 +30,8 @@ def by_every_window(rows, size):
 
 def assert_exact(spark, rows, size):
     result = remove_repeated_passages(documents(spark, rows), size)
-    assert tally(result, "doc_id", "n_words", "n_removed", "kept_text") == by_every_window(rows, size)
+    found = tally(result, "doc_id", "n_words", "n_removed", "kept_text")
+    assert found == by_every_window(rows, size)
 
 
 @pytest.mark.parametrize("period", DIFFERENCE_COVERS)
@@ -58,7 +59,7 @@ def test_a_passage_of_exactly_one_window_is_found_at_every_pair_of_offsets(spark
 def test_copies_edits_and_odd_rows_match_the_comparison_of_all_windows(any_spark):
     shared, words = prose(1, 120), prose(2, 400).split()
     rows = [(100 - n, f"{prose(10 + n, n)}\n{shared}\t{prose(50 + n, 7)}") for n in range(25)]
-    rows += [(200 + n, " ".join([*words[: 37 * n], "edit", *words[37 * n + 1 :]])) for n in range(9)]
+    rows += [(200 + n, " ".join([*words[: 37 * n], "x", *words[37 * n + 1 :]])) for n in range(9)]
     rows += [(300, prose(3, 49)), (301, prose(3, 49)), (302, f"{prose(4, 60)} " * 2)]
     rows += [(303, "la " * 300), (304, "la " * 50), (305, shared.upper()), (None, shared)]
     rows += [(310, "la " * 70), *((330 - n, f"x{n} " + "ping pong " * (40 + n)) for n in range(16))]
@@ -69,5 +70,6 @@ def test_copies_edits_and_odd_rows_match_the_comparison_of_all_windows(any_spark
 @pytest.mark.parametrize("size", [1, 4, 11])
 def test_other_window_sizes_on_a_tiny_vocabulary(spark, size):
     draw = random.Random(size)
-    rows = [(draw.randrange(40), prose(n, draw.randrange(45), 2 + 60 // size**2)) for n in range(60)]
+    vocabulary = 2 + 60 // size**2
+    rows = [(draw.randrange(40), prose(n, draw.randrange(45), vocabulary)) for n in range(60)]
     assert_exact(spark, rows, size)
