@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from lapsewise.llm.frames import Passengers, batch_udf
 from lapsewise.llm.randomness import infer_encoding, randomness
 from lapsewise.llm.spans import SPANS_TYPE, Span, blanked, in_order, replaced
-from lapsewise.llm.text import words_of
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -66,12 +65,16 @@ def scan_secrets(
 
 
 def calibrate(docs: DataFrame, false_discovery_rate: float = 0.05) -> Thresholds:
-    """The thresholds from all distinct tokens of the corpus.
+    """The thresholds from all distinct tokens of the corpus that no pattern claims.
 
     Only a histogram is collected, whose size the encodings, bands and levels fix.
     """
+    tokens_of = batch_udf(
+        lambda text: [match[0] for match in _unclaimed(text, find_patterns(text))], "array<string>"
+    )
     grade = batch_udf(_graded, "encoding string, band int, level double")
-    tokens = docs.select(F.explode(words_of("text", _CANDIDATE.pattern)).alias("token"))
+    holders = docs.where(F.col("text").rlike(_CANDIDATE.pattern))
+    tokens = holders.select(F.explode(tokens_of("text")).alias("token"))
     grades = tokens.select(F.xxhash64("token"), grade("token").alias("grade")).distinct()
     histograms = defaultdict(Counter)
     for (encoding, band, level), count in grades.groupBy("grade").count().collect():
@@ -107,14 +110,18 @@ def _graded(token: str) -> tuple[str | None, int, float]:
     return encoding, band, (0.0, *LEVELS)[bisect_right(LEVELS, p_value)]
 
 
+def _unclaimed(text: str, spans: list[Span]) -> list[re.Match]:
+    """The long tokens that do not lie wholly within the spans."""
+    rest = blanked(text, spans)
+    return [one for one in _CANDIDATE.finditer(text) if not rest[one.start() : one.end()].isspace()]
+
+
 def _scanned(text: str | None, thresholds: Thresholds) -> tuple[list[Span], str]:
     text = text or ""
     spans = find_patterns(text)
-    unclaimed = blanked(text, spans)
-    for match in _CANDIDATE.finditer(text):
-        if not unclaimed[match.start() : match.end()].isspace():
-            encoding, band, level = _graded(match[0])
-            if level >= thresholds.get((encoding, band), LEVELS[0]):
-                spans.append(("random", *match.span()))
+    for match in _unclaimed(text, spans):
+        encoding, band, level = _graded(match[0])
+        if level >= thresholds.get((encoding, band), LEVELS[0]):
+            spans.append(("random", *match.span()))
     spans = in_order(spans, KINDS)
     return spans, replaced(text, [("[secret]", start, end) for _, start, end in spans])
