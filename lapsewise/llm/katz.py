@@ -10,6 +10,7 @@ the corpus is kept, in tables partitioned by its 64-bit hash. No table is broadc
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.frames import Passengers
@@ -36,6 +37,7 @@ from lapsewise.llm.packed import (
     with_lookups,
 )
 from lapsewise.llm.text import encoded_texts, or_empty
+from lapsewise.sources.paths import StoragePath
 
 # No word is empty or holds a space, so neither marker can be taken for one.
 _END = b""
@@ -45,6 +47,7 @@ _START = xxhash.xxh3_64_intdigest(b" ") >> 1
 # without both, as far as it has those. A unigram is its own suffix.
 _KEYS = ("suffix", "history", "shorter_history")
 
+_SUMMARY = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -72,6 +75,29 @@ class KatzModel:
     unigram_total: float
     unknown_probability: float
 
+    def save(self, folder: str) -> None:
+        """Keep the model in a new folder. Its summary is written last, and marks it as whole."""
+        root = StoragePath(self.levels[0].ngrams.rows.sparkSession, folder)
+        if root.exists():
+            raise FileExistsError(f"{root} exists already.")
+        for length, level in enumerate(self.levels, start=1):
+            level.ngrams.save(root / f"ngrams_{length}")
+            if level.contexts:
+                level.contexts.save(root / f"contexts_{length}")
+        summary = vars(self) | {"levels": [level.discounts for level in self.levels]}
+        (root / _SUMMARY).write_text(json.dumps(summary))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        """The model that :meth:`save` put into a folder."""
+        root, levels = StoragePath(spark, folder), []
+        summary = json.loads((root / _SUMMARY).read_text())
+        for length, discounts in enumerate(summary.pop("levels"), start=1):
+            ngrams = PackedTable.load(spark, root / f"ngrams_{length}")
+            contexts = PackedTable.load(spark, root / f"contexts_{length}") if levels else None
+            levels.append(Level(ngrams, contexts, tuple(discounts)))
+        return cls(tuple(levels), **summary)
+
 
 def fit(
     docs: DataFrame, order: int = 2, max_discounted: int = 5, part_bytes: int = 8 << 20

@@ -9,6 +9,7 @@ shuffled again: the keys to look up come to them.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,15 +18,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.frames import RELEASE_SHUFFLE_FILES, scratch_path
 from lapsewise.session import session_defaults, unique_name
+from lapsewise.sources.paths import StoragePath
 
 Entries = Mapping[str, np.ndarray]
 Rows = pa.Table | pa.RecordBatch
 
+_LAYOUT = "_layout.json"
+
 # Rows are megabytes long, so the writer has to look at a row group's size after each of them.
 _LONG_ROWS = {
     "compression": "zstd",
@@ -48,6 +52,23 @@ class PackedTable:
         """The table with one row per entry, for inspection in SQL."""
         return self.rows.select("part", F.inline(F.arrays_zip(*self.rows.drop("part").columns)))
 
+    def save(self, folder: StoragePath) -> None:
+        """Copy the table into a new folder."""
+        bucketed(self.rows, str(folder))
+        layout = {"schema": self.rows.schema.toDDL(), "buckets": _buckets(self.rows)}
+        (folder / _LAYOUT).write_text(json.dumps(layout | {"keys": self.keys, "parts": self.parts}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: StoragePath) -> PackedTable:
+        """The table that :meth:`save` put into a folder."""
+        layout, name = json.loads((folder / _LAYOUT).read_text()), unique_name("packed")
+        spark.sql(
+            f"""CREATE TABLE {name} ({layout["schema"]}) USING parquet
+                CLUSTERED BY (part) INTO {layout["buckets"]} BUCKETS LOCATION {{folder}}""",
+            folder=str(folder),
+        )
+        return cls(_detached(spark, name), tuple(layout["keys"]), layout["parts"])
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -144,14 +165,21 @@ def with_lookups(
     return askers.groupBy("part").cogroup(received).applyInArrow(answered, schema)
 
 
-def bucketed(rows: DataFrame) -> DataFrame:
-    """Store packed rows in the shared folder so that grouping them by ``part`` needs no shuffle."""
+def bucketed(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Store packed rows so that grouping them by ``part`` needs no shuffle.
+
+    Without a ``path``, they go to the shared folder for the length of the application.
+    """
     spark, name = rows.sparkSession, unique_name("packed")
     writer = rows.write.bucketBy(_buckets(rows), "part").format("parquet")
     with session_defaults(spark, RELEASE_SHUFFLE_FILES):
-        writer.options(path=scratch_path(spark), **_LONG_ROWS).saveAsTable(name)
+        writer.options(path=path or scratch_path(spark), **_LONG_ROWS).saveAsTable(name)
+    return _detached(spark, name)
+
+
+def _detached(spark: SparkSession, name: str) -> DataFrame:
+    """An external table's DataFrame. It keeps the files and their layout, so the name can go."""
     table = spark.table(name)
-    # The DataFrame keeps the files and their layout, so the catalog need not remember them.
     spark.sql(f"DROP TABLE {name}")
     return table
 

@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 
 from lapsewise.llm import katz
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, tally
 
 START, END = "<s>", "</s>"
 
@@ -113,6 +113,17 @@ def test_the_recursive_definition_is_normalised_and_predicts_held_out_text():
     assert sum(math.log(trigrams((v,), w) / trigrams((), w)) for v, w in held_out) > 0
 
 
+def test_a_saved_model_gives_the_same_scores_in_another_session(spark, cramped_spark, tmp_path):
+    rows, folder = [*enumerate(TRAINING)], str(tmp_path / "the model's")
+    model = katz.fit(documents(spark, rows[10:]), part_bytes=1500)
+    model.save(folder)
+    loaded = katz.KatzModel.load(cramped_spark, folder)
+    expected = tally(katz.score(model, documents(spark, rows)))
+    assert tally(katz.score(loaded, documents(cramped_spark, rows), waves=1)) == expected
+    with pytest.raises(FileExistsError):
+        model.save(folder)
+
+
 def test_discounts_are_those_of_good_and_turing():
     spectrum = {1: 1000, 2: 300, 3: 150, 4: 0}
     assert katz.good_turing_discounts(spectrum, 2) == pytest.approx((1, 3 / 11, 6 / 11, 1))
