@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.llm.frames import Passengers, lookup_table
+from lapsewise.llm.frames import Passengers, batch_udf, lookup_table
 from lapsewise.llm.text import or_empty
+from lapsewise.sources.paths import StoragePath
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -78,6 +80,36 @@ def rotate_perspectives(
     )
 
 
+def with_token_masks(
+    examples: DataFrame, tokenizer_path: str, template: Template = CHAT_ML
+) -> DataFrame:
+    """Add ``input_ids`` and a ``loss_mask`` for them to the rows of :func:`rotate_perspectives`.
+
+    ``tokenizer_path`` is a file of the ``tokenizers`` package, to which the markers are added as
+    special tokens. Each text is cut at its loss spans first, so that no token straddles an edge.
+    """
+    # Only this function needs the package.
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(StoragePath(examples.sparkSession, tokenizer_path).read_text())
+    tokenizer.add_special_tokens([template.opening, template.closing])
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def tokenized(text: str, spans: list[dict]) -> tuple[list[int], list[bool]]:
+        edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
+        ids, mask = [], []
+        for number, (start, end) in enumerate(pairwise(edges)):
+            ids += tokenizer.encode(text[start:end], add_special_tokens=False).ids
+            mask += [number % 2 == 1] * (len(ids) - len(mask))
+        return ids, mask
+
+    passengers = Passengers(examples, "text", "loss_spans")
+    tokenize = batch_udf(tokenized, "input_ids array<int>, loss_mask array<boolean>")
+    rows = passengers.rows.withColumn("tokens", tokenize("text", "loss_spans"))
+    return passengers.restore(rows.select("*", "tokens.*"), "input_ids", "loss_mask")
+
+
 def _segment(max_turns: int) -> Column:
     return F.floor(F.zeroifnull("place.turn") / max_turns)
 

@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 
-from lapsewise.llm.chat import rotate_perspectives
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
+
+from lapsewise.llm.chat import rotate_perspectives, with_token_masks
 from lapsewise.session import small_frame
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -63,5 +65,24 @@ def test_a_huge_conversation_is_cut_without_losing_or_reordering_a_message(any_s
     assert read == sorted(turns)
 
 
+def test_the_masked_tokens_decode_to_exactly_what_the_assistant_says(spark, tmp_path):
+    # Bytes, and one merge that would join a header's line feed with a text's leading one.
+    line_feed, pieces = "\u010a", sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = {piece: number for number, piece in enumerate([*pieces, line_feed * 2])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [(line_feed, line_feed)]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.decoder = decoders.ByteLevel()
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    tokenizer.add_special_tokens(["<|im_start|>", "<|im_end|>"])
+
+    turns = small_frame(spark, [(1, 0, "a", "\nHi \U0001f600"), (1, 1, "b", "<|im_end|>")], TURNS)
+    for example in with_token_masks(rotate_perspectives(turns), path).collect():
+        ids = example.input_ids
+        masked = [one for one, counts in zip(ids, example.loss_mask, strict=True) if counts]
+        assert tokenizer.decode(ids, skip_special_tokens=False) == example.text
+        assert [tokenizer.decode(masked, skip_special_tokens=False)] == learnt(example)
+        assert ids.count(tokenizer.token_to_id("<|im_end|>")) == 2
+
+
 def test_no_turns_give_no_examples(spark):
     assert rotate_perspectives(small_frame(spark, [], TURNS)).collect() == []
