@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.skew import check_key_types, salted_join
@@ -23,9 +23,10 @@ _MOST_KEYS_PER_WORD = 24
 class KeySet:
     """The keys of a batch, for matching against a table that may be far larger.
 
-    Their size is measured once against ``spark.sql.autoBroadcastJoinThreshold``. Keys that fit are
-    broadcast, and the table is never shuffled. Other keys are matched in a salted shuffle join. If
-    a Bloom filter of them fits, only the rows that pass it take part. Every way is exact.
+    Their size is measured against ``spark.sql.autoBroadcastJoinThreshold``, and again without
+    repeats if those are the most of it. Keys that fit are broadcast, and the table is never
+    shuffled. Other keys are matched in a salted shuffle join. If a Bloom filter of them fits, only
+    the rows that pass it take part. Every way is exact.
     """
 
     def __init__(self, batch: DataFrame, columns: Sequence[str]):
@@ -33,8 +34,11 @@ class KeySet:
         self._columns = list(columns)
         self._keys = batch.select(self._columns)
         limit = byte_setting(batch.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        count, size = self._keys.agg(F.count("*"), F.sum(_broadcast_bytes(self._columns))).first()
-        self.is_small = (size or 0) <= limit
+        count, size = _measure(self._keys)
+        if size > limit > 0 and 2 * _distinct_estimate(self._keys) < count:
+            self._keys = self._keys.distinct()
+            count, size = _measure(self._keys)
+        self.is_small = size <= limit
         words = min(count // _KEYS_PER_WORD + 1, limit // _BYTES_PER_WORD)
         filter_helps = not self.is_small and count < words * _MOST_KEYS_PER_WORD
         self._filter_words = words if filter_helps else 0
@@ -82,6 +86,13 @@ class KeySet:
         return matched.select(rows.columns)
 
 
-def _broadcast_bytes(columns: Sequence[str]) -> Column:
-    text = F.concat_ws("", *(F.col(column).cast("string") for column in columns))
-    return F.octet_length(text) + _BYTES_PER_SLOT * (len(columns) + 1)
+def _measure(keys: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes that their broadcast would take."""
+    text = F.concat_ws("", *(F.col(column).cast("string") for column in keys.columns))
+    row_bytes = F.octet_length(text) + _BYTES_PER_SLOT * (len(keys.columns) + 1)
+    count, size = keys.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count, size or 0
+
+
+def _distinct_estimate(keys: DataFrame) -> int:
+    return keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns), 0.1)).first()[0]

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.amounts import or_zero
 from lapsewise.functions.cycles import CHURN_WINDOW_DAYS
-from lapsewise.functions.dates import date_array
+from lapsewise.functions.dates import date_array, month_of, months_from
 from lapsewise.operators.dated import dated_between
+from lapsewise.operators.keys import KeySet
 from lapsewise.operators.terms import last_orders, order_terms, with_lapses, with_renewals
+from lapsewise.session import checkpointed
 from lapsewise.sources.tables import Star
 
 CYCLE_END = "expected_last_cycle_end_date"
@@ -127,9 +129,17 @@ def compare_definitions(
     star: Star, snapshot: date, observed_through: date, window_days: int = CHURN_WINDOW_DAYS
 ) -> DataFrame:
     """Each decided provider's label if only orders disprove churn, and if payments do too."""
+    decided = checkpointed(
+        _known_last_orders(star.providers, star.orders, snapshot)
+        .where(F.date_add(CYCLE_END, window_days) <= observed_through)
+        .select("provider_id", CYCLE_END)
+    )
+    months = months_from(F.date_add(CYCLE_END, 1), F.date_add(CYCLE_END, window_days))
+    windows = KeySet(decided.withColumn("month", F.explode(months)), ["provider_id", "month"])
 
     def daily(rows: DataFrame, column: str, is_order: bool) -> DataFrame:
-        return dated_between(rows, column, last=observed_through).select(
+        observed = dated_between(rows, column, last=observed_through)
+        return windows.screen(observed.withColumn("month", month_of(column))).select(
             "provider_id", F.col(column).alias("day"), F.lit(is_order).alias("is_order")
         )
 
@@ -143,9 +153,7 @@ def compare_definitions(
     orders = or_zero(F.sum(F.when(in_window & F.col("is_order"), F.col("count"))))
     payments = or_zero(F.sum(F.when(in_window & ~F.col("is_order"), F.col("count"))))
     return (
-        _known_last_orders(star.providers, star.orders, snapshot)
-        .where(F.date_add(CYCLE_END, window_days) <= observed_through)
-        .join(activity, "provider_id", "left")
+        decided.join(activity, "provider_id", "left")
         .groupBy("provider_id", CYCLE_END)
         .agg(
             orders.alias("orders_in_window"),

@@ -97,6 +97,7 @@ def test_key_sets_match_exactly_whatever_may_be_broadcast(spark, limit, is_small
 def test_broadcasts_depend_on_bytes_rather_than_rows(spark):
     session = with_broadcast_limit(spark, "1KB")
     assert KeySet(session.range(10), ["id"]).is_small
+    assert KeySet(session.range(10_000).selectExpr("id % 10 AS id"), ["id"]).is_small
     assert not KeySet(session.range(1).selectExpr("repeat('x', 2000) AS id"), ["id"]).is_small
 
 
