@@ -34,19 +34,22 @@ from lapsewise.llm.packed import (
     flat,
     gather,
     scatter,
+    single_rows,
     with_lookups,
 )
-from lapsewise.llm.text import encoded_texts, or_empty
+from lapsewise.llm.text import or_empty
 from lapsewise.sources.paths import StoragePath
 
-# No word is empty or holds a space, so neither marker can be taken for one.
-_END = b""
+# No word holds a space, so the start marker cannot be taken for one.
 _START = xxhash.xxh3_64_intdigest(b" ") >> 1
 
 # An n-gram is stored as the hashes of itself without its first word, without its last word, and
 # without both, as far as it has those. A unigram is its own suffix.
 _KEYS = ("suffix", "history", "shorter_history")
 
+# What even an empty text counts towards the size of a block.
+_BYTES_PER_TEXT = 16
+
 _SUMMARY = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -118,14 +121,14 @@ def fit(
     size = texts.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 1
     parts = math.ceil(size / part_bytes)
 
-    unigrams = _count(texts, 1, parts, part_bytes)
+    longer = [_count(texts, length, parts, part_bytes) for length in range(2, order + 1)]
+    unigrams = _last_words(longer[0]) if longer else _count(texts, 1, parts, part_bytes)
     spectrum, tokens = _spectrum(unigrams, max_discounted)
     discounts = good_turing_discounts(spectrum, max_discounted)
     freed = sum(n * count * (1 - _factor(count, discounts)) for count, n in spectrum.items())
     total, freed = map(float, _with_reserve(tokens, freed))
     levels = [Level(unigrams, None, discounts)]
-    for length in range(2, order + 1):
-        ngrams = _count(texts, length, parts, part_bytes)
+    for ngrams in longer:
         discounts = good_turing_discounts(_spectrum(ngrams, max_discounted)[0], max_discounted)
         levels.append(Level(ngrams, _contexts(ngrams, discounts, levels[-1], total), discounts))
     return KatzModel(tuple(levels), tokens, sum(spectrum.values()), total, freed / total)
@@ -148,7 +151,7 @@ def score(
     """
     texts = Passengers(docs, "doc_id", "text").rows.select(F.col("doc_id").cast("long"), "text")
     blocks = texts.mapInArrow(
-        partial(_encoded_blocks, part_bytes=part_bytes),
+        partial(_blocks, part_bytes=part_bytes),
         "doc_id array<long>, length array<long>, vocabulary array<long>, word array<int>",
     )
     blocks = bucketed(blocks.withColumn("part", F.monotonically_increasing_id()))
@@ -219,14 +222,26 @@ def _count(texts: DataFrame, length: int, parts: int, part_bytes: int) -> Packed
     keys = _KEYS[:length]
 
     def count(batches):
-        for _, lengths, tokens in _tokenized(batches, part_bytes):
-            entries = _ngrams(tokens, lengths, length) | {"count": np.ones_like(tokens)}
-            yield scatter(entries, keys, parts)
+        for block in _blocks(batches, part_bytes):
+            ngrams = _ngrams(block, length)
+            yield scatter(ngrams | {"count": np.ones_like(ngrams["suffix"])}, keys, parts)
 
     schema = ", ".join(["part long", *(f"{name} array<long>" for name in (*keys, "count"))])
     return gather(texts.mapInArrow(count, schema), keys, parts)
 
 
+def _last_words(bigrams: PackedTable) -> PackedTable:
+    """The unigram counts without another pass over the texts: each token ends one bigram."""
+    parts, words = bigrams.parts, bigrams.rows.select("part", "suffix", "count")
+
+    def count(batches):
+        for partition in single_rows(batches):
+            entries = {name: flat(partition, name) for name in ("suffix", "count")}
+            yield scatter(entries, ["suffix"], parts)
+
+    return gather(words.mapInArrow(count, words.schema), ["suffix"], parts)
+
+
 def _spectrum(ngrams: PackedTable, max_discounted: int) -> tuple[dict[int, int], int]:
     """How many n-grams have each count, with all high counts as one, and the sum of the counts."""
     counts = ngrams.rows.select(F.explode_outer("count").alias("count"))
@@ -267,32 +282,42 @@ def _contexts(
     return gather(scattered, ["history"], parts, weights, f"{common}, backoff array<double>")
 
 
-def _tokenized(
-    batches: Iterable[pa.RecordBatch], part_bytes: int
-) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """The ids, token counts and token hashes of whole texts, about ``part_bytes`` at a time."""
-
-    def block():
-        return ids, np.array([len(one) for one in hashes]), np.concatenate(hashes).view(np.int64)
-
-    ids, hashes, used = [], [], 0
+def _blocks(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One packed row for about every ``part_bytes`` of whole texts."""
+    pieces, used = [], 0
     for batch in batches:
-        given = batch["doc_id"] if "doc_id" in batch.schema.names else pa.nulls(len(batch))
-        for doc_id, text in zip(given.to_pylist(), encoded_texts(batch["text"]), strict=True):
-            tokens = [*text.lower().split(), _END]
-            hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64))
-            ids.append(doc_id)
-            used += len(text) + 16
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_TEXT
+        while len(batch):
+            taken = np.searchsorted(np.cumsum(sizes), part_bytes - used) + 1
+            pieces.append(batch[:taken])
+            used, batch, sizes = used + sizes[:taken].sum(), batch[taken:], sizes[taken:]
             if used >= part_bytes:
-                yield block()
-                ids, hashes, used = [], [], 0
-    if ids:
-        yield block()
-
-
-def _ngrams(tokens: np.ndarray, lengths: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """The ``_KEYS`` of the n-gram that ends at each token."""
-    keys = [tokens]
+                yield _encoded(pa.concat_batches(pieces))
+                pieces, used = [], 0
+    if pieces:
+        yield _encoded(pa.concat_batches(pieces))
+
+
+def _encoded(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Texts as their lengths and their tokens' places in a vocabulary of hashes, with any ids."""
+    # Splitting after a final space gives every text one empty token, which is its end marker.
+    ended = pc.ascii_lower(docs["text"].fill_null("").cast(pa.string()))
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(ended, "", " "))
+    tokens = pc.ascii_split_whitespace(ended)
+    encoded = tokens.flatten().dictionary_encode()
+    words = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    columns = {name: docs[name] for name in docs.column_names if name != "text"} | {
+        "length": pc.list_value_length(tokens).cast(pa.int64()),
+        "vocabulary": np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64),
+        "word": encoded.indices,
+    }
+    arrays = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns.values()]
+    return pa.record_batch(arrays, list(columns))
+
+
+def _ngrams(block: Rows, length: int) -> dict[str, np.ndarray]:
+    """The ``_KEYS`` of the n-gram that ends at each token of a block."""
+    keys, lengths = [flat(block, "vocabulary")[flat(block, "word")]], flat(block, "length")
     for _ in range(length - 1):
         suffix = combine(*keys)
         history = np.roll(suffix, 1)
@@ -301,22 +326,6 @@ def _ngrams(tokens: np.ndarray, lengths: np.ndarray, length: int) -> dict[str, n
     return dict(zip(_KEYS, keys, strict=False))
 
 
-def _encoded_blocks(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per block of texts, with its tokens as places in the block's own vocabulary."""
-    for ids, lengths, tokens in _tokenized(batches, part_bytes):
-        encoded = pa.array(tokens).dictionary_encode()
-        columns = {
-            "doc_id": pa.array(ids, pa.int64()),
-            "length": pa.array(lengths),
-            "vocabulary": encoded.dictionary,
-            "word": encoded.indices,
-        }
-        yield pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in columns.items()}
-        )
-
-
 def _block_keys(block: Rows, length: int, keys: Sequence[str]) -> np.ndarray:
-    tokens = flat(block, "vocabulary")[flat(block, "word")]
-    ngrams = _ngrams(tokens, flat(block, "length"), length)
+    ngrams = _ngrams(block, length)
     return combine(*(ngrams[key] for key in keys))

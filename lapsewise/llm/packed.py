@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -93,6 +93,11 @@ def flat(rows: Rows, name: str) -> np.ndarray:
     return pc.list_flatten(rows[name]).to_numpy()
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each packed row as a batch of its own."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def pack(parts: Sequence[int], sizes: Sequence[int], entries: Mapping) -> pa.RecordBatch:
     """One row for each of ``parts``, holding the next ``sizes`` entries."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
@@ -110,7 +115,8 @@ def scatter(entries: Entries, keys: Sequence[str], parts: int) -> pa.RecordBatch
     key, sums = _summed(entries, keys)
     part = _part_of(key, parts)
     # Equal first keys are put side by side, where they compress.
-    order = np.argsort(part << 32 | sums[keys[0]] & 0xFFFFFFFF)
+    spare_bits = 63 - parts.bit_length()
+    order = _rough_order((part << spare_bits) | (sums[keys[0]] & ((1 << spare_bits) - 1)))
     return pack(*np.unique(part, return_counts=True), {n: v[order] for n, v in sums.items()})
 
 
@@ -126,7 +132,7 @@ def gather(
     def merge(rows: pa.Table) -> pa.Table:
         names = [name for name in rows.column_names if name != "part"]
         _, sums = _summed({name: flat(rows, name) for name in names}, keys)
-        order = np.argsort(sums[keys[0]])
+        order = _rough_order(sums[keys[0]])
         entries = finish({name: values[order] for name, values in sums.items()})
         return pa.table(pack([rows["part"][0].as_py()], [len(order)], entries))
 
@@ -157,7 +163,7 @@ def with_lookups(
         for number, (names, keys_of) in enumerate(questions):
             own = received.filter(pc.equal(received["lookup"], number)).sort_by("sender")
             values = flat(own, "values").reshape(-1, len(names))
-            _, places = np.unique(keys_of(asker), return_inverse=True)
+            places = _ranks(keys_of(asker))
             answers.append({name: values[places, column] for column, name in enumerate(names)})
         return pa.table(finish(asker, answers))
 
@@ -195,7 +201,7 @@ def _replies(askers: DataFrame, lookup: Lookup, wave: range) -> DataFrame:
     keys, parts = lookup.table.keys, lookup.table.parts
 
     def ask(batches):
-        for asker in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        for asker in single_rows(batches):
             part = _part_of(wanted := keys_of(asker), parts)
             is_due = (wave.start <= part) & (part < wave.stop)
             wanted, _ = np.unique(wanted[is_due], return_counts=True)
@@ -204,7 +210,7 @@ def _replies(askers: DataFrame, lookup: Lookup, wave: range) -> DataFrame:
 
     def answer(partition: pa.Table, asked: pa.Table) -> pa.Table:
         known = combine(*(flat(partition, key) for key in keys))
-        found = pc.index_in(flat(asked, "key"), pa.array(known)).fill_null(len(known)).to_numpy()
+        found = _places_in(known, flat(asked, "key"))
         values = np.column_stack([np.append(flat(partition, name), 0.0)[found] for name in names])
         sizes = pc.list_value_length(asked["key"]).to_numpy() * len(names)
         rows = pack(asked["asker"].to_numpy(), sizes, {"values": values.ravel()})
@@ -223,15 +229,48 @@ def _replies(askers: DataFrame, lookup: Lookup, wave: range) -> DataFrame:
 def _summed(entries: Entries, keys: Sequence[str]) -> tuple[np.ndarray, Entries]:
     """The distinct combined keys, and the entries with every other column summed by them."""
     key = combine(*(entries[name] for name in keys))
-    order = np.argsort(key)
+    order = _order(key)
     key = key[order]
-    firsts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    firsts = np.flatnonzero(_differs_from_last(key))
     return key[firsts], {
         name: values[order[firsts]] if name in keys else np.add.reduceat(values[order], firsts)
         for name, values in entries.items()
     }
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of keys by their high bits.
+
+    Each place is put into its key's low bits, as NumPy sorts values far faster than places.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    return np.sort((keys & ~low_bits) | np.arange(len(keys))) & low_bits
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The exact order of hashes. The stable sort has next to nothing left to do."""
+    rough = _rough_order(keys)
+    return rough[np.argsort(keys[rough], kind="stable")]
+
+
+def _differs_from_last(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], ordered[1:] != ordered[:-1]])
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the sorted distinct ones."""
+    order, ranks = _order(keys), np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(_differs_from_last(keys[order]), dtype=np.int32) - 1
+    return ranks
+
+
+def _places_in(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The place of each asked key among the ``known`` ones, or the place after the last."""
+    order = _order(known)
+    nearest = np.append(order, len(known))[np.searchsorted(known[order], asked)]
+    return np.where(np.append(known, 0)[nearest] == asked, nearest, len(known))
+
+
 def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     """Partitions are equal ranges of hashes, so sorted keys are also sorted by partition."""
     return ((keys >> 32) + (1 << 31)) * parts >> 32
@@ -240,6 +279,8 @@ def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 def _scramble(hashes: np.ndarray) -> np.ndarray:
     """The output function of the SplitMix64 generator."""
     bits = hashes.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
-    return (bits ^ bits >> 31).view(np.int64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= np.uint64(factor)
+    bits ^= bits >> 31
+    return bits.view(np.int64)
