@@ -96,9 +96,11 @@ def _applied(model: PipelineModel, features: DataFrame) -> DataFrame:
     if _regression(model):
         probability = vector_to_array(F.col("probability"))[1]
     ever_ordered = F.col("last_order_date").isNotNull()
-    return model.transform(features.fillna(0, list(INPUTS))).withColumn(
-        "churn_probability", F.when(ever_ordered, probability)
-    )
+    # The model takes no nulls, but the features that go out with its scores keep theirs.
+    filled = features.withColumn("given", F.struct(*INPUTS)).fillna(0, list(INPUTS))
+    results = {name: F.col("given")[name] for name in INPUTS}
+    results["churn_probability"] = F.when(ever_ordered, probability)
+    return model.transform(filled).withColumns(results)
 
 
 def predict(model: PipelineModel, features: DataFrame, *columns: str) -> DataFrame:
