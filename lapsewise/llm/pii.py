@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.frames import Passengers, batch_udf, lookup_table, stored
@@ -29,7 +29,7 @@ KINDS = (*ENTITY_KINDS, "generalised", "removed")
 # The optional domain and the look-behind make a long run of characters cost one pass, not one each.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _TERM = re.compile(r"\w+")
@@ -90,29 +90,31 @@ def _disclosing_terms(
             F.first("entities").alias("entities"),
         )
     )
+    cohorts = stored(_cohorts(texts, min_support))
     terms_of = batch_udf(lambda text: list(_terms(text)), "array<string>")
-    pairs = stored(
-        texts.join(_cohorts(texts, min_support), "digest")
-        .select("digest", "copies", "cohorts", F.explode_outer(terms_of("text")).alias("term"))
-        .select("digest", "copies", "term", F.inline("cohorts"))
-    )
-    together = stored(
-        pairs.groupBy("cohort", "n_entity", "term")
-        .agg(F.sum("copies").alias("n_together"))
-        .where(F.col("n_together") >= min_support)
-    )
-    candidates = lookup_table(together.select("term").distinct(), F.octet_length("term"))
-    frequencies = (
-        corpus.mapInArrow(_document_frequencies, "term string, n_term long")
-        .join(candidates, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.sum("n_term").alias("n_term"))
+    terms = stored(
+        texts.join(cohorts, "digest", "left_semi").select(
+            "digest", "copies", F.explode_outer(terms_of("text")).alias("term")
+        )
     )
+    frequencies = _document_frequencies(corpus, terms).where(F.col("n_term") >= min_support)
     information = F.log(F.lit(corpus.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
+
+    def discloses(n_together: Column) -> Column:
+        mutual = information + F.log(n_together / F.col("n_term"))
+        is_evidence = (n_together >= min_support) & (information > 0)
+        return is_evidence & (mutual >= max_disclosure * information)
+
+    # A pair is only counted if it could disclose by meeting as often as its two frequencies allow.
+    pairs = stored(
+        terms.join(lookup_table(frequencies, F.octet_length("term")), "term")
+        .join(cohorts, "digest")
+        .where(discloses(F.least("n_term", "n_entity")))
+    )
     disclosing = (
-        together.join(lookup_table(frequencies, F.octet_length("term")), "term")
-        .where((information > 0) & (mutual_information >= max_disclosure * information))
+        pairs.groupBy("cohort", "n_entity", "term", "n_term")
+        .agg(F.sum("copies").alias("n_together"))
+        .where(discloses(F.col("n_together")))
         .select("cohort", "term")
     )
     return (
@@ -123,7 +125,7 @@ def _disclosing_terms(
 
 
 def _cohorts(texts: DataFrame, min_support: int) -> DataFrame:
-    """Each text's well-supported entities, with those that always occur together as one.
+    """Each text's well-supported entities, with those that always occur together as one ``cohort``.
 
     They have the same statistics, so a copied list of many addresses is paired with its terms once.
     """
@@ -132,20 +134,24 @@ def _cohorts(texts: DataFrame, min_support: int) -> DataFrame:
         F.bit_xor(F.xxhash64("digest")).alias("cohort"), F.sum("copies").alias("n_entity")
     )
     supported = entities.where(F.col("n_entity") >= min_support)
-    return (
-        mentions.join(lookup_table(supported, F.octet_length("entity")), "entity")
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("cohort", "n_entity")).alias("cohorts"))
-    )
+    named = mentions.join(lookup_table(supported, F.octet_length("entity")), "entity")
+    return named.select("digest", "cohort", "n_entity").distinct()
+
+
+def _document_frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The number ``n_term`` of documents that have each ``term`` among the wanted ones."""
+    wanted = lookup_table(wanted.select("term").distinct(), F.octet_length("term"))
+    counts = corpus.mapInArrow(_count_terms, "term string, n long").join(wanted, "term", "semi")
+    return counts.groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
-def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter()
         for text in batch["text"]:
             counts.update(_terms(text.as_py() or ""))
-        terms, n_term = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
-        yield pa.record_batch({"term": terms, "n_term": n_term})
+        terms, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+        yield pa.record_batch({"term": terms, "n": numbers})
 
 
 def _entities(text: str | None) -> list[str]:
