@@ -121,22 +121,33 @@ def drop_low_quality(docs: DataFrame, **rules) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-
-    def count(texts: Column) -> Column:
-        placed = F.transform(texts, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda one, at: F.struct(one.alias("hash"), at.alias("at")))
         covered = let(let(F.sort_array(placed), _starts_of_twins), _words_covered)
-        return F.when(F.size(F.array_distinct(texts)) < F.size(texts), covered).otherwise(0)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
 
+    windows = _run_hashes(words, REPEAT_WINDOW)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
 
 
+def _run_hashes(words: Column, length: int) -> Column:
+    """A 64-bit hash of each run of words, built from the two shorter runs that cover it."""
+    if length == 1:
+        return words
+    shift, count = length // 2, F.size(words) - length + 1
+
+    def paired(shorter: Column) -> Column:
+        heads, tails = F.slice(shorter, 1, count), F.slice(shorter, 1 + shift, count)
+        return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail))
+
+    return let(_run_hashes(words, length - shift), paired)
+
+
 def _starts_of_twins(ordered: Column) -> Column:
     """Where the windows start that equal a neighbour in sorted order."""
 
     def has_twin(window: Column, place: Column) -> Column:
-        return window.text.isin(F.get(ordered, place - 1).text, F.get(ordered, place + 1).text)
+        return window.hash.isin(F.get(ordered, place - 1).hash, F.get(ordered, place + 1).hash)
 
     return F.sort_array(F.filter(ordered, has_twin).getField("at"))
 
