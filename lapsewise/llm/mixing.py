@@ -49,7 +49,8 @@ def mix(
     """Lay out the longest mix in which no source is read more than ``max_epochs`` times.
 
     ``records`` has ``source`` and the columns of :func:`lapsewise.llm.records.measure`. ``weights``
-    maps sources to relative weights, or makes such a map from each source's number of blocks.
+    maps sources to relative weights, or makes such a map from each source's number of blocks. The
+    records are read twice, so they should come from a table.
 
     The result has a row for each piece of a record in a block: bytes ``start`` to ``stop`` of the
     record lie at ``offset`` in the ``block`` of its source that takes ``turn``. Reading by turn and
@@ -65,8 +66,8 @@ def mix(
         raise ValueError("block_size and max_epochs must be at least 1.")
     spark = records.sparkSession
     passengers = Passengers(records, "source", "size", "record_hash")
-    rows = stored(passengers.rows)
-    blocks = _blocks_by_source(rows, block_size)
+    outline = stored(passengers.rows.select("source", "size", "record_hash"))
+    blocks = _blocks_by_source(outline, block_size)
     shares = _shares(weights(blocks) if callable(weights) else weights, blocks)
     quotas = _quotas(shares)
     period = sum(quotas.values())
@@ -79,8 +80,9 @@ def mix(
         "name string, lane int, quota long, blocks long",
     )
     order = small_frame(spark, pfair_period([*quotas.values()]), "lane int, nth long, tick long")
-    laned = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    pieces = _pieces(with_running_total(laned, "lane", F.col("size"), "before"), block_size)
+    is_own = F.col("source").eqNullSafe(F.col("name"))
+    laned = (rows.join(F.broadcast(sources), is_own) for rows in (passengers.rows, outline))
+    pieces = _pieces(with_running_total(*laned, "lane", F.col("size"), "before"), block_size)
     placed = (
         pieces.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.expr("epoch * blocks + own_block"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm import chi_squared
-from lapsewise.llm.frames import Passengers, stored
+from lapsewise.llm.frames import Passengers, lookup_table, stored
 from lapsewise.llm.mcd import RobustEstimator
 from lapsewise.llm.text import WORD, let, or_empty, words_of
 
@@ -116,8 +116,12 @@ def with_verdicts(
 def drop_low_quality(docs: DataFrame, **rules) -> DataFrame:
     """The rows that :func:`with_verdicts` keeps, with all their columns unchanged."""
     passengers = Passengers(docs, "text", "lang", "source")
-    judged = with_verdicts(with_statistics(passengers.rows), **rules)
-    return passengers.restore(judged.where("kept"))
+    # A verdict follows from these three alone, so the texts need not travel with the statistics.
+    rows = passengers.rows.withColumn("case", F.expr("struct(md5(text) AS digest, lang, source)"))
+    statistics = with_statistics(rows.select("case", "text", "lang", "source")).drop("text")
+    rejected = with_verdicts(statistics, **rules).where("NOT kept").select("case").distinct()
+    rejected = lookup_table(rejected, F.octet_length(F.to_json("case")))
+    return passengers.restore(rows.join(rejected, "case", "left_anti"))
 
 
 def _repeated_words(words: Column) -> Column:

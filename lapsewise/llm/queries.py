@@ -29,6 +29,8 @@ from lapsewise.llm.text import or_empty
 
 SHARDS = 8
 
+_MANIFEST = ("size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The table ``<name>.parquet``, or only some of its columns."""
@@ -60,7 +62,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes."""
-    return shard_manifest(_texts(spark, data_dir), keep_text=False)
+    return shard_manifest(_texts(spark, data_dir)).drop("text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_manifest(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+def shard_manifest(docs: DataFrame) -> DataFrame:
     """Documents with their ``shard``, their ``slot`` (position) in it, and a checksum.
 
     The ``law`` is equal bytes. A shard more is a new version of the slot map rather than a function
@@ -133,23 +135,10 @@ def shard_manifest(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     passengers = Passengers(docs, "doc_id", "text")
     checksum = F.crc32(or_empty("text").cast("binary"))
     measured = records.measure(passengers.rows).withColumn("text_crc32", checksum)
-    if not keep_text:
-        measured = measured.withColumn("text", F.lit(""))
     described = sharding.assign_shards(measured, SHARDS).withColumns(
         {"law": F.lit("bytes"), "slot": F.col("position"), "grown_shard": F.lit(None).cast("int")}
     )
-    manifest = passengers.restore(
-        described,
-        "size",
-        "text_crc32",
-        "law",
-        "shard",
-        "slot",
-        "grown_shard",
-        "virtual_slot",
-        "map_version",
-    )
-    return manifest if keep_text else manifest.drop("text")
+    return passengers.restore(described, *_MANIFEST, "virtual_slot", "map_version")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,37 +26,40 @@ def measure(docs: DataFrame) -> DataFrame:
     return passengers.restore(passengers.rows.withColumns(measures), *measures)
 
 
-def with_running_total(records: DataFrame, group: str, amount: Column, name: str) -> DataFrame:
+def with_running_total(
+    records: DataFrame, outline: DataFrame, group: str, amount: Column, name: str
+) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the earlier records of the same non-null ``group``.
 
     Records follow each other by ``record_hash``, except that floods of one record come last. No
     group meets in one task: it is cut into cells, the cells' totals are summed up, and each task
     continues from the total before its cell. The result does not depend on the number of cells.
+
+    ``outline`` has the same rows without their bulky columns, and is read for all the planning.
     """
-    cells = _with_cells(records)
+    bits = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    hash_range = _cell(False, F.shiftright("record_hash", 64 - bits), F.lit(0))
+    records, outline = (rows.withColumn("cell", hash_range) for rows in (records, outline))
+    copies = outline.groupBy("record_hash").count()
+    floods = lookup_table(copies.where(F.col("count") > FLOOD_ROWS).drop("count"))
+    if not floods.isEmpty():
+        split = _cell(True, F.col("record_hash"), F.spark_partition_id())
+        flooded = stored(records.join(floods, "record_hash", "semi").withColumn("cell", split))
+        records, outline = (
+            rows.join(floods, "record_hash", "anti").unionByName(flooded.select(rows.columns))
+            for rows in (records, outline)
+        )
+
     earlier = (Window.unboundedPreceding, -1)
     earlier_cells = Window.partitionBy(group).orderBy("cell").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(group, "cell").orderBy("record_hash").rowsBetween(*earlier)
-    totals = cells.groupBy(group, "cell").agg(F.sum(amount).alias("total"))
+    totals = outline.groupBy(group, "cell").agg(F.sum(amount).alias("total"))
     starts = totals.select(group, "cell", F.sum("total").over(earlier_cells).alias("cell_start"))
     before = F.zeroifnull("cell_start") + F.zeroifnull(F.sum(amount).over(earlier_rows))
-    placed = cells.join(lookup_table(starts, F.lit(32)), [group, "cell"])
+    placed = records.join(lookup_table(starts, F.lit(32)), [group, "cell"])
     return placed.withColumn(name, before).drop("cell", "cell_start")
 
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    """Add ``cell``: a range of hashes, or for a flood the input split that a copy came from."""
-
-    def cell(flood: bool, hashes: Column, split: Column) -> Column:
-        return F.struct(F.lit(flood).alias("flood"), hashes.alias("hashes"), split.alias("split"))
-
-    bits = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
-    hash_range = cell(False, F.shiftright("record_hash", 64 - bits), F.lit(0))
-    copies = records.groupBy("record_hash").count()
-    floods = lookup_table(copies.where(F.col("count") > FLOOD_ROWS).drop("count"))
-    if floods.isEmpty():
-        return records.withColumn("cell", hash_range)
-    split = cell(True, F.col("record_hash"), F.spark_partition_id())
-    flooded = stored(records.join(floods, "record_hash", "left_semi").withColumn("cell", split))
-    others = records.join(floods, "record_hash", "left_anti").withColumn("cell", hash_range)
-    return others.unionByName(flooded)
+def _cell(flood: bool, hashes: Column, split: Column) -> Column:
+    """A range of hashes, or the copies in a flood that come from one input split."""
+    return F.struct(F.lit(flood).alias("flood"), hashes.alias("hashes"), split.alias("split"))

@@ -80,7 +80,8 @@ def assign_shards(
     ``virtual_slot``, ``shard``, ``position`` in the shard (gapless from 0) and ``map_version``.
     The newest version in ``maps`` is edited until the shards differ by at most ``tolerance`` of
     their mean, as far as whole slots allow, and is stored anew only if it changed. Without
-    ``maps``, a first version is kept for the length of the application.
+    ``maps``, a first version is kept for the length of the application. The records are read twice,
+    so they should come from a table.
 
     Null ids and texts hash like other values. Repeated rows share a slot, each at a position of its
     own. A record is never split, however long. An empty table gives no rows. Columns named in
@@ -96,14 +97,16 @@ def assign_shards(
 
     passengers = Passengers(records, "size", "record_hash")
     virtual_slot = F.pmod("record_hash", F.lit(slots)).cast("int")
-    rows = stored(passengers.rows.withColumn("virtual_slot", virtual_slot))
-    filled = dict(rows.groupBy("virtual_slot").sum("size").collect())
+    rows = passengers.rows.withColumn("virtual_slot", virtual_slot)
+    outline = stored(rows.select("virtual_slot", "size", "record_hash"))
+    filled = dict(outline.groupBy("virtual_slot").sum("size").collect())
     sizes = [filled.get(slot, 0) for slot in range(slots)]
     owners = rebalance(former, sizes, shards, tolerance)
     if owners != former:
         version = maps.publish(owners, sizes)
-    sharded = rows.join(F.broadcast(maps.read(version).drop("bytes")), "virtual_slot")
-    numbered = with_running_total(sharded, "shard", F.lit(1), "position")
+    slot_map = F.broadcast(maps.read(version).drop("bytes"))
+    sharded = (table.join(slot_map, "virtual_slot") for table in (rows, outline))
+    numbered = with_running_total(*sharded, "shard", F.lit(1), "position")
     return passengers.restore(numbered.withColumn("map_version", F.lit(version)), *ASSIGNMENT)
 
 

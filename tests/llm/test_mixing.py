@@ -84,7 +84,8 @@ def test_a_flood_of_one_row_is_numbered_without_gaps(spark, monkeypatch):
     monkeypatch.setattr("lapsewise.llm.records.FLOOD_ROWS", 100)
     rows = spark.range(900, numPartitions=5).selectExpr("if(id % 3 = 0, -1, id) AS doc_id")
     records = measure(rows.selectExpr("*", "'' AS text", "1 AS lane"))
-    numbered = with_running_total(records, "lane", F.lit(1), "number").collect()
+    outline = records.select("lane", "record_hash").repartition(2)
+    numbered = with_running_total(records, outline, "lane", F.lit(1), "number").collect()
     assert sorted(row.number for row in numbered) == list(range(900))
     assert {row.doc_id for row in numbered if row.number >= 600} == {-1}
 
