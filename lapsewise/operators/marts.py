@@ -162,4 +162,8 @@ def roll_up_by_cycle(provider_months: DataFrame) -> DataFrame:
 
 def cycle_analysis(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments by cycle and month, for the months in which the provider also ordered."""
-    return roll_up_by_cycle(monthly_payments(payments).join(monthly_orders(orders), PROVIDER_MONTH))
+    mapped = orders.where(F.col("subscription_cycle_months") > UNMAPPED_CYCLE)
+    ordered = KeySet(mapped.withColumn("month", month_of("order_date")), PROVIDER_MONTH)
+    # Most payments fall between orders, and need not take part in the shuffle of ids.
+    paid = ordered.screen(payments.withColumn("month", month_of("payment_date")))
+    return roll_up_by_cycle(monthly_payments(paid).join(monthly_orders(orders), PROVIDER_MONTH))

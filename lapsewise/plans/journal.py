@@ -2,7 +2,7 @@
 
 A batch writes only its own rows, and readers take the latest row of each key. The batches take
 turns in a ring of segments. Whenever a ring is full, its latest rows are merged into one segment of
-the next ring, so a million batches leave some sixty segments and rewrite a row five times at most.
+the next ring, so a million batches leave eighty segments and write a row five times at most.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ def record(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -
     ring, turns = range(SEGMENTS_PER_RING), batch_id
     while True:
         turns, place = divmod(turns, SEGMENTS_PER_RING)
-        segment = ring[place]
-        warehouse.replace(table, rows.withColumn("segment", F.lit(segment)), segment=[segment])
-        if segment != ring[-1]:
+        # Whatever the segment held has gone into the next ring, so it may be lost or stay behind.
+        warehouse.overwrite(table, rows.withColumn("segment", F.lit(ring[place])))
+        if ring[place] != ring[-1]:
             return
         rows = table.latest(warehouse.scan(table, segment=ring))
         ring = range(ring.stop, ring.stop + SEGMENTS_PER_RING)

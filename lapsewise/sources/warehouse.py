@@ -182,6 +182,11 @@ class Warehouse:
             arranged = _arranged(table, rows, row_count, most_files)
             self._insert(table, arranged, overwrite=bool(table.partitions))
 
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Write rows over the partitions that they fall into, whose old rows a stop may lose."""
+        self.prepare(table)
+        self._insert(table, _arranged(table, table.conform(rows)), overwrite=True)
+
     @contextmanager
     def temporary(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Compute ``rows`` once into a table in the shared folder that lasts for a block.
