@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     repeated rows count each time.
     """
     passengers = Passengers(docs, "doc_id", "text", "source")
-    return passengers.restore(mixing.mix(records.measure(passengers.rows)).where("start = 0"))
+    return passengers.restore(mixing.chosen_records(records.measure(passengers.rows)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,32 +1,29 @@
 """Mix sources to target weights by proportionate-fair (Pfair) interleaving.
 
-Each source is shuffled by hash and cut into blocks of equal size. Block ``j`` (from 0) of a source
-of weight ``w`` is released at turn ``floor(j / w)`` and is due before turn ``ceil((j + 1) / w)``.
-Every turn goes to the released block with the earliest deadline, so after any number of turns each
-source is less than one block away from its exact share (Baruah et al., 1996).
-
-With whole-number weights the order repeats after their sum. One such period is a small table, and
-every record finds its turn by arithmetic and a join with it.
+Each source is shuffled by hash and cut into blocks of equal size, and :mod:`lapsewise.llm.pfair`
+gives the blocks their turns. Weights are exact fractions, so however long the mix is, each source
+stays less than one block away from its share.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.frames import Passengers, stored
+from lapsewise.llm import pfair
+from lapsewise.llm.frames import Passengers, lookup_table, stored
 from lapsewise.llm.records import with_running_total
 from lapsewise.session import small_frame
 
 Weights = Mapping[str | None, float]
+Weighting = Weights | Callable[[Mapping[str | None, int]], Weights]
 
-# Weights are resolved to one part in this many. It also bounds the number of sources.
-RESOLUTION = 1 << 16
+# Weights are a map with an entry per source, which every task gets.
+MAX_SOURCES = 1 << 16
 
 PLACEMENT = ("weight", "epoch", "block", "release", "deadline", "turn", "offset", "start", "stop")
 
@@ -42,7 +39,7 @@ def tempered_weights(blocks: Mapping[str | None, int], exponent: float = 0.5) ->
 
 def mix(
     records: DataFrame,
-    weights: Weights | Callable[[Mapping[str | None, int]], Weights] = tempered_weights,
+    weights: Weighting = tempered_weights,
     block_size: int = 8192,
     max_epochs: int = 1,
 ) -> DataFrame:
@@ -57,84 +54,74 @@ def mix(
     offset gives the mix. The rows with ``start`` 0 are the chosen records, once per ``epoch``.
 
     A null source is a source of its own, under the key ``None``. Sources without a positive weight
-    are left out, and weights of absent sources are ignored. A source too light for ``RESOLUTION``
-    gets one turn per period while it lasts. Repeated rows are records like any other, a long record
+    are left out, and weights of absent sources are ignored. A source whose share of the whole mix
+    is below one block may get no turn. Repeated rows are records like any other, a long record
     spans several blocks, and equal deadlines go to the source whose name sorts first. An empty
     table gives an empty mix. Columns named in ``PLACEMENT`` are replaced.
     """
+    passengers = Passengers(records, "source", "size", "record_hash")
+    pieces, turns = _pieces_and_turns(passengers.rows, weights, block_size, max_epochs)
+    return passengers.restore(pieces.join(lookup_table(turns), ["lane", "block"]), *PLACEMENT)
+
+
+def chosen_records(
+    records: DataFrame,
+    weights: Weighting = tempered_weights,
+    block_size: int = 8192,
+    max_epochs: int = 1,
+) -> DataFrame:
+    """The records that begin within the :func:`mix`, unchanged and once per epoch.
+
+    This takes only each source's number of turns, which spares the records a shuffle.
+    """
+    passengers = Passengers(records, "source", "size", "record_hash")
+    pieces, turns = _pieces_and_turns(passengers.rows, weights, block_size, max_epochs)
+    served = lookup_table(turns.groupBy("lane").agg(F.count("*").alias("served")))
+    return passengers.restore(pieces.join(served, "lane").where("start = 0 AND block < served"))
+
+
+def _pieces_and_turns(
+    records: DataFrame, weights: Weighting, block_size: int, max_epochs: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pieces of all epochs, and the turns of the mix, both by ``lane`` and ``block``."""
     if block_size < 1 or max_epochs < 1:
         raise ValueError("block_size and max_epochs must be at least 1.")
     spark = records.sparkSession
-    passengers = Passengers(records, "source", "size", "record_hash")
-    outline = stored(passengers.rows.select("source", "size", "record_hash"))
+    outline = stored(records.select("source", "size", "record_hash"))
     blocks = _blocks_by_source(outline, block_size)
-    shares = _shares(weights(blocks) if callable(weights) else weights, blocks)
-    quotas = _quotas(shares)
+    quotas = _quotas(weights(blocks) if callable(weights) else weights, blocks)
     period = sum(quotas.values())
-    lasting = [source for source, share in shares.items() if share * RESOLUTION >= 1]
-    turns = min((blocks[s] * max_epochs * period // quotas[s] for s in lasting), default=0)
+    turns = min((blocks[s] * max_epochs * period // quotas[s] for s in quotas), default=0)
 
     sources = small_frame(
         spark,
-        [(s, lane, quota, blocks[s]) for lane, (s, quota) in enumerate(quotas.items())],
-        "name string, lane int, quota long, blocks long",
+        [(s, lane, quota / period, blocks[s]) for lane, (s, quota) in enumerate(quotas.items())],
+        "name string, lane long, weight double, blocks long",
     )
-    order = small_frame(spark, pfair_period([*quotas.values()]), "lane int, nth long, tick long")
     is_own = F.col("source").eqNullSafe(F.col("name"))
-    laned = (rows.join(F.broadcast(sources), is_own) for rows in (passengers.rows, outline))
-    pieces = _pieces(with_running_total(*laned, "lane", F.col("size"), "before"), block_size)
-    placed = (
-        pieces.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    laned = (rows.join(F.broadcast(sources), is_own) for rows in (records, outline))
+    pieces = (
+        _pieces(with_running_total(*laned, "lane", F.col("size"), "before"), block_size)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("block", F.expr("epoch * blocks + own_block"))
-        .withColumn("nth", F.expr("block % quota"))
-        .join(F.broadcast(order), ["lane", "nth"])
-        .selectExpr(
-            "*",
-            f"quota / {period} AS weight",
-            f"block * {period} div quota AS release",
-            f"((block + 1) * {period} + quota - 1) div quota AS deadline",
-            f"block div quota * {period} + tick AS turn",
-        )
     )
-    return passengers.restore(placed.where(F.col("turn") < turns), *PLACEMENT)
-
-
-def pfair_period(quotas: Sequence[int]) -> list[tuple[int, int, int]]:
-    """(source, its block, turn) for one period in which each source gets its quota of turns."""
-    period = sum(quotas)
-    waiting = [(0, source, 0) for source in range(len(quotas))]
-    released, order = [], []
-    for turn in range(period):
-        while waiting and waiting[0][0] <= turn:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // quotas[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        order.append((source, block, turn))
-        heapq.heappush(waiting, ((block + 1) * period // quotas[source], source, block + 1))
-    return order
+    return pieces, pfair.schedule(spark, pfair.Lanes([*quotas.values()]), turns)
 
 
 def _blocks_by_source(rows: DataFrame, block_size: int) -> dict[str | None, int]:
-    sizes = rows.groupBy("source").sum("size").orderBy("source").take(RESOLUTION + 1)
-    if len(sizes) > RESOLUTION:
-        raise ValueError(f"A mix has at most {RESOLUTION} sources. Group the small ones first.")
+    sizes = rows.groupBy("source").sum("size").orderBy("source").take(MAX_SOURCES + 1)
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"A mix has at most {MAX_SOURCES} sources. Group the small ones first.")
     return {source: -(-size // block_size) for source, size in sizes}
 
 
-def _shares(weights: Weights, present: Mapping[str | None, int]) -> dict[str | None, Fraction]:
-    """The weights of the present sources as exact fractions of the mix."""
+def _quotas(weights: Weights, present: Mapping[str | None, int]) -> dict[str | None, int]:
+    """Whole numbers in exactly the ratio of the positive weights of the present sources."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
     exact = {source: Fraction(str(weights[source])) for source in present if weights.get(source)}
-    total = sum(exact.values())
-    return {source: weight / total for source, weight in exact.items()}
-
-
-def _quotas(shares: Mapping[str | None, Fraction]) -> dict[str | None, int]:
-    """Turns per period: exact if the shares have a small denominator, and else rounded down."""
-    period = min(math.lcm(*(share.denominator for share in shares.values())), RESOLUTION)
-    return {source: max(math.floor(share * period), 1) for source, share in shares.items()}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    return {source: int(weight * scale) for source, weight in exact.items()}
 
 
 def _pieces(records: DataFrame, block_size: int) -> DataFrame:

@@ -9,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapsewise.llm.mixing import mix, pfair_period, tempered_weights
+from lapsewise.llm.mixing import chosen_records, mix, tempered_weights
+from lapsewise.llm.pfair import Lanes, schedule
 from lapsewise.llm.records import measure, with_running_total
 from tests.llm.corpus import documents, odd_rows, prose, tally
 
@@ -30,13 +31,27 @@ def scheduled(weights, turns):
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
 def test_no_source_is_ever_a_whole_block_from_its_share(quotas):
     served = Counter()
-    for source, block, turn in pfair_period(quotas):
+    for turn, (_, source, block, _) in enumerate(Lanes(quotas).order(range(2 * sum(quotas)))):
         assert block == served[source]
         served[source] += 1
         for other, quota in enumerate(quotas):
             assert abs(served[other] * sum(quotas) - (turn + 1) * quota) < sum(quotas)
 
 
+@given(st.lists(st.integers(1, 3) | st.integers(1, 200), min_size=1), st.integers(1, 600))
+def test_the_order_can_be_taken_up_at_any_turn(quotas, first):
+    lanes = Lanes(quotas)
+    resumed = lanes.order(range(first, first + 200), lanes.rooms(range(first)))
+    assert list(resumed) == list(lanes.order(range(first + 200)))[first:]
+
+
+def test_stretches_far_shorter_than_a_wait_give_the_order_of_one_run(spark, monkeypatch):
+    monkeypatch.setattr("lapsewise.llm.pfair.STRETCH_TURNS", 7)
+    quotas = [1, 2, 3, 3, 5, 61, 140]
+    turns = schedule(spark, Lanes(quotas), 500).orderBy("turn").collect()
+    assert [row.lane for row in turns] == scheduled(dict(enumerate(quotas)), 500)
+
+
 def test_blocks_take_their_turns_by_earliest_deadline_until_a_source_runs_dry(any_spark):
     weights = {None: 2, "a": 7, "b": 1, "c": 3}
     records = measure(documents(any_spark, ROWS))
@@ -62,11 +77,27 @@ def test_a_small_source_is_read_again_and_an_unweighted_one_is_left_out(spark):
     assert {key for key in chosen if key[0] != "b"} == {("a", 0)}
 
 
-def test_a_source_below_the_resolution_neither_vanishes_nor_ends_the_mix(spark, monkeypatch):
-    monkeypatch.setattr("lapsewise.llm.mixing.RESOLUTION", 16)
-    records = measure(documents(spark, [*ROWS, (1000, "x", "en", "rare")]))
-    chosen = tally(mix(records, {"a": 1000, "rare": 1}, 50).where("start = 0"), "source")
-    assert chosen == {("a",): 120, ("rare",): 1}
+def test_a_long_mix_keeps_to_weights_that_no_short_period_can_state(spark):
+    weights = {"a": math.pi, "b": math.e, "rare": 0.00007}
+    rows = [(n, "x" * 150_000, "en", source) for n, source in enumerate(weights)]
+    mixed = mix(measure(documents(spark, rows)).drop("text"), weights, block_size=1)
+    served = dict(mixed.groupBy("source").count().collect())
+    assert sum(served.values()) > 250_000
+    for source, weight in weights.items():
+        assert abs(served[source] - sum(served.values()) * weight / sum(weights.values())) < 1
+
+
+def test_a_tiny_source_neither_vanishes_nor_ends_the_mix(spark):
+    rows = [(n, "x" * 2000, "en", "ab"[n % 2]) for n in range(100)] + [(100, "", "en", "rare")]
+    mixed = mix(measure(documents(spark, rows)).drop("text"), block_size=1)
+    served = dict(mixed.groupBy("source").count().collect())
+    assert served == tempered_weights({"a": 100_050, "b": 100_050, "rare": 1})
+
+
+def test_the_chosen_records_are_those_that_begin_within_the_mix(spark):
+    records, plan = measure(documents(spark, ROWS)), ({"a": 1, "b": 3, None: 1}, 64, 2)
+    beginning = mix(records, *plan).where("start = 0")
+    assert tally(chosen_records(records, *plan)) == tally(beginning, *records.columns)
 
 
 def test_by_default_only_large_sources_are_thinned(spark):
