@@ -74,6 +74,10 @@ class Passengers:
         ]
         self.rows = table.toDF(*self._aliases)
 
+    def column(self, name: str) -> Column:
+        """The table's column of this name, whatever ``rows`` calls it."""
+        return F.col(self._aliases[self._names.index(name)])
+
     def restore(self, rows: DataFrame, *added: str) -> DataFrame:
         """The table's columns followed by ``added``, which replace any of the same name."""
         given = [

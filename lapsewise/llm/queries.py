@@ -129,13 +129,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(docs: DataFrame) -> DataFrame:
     """Documents with their ``shard``, their ``slot`` (position) in it, and a checksum.
 
-    The ``law`` is equal bytes. A shard more is a new version of the slot map rather than a function
-    of the id, so ``grown_shard`` is null.
+    The ``law`` is equal bytes, and equal texts share a shard unless they would overfill it. A shard
+    more is a new version of the slot map, not a function of the id, so ``grown_shard`` is null.
     """
     passengers = Passengers(docs, "doc_id", "text")
     checksum = F.crc32(or_empty("text").cast("binary"))
     measured = records.measure(passengers.rows).withColumn("text_crc32", checksum)
-    described = sharding.assign_shards(measured, SHARDS).withColumns(
+    described = sharding.assign_shards(measured, SHARDS, group="text").withColumns(
         {"law": F.lit("bytes"), "slot": F.col("position"), "grown_shard": F.lit(None).cast("int")}
     )
     return passengers.restore(described, *_MANIFEST, "virtual_slot", "map_version")

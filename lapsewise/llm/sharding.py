@@ -1,16 +1,18 @@
 """Shard records through fixed virtual slots and a versioned map from slots to shards.
 
-A record's slot follows from its hash and never changes. Only the map does: when the data has grown
-or the number of shards changes, a few slots are handed over and the edited map is stored as the
-next version. The map has one row per slot, however large the corpus is.
+A record's slot follows from its hash, or from that of its group. When the data has grown or the
+number of shards changes, a few slots are handed over and the edited map is stored as the next
+version. The map has one row per slot, however large the corpus is. It also names the groups that
+are too large to stay together, whose records are spread over all slots by their own hashes.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.frames import Passengers, scratch_path, stored
@@ -25,7 +27,7 @@ ASSIGNMENT = ("virtual_slot", "shard", "position", "map_version")
 class SlotMaps:
     """The versions of one slot map, each a small Parquet table below ``folder``."""
 
-    _SCHEMA = "virtual_slot int, shard int, bytes long"
+    _SCHEMA = "virtual_slot int, shard int, bytes long, spread array<long>"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -36,25 +38,34 @@ class SlotMaps:
         return [version for version in self._begun() if (self._path(version) / "_SUCCESS").exists()]
 
     def read(self, version: int) -> DataFrame:
-        """Each ``virtual_slot`` with its ``shard`` and the ``bytes`` it held at the time."""
+        """Each ``virtual_slot`` with its ``shard``, its ``bytes`` and its ``spread`` groups."""
         return self._spark.read.schema(self._SCHEMA).parquet(str(self._path(version)))
 
     def owners(self, version: int) -> list[int]:
         """The shard of each slot in turn."""
         return [row.shard for row in sorted(self.read(version).collect())]
 
+    def spread(self, version: int) -> set[int]:
+        """The hashes of the groups whose records go by their own hashes."""
+        return {group for (group,) in self.read(version).select(F.explode("spread")).collect()}
+
     def moves(self, earlier: int, later: int) -> DataFrame:
-        """The slots to copy from ``former_shard`` to ``shard`` between two versions."""
+        """The slots to copy from ``former_shard`` to ``shard`` between two versions.
+
+        The records of a group that only the later version spreads change their slots as well.
+        """
         former = self.read(earlier).select("virtual_slot", F.col("shard").alias("former_shard"))
         return former.join(self.read(later), "virtual_slot").where("shard != former_shard")
 
-    def publish(self, owners: Sequence[int], sizes: Sequence[int]) -> int:
+    def publish(self, owners: Sequence[int], sizes: Sequence[int], spread: Collection[int]) -> int:
         """Store a map as the next version. Earlier versions stay as they are."""
         version = max(self._begun(), default=0) + 1
         entries = [
-            {"virtual_slot": slot, "shard": shard, "bytes": sizes[slot]}
+            {"virtual_slot": slot, "shard": shard, "bytes": sizes[slot], "spread": []}
             for slot, shard in enumerate(owners)
         ]
+        for group in sorted(spread):
+            entries[group % len(owners)]["spread"].append(group)
         rows = F.inline(F.from_json(F.lit(json.dumps(entries)), f"array<struct<{self._SCHEMA}>>"))
         self._spark.range(0, 1, 1, 1).select(rows).write.parquet(str(self._path(version)))
         return version
@@ -73,6 +84,7 @@ def assign_shards(
     maps: SlotMaps | None = None,
     slots: int = 4096,
     tolerance: float = 0.01,
+    group: str | None = None,
 ) -> DataFrame:
     """Put records into ``shards`` shards of nearly equal bytes.
 
@@ -83,9 +95,12 @@ def assign_shards(
     ``maps``, a first version is kept for the length of the application. The records are read twice,
     so they should come from a table.
 
-    Null ids and texts hash like other values. Repeated rows share a slot, each at a position of its
-    own. A record is never split, however long. An empty table gives no rows. Columns named in
-    ``ASSIGNMENT`` are replaced.
+    Records that are equal in the column ``group``, such as the text, share a shard. Equal bytes
+    come first, though: a group that would overfill its shard is spread over all of them.
+
+    Null ids, texts and groups hash like other values. Repeated rows share a slot, each at a
+    position of its own. A record is never split, however long. An empty table gives no rows.
+    Columns named in ``ASSIGNMENT`` are replaced.
     """
     if not 1 <= shards <= slots <= MAX_SLOTS:
         raise ValueError(f"Expected 1 <= shards <= slots <= {MAX_SLOTS}.")
@@ -96,15 +111,19 @@ def assign_shards(
         raise ValueError(f"This map has {len(former)} slots, and that number cannot change.")
 
     passengers = Passengers(records, "size", "record_hash")
-    virtual_slot = F.pmod("record_hash", F.lit(slots)).cast("int")
-    rows = passengers.rows.withColumn("virtual_slot", virtual_slot)
-    outline = stored(rows.select("virtual_slot", "size", "record_hash"))
+    group_hash = F.xxhash64(passengers.column(group)) if group else F.col("record_hash")
+    rows = passengers.rows.withColumn("group_hash", group_hash)
+    outline = stored(rows.select("group_hash", "size", "record_hash"))
+    spread = maps.spread(version) if version else set()
+    outgrown = _oversized(outline, spread, shards, slots, tolerance) if group else set()
+    virtual_slot = _virtual_slot(spread | outgrown, slots)
+    rows, outline = (table.withColumn("virtual_slot", virtual_slot) for table in (rows, outline))
     filled = dict(outline.groupBy("virtual_slot").sum("size").collect())
     sizes = [filled.get(slot, 0) for slot in range(slots)]
     owners = rebalance(former, sizes, shards, tolerance)
-    if owners != former:
-        version = maps.publish(owners, sizes)
-    slot_map = F.broadcast(maps.read(version).drop("bytes"))
+    if owners != former or outgrown:
+        version = maps.publish(owners, sizes, spread | outgrown)
+    slot_map = F.broadcast(maps.read(version).select("virtual_slot", "shard"))
     sharded = (table.join(slot_map, "virtual_slot") for table in (rows, outline))
     numbered = with_running_total(*sharded, "shard", F.lit(1), "position")
     return passengers.restore(numbered.withColumn("map_version", F.lit(version)), *ASSIGNMENT)
@@ -154,3 +173,29 @@ def rebalance(
         loads[heavy] -= sizes[slot]
         give(slot, light)
     return owners
+
+
+def _virtual_slot(spread: Collection[int], slots: int) -> Column:
+    is_spread = F.col("group_hash").isin(sorted(spread))
+    deciding = F.when(is_spread, F.col("record_hash")).otherwise(F.col("group_hash"))
+    return F.pmod(deciding, F.lit(slots)).cast("int")
+
+
+def _oversized(
+    outline: DataFrame, spread: Collection[int], shards: int, slots: int, tolerance: float
+) -> set[int]:
+    """The whole groups that find no room when the largest are dealt to the lightest shards.
+
+    A group within the mean size of a slot is no harder to place than the slot itself, and the
+    larger ones number fewer than the slots.
+    """
+    total = outline.agg(F.sum("size")).first()[0] or 0
+    groups = outline.groupBy("group_hash").agg(F.sum("size").alias("bytes"))
+    large = groups.where(F.col("bytes") > total / slots).select("bytes", "group_hash").collect()
+    loads, oversized = [0] * shards, set()
+    for size, group in sorted((one for one in large if one.group_hash not in spread), reverse=True):
+        if loads[0] + size > (1 + tolerance / 2) * total / shards:
+            oversized.add(group)
+        else:
+            heapq.heapreplace(loads, loads[0] + size)
+    return oversized

@@ -25,7 +25,7 @@ from tests.llm.corpus import documents, odd_rows, tally
 CLASHING = (
     "size Size2 record_hash cell lane name start turn shard slot n_words Words x0 kept distance "
     "fingerprint root first document copy token result spans entities digest row_hash cuts count "
-    "passenger_1 a.b `q`"
+    "served group_hash spread passenger_1 a.b `q`"
 ).split()
 
 OPERATORS = {

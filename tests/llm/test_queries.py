@@ -106,6 +106,8 @@ def test_quality_verdicts_agree_with_the_labels_that_they_never_saw(result, text
 def test_the_manifest_and_the_mix_cover_the_documents(result, texts):
     manifest = {row.doc_id: (row.size, row.text_crc32) for row in result(queries.document_shards)}
     assert manifest == {n: (len(t.encode()) + 1, zlib.crc32(t.encode())) for n, t in texts.items()}
+    homes = {(texts[row.doc_id], row.shard) for row in result(queries.document_shards)}
+    assert len(homes) == len(set(texts.values())) < len(texts)
     turns = {piece.turn for piece in result(queries.source_mix)}
     assert turns == set(range(len(turns)))
     assert len({piece.doc_id for piece in result(queries.source_mix)}) > 0.9 * len(texts)

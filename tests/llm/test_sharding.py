@@ -55,6 +55,32 @@ def test_the_map_is_edited_as_a_new_version_only_when_it_has_to_be(spark, tmp_pa
         assign_shards(records, 9, maps, slots=1024)
 
 
+def test_equal_texts_share_a_shard_unless_they_would_overfill_it(spark, tmp_path):
+    rows = [(n, prose(n % 900, 50) if n % 3 else "copy " * 50) for n in range(6000)]
+    rows += [(-n, "fits " * 50) for n in range(1, 500)] + [(7000, None), (7001, None)]
+    maps, records = SlotMaps(spark, str(tmp_path)), measure(documents(spark, rows))
+    assigned = assign_shards(records, 8, maps, group="text").collect()
+    shards, loads = defaultdict(set), Counter()
+    for row in assigned:
+        shards[row.text].add(row.shard)
+        loads[row.shard] += row.size
+    assert len(assigned) == len(rows) and len(loads) == 8
+    assert [text for text in shards if len(shards[text]) > 1] == ["copy " * 50]
+    assert max(loads.values()) <= 1.01 * min(loads.values())
+
+    assert Counter(assign_shards(records, 8, maps, group="text").collect()) == Counter(assigned)
+    assert maps.versions() == [1] and len(maps.spread(1)) == 1
+    fewer = assign_shards(records, 2, maps, group="text").select("doc_id", "virtual_slot")
+    assert dict(fewer.collect()) == {row.doc_id: row.virtual_slot for row in assigned}
+
+
+def test_of_groups_that_fit_alone_but_not_together_only_the_last_is_spread(spark):
+    rows = [(n, "some text", "en", "abc"[n % 3]) for n in range(900)]
+    assigned = assign_shards(measure(documents(spark, rows)), 2, group="source").collect()
+    sizes = Counter((row.source, row.shard) for row in assigned)
+    assert sorted(sizes.values()) == [150, 150, 300, 300]
+
+
 @given(st.lists(st.integers(0, 1000), min_size=8, max_size=80), st.integers(1, 8), st.integers())
 def test_rebalanced_shards_differ_by_no_more_than_a_slot(sizes, shards, seed):
     former = random.Random(seed).choices([None, *range(10)], k=len(sizes))
