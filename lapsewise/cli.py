@@ -146,6 +146,11 @@ def _remap(warehouse: Warehouse, args: Namespace) -> None:
     restatement.remap_cycles(warehouse, _MAPPINGS[args.mapping], args.run_time, snapshots)
 
 
+def _unite(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the facts of misspelt provider ids to their main ids, and restate what follows."""
+    restatement.merge_aliases(warehouse, args.run_time, [args.snapshot] if args.snapshot else [])
+
+
 def _history(warehouse: Warehouse, _: Namespace) -> None:
     """Rebuild the type 2 dimension of the cycles that each provider has been on."""
     providers, _, orders = warehouse.star()
@@ -338,6 +343,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     _archive: ["until"],
     _rollback: ["since", "until"],
     _remap: ["mapping", "--snapshot"],
+    _unite: ["--snapshot"],
     _history: [],
     _check: [],
     _report: ["--from-load"],

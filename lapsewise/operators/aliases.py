@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.amounts import or_zero, total
 from lapsewise.functions.cycles import CHURN_WINDOW_DAYS, cycle_end, latest_order
+from lapsewise.operators.keys import KeySet
+from lapsewise.operators.skew import salted_join
 from lapsewise.session import checkpointed
 from lapsewise.sources.tables import Star
 
@@ -58,3 +60,12 @@ def provider_aliases(star: Star, snapshot: date, window_days: int = CHURN_WINDOW
         churned("own_order").alias("churned_alone"),
         churned("group_order").alias("churned_together"),
     )
+
+
+def under_main_ids(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The rows, with each ``provider_id`` among the ``aliases`` replaced by its ``main_id``."""
+    misspelt = KeySet(aliases, ["provider_id"])
+    main_ids = aliases.select("provider_id", "main_id")
+    moved = salted_join(misspelt.keep(rows), main_ids, ["provider_id"], "inner")
+    renamed = moved.withColumn("provider_id", F.col("main_id")).drop("main_id")
+    return misspelt.drop(rows).unionByName(renamed)

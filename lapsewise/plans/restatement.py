@@ -12,12 +12,14 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapsewise.operators.aliases import provider_aliases, under_main_ids
+from lapsewise.operators.keys import KeySet
 from lapsewise.plans.load import MergeResult, load_star
 from lapsewise.plans.reporting import rebuild_reports
 from lapsewise.plans.training import write_snapshot
 from lapsewise.plans.upsert import partitions_of
 from lapsewise.sources.schema import Table
-from lapsewise.sources.tables import ENTITIES, FACT_ORDERS
+from lapsewise.sources.tables import DIM_PROVIDERS, ENTITIES, FACT_ORDERS, STAR_TABLES
 from lapsewise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,6 +64,33 @@ def remap_cycles(
     if all(within.values()):
         orders = warehouse.read(FACT_ORDERS, **within).withColumn(column, cycle)
         warehouse.replace(FACT_ORDERS, orders, **within)
+    _restate(warehouse, run_time, snapshots)
+
+
+def merge_aliases(warehouse: Warehouse, run_time: datetime, snapshots: Iterable[date] = ()) -> None:
+    """Move the facts of ids that differ only in case or outer spaces to the id that has the most.
+
+    The dimension keeps one row for each such group that it knows, with the earliest load time. Only
+    the fact months that hold an alias are rewritten, and no fact row is lost. Both reports and the
+    named training snapshots are then replaced. Staging keeps the ids as they were sent.
+    """
+    warehouse.prepare(*STAR_TABLES)
+    # A main id only ever gains rows, so a job that is run again chooses the same one.
+    spellings = provider_aliases(warehouse.star(), run_time.date()).select("provider_id", "main_id")
+    with warehouse.temporary(spellings.where("provider_id != main_id")) as aliases:
+        misspelt = KeySet(aliases, DIM_PROVIDERS.key)
+        known = under_main_ids(warehouse.read(DIM_PROVIDERS), aliases).groupBy("provider_id")
+        first_load = F.min("dw_load_timestamp").alias("dw_load_timestamp")
+        warehouse.replace(DIM_PROVIDERS, known.agg(first_load))
+        for table in (entity.fact for entity in ENTITIES):
+            within = partitions_of(table, misspelt.keep(warehouse.scan(table)))
+            if all(within.values()):
+                rows = under_main_ids(warehouse.read(table, **within), aliases)
+                warehouse.replace(table, rows, **within)
+    _restate(warehouse, run_time, snapshots)
+
+
+def _restate(warehouse: Warehouse, run_time: datetime, snapshots: Iterable[date]) -> None:
     rebuild_reports(warehouse, warehouse.star(), run_time.astimezone(timezone.utc).date())
     for snapshot in snapshots:
         write_snapshot(warehouse, warehouse.star(), snapshot, run_time)

@@ -17,11 +17,18 @@ from lapsewise.operators.labels import status_on
 from lapsewise.operators.quality import revenue_of
 from lapsewise.plans.install import scratch_copy
 from lapsewise.plans.maintenance import archive_staging
-from lapsewise.plans.restatement import loaded_within, remap_cycles, roll_back
+from lapsewise.plans.restatement import loaded_within, merge_aliases, remap_cycles, roll_back
 from lapsewise.queries.dates import RUN_TIME, SNAPSHOT
 from lapsewise.session import checkpointed, run_together
 from lapsewise.sources.extracts import read_extract, read_star
-from lapsewise.sources.tables import ENTITIES, FACT_ORDERS, STAGING_TABLES, STAR_TABLES, Entity
+from lapsewise.sources.tables import (
+    ENTITIES,
+    FACT_ORDERS,
+    PROVIDER_SEGMENTATION,
+    STAGING_TABLES,
+    STAR_TABLES,
+    Entity,
+)
 from lapsewise.sources.warehouse import Warehouse
 
 
@@ -128,3 +135,14 @@ def remap_order_cycles(
             status_on(snapshot, end="cycle_end_after").alias("status_after"),
         )
     )
+
+
+def merge_provider_aliases(
+    spark: SparkSession, data_dir: str, *, snapshot: date = SNAPSHOT, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Unite the ids that are spellings of one another, and list each provider's restated totals."""
+    warehouse = scratch_copy(spark, data_dir, *STAR_TABLES)
+    merge_aliases(warehouse, run_time, [snapshot])
+    return warehouse.read(PROVIDER_SEGMENTATION).select(
+        "provider_id", "payments_count", "revenue_total", "orders_count", "last_order_date"
+    )

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of ``maintenance``."""
 
+from lapsewise.queries.churn_sql import PROVIDER_ALIASES
 from lapsewise.queries.shared_sql import (
     ORDER_VALUES,
     PAYMENT_VALUES,
@@ -90,3 +91,26 @@ REMAPPED_PROVIDERS = f"""
     LEFT JOIN {last_terms(SNAPSHOT)} c USING (provider_id)
     LEFT JOIN {last_terms(SNAPSHOT, "remapped")} d USING (provider_id)
 """
+
+
+def _under_main_ids(table: str) -> str:
+    return f"""(
+        SELECT t.* REPLACE (coalesce(main_id, t.provider_id) AS provider_id)
+        FROM {table} t LEFT JOIN aliases a ON a.provider_id = t.provider_id
+    )"""
+
+
+TOTALS_OF_UNITED_PROVIDERS = f"""
+    WITH aliases AS ({PROVIDER_ALIASES})
+    FROM (SELECT DISTINCT provider_id FROM {_under_main_ids("dim_providers")})
+    LEFT JOIN (
+        SELECT provider_id, count(DISTINCT payment_id) AS payments_count,
+               sum(total_amount) AS revenue_total
+        FROM {_under_main_ids("fact_payments")} GROUP BY 1
+    ) USING (provider_id)
+    LEFT JOIN (
+        SELECT provider_id, count(DISTINCT order_id) AS orders_count,
+               max(order_date) AS last_order_date
+        FROM {_under_main_ids("fact_orders")} GROUP BY 1
+    ) USING (provider_id)
+"""

@@ -11,17 +11,26 @@ from lapsewise.queries.dates import SNAPSHOT
 from lapsewise.queries.warehouse import inserted_rows
 from lapsewise.sources import tables
 from lapsewise.sources.extracts import stream_extract
-from lapsewise.sources.tables import FACT_ORDERS, FACT_PAYMENTS, ORDERS
+from lapsewise.sources.tables import FACT_ORDERS, FACT_PAYMENTS, ORDERS, PAYMENTS, Entity
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming import churn, loads, reports
 
 
+def _merged(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    warehouse = scratch_copy(spark, data_dir, entity.fact)
+    staged = stream_extract(spark, data_dir, entity.staging)
+    loads.start_fact_merge(warehouse, entity, staged).awaitTermination()
+    return inserted_rows(warehouse, data_dir, entity)
+
+
+def stream_merge_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that the continuous merge inserts: the first staged row of each new id."""
+    return _merged(spark, data_dir, PAYMENTS)
+
+
 def stream_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the continuous merge inserts: the first staged row of each new id."""
-    warehouse = scratch_copy(spark, data_dir, FACT_ORDERS)
-    staged = stream_extract(spark, data_dir, ORDERS.staging)
-    loads.start_fact_merge(warehouse, ORDERS, staged).awaitTermination()
-    return inserted_rows(warehouse, data_dir, ORDERS)
+    return _merged(spark, data_dir, ORDERS)
 
 
 def stream_new_providers(spark: SparkSession, data_dir: str) -> DataFrame:

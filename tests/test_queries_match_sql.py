@@ -47,6 +47,7 @@ SQL_OF_QUERY = {
     maintenance.archive_merged_staging: maintenance_sql.PLACES_AFTER_ARCHIVING,
     maintenance.rollback_bad_loads: maintenance_sql.ROLLBACK_REPORT,
     maintenance.remap_order_cycles: maintenance_sql.REMAPPED_PROVIDERS,
+    maintenance.merge_provider_aliases: maintenance_sql.TOTALS_OF_UNITED_PROVIDERS,
     warehouse.repair_repeated_orders: warehouse_sql.REPAIRED_ORDERS,
     warehouse.provider_cycle_history: warehouse_sql.CYCLE_HISTORY,
     reporting.refresh_segmentation_after_load: reporting_sql.SEGMENTATION_AFTER_LOAD,
@@ -95,6 +96,7 @@ SQL_OF_QUERY = {
     retention.subscription_spells: retention_sql.SPELLS,
     retention.provider_survival_curve: retention_sql.SURVIVAL_CURVE,
     retention.renewal_chains: retention_sql.RENEWAL_CHAINS,
+    streams.stream_merge_payments: warehouse_sql.FIRST_NEW_PAYMENTS,
     streams.stream_merge_orders: streams_sql.FIRST_NEW_ORDERS,
     streams.stream_new_providers: streams_sql.NEW_PROVIDERS,
     streams.stream_provider_payment_totals: streams_sql.PAYMENT_TOTALS,

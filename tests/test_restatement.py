@@ -7,10 +7,17 @@ import pytest
 from lapsewise.functions.cycles import stated_cycle
 from lapsewise.plans.install import import_rows
 from lapsewise.plans.maintenance import apply_corrections, archive_staging, compact, monthly_files
-from lapsewise.plans.restatement import remap_cycles, roll_back
+from lapsewise.plans.restatement import merge_aliases, remap_cycles, roll_back
 from lapsewise.plans.training import write_snapshot
 from lapsewise.sources import tables
-from lapsewise.sources.tables import FACT_ORDERS, FACT_PAYMENTS, ORDERS, PAYMENTS, STG_PAYMENTS
+from lapsewise.sources.tables import (
+    DIM_PROVIDERS,
+    FACT_ORDERS,
+    FACT_PAYMENTS,
+    ORDERS,
+    PAYMENTS,
+    STG_PAYMENTS,
+)
 from tests.building import (
     RUN_TIME,
     as_tuples,
@@ -19,6 +26,7 @@ from tests.building import (
     frame,
     order,
     payment,
+    provider,
     staging,
     star,
     stopped_before_writing,
@@ -75,6 +83,24 @@ def test_a_new_mapping_reaches_orders_reports_and_the_snapshot(spark, warehouse)
     assert_rows(warehouse.read(tables.TRAINING_DATA).select("provider_id"), [("vial",)])
 
 
+def test_united_aliases_lose_no_row_and_no_longer_fake_a_churn(spark, warehouse):
+    payments = [payment("P1", "A", "2025-01-20")] * 2 + [payment("P2", "a ", "2025-02-20")] * 2
+    orders = [order("O1", "a", "2025-01-15"), order("O2", "A", "2025-09-01")]
+    orders += [order("O3", "gone", "2025-01-15")]
+    known = [provider("a", "2024-01-01"), provider("a "), provider("gone")]
+    fill(warehouse, (frame(spark, DIM_PROVIDERS, known), *star(spark, (), payments, orders)[1:]))
+    january = min(stored_files(warehouse, FACT_PAYMENTS))
+    run_with_stops(partial(merge_aliases, warehouse, RUN_TIME, [day("2025-09-30")]), FACT_ORDERS)
+
+    united = [provider("A", "2024-01-01"), provider("gone")]
+    assert_rows(warehouse.read(DIM_PROVIDERS), as_tuples(DIM_PROVIDERS, united))
+    assert january in stored_files(warehouse, FACT_PAYMENTS)
+    report = warehouse.read(tables.PROVIDER_SEGMENTATION)
+    totals = report.select("provider_id", "revenue_total", "orders_count")
+    assert_rows(totals, [("A", 40, 2), ("gone", None, 1)])
+    assert_rows(warehouse.read(tables.TRAINING_DATA).select("provider_id"), [("gone",)])
+
+
 def test_only_ids_that_are_settled_in_every_row_move_to_the_archive(spark, warehouse):
     moving = [payment("settled", "A", "2025-01-01", None)] * 2
     stored = [payment(name, "A", "2025-01-01") for name in ("recent", "corrected")]
