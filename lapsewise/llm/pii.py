@@ -38,13 +38,17 @@ _TERM = re.compile(r"\w+")
 _STEM = 3
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, smoothing: float = 0.5) -> DataFrame:
     """Add ``spans`` (kind, start, end) and ``sanitised_text`` to each document.
 
     Entities become ``[email]``, ``[ip]``, ``[card]`` or ``[phone]``. Another term of the same
-    document discloses an entity if they meet in at least ``min_support`` documents and their PMI is
-    at least ``max_disclosure`` of the entity's information content. It is then cut to its stem, as
-    in ``Spr*``, or becomes ``[removed]`` if it has no shorter stem or the stem discloses too.
+    document discloses an entity, however rare either is, if their PMI is at least
+    ``max_disclosure`` of the entity's information content. It is then cut to its stem, as in
+    ``Spr*``, or becomes ``[removed]`` if it has no shorter stem or the stem discloses too.
+
+    Low counts overstate the PMI, so each term is taken to occur in ``smoothing`` more documents,
+    which hold the entity at the rate of the whole corpus. With 0 the PMI is the plain one, and only
+    that can reach a ``max_disclosure`` of 1.
 
     A document without an entity stays as it is, and a null text becomes empty. Ids are not read.
     Repeated rows all count and get the same result. An entity that every document has carries no
@@ -53,10 +57,12 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3)
     """
     if not 0 < max_disclosure <= 1:
         raise ValueError("max_disclosure must be above 0 and at most 1.")
+    if smoothing < 0:
+        raise ValueError("smoothing must not be negative.")
     passengers = Passengers(docs, "text")
     rows = passengers.rows.withColumn("entities", batch_udf(_entities, "array<string>")("text"))
     holders = stored(rows.where("size(entities) > 0").withColumn("digest", F.unhex(F.md5("text"))))
-    risky = _disclosing_terms(holders, passengers.rows.select("text"), max_disclosure, min_support)
+    risky = _disclosing_terms(holders, passengers.rows.select("text"), max_disclosure, smoothing)
     risky = lookup_table(risky, 16 + 6 * F.octet_length(F.to_json("terms")))
     rewrite = batch_udf(_rewritten, f"spans {SPANS_TYPE}, sanitised_text string")
     changed = holders.join(risky, "digest", "left").withColumn("result", rewrite("text", "terms"))
@@ -80,7 +86,7 @@ def find_entities(text: str) -> list[Span]:
 
 
 def _disclosing_terms(
-    holders: DataFrame, corpus: DataFrame, max_disclosure: float, min_support: int
+    holders: DataFrame, corpus: DataFrame, max_disclosure: float, smoothing: float
 ) -> DataFrame:
     """For each text's ``digest``, the ``terms`` and stems that disclose one of its entities."""
     texts = stored(
@@ -90,20 +96,19 @@ def _disclosing_terms(
             F.first("entities").alias("entities"),
         )
     )
-    cohorts = stored(_cohorts(texts, min_support))
+    cohorts = lookup_table(_cohorts(texts), F.octet_length("digest"))
     terms_of = batch_udf(lambda text: list(_terms(text)), "array<string>")
     terms = stored(
-        texts.join(cohorts, "digest", "left_semi").select(
-            "digest", "copies", F.explode_outer(terms_of("text")).alias("term")
-        )
+        texts.select("digest", "copies", F.explode_outer(terms_of("text")).alias("term"))
     )
-    frequencies = _document_frequencies(corpus, terms).where(F.col("n_term") >= min_support)
-    information = F.log(F.lit(corpus.count()) / F.col("n_entity"))
+    frequencies = _document_frequencies(corpus, terms)
+    prior = F.col("n_entity") / corpus.count()
+    information = -F.log(prior)
 
     def discloses(n_together: Column) -> Column:
-        mutual = information + F.log(n_together / F.col("n_term"))
-        is_evidence = (n_together >= min_support) & (information > 0)
-        return is_evidence & (mutual >= max_disclosure * information)
+        given_term = (n_together + smoothing * prior) / (F.col("n_term") + smoothing)
+        mutual = information + F.log(given_term)
+        return (information > 0) & (mutual >= max_disclosure * information)
 
     # A pair is only counted if it could disclose by meeting as often as its two frequencies allow.
     pairs = stored(
@@ -124,8 +129,8 @@ def _disclosing_terms(
     )
 
 
-def _cohorts(texts: DataFrame, min_support: int) -> DataFrame:
-    """Each text's well-supported entities, with those that always occur together as one ``cohort``.
+def _cohorts(texts: DataFrame) -> DataFrame:
+    """Each text's entities, with those that always occur together as one ``cohort``.
 
     They have the same statistics, so a copied list of many addresses is paired with its terms once.
     """
@@ -133,8 +138,7 @@ def _cohorts(texts: DataFrame, min_support: int) -> DataFrame:
     entities = mentions.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("digest")).alias("cohort"), F.sum("copies").alias("n_entity")
     )
-    supported = entities.where(F.col("n_entity") >= min_support)
-    named = mentions.join(lookup_table(supported, F.octet_length("entity")), "entity")
+    named = mentions.join(lookup_table(entities, F.octet_length("entity")), "entity")
     return named.select("digest", "cohort", "n_entity").distinct()
 
 

@@ -60,7 +60,7 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_texts_stay(any_sp
 
     assert len(result) == len(clean) + 4 and sorted(changed) == [100, 101, 102, 200]
     assert all(row.sanitised_text == (row.text or "") for row in result if not row.spans)
-    assert changed[200].sanitised_text == "Hapax of [email]"
+    assert changed[200].sanitised_text == "[removed] of [email]"
     assert changed[100].sanitised_text == "The Qux0 nurse of Spr*, [removed] [removed]: [email]"
     assert [tuple(span) for span in changed[100].spans] == [
         ("generalised", 18, 29),
@@ -70,7 +70,21 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_texts_stay(any_sp
     ]
 
 
-def test_the_sanitised_terms_are_those_whose_mutual_information_is_too_high(spark):
+@pytest.mark.parametrize("n_others", [100, 3000])
+def test_a_person_who_is_mentioned_once_or_twice_is_protected(spark, n_others):
+    texts = ["ask Quillon at q@example.org", "Quillon is q@example.org", "ask Marwick at 192.0.2.7"]
+    texts += [f"ask what is at market {prose(n, 5)}" for n in range(n_others)]
+    result = sorted(sanitise(documents(spark, [*enumerate(texts)])).collect())
+    assert [row.sanitised_text for row in result] == [
+        "ask [removed] at [email]",
+        "[removed] is [email]",
+        "ask Mar* at [ip]",
+        *texts[3:],
+    ]
+
+
+@pytest.mark.parametrize("smoothing", [0, 0.5])
+def test_the_sanitised_terms_are_those_whose_mutual_information_is_too_high(spark, smoothing):
     draw, texts = random.Random(2), []
     for _ in range(120):
         people = draw.sample(range(6), draw.choice([0, 0, 0, 1, 2]))
@@ -78,14 +92,15 @@ def test_the_sanitised_terms_are_those_whose_mutual_information_is_too_high(spar
         words |= {f"t{10 * person + draw.randrange(3)}" for person in people}
         texts.append(words | {f"{name}{person}@example.org" for person in people for name in "ab"})
     texts += texts[:15]
+    texts += [{f"t{n}", f"r{n % 7}", f"u{n}", f"rare{n % 8}@example.org"} for n in range(12)]
 
     def share(*words):
         return sum(text.issuperset(words) for text in texts) / len(texts)
 
     def discloses(term, entity):
-        if share(term, entity) * len(texts) < 2.5:
-            return False
-        information = math.log(share(term, entity) / share(term) / share(entity))
+        added = smoothing / len(texts)
+        given_term = (share(term, entity) + added * share(entity)) / (share(term) + added)
+        information = math.log(given_term / share(entity))
         return information >= 0.5 * -math.log(share(entity))
 
     expected = [
@@ -96,5 +111,5 @@ def test_the_sanitised_terms_are_those_whose_mutual_information_is_too_high(spar
     assert sum(map(len, expected)) > 20
     assert expected == [
         {row.text[span.start : span.end] for span in row.spans if span.kind != "email"}
-        for row in sorted(sanitise(docs, max_disclosure=0.5).collect())
+        for row in sorted(sanitise(docs, max_disclosure=0.5, smoothing=smoothing).collect())
     ]
