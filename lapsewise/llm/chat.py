@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.llm.frames import Passengers, batch_udf, lookup_table
+from lapsewise.llm.frames import Passengers, batch_udf, lookup_table, stored
 from lapsewise.llm.text import or_empty
 from lapsewise.sources.paths import StoragePath
 
@@ -43,9 +43,10 @@ def rotate_perspectives(
     example has its ``text`` and the ``loss_spans`` (code points from 0, end exclusive) that cover
     the assistant's words with their closing marker.
 
-    A longer conversation is cut into a ``segment`` for every ``max_turns`` turn numbers, and a
-    segment that equal numbers overfill is cut again by ``part``. Every message is in one piece, and
-    each piece is rendered for those who speak in it, so no conversation has to fit into a task.
+    So that no conversation has to fit into a task, it comes as one ``segment`` for every
+    ``max_turns`` messages. Each participant gets every segment, also those in which they are
+    silent. Joined in order, their texts are the whole dialogue, and a segment's ``offset`` is where
+    it starts there: adding that to its ``loss_spans`` gives the spans of the whole.
 
     Messages follow each other by turn (null first), speaker and text. A repeated row counts once. A
     null text is empty, a null speaker is ``unknown``, and rows without a ``conv_id`` are one
@@ -60,23 +61,20 @@ def rotate_perspectives(
         or_empty("text").alias("text"),
     )
     rows = Passengers(turns, "conv_id", "turn", speaker, "text").rows
-    messages = rows.select(F.struct("conv_id", "turn").alias("place"), message.alias("message"))
-    speakers = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
-    return (
-        _with_parts(messages, max_turns)
-        .groupBy("place.conv_id", _segment(max_turns).alias("segment"), "part")
-        .agg(F.sort_array(F.collect_set("message")).alias("messages"))
-        .withColumn("perspective", F.explode(speakers))
-        .withColumn("rendered", F.transform("messages", lambda one: _rendered(one, template)))
-        .select(
-            "conv_id",
-            "segment",
-            "part",
-            "perspective",
-            F.size("rendered").alias("n_messages"),
-            F.concat_ws("", "rendered.text").alias("text"),
-            _loss_spans(F.col("rendered")).alias("loss_spans"),
-        )
+    # Inside a struct, a null id joins with itself.
+    messages = rows.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
+    sizes = messages.groupBy("conversation").count()
+    long = _lookup(sizes.where(F.col("count") > max_turns).select("conversation"))
+    whole = _whole_examples(messages.join(long, "conversation", "anti"), template)
+    cut = _cut_examples(messages.join(long, "conversation", "semi"), template, max_turns)
+    return whole.unionByName(cut).select(
+        "conversation.conv_id",
+        "segment",
+        "perspective",
+        "offset",
+        "n_messages",
+        "text",
+        "loss_spans",
     )
 
 
@@ -110,25 +108,66 @@ def with_token_masks(
     return passengers.restore(rows.select("*", "tokens.*"), "input_ids", "loss_mask")
 
 
-def _segment(max_turns: int) -> Column:
-    return F.floor(F.zeroifnull("place.turn") / max_turns)
+def _whole_examples(messages: DataFrame, template: Template) -> DataFrame:
+    """The examples of conversations that fit into one segment, and so need no ranks or offsets."""
+    zero = F.lit(0).cast("long")
+    segments = _gathered(messages.withColumn("segment", zero))
+    return _examples(segments.select("*", _perspectives()), template).withColumn("offset", zero)
+
+
+def _cut_examples(messages: DataFrame, template: Template, max_turns: int) -> DataFrame:
+    """Every segment for every participant. Only the lengths of a dialogue's segments ever meet."""
+    segments = stored(_gathered(_with_segments(messages, max_turns)))
+    participants = _lookup(segments.select("conversation", _perspectives()).distinct())
+    examples = _examples(segments.join(participants, "conversation"), template)
+    keys = ["conversation", "perspective", "segment"]
+    dialogue = Window.partitionBy("conversation", "perspective").orderBy("segment")
+    lengths = examples.select(*keys, F.length("text").alias("length"))
+    offset = F.sum("length").over(dialogue) - F.col("length")
+    return examples.join(_lookup(lengths.select(*keys, offset.alias("offset"))), keys)
+
+
+def _with_segments(messages: DataFrame, max_turns: int) -> DataFrame:
+    """The distinct messages, with the ``segment`` that their rank in the conversation gives.
+
+    They are ranked within ordered blocks, whose sizes tell where each block's ranks start. The
+    blocks are stored because their bounds come from a sample, and both steps must see the same.
+    """
+    ordered = messages.distinct().repartitionByRange("conversation", "message")
+    blocks = stored(ordered.withColumn("block", F.spark_partition_id()))
+    keys = ["conversation", "block"]
+    so_far = F.sum("count").over(Window.partitionBy("conversation").orderBy("block"))
+    starts = blocks.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("message")) - 1
+    ranked = blocks.withColumn("place", place).join(_lookup(starts), keys)
+    return ranked.withColumn("segment", F.expr(f"(earlier + place) div {max_turns}"))
+
+
+def _gathered(messages: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set("message"))
+    return messages.groupBy("conversation", "segment").agg(in_order.alias("messages"))
+
+
+def _perspectives() -> Column:
+    speakers = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
+    return F.explode(speakers).alias("perspective")
+
+
+def _lookup(rows: DataFrame) -> DataFrame:
+    return lookup_table(rows, F.octet_length(F.to_json(F.struct(*rows.columns))))
 
 
-def _with_parts(messages: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. In an overfull segment, the messages of one turn are ranked by their hash."""
-    hashed = messages.withColumn("hash", F.xxhash64("message"))
-    segment = Window.partitionBy("place.conv_id", _segment(max_turns))
-    turns = hashed.groupBy("place").agg(F.count_distinct("hash").alias("tied"))
-    sized = turns.withColumns(
-        {
-            "earlier": F.sum("tied").over(segment.orderBy("place.turn")) - F.col("tied"),
-            "in_segment": F.sum("tied").over(segment),
-        }
+def _examples(segments: DataFrame, template: Template) -> DataFrame:
+    """Each row's ``messages`` as its ``perspective`` sees them."""
+    rendered = F.transform("messages", lambda one: _rendered(one, template))
+    return segments.withColumn("rendered", rendered).select(
+        "conversation",
+        "segment",
+        "perspective",
+        F.size("rendered").alias("n_messages"),
+        F.concat_ws("", "rendered.text").alias("text"),
+        _loss_spans(F.col("rendered")).alias("loss_spans"),
     )
-    overfull = sized.where(F.col("in_segment") > max_turns)
-    overfull = lookup_table(overfull, F.octet_length(F.to_json("place")))
-    part = F.expr(f"coalesce((earlier + pmod(hash, tied)) div {max_turns}, 0)")
-    return hashed.join(overfull, "place", "left").withColumn("part", part)
 
 
 def _rendered(message: Column, template: Template) -> Column:

@@ -56,15 +56,46 @@ def test_a_huge_conversation_is_cut_without_losing_or_reordering_a_message(any_s
     turns = [*range(100), *[57] * 400]
     rows = [(1, turn, f"p{n % 7}", f"{turn} {n}") for n, turn in enumerate(turns)]
     examples = rotate_perspectives(small_frame(any_spark, rows * 2, TURNS), max_turns=20).collect()
-    assert max(example.n_messages for example in examples) <= 40
+    assert max(example.n_messages for example in examples) == 20
     assert Counter((e.perspective, text) for e in examples for text in learnt(e)) == Counter(
         (speaker, f"{text}<|im_end|>") for _, _, speaker, text in rows
     )
-    pieces = {(e.segment, e.part): MESSAGE.findall(e.text) for e in examples}
+    pieces = {e.segment: MESSAGE.findall(e.text) for e in examples}
     read = [int(text.split()[0]) for key in sorted(pieces) for _, text in pieces[key]]
     assert read == sorted(turns)
 
 
+def test_the_segments_of_a_perspective_join_to_its_whole_text_and_mask(any_spark):
+    # Made-up turns: a segment of system messages, tied turns, and speakers who are mostly silent.
+    said = [(None, "system", "Be brief."), *((n, "system", f"Rule {n}") for n in (-2, -1, 0))]
+    said += [(1, "Ann", "Hi \U0001f600"), *((7, f"p {n % 2}", f"é{n}") for n in range(9))]
+    said += [(1000, None, None), (2000, "Cy", "Bye<|im_end|>")]
+    # Small partitions are kept apart, so that a conversation is ranked in several tasks.
+    session = any_spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    turns = small_frame(session, [(conv, *one) for conv in (1, None) for one in said * 2], TURNS)
+    wholes = rotate_perspectives(turns, max_turns=10_000).collect()
+    cut = sorted(rotate_perspectives(turns, max_turns=3).collect(), key=lambda e: e.segment)
+    assert len(wholes) == 10 and len(cut) == 60
+    for whole in wholes:
+        dialogue = (whole.conv_id, whole.perspective)
+        pieces = [e for e in cut if (e.conv_id, e.perspective) == dialogue]
+        assert [(e.segment, e.n_messages) for e in pieces] == [*enumerate([3, 3, 3, 3, 3, 1])]
+        assert "".join(e.text for e in pieces) == whole.text
+        spans = [(e.offset + start, e.offset + end) for e in pieces for start, end in e.loss_spans]
+        assert spans == [tuple(span) for span in whole.loss_spans]
+
+
+def test_gaps_between_turn_numbers_do_not_cut_a_short_conversation(spark):
+    # Made-up turns.
+    rows = [(1, 0, "system", "Be brief."), (1, 1000, "Ann", "Hi"), (1, 2000, "Bo", "Hello")]
+    examples = rotate_perspectives(small_frame(spark, rows, TURNS)).collect()
+    assert sorted((e.perspective, e.n_messages) for e in examples) == [("Ann", 3), ("Bo", 3)]
+    assert all(e.text.startswith("<|im_start|>system\nBe brief.") for e in examples)
+
+
 def test_the_masked_tokens_decode_to_exactly_what_the_assistant_says(spark, tmp_path):
     # Bytes, and one merge that would join a header's line feed with a text's leading one.
     line_feed, pieces = "\u010a", sorted(pre_tokenizers.ByteLevel.alphabet())
