@@ -4,11 +4,13 @@ Every long token is put through the tests of :mod:`lapsewise.llm.randomness`. Re
 p-values, while words and identifiers crowd towards zero, and the shorter they are the less so. For
 each encoding and band of lengths, the high p-values of the whole corpus therefore tell how many
 tokens are keys (Storey, 2002), and so how many of those above any threshold are not. The threshold
-is the lowest that keeps this share of false discoveries in bounds. Texts are never shuffled.
+is the lowest at which this share of false discoveries is not significantly out of bounds, since a
+threshold of ``t`` also loses the share ``t`` of the real keys. Texts are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
@@ -32,6 +34,9 @@ LENGTH_BANDS = (20, 24, 32, 48, 64, 128)
 # The thresholds to choose from. Below the first, a token has plainly failed the battery.
 LEVELS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.5)
 
+# The standard deviations by which a count of high p-values may fall short through chance alone.
+_DEVIATIONS = 3
+
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     re.ASCII | re.IGNORECASE,
@@ -94,7 +99,7 @@ def find_patterns(text: str) -> list[Span]:
 
 
 def _threshold(histogram: Mapping[float, int], false_discovery_rate: float) -> float:
-    keys = (histogram[LEVELS[-1]] + 1) / (1 - LEVELS[-1])
+    keys = _most_keys(histogram[LEVELS[-1]] + 1)
     for threshold in LEVELS:
         discoveries = sum(count for level, count in histogram.items() if level >= threshold)
         if keys * (1 - threshold) >= (1 - false_discovery_rate) * discoveries:
@@ -102,6 +107,16 @@ def _threshold(histogram: Mapping[float, int], false_discovery_rate: float) -> f
     return LEVELS[-1]
 
 
+def _most_keys(n_high: int) -> float:
+    """An upper confidence bound on the number of keys, if ``n_high`` tokens reach the top level.
+
+    It solves ``n_high = keys * share - margin * sqrt(keys)``, as that count is binomial.
+    """
+    share = 1 - LEVELS[-1]
+    margin = _DEVIATIONS * math.sqrt(share * (1 - share))
+    return ((margin + math.sqrt(margin**2 + 4 * share * n_high)) / (2 * share)) ** 2
+
+
 def _graded(token: str) -> tuple[str | None, int, float]:
     """A token's encoding, its band, and the highest level that its p-value reaches, or 0."""
     encoding = infer_encoding(token)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from lapsewise.llm.randomness import ENCODINGS, battery, infer_encoding, randomness
-from lapsewise.llm.secret_scan import LEVELS, calibrate, find_patterns, scan_secrets
+from lapsewise.llm.secret_scan import LENGTH_BANDS, LEVELS, calibrate, find_patterns, scan_secrets
 from tests.llm.corpus import documents, odd_rows
 
 NAME_PARTS = "Get Set Xml Io Id V2 Url Db Ui To By On Map Key Tcp S3 Raw Max Job".split()
@@ -73,3 +73,20 @@ def test_thresholds_rise_only_for_the_lengths_at_which_identifiers_pass_as_keys(
     uncontrolled = [name for name in names if randomness(name, "base62") >= LEVELS[0]]
     assert len(flagged & set(long)) >= 295
     assert len(flagged & set(names)) < len(uncontrolled) / 4
+
+
+def test_a_chance_shortfall_of_high_p_values_costs_no_band_its_keys(spark):
+    # Made-up keys: 100 in each band, of which 42 instead of the expected 50 reach the top level.
+    draw, keys = random.Random(8), []
+    for length in LENGTH_BANDS:
+        drawn = [random_key(draw, "base62", length) for _ in range(400)]
+        drawn = [key for key in drawn if infer_encoding(key) == "base62"]
+        high = [key for key in drawn if randomness(key, "base62") >= LEVELS[-1]]
+        keys += high[:42] + [key for key in drawn if key not in high][:58]
+    assert Counter(map(len, keys)) == dict.fromkeys(LENGTH_BANDS, 100)
+
+    result = scan_secrets(documents(spark, [*enumerate(keys)])).collect()
+    recalled = Counter(len(row.text) for row in result if row.spans)
+    passing = [key for key in keys if randomness(key, "base62") >= LEVELS[0]]
+    assert recalled == Counter(map(len, passing))
+    assert recalled.total() >= 0.98 * len(keys)
