@@ -141,12 +141,16 @@ def arrivals(rows: DataFrame, table: Table, entity: Entity) -> DataFrame:
 
 
 def loads(arrived: DataFrame) -> DataFrame:
-    """One row per table and load time in some ``arrivals``: its size, spread and lateness."""
+    """One row per table and load time in some ``arrivals``: its size, spread and lateness.
+
+    Ids, providers and months are counted apart. Together their combinations are nearly as many as
+    the rows, and a task would hold each of them once more for every distinct count.
+    """
     load = ["table_name", "loaded_at"]
-    # Counting the ids apart keeps the one shuffle that is as long as the table narrow.
     ids = arrived.groupBy(load).agg(F.count_distinct("id").alias("distinct_ids"))
+    providers = arrived.groupBy(load).agg(F.count_distinct("provider_id").alias("providers"))
     spread = (
-        arrived.groupBy(*load, "provider_id", "month")
+        arrived.groupBy(*load, "month")
         .agg(
             F.count("*").alias("row_count"),
             F.min("lag_days").alias("min_lag_days"),
@@ -155,13 +159,12 @@ def loads(arrived: DataFrame) -> DataFrame:
         .groupBy(load)
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.count_distinct("provider_id").alias("providers"),
-            F.count_distinct("month").alias("months_touched"),
+            F.count("month").alias("months_touched"),
             F.min("min_lag_days").alias("min_lag_days"),
             F.max("max_lag_days").alias("max_lag_days"),
         )
     )
-    return spread.join(ids, load).select(
+    return spread.join(ids.join(providers, load), load).select(
         *load,
         "row_count",
         "distinct_ids",

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from lapsewise.operators import marts
+from lapsewise.operators import marts, quality
 from lapsewise.operators.features import scoring_features, training_history
 from lapsewise.operators.merges import new_rows
 from lapsewise.plans.analyses import ANALYSES
@@ -12,7 +12,8 @@ from lapsewise.queries import dates
 from lapsewise.session import checkpointed, small_frame
 from lapsewise.sources.extracts import read_staging, read_star
 from lapsewise.sources.tables import PAYMENTS
-from tests.comparing import rows_of
+from tests.building import at, frame, payment
+from tests.comparing import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -80,3 +81,22 @@ def test_a_refresh_screens_the_facts_before_it_aggregates_them(spark, sample_dir
         (place,) = (n for n, line in enumerate(tree) if line.endswith(scan.split()[0]))
         assert "BroadcastHashJoin LeftSemi" in "".join(tree[place - 2 : place])
     assert rows_of(refreshed) == rows_of(rebuilt)
+
+
+def test_a_load_audit_holds_one_kind_of_distinct_value_at_a_time(spark, plan_of):
+    payments = [
+        *[payment("P1", "A", "2025-09-30")] * 2,
+        payment("P1", "B", "2025-08-31"),
+        payment("P2", "A", "2025-10-03"),
+        payment("P2", "A", "2025-10-03", loaded="2025-10-04"),
+    ]
+    arrived = quality.arrivals(frame(spark, PAYMENTS.fact, payments), PAYMENTS.fact, PAYMENTS)
+    audit = quality.loads(arrived)
+    plan = plan_of(audit)
+    groupings = re.findall(r"Keys \[\d+\]: (.*)", plan)
+    assert max(len(re.findall(r"\b(id|provider_id|month)#", keys)) for keys in groupings) == 1
+    assert "Expand" not in plan
+    assert_rows(
+        audit.drop("table_name"),
+        [(at("2025-10-01"), 4, 2, 2, 3, -2, 31), (at("2025-10-04"), 1, 1, 1, 1, 1, 1)],
+    )
