@@ -58,6 +58,35 @@ def first_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     return picked.select(entity.id_column, "first.*").select(entity.fact.columns)
 
 
+def contested_ids(
+    arrived: DataFrame, older: DataFrame, known: DataFrame, entity: Entity
+) -> DataFrame:
+    """The ids of ``arrived`` that come in several loads, are in ``older`` staging, or ``known``.
+
+    ``load_timestamp`` names an id's earliest load if that has arrived rows and the id is not
+    known; otherwise it is null. Only ids and load times are shuffled, and only once.
+    """
+    key, loaded = entity.id_column, F.col("load_timestamp")
+    others = older.select(key, loaded.alias("older_at")).unionByName(
+        known.select(key, F.lit(True).alias("is_known")), allowMissingColumns=True
+    )
+    wins = F.expr("is_known IS NULL AND (first_older IS NULL OR first_arrived <= first_older)")
+    return (
+        arrived.select(key, loaded.alias("arrived_at"))
+        .unionByName(KeySet(arrived, [key]).screen(others), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.min("arrived_at").alias("first_arrived"),
+            F.max("arrived_at").alias("last_arrived"),
+            F.min("older_at").alias("first_older"),
+            F.max("is_known").alias("is_known"),
+        )
+        .where("first_arrived IS NOT NULL")
+        .where("is_known OR first_older IS NOT NULL OR first_arrived < last_arrived")
+        .select(key, F.when(wins, F.col("first_arrived")).alias("load_timestamp"))
+    )
+
+
 def corrections(staged: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     """The newest version of each staged id, unless it is already the id's only fact row.
 

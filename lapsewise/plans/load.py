@@ -98,11 +98,16 @@ def note_known_ids(warehouse: Warehouse, entity: Entity, job: str) -> StoragePat
     if not folder.exists():
         labels = (F.lit(value).alias(column) for column, value in partition.items())
         ids = warehouse.scan(entity.fact).select(F.col(entity.id_column).alias("id"), *labels)
-        warehouse.append(KNOWN_IDS, ids)
+        warehouse.append_unarranged(KNOWN_IDS, ids)
         warehouse.add_partitions(KNOWN_IDS, partition)
     return folder
 
 
+def known_ids(warehouse: Warehouse, entity: Entity, job: str) -> DataFrame:
+    """The ids that were noted for ``job``, under the name of the entity's id column."""
+    return warehouse.read(KNOWN_IDS, job=[job], entity=[entity.name]).toDF(entity.id_column)
+
+
 def settle_rows(
     warehouse: Warehouse, entity: Entity, rows: DataFrame, months: list[str]
 ) -> MergeResult:
@@ -115,17 +120,27 @@ def settle_rows(
     warehouse.prepare(table)
     with warehouse.temporary(rows.select(table.columns)) as wanted:
         stored = warehouse.read(table, **{entity.month_column: months})
-        unsettled = merges.differing_ids(wanted, KeySet(wanted, table.key).keep(stored), entity)
-        with warehouse.temporary(unsettled) as ids:
-            is_absent = F.size("stored_months") == 0
-            if held_in := partition_values(ids, F.explode("stored_months")):
-                outdated = KeySet(ids.where(~is_absent), table.key)
-                supersede(warehouse, table, outdated.keep(wanted), held_in)
-            inserted = ids.where(is_absent).agg(F.sum("wanted_rows")).first()[0] or 0
-            warehouse.append(table, KeySet(ids.where(is_absent), table.key).keep(wanted), inserted)
+        # Looking for the ids first keeps the whole rows of all others out of the comparison.
+        stored_ids = KeySet(wanted, table.key).keep(stored.select(entity.id_column))
+        with warehouse.temporary(stored_ids) as ids:
+            absent = wanted
+            if not ids.isEmpty():
+                held = KeySet(ids, table.key)
+                _replace_differing(warehouse, entity, held.keep(wanted), held.keep(stored))
+                absent = held.drop(wanted)
+            inserted = absent.count()
+            warehouse.append(table, absent, inserted)
     return MergeResult(table.name, inserted)
 
 
+def _replace_differing(
+    warehouse: Warehouse, entity: Entity, wanted: DataFrame, stored: DataFrame
+) -> None:
+    with warehouse.temporary(merges.differing_ids(wanted, stored, entity)) as ids:
+        if held_in := partition_values(ids, F.explode("stored_months")):
+            supersede(warehouse, entity.fact, KeySet(ids, entity.fact.key).keep(wanted), held_in)
+
+
 def load_steps(
     warehouse: Warehouse, staging: Staging, run_time: datetime, first_wins: bool = False
 ) -> Iterator[MergeResult]:

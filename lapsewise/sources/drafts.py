@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.sources.paths import StoragePath, WorkFolder
+from lapsewise.sources.schema import COMPRESSION
 
 PartitionValues = dict[str, str]
 
@@ -69,7 +70,8 @@ def drafted(
     """Write a draft for the block to publish. It stays pending if the block fails."""
     folder = WorkFolder(parent, "draft")
     try:
-        rows.write.parquet(str(folder / "rows"), partitionBy=list(partition_by) or None)
+        writer = rows.write.option("compression", COMPRESSION)
+        writer.parquet(str(folder / "rows"), partitionBy=list(partition_by) or None)
     except Exception:
         folder.remove()
         raise

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ids and amounts make up most of a table, and Spark's default, Snappy, hardly shrinks them.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Field:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.session import shared_folder
 from lapsewise.sources.drafts import Draft, PartitionValues, drafted, pending_drafts
 from lapsewise.sources.paths import StoragePath, WorkFolder
-from lapsewise.sources.schema import Table
+from lapsewise.sources.schema import COMPRESSION, Table
 from lapsewise.sources.tables import FILE_AUDIT, STAGING_TABLES, STAR_TABLES, Staging, Star
 
 # Up to this many rows, opening a file in each partition takes longer than filling it. Going by
@@ -157,6 +157,11 @@ class Warehouse:
         if row_count != 0:
             self._insert(table, _arranged(table, table.conform(rows), row_count), overwrite=False)
 
+    def append_unarranged(self, table: Table, rows: DataFrame) -> None:
+        """Like ``append`` without the shuffle, for rows that are only ever read all together."""
+        self.prepare(table)
+        self._insert(table, table.conform(rows), overwrite=False)
+
     def replace(
         self,
         table: Table,
@@ -195,7 +200,7 @@ class Warehouse:
         """
         folder = WorkFolder(StoragePath(self.spark, shared_folder(self.spark)), "temporary")
         try:
-            rows.write.parquet(str(folder))
+            rows.write.parquet(str(folder), compression=COMPRESSION)
             yield self.spark.read.schema(rows.schema).parquet(str(folder))
         finally:
             folder.remove()
@@ -326,7 +331,7 @@ def _create_statement(table: Table, name: str, location: str) -> str:
     layout = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partitions else ""
     return f"""
         CREATE TABLE IF NOT EXISTS {name} ({", ".join(columns)})
-        USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+        USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}')
         {layout}
         LOCATION {_quoted(location)}
         COMMENT {_quoted(table.comment)}

@@ -54,10 +54,15 @@ def _merge_and_report(warehouse: Warehouse, ingests: range, run_time: datetime)
     results, touched = [load.merge_providers(warehouse, new, run_time)], []
     with ExitStack() as temporaries:
         for entity, arrived, staged in zip(ENTITIES, new, warehouse.staging(), strict=True):
+            older = staged.where(F.col("load_id") < ingests[0])
+            known = load.known_ids(warehouse, entity, _JOB)
+            ids = merges.contested_ids(arrived, older, known, entity)
+            contested = temporaries.enter_context(warehouse.temporary(ids))
             # An earlier load displaces rows that may belong to other providers and months.
-            of_same_ids = KeySet(arrived, entity.fact.key).keep(staged)
-            touched.append(temporaries.enter_context(warehouse.temporary(of_same_ids)))
-            results.append(_merge_earliest_loads(warehouse, entity, touched[-1], ingests[0]))
+            of_won_ids = KeySet(contested.dropna(), entity.fact.key).keep(staged)
+            versions = temporaries.enter_context(warehouse.temporary(of_won_ids))
+            touched.append(arrived.unionByName(versions))
+            results.append(_merge_earliest_loads(warehouse, entity, arrived, contested, versions))
         refreshes = [
             partial(reporting.refresh_segmentation, warehouse, Staging(*touched), today),
             partial(reporting.refresh_cycle_analysis, warehouse, Staging(*touched)),
@@ -67,16 +72,16 @@ def _merge_and_report(warehouse: Warehouse, ingests: range, run_time: datetime)
 
 
 def _merge_earliest_loads(
-    warehouse: Warehouse, entity: Entity, versions: DataFrame, first_new_ingest: int
+    warehouse: Warehouse,
+    entity: Entity,
+    arrived: DataFrame,
+    contested: DataFrame,
+    versions: DataFrame,
 ) -> load.MergeResult:
-    """Settle the new ids whose earliest load has gained rows, from all their staged versions."""
-    key, load_key = entity.id_column, [entity.id_column, "load_timestamp"]
-    known = warehouse.read(KNOWN_IDS, job=[_JOB], entity=[entity.name]).toDF(key)
-    earliest = F.expr(f"min(struct(load_timestamp, load_id < {first_new_ingest} AS is_old))")
-    loads = versions.groupBy(key).agg(earliest.alias("earliest")).select(key, "earliest.*")
-    unknown = KeySet(loads.where("NOT is_old"), [key]).absent_from(known)
-    with warehouse.temporary(unknown) as gained:
-        wanted = merges.as_fact(KeySet(gained, load_key).keep(versions), entity)
-        months = partition_values(versions, month_of(entity.date_column))
-        complete = wanted.where(merges.is_complete(entity.fact))
-        return load.settle_rows(warehouse, entity, complete, months)
+    """Settle the uncontested arrivals as they are, and of ``versions`` each id's winning load."""
+    uncontested = KeySet(contested, entity.fact.key).drop(arrived)
+    winners = KeySet(contested.dropna(), [entity.id_column, "load_timestamp"]).keep(versions)
+    wanted = merges.as_fact(uncontested.unionByName(winners), entity)
+    months = partition_values(arrived.unionByName(versions), month_of(entity.date_column))
+    complete = wanted.where(merges.is_complete(entity.fact))
+    return load.settle_rows(warehouse, entity, complete, months)

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the batches, their order, and the stops between."""
 
 import os
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -232,6 +233,36 @@ def test_the_flow_keeps_the_earliest_load_of_an_id_whenever_its_files_come(wareh
     assert_rows(analysis.select("cycle_months", "cycle_revenue_total"), [(6, 41)])
 
 
+def test_the_flow_shuffles_new_rows_only_to_store_them(warehouse, tmp_path, monkeypatch, capsys):
+    given = star(warehouse.spark, ["A"], [payment("known", "A", "2025-01-01", "1")])
+    import_rows(warehouse, dict(zip(tables.STAR_TABLES, given)))
+    warehouse.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "400b")
+    fresh = [f"P{n},A,2025-01-05,,,2,," for n in range(300)]
+    resent = ["P0,A,2025-01-05,,,900,,", "known,A,2025-01-01,,,900,,"]
+    wave = [
+        landed(1, "payments 1", "header", *fresh),
+        landed(2, "payments 2", "header", *resent, landed_at="2025-12-21"),
+    ]
+    add_extract_file(tmp_path, tables.LANDING_FILES, wave)
+    files = stream_extract(warehouse.spark, tmp_path, tables.LANDING_FILES)
+    writer_of = type(files).write.fget
+
+    def explaining_writer(rows):
+        rows.explain("formatted")
+        return writer_of(rows)
+
+    monkeypatch.setattr(type(files), "write", property(explaining_writer))
+    flow.start_flow(warehouse, files, RUN_TIME).awaitTermination()
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    # Once into staging, and once into the facts.
+    assert sum("copay_amount#" in columns for columns in shuffles) == 2
+    assert not any("job#" in columns for columns in shuffles)
+    assert_rows(warehouse.read(tables.PROVIDER_SEGMENTATION).select("revenue_total"), [(601,)])
+    for table in (tables.STG_PAYMENTS, FACT_PAYMENTS):
+        file = folder_of(warehouse, table) / min(stored_files(warehouse, table))
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_new_providers_get_their_earliest_time_even_if_it_comes_last(replay, warehouse, odd_dir):
     import_extracts(warehouse, odd_dir, DIM_PROVIDERS)
     dimension = replay(
