@@ -114,22 +114,22 @@ def settle_rows(
     """Make ``rows`` the only fact rows of their ids, which can be stored in ``months`` only.
 
     No other month is read. Rows of absent ids are appended, and a month is rewritten only if it
-    holds an id with other rows than these.
+    holds an id with other rows than these. ``rows`` are read several times, also after the facts
+    have changed, so they should come from a table.
     """
     table = entity.fact
     warehouse.prepare(table)
-    with warehouse.temporary(rows.select(table.columns)) as wanted:
-        stored = warehouse.read(table, **{entity.month_column: months})
-        # Looking for the ids first keeps the whole rows of all others out of the comparison.
-        stored_ids = KeySet(wanted, table.key).keep(stored.select(entity.id_column))
-        with warehouse.temporary(stored_ids) as ids:
-            absent = wanted
-            if not ids.isEmpty():
-                held = KeySet(ids, table.key)
-                _replace_differing(warehouse, entity, held.keep(wanted), held.keep(stored))
-                absent = held.drop(wanted)
-            inserted = absent.count()
-            warehouse.append(table, absent, inserted)
+    absent = wanted = rows.select(table.columns)
+    stored = warehouse.read(table, **{entity.month_column: months})
+    # Looking for the ids first keeps the whole rows of all others out of the comparison.
+    stored_ids = KeySet(wanted, table.key).keep(stored.select(entity.id_column))
+    with warehouse.temporary(stored_ids) as ids:
+        if not ids.isEmpty():
+            held = KeySet(ids, table.key)
+            _replace_differing(warehouse, entity, held.keep(wanted), held.keep(stored))
+            absent = held.drop(wanted)
+        inserted = absent.count()
+        warehouse.append(table, absent, inserted)
     return MergeResult(table.name, inserted)
 
 

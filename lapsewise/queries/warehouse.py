@@ -16,6 +16,7 @@ from lapsewise.plans import load
 from lapsewise.plans.install import create_tables, import_extracts, scratch_copy
 from lapsewise.plans.maintenance import apply_corrections, repair_orders
 from lapsewise.queries.dates import RUN_TIME
+from lapsewise.session import checkpointed
 from lapsewise.sources import tables
 from lapsewise.sources.extracts import read_extract, read_staging
 from lapsewise.sources.schema import Table
@@ -70,8 +71,8 @@ def inserted_rows(warehouse: Warehouse, data_dir: str, entity: Entity) -> DataFr
         read_extract(warehouse.spark, data_dir, table).select(entity.id_column)
         for table in (entity.staging, entity.fact)
     )
-    stored = KeySet(staged, entity.fact.key).keep(warehouse.read(entity.fact))
-    return KeySet(stored, entity.fact.key).absent_from(given)
+    new_ids = checkpointed(KeySet(staged, entity.fact.key).absent_from(given))
+    return KeySet(new_ids, entity.fact.key).keep(warehouse.read(entity.fact))
 
 
 def load_warehouse(

@@ -83,5 +83,5 @@ def _merge_earliest_loads(
     winners = KeySet(contested.dropna(), [entity.id_column, "load_timestamp"]).keep(versions)
     wanted = merges.as_fact(uncontested.unionByName(winners), entity)
     months = partition_values(arrived.unionByName(versions), month_of(entity.date_column))
-    complete = wanted.where(merges.is_complete(entity.fact))
-    return load.settle_rows(warehouse, entity, complete, months)
+    with warehouse.temporary(wanted.where(merges.is_complete(entity.fact))) as complete:
+        return load.settle_rows(warehouse, entity, complete, months)

@@ -13,7 +13,7 @@ from lapsewise.operators import merges
 from lapsewise.operators.keys import KeySet
 from lapsewise.operators.skew import least_row
 from lapsewise.plans.ingest import handle_notices, ingest_files
-from lapsewise.plans.load import note_known_ids, report_refused, settle_rows
+from lapsewise.plans.load import known_ids, note_known_ids, report_refused, settle_rows
 from lapsewise.plans.upsert import partition_values, upsert
 from lapsewise.sources.extracts import file_stream
 from lapsewise.sources.landing import LandingFolder
@@ -29,6 +29,10 @@ from lapsewise.sources.tables import (
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming.runner import clock, start_job, start_table_job
 
+_MERGE_JOB = "merge"
+# An entry of a stream's state costs far more than an id in it, so about this many share one.
+_IDS_PER_BUCKET = 128
+
 
 def start_ingest(
     warehouse: Warehouse, files: DataFrame, interval: str | None = None
@@ -79,40 +83,54 @@ def start_fact_merge(
 ) -> StreamingQuery:
     """Insert the first staged row of each new id, however the rows are batched or ordered.
 
-    The stream's state holds every id: those of the fact table from the job's first start, and for
-    the others their first row so far. A batch therefore reads only the months of its own ids. If
-    an earlier row of an id arrives late, it takes the place of the one that this job inserted.
+    The stream's state holds the fact table's ids from the job's first start, and for each staged
+    id its first row so far. A batch therefore reads only the months of its own ids. If an earlier
+    row of an id arrives late, it takes the place of the one that this job inserted.
     """
     key, columns = entity.id_column, entity.fact.columns
-    seed = str(note_known_ids(warehouse, entity, "merge"))
-    known = file_stream(staged.sparkSession, KNOWN_IDS.ddl).parquet(seed).select("id").toDF(key)
     rows, complete = merges.as_fact(staged, entity), merges.is_complete(entity.fact)
     firsts = (
         rows.where(complete)
-        .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
         .groupBy(key)
         .agg(
-            F.max("is_known").alias("is_known"),
             least_row("dw_load_timestamp", *entity.value_columns).alias("first"),
             F.collect_set(month_of(entity.date_column)).alias("months"),
         )
-        .where(F.isnull("is_known"))
         .select(key, "first.*", "months")
         .select(*columns, "months")
     )
 
     def merge(batch: DataFrame, _: int) -> None:
-        if not batch.where(~complete).isEmpty():
-            report_refused(warehouse, entity, batch)
+        versions = batch.where(F.isnull("is_bucket")).select(*columns, "months")
+        if not versions.where(~complete).isEmpty():
+            report_refused(warehouse, entity, versions)
+        known = batch.select(F.explode("known_ids").alias(key))
+        unknown = KeySet(versions, [key]).absent_from(known)
         # A row that is both first and among the arrivals has become first with this batch.
-        both = batch.groupBy(columns).agg(
+        both = unknown.groupBy(columns).agg(
             F.max("months").alias("months"), F.bool_or(F.isnull("months")).alias("has_arrived")
         )
-        new = both.where("has_arrived AND months IS NOT NULL")
-        settle_rows(warehouse, entity, new, partition_values(new, F.explode("months")))
-
-    firsts_and_arrivals = firsts.unionByName(rows, allowMissingColumns=True)
-    return start_table_job(warehouse, f"merge_{entity.name}", firsts_and_arrivals, merge, interval)
+        with warehouse.temporary(both.where("has_arrived AND months IS NOT NULL")) as new:
+            settle_rows(warehouse, entity, new, partition_values(new, F.explode("months")))
+
+    buckets = _known_id_buckets(warehouse, entity, rows)
+    changes = firsts.unionByName(rows, True).unionByName(buckets, True)
+    return start_table_job(warehouse, f"merge_{entity.name}", changes, merge, interval)
+
+
+def _known_id_buckets(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> DataFrame:
+    """A stream of the ``known_ids`` in each hash bucket that a batch of ``rows`` falls into."""
+    key, seed = entity.id_column, str(note_known_ids(warehouse, entity, _MERGE_JOB))
+    known = file_stream(rows.sparkSession, KNOWN_IDS.ddl).parquet(seed).select("id")
+    # The noted ids never change, so every restart arrives at the same buckets.
+    buckets = known_ids(warehouse, entity, _MERGE_JOB).count() // _IDS_PER_BUCKET + 1
+    return (
+        known.unionByName(rows.select(key), allowMissingColumns=True)
+        .groupBy(F.pmod(F.xxhash64(F.coalesce("id", key)), F.lit(buckets)))
+        .agg(F.collect_set("id").alias("known_ids"), F.count(key).alias("staged_rows"))
+        .where(F.col("staged_rows") > 0)
+        .select("known_ids", F.lit(True).alias("is_bucket"))
+    )
 
 
 def start_provider_registration(

@@ -153,6 +153,24 @@ def test_a_merging_batch_opens_no_month_but_its_own(warehouse, tmp_path):
     assert_rows(inserted.select("order_id"), [("first",), ("second",)])
 
 
+def test_known_ids_share_state_entries_of_which_a_batch_touches_its_own(warehouse, tmp_path):
+    known = [payment(f"K{n}", "A", "2024-01-01") for n in range(2000)]
+    import_rows(warehouse, {FACT_PAYMENTS: frame(warehouse.spark, FACT_PAYMENTS, known)})
+    written_entries = []
+    for names in (["K1", "first"], ["K1999", "second"]):
+        add_extract_file(
+            tmp_path, tables.STG_PAYMENTS, [payment(name, "B", "2025-01-01") for name in names]
+        )
+        staged = stream_extract(warehouse.spark, tmp_path, tables.STG_PAYMENTS)
+        job = loads.start_fact_merge(warehouse, tables.PAYMENTS, staged)
+        job.awaitTermination()
+        states = [state for batch in job.recentProgress for state in batch.stateOperators]
+        written_entries.append(sum(state.numRowsUpdated for state in states))
+    assert 0 < written_entries[1] <= 4 < written_entries[0] <= 20
+    new = [payment(name, "B", "2025-01-01") for name in ("first", "second")]
+    assert_rows(warehouse.read(FACT_PAYMENTS), as_tuples(FACT_PAYMENTS, [*known, *new]))
+
+
 def test_a_batch_writes_the_rows_of_its_own_providers_only(warehouse, tmp_path):
     table, earlier_files = tables.PROVIDER_CURRENT_CYCLE, set()
     for on, providers in (("2025-01-01", 1000), ("2025-02-01", 100)):
